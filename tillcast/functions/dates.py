@@ -52,10 +52,10 @@ def packed_claims_year(packed: Column, year: int) -> Column:
 
 def unpack_date(packed: Column) -> Column:
     """The date that a yyyyMMdd number stands for; null unless it has eight digits and is a real day."""
-    year, month, day = F.floor(packed / 10_000), F.floor(packed / 100) % 100, packed % 100
-    zero = F.lit(0)
-    start_of_day = F.try_make_timestamp_ntz(year, month, day, zero, zero, zero)
-    return F.when(packed.between(10_000_000, 99_999_999), start_of_day.cast("date"))
+    year, month, day = F.floor(packed / 10_000), F.floor(packed / 100) % 100, (packed % 100).cast("int")
+    # `make_date` would fail on an impossible date. This one rolls over instead, which the check then notices.
+    rolled = F.date_add(F.make_date(year, F.pmod(month - 1, 12) + 1, F.lit(1)), day - 1)
+    return F.when(packed.between(10_000_000, 99_999_999) & month.between(1, 12) & (F.day(rolled) == day), rolled)
 
 
 def month_start(time: Column) -> Column:

@@ -5,13 +5,28 @@ from pyspark.sql import functions as F
 
 EARTH_RADIUS_M = 6_371_000.0
 
+# A double tells apart all decimals that have this many digits and one more.
+_EXACT_DIGITS = 14
+
 
 def cell(decimals: int) -> dict[str, Column]:
-    """``lat`` and ``lng`` rounded to a grid cell, ready for ``withColumns``.
+    """``lat`` and ``lng`` rounded to a grid cell, ready for ``withColumns``."""
+    return {"lat": round_position("lat", decimals), "lng": round_position("lng", decimals)}
+
+
+def round_position(name: str, decimals: int) -> Column:
+    """The named double rounded to ``decimals``, with halves as written going away from zero: 1.005 gives 1.01.
 
-    Halves are judged on the decimal as written and go away from zero: 1.005 gives 1.01.
+    That is what ``round`` does, but by way of each value's decimal text, which costs more than the scan.
+    A value is written with a half or more exactly if it reaches the double nearest to that half, and one
+    division gives that double. Only values too long for this argument are left to ``round``.
     """
-    return {"lat": F.round("lat", decimals), "lng": F.round("lng", decimals)}
+    if not 0 <= decimals <= _EXACT_DIGITS:
+        return F.round(name, decimals)
+    value, scale = f"`{name}`", f"1e{decimals}"
+    below = f"floor(abs({value}) * {scale})"
+    steps = f"({below} + int(abs({value}) >= ({below} + 0.5D) / {scale})) * if({value} < 0, -1, 1)"
+    return F.expr(f"if(abs({value}) < 1e{_EXACT_DIGITS - decimals}, {steps} / {scale}, round({value}, {decimals}))")
 
 
 def on_globe(lat: Column, lng: Column) -> Column:

@@ -13,27 +13,27 @@ def net_cost() -> Column:
     return cost - cost * F.col("discount")
 
 
-def order_size(items: str = "items_count") -> Column:
-    """The size of an order: 1 item is Tiny, 2-3 Small, 4-10 Medium, more Large, anything else Erroneous."""
-    count = F.col(items)
-    return (
-        F.when(count > 10, "Large")
-        .when(count > 3, "Medium")
-        .when(count > 1, "Small")
-        .when(count > 0, "Tiny")
-        .otherwise("Erroneous")
-    )
-
-
-def size_counts(orders: Column) -> list[Column]:
-    """Aggregates that add up ``orders`` per ``order_size``, one column for each size and 0 where none."""
-    size = F.col("order_size")
-    return [F.sum(F.when(size == name, orders).otherwise(0)).alias(to) for name, to in SIZE_COLUMNS.items()]
-
-
-def is_order() -> Column:
-    """1 for a row that counts as an order, which takes a ``receipt_id``, and 0 for any other."""
-    return F.col("receipt_id").isNotNull().cast("long")
+def has_size() -> dict[str, Column]:
+    """For each size, whether ``items_count`` has it: 1 is Tiny, 2-3 Small, 4-10 Medium and more Large."""
+    items = F.col("items_count")
+    return {
+        "Erroneous": items.isNull() | (items <= 0),
+        "Tiny": items == 1,
+        "Small": items.between(2, 3),
+        "Medium": items.between(4, 10),
+        "Large": items > 10,
+    }
+
+
+def order_size() -> Column:
+    """The name of an order's size."""
+    return F.coalesce(*(F.when(fits, size) for size, fits in has_size().items()))
+
+
+def size_counts() -> list[Column]:
+    """Aggregates that count the orders of each size. Only a row with a ``receipt_id`` is an order."""
+    is_order = F.col("receipt_id").isNotNull()
+    return [F.count_if(is_order & fits).alias(SIZE_COLUMNS[size]) for size, fits in has_size().items()]
 
 
 def largest_size_sold() -> Column:

@@ -12,10 +12,10 @@ from tillcast.operators.placing import receipts_of_year
 from tillcast.rules import DEFAULT_RULES, Rules
 from tillcast.schemas import ENRICHED, RECEIPTS, WEATHER
 from tillcast.sources import filesystem
-from tillcast.sources.csv_files import read_csv, write_csv
+from tillcast.sources.csv_files import read_csv_by_name, write_csv
 from tillcast.sources.file_streams import Inbox
-from tillcast.sources.parquet_files import ROWS_PER_FILE, file_count, write_parquet
-from tillcast.sources.workspace import cached
+from tillcast.sources.parquet_files import write_parquet
+from tillcast.sources.workspace import staged
 from tillcast.streaming.promotion import read_promotions, run_promotion_stream
 
 log = logging.getLogger(__name__)
@@ -51,7 +51,8 @@ class Settings:
         rules: The year, the size of a cell and the temperature thresholds.
         parquet_files: The number of Parquet files.
         csv_files: The number of CSV files handed to the stream.
-        rows_per_file: Either number of files is raised as far as needed to stay near this size.
+        rows_per_file: Either number of files holds only up to this size. A larger result is written by all
+            tasks where it lies, instead of being shuffled into a few.
         files_per_batch: The most files that the stream takes at once.
         delete_consumed: Delete hand-over files once the stream has committed them.
         multiline_input: Allow line ends inside quoted input fields; such files cannot be split.
@@ -60,11 +61,15 @@ class Settings:
     rules: Rules = DEFAULT_RULES
     parquet_files: int = 4
     csv_files: int = 8
-    rows_per_file: int = ROWS_PER_FILE
+    rows_per_file: int = 1_000_000
     files_per_batch: int = 1
     delete_consumed: bool = False
     multiline_input: bool = False
 
+    def file_count(self, wanted: int, rows: int) -> int | None:
+        """``wanted`` if that many files can hold ``rows``, else None for one file per task."""
+        return wanted if rows <= wanted * self.rows_per_file else None
+
 
 @dataclass(frozen=True)
 class BatchReport:
@@ -94,20 +99,22 @@ class Application:
         settings, rules = self.settings, self.settings.rules
         filesystem.require(self.spark, receipts_csv, "the receipts")
         filesystem.require(self.spark, weather_csv, "the weather")
-        receipts = receipts_of_year(read_csv(self.spark, receipts_csv, RECEIPTS, settings.multiline_input), rules)
-        weather = read_csv(self.spark, weather_csv, WEATHER, settings.multiline_input)
-        weather = weather.where(packed_claims_year(F.col("wthr_date"), rules.year))
-
-        # Each input feeds the report, the statistics and the rows, but its text is parsed only once.
-        with cached(receipts), cached(weather):
-            receipt_rows, weather_rows = receipts.count(), weather.count()
+        receipts = read_csv_by_name(self.spark, receipts_csv, RECEIPTS, settings.multiline_input)
+        weather = read_csv_by_name(self.spark, weather_csv, WEATHER, settings.multiline_input)
+
+        # The report, the statistics and the rows each read the inputs, so their text is parsed into Parquet
+        # once. Any fault in them also shows here, before the last run's result is touched.
+        with (
+            staged(receipts_of_year(receipts, rules), "receipts") as sold,
+            staged(weather.where(packed_claims_year(F.col("wthr_date"), rules.year)), "weather") as measured,
+        ):
+            receipt_rows, weather_rows = sold.count(), measured.count()
             log.info("%d receipts and %d weather rows belong to %d", receipt_rows, weather_rows, rules.year)
-            files = file_count(settings.parquet_files, receipt_rows, settings.rows_per_file)
-            enriched = write_parquet(enrich_receipts(receipts, weather, rules), self.folders.enriched, files)
+            files = settings.file_count(settings.parquet_files, receipt_rows)
+            enriched = write_parquet(enrich_receipts(sold, measured, rules), self.folders.enriched, files)
 
         enriched_rows = enriched.count()
-        files = file_count(settings.csv_files, enriched_rows, settings.rows_per_file)
-        write_csv(enriched, self.folders.handover, files)
+        write_csv(enriched, self.folders.handover, settings.file_count(settings.csv_files, enriched_rows))
         return BatchReport(receipt_rows, weather_rows, enriched_rows)
 
     def run_stream(self, every: str | None = None) -> None:

@@ -10,7 +10,6 @@ from tillcast.operators.enrichment import enrich_receipts
 from tillcast.rules import DEFAULT_RULES, Rules
 from tillcast.schemas import RECEIPTS, WEATHER
 from tillcast.sources.parquet_files import write_parquet
-from tillcast.sources.workspace import cached
 
 
 def load_receipts(lines: DataFrame, folder: str) -> DataFrame:
@@ -33,8 +32,7 @@ def enrich_drops(
 
 
 def _load(lines: DataFrame, schema: StructType, folder: str, **derived: Column) -> DataFrame:
-    with cached(csv_intake.judge_lines(lines, schema).drop("text")) as judged:
-        write_parquet(csv_intake.rejected_lines(judged), f"{folder}/quarantine")
-        rows = csv_intake.loaded_rows(judged).withColumns(derived)
-        columns = ["file_name", "line_no", *schema.names, *derived, "bad_fields"]
-        return write_parquet(rows.select(*columns), f"{folder}/loaded")
+    judged = csv_intake.judge_lines(lines, schema)
+    write_parquet(csv_intake.rejected_lines(judged), f"{folder}/quarantine")
+    rows = csv_intake.loaded_rows(judged).withColumns(derived)
+    return write_parquet(rows.select("file_name", "line_no", *schema.names, *derived, "bad_fields"), f"{folder}/loaded")

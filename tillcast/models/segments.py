@@ -10,7 +10,7 @@ import math
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from tillcast.functions.orders import order_size
+from tillcast.functions.orders import has_size
 from tillcast.operators.placing import receipts_of_year
 from tillcast.rules import DEFAULT_RULES, Rules
 from tillcast.schemas import RESTAURANT
@@ -26,9 +26,9 @@ _SAME_MIX = 1e-12
 def order_mix(receipts: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Each restaurant's ``orders`` of the year that are not Erroneous, and each size's share of them."""
     known = receipts_of_year(receipts, rules).dropna(subset=[RESTAURANT, "receipt_id"])
-    sized = known.where(F.col("items_count") > 0).withColumn("order_size", order_size())
-    shares = [F.avg((F.col("order_size") == size).cast("int")).alias(name) for size, name in _SHARES.items()]
-    return sized.groupBy(RESTAURANT).agg(F.count("*").alias("orders"), *shares)
+    sizes = has_size()
+    shares = [F.avg(sizes[size].cast("int")).alias(name) for size, name in _SHARES.items()]
+    return known.where(~sizes["Erroneous"]).groupBy(RESTAURANT).agg(F.count("*").alias("orders"), *shares)
 
 
 def segment_restaurants(

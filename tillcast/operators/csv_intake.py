@@ -27,8 +27,14 @@ FIELD_COUNT = "field_count"
 LOADED = "loaded"
 BAD_VALUE = "bad_value"
 
-# The types that inference tries, narrowest first.
-INFERRED_TYPES = {"int": INT, "bigint": LONG, "double": DOUBLE, "timestamp": TIME}
+# The types that inference tries, narrowest first, and for each the types whose values it can hold.
+_INFERRED_TYPES = {"int": INT, "bigint": LONG, "double": DOUBLE, "timestamp": TIME}
+_TYPE_HOLDS = {
+    "int": ["int"],
+    "bigint": ["int", "bigint"],
+    "double": ["int", "bigint", "double"],
+    "timestamp": ["timestamp"],
+}
 
 _LINE = ("file_name", "line_no")
 _HEADER_OVERHEAD_BYTES = 128
@@ -61,8 +67,8 @@ def check_headers(lines: DataFrame, schema: StructType) -> DataFrame:
 def judge_lines(lines: DataFrame, schema: StructType) -> DataFrame:
     """Every line with its ``outcome``; the other functions of this module pick their results from this.
 
-    A loaded line also has ``text`` and ``typed``, two structs with the columns of ``schema``, and
-    ``bad_columns``, the names of its bad fields in the order of ``schema``.
+    A loaded line also has ``text`` and ``typed``, two structs with the columns of ``schema``, the number of
+    its ``bad_fields``, and the ``first_bad_column`` in the order of ``schema``.
     """
     expected = _expected_names(schema)
     positions = F.transform(expected, lambda name: F.array_position("names", name).cast("int"))
@@ -71,7 +77,7 @@ def judge_lines(lines: DataFrame, schema: StructType) -> DataFrame:
     layouts = headers.select(
         "file_name", "header", F.size("names").alias("width"), F.when(usable, positions).alias("positions")
     )
-    split = _with_layout(lines, layouts).withColumn("fields", split_fields(F.col("line")))
+    split = _with_fields(_with_layout(lines, layouts))
 
     outcome = (
         F.when(~_is_data_line(), SKIPPED)
@@ -89,14 +95,18 @@ def judge_lines(lines: DataFrame, schema: StructType) -> DataFrame:
     text, typed = F.col("text"), F.col("typed")
     values = [typed_value(text[field.name], field.dataType).alias(field.name) for field in schema]
     checked = [field.name for field in schema if field.dataType != STRING]
-    bad = [F.when(text[name].isNotNull() & typed[name].isNull(), name) for name in checked]
-    return bound.withColumn("typed", F.struct(*values)).withColumn("bad_columns", F.array_compact(F.array(*bad)))
+    is_bad = {name: text[name].isNotNull() & typed[name].isNull() for name in checked}
+    return _computed_once(bound, "typed", F.struct(*values)).withColumns(
+        {
+            "bad_fields": sum((bad.cast("int") for bad in is_bad.values()), F.lit(0)),
+            "first_bad_column": F.coalesce(*(F.when(bad, name) for name, bad in is_bad.items()), F.lit(None)),
+        }
+    )
 
 
 def loaded_rows(judged: DataFrame) -> DataFrame:
     """The typed values of the loaded lines, with their origin and their number of ``bad_fields``."""
-    loaded = judged.where(F.col("outcome") == LOADED)
-    return loaded.select(*_LINE, "typed.*", F.size("bad_columns").alias("bad_fields"))
+    return judged.where(F.col("outcome") == LOADED).select(*_LINE, "typed.*", "bad_fields")
 
 
 def rejected_lines(judged: DataFrame) -> DataFrame:
@@ -108,7 +118,7 @@ def rejected_lines(judged: DataFrame) -> DataFrame:
 def faulty_lines(judged: DataFrame) -> DataFrame:
     """The rejected lines and, as ``bad_value``, the loaded ones with a bad field, naming the first."""
     outcome = F.col("outcome")
-    column_name = F.when(outcome == LOADED, F.get("bad_columns", 0))
+    column_name = F.when(outcome == LOADED, F.col("first_bad_column"))
     reason = F.when(outcome.isin(BAD_HEADER, FIELD_COUNT), outcome).when(column_name.isNotNull(), BAD_VALUE)
     faults = judged.select(*_LINE, reason.alias("reason"), column_name.alias("column_name"), "line")
     return faults.where(F.col("reason").isNotNull())
@@ -122,7 +132,7 @@ def file_ledger(judged: DataFrame) -> DataFrame:
         F.count_if(outcome == LOADED).alias("loaded_rows"),
         F.count_if(outcome.isin(BAD_HEADER, FIELD_COUNT)).alias("rejected_lines"),
         F.count_if(outcome == SKIPPED).alias("skipped_lines"),
-        F.count_if((outcome == LOADED) & (F.size("bad_columns") > 0)).alias("rows_with_bad_fields"),
+        F.count_if((outcome == LOADED) & (F.col("bad_fields") > 0)).alias("rows_with_bad_fields"),
     )
 
 
@@ -140,15 +150,19 @@ def infer_column_types(lines: DataFrame) -> DataFrame:
     """One row per file and header field, with the narrowest type that fits all its non-empty values."""
     headers = _headers(lines).withColumn("names", split_fields(F.col("header")))
     layouts = headers.select("file_name", "header", F.array_size("names").alias("width"))
-    split = _with_layout(lines, layouts).where(_is_data_line()).withColumn("fields", split_fields(F.col("line")))
+    split = _with_fields(_with_layout(lines, layouts).where(_is_data_line()))
     complete = F.when(F.array_size("fields") == F.col("width"), F.col("fields"))
     value = F.col("value")
     values = split.select("file_name", F.posexplode(complete).alias("index", "value")).where(value != "")
-    fits = [F.bool_and(typed_value(value, kind).isNotNull()).alias(name) for name, kind in INFERRED_TYPES.items()]
-    evidence = values.groupBy("file_name", "index").agg(F.count("*").alias("value_count"), *fits)
+    own_type = F.coalesce(
+        *(F.when(typed_value(value, kind).isNotNull(), name) for name, kind in _INFERRED_TYPES.items()), F.lit("string")
+    )
+    fits = [F.bool_and(F.col("own_type").isin(*holds)).alias(name) for name, holds in _TYPE_HOLDS.items()]
+    by_type = values.groupBy("file_name", "index", own_type.alias("own_type")).count()
+    evidence = by_type.groupBy("file_name", "index").agg(F.sum("count").alias("value_count"), *fits)
 
     columns = headers.select("file_name", F.posexplode("names").alias("index", "name"))
-    narrowest = F.coalesce(*(F.when(F.col(name), name) for name in INFERRED_TYPES), F.lit("string"))
+    narrowest = F.coalesce(*(F.when(F.col(name), name) for name in _INFERRED_TYPES), F.lit("string"))
     return lookup(columns, evidence, ["file_name", "index"], "left").select(
         "file_name",
         (F.col("index") + 1).alias("field_no"),
@@ -167,6 +181,19 @@ def _with_layout(lines: DataFrame, layouts: DataFrame) -> DataFrame:
     return lookup(lines, broadcast_if_small(layouts, row_bytes), ["file_name"], "left")
 
 
+def _with_fields(lines: DataFrame) -> DataFrame:
+    return _computed_once(lines, "fields", split_fields(F.col("line")))
+
+
+def _computed_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
+    """``withColumn`` for a costly value.
+
+    The optimizer pushes a filter below a projection by copying the projected expressions into it, once for
+    each mention. It does not push one below ``explode``.
+    """
+    return rows.withColumn(name, F.explode(F.array(value)))
+
+
 def _header_names() -> Column:
     return F.coalesce(split_fields(fold_case(F.col("header"))), F.array())
 

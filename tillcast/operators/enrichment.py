@@ -1,15 +1,15 @@
 """Enriching receipts with weather, price, size and daily statistics, and flagging the promotion."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillcast.functions.geo import cell
-from tillcast.functions.orders import is_order, net_cost, order_size, promo_applies
+from tillcast.functions.orders import largest_size_sold, net_cost, order_size, promo_applies
 from tillcast.joins import lookup
-from tillcast.operators.order_stats import count_by_size
+from tillcast.operators.order_stats import matched_orders
 from tillcast.operators.placing import enriching_weather, sales
 from tillcast.rules import DEFAULT_RULES, Rules
-from tillcast.schemas import ENRICHED, PLACE_DAY, PROMOTIONS, RECEIPTS, RESTAURANT_DAY, SIZE_COLUMNS, STRING
+from tillcast.schemas import ENRICHED, PLACE, PLACE_DAY, PROMOTIONS, RECEIPTS, RESTAURANT, SIZE_COLUMNS, STRING
 
 MEAN_DECIMALS = 9
 
@@ -20,21 +20,23 @@ def match_weather(receipts: DataFrame, weather: DataFrame, rules: Rules = DEFAUL
     Adds ``real_total_cost`` and ``order_size``. Repeats on either side multiply rows, and a receipt
     without such weather gives none. ``receipts`` may be a stream.
     """
-    matched = lookup(sales(receipts, rules), enriching_weather(weather, rules), PLACE_DAY)
-    return matched.withColumns({"real_total_cost": net_cost(), "order_size": order_size()})
+    return _priced_and_sized(lookup(sales(receipts, rules), enriching_weather(weather, rules), PLACE_DAY))
 
 
 def enrich_receipts(receipts: DataFrame, weather: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """Matched receipts with the order counts of their restaurant and day, in the ``ENRICHED`` schema.
+    """The rows of :func:`match_weather` with the order counts of their restaurant and day, as ``ENRICHED``.
 
     Empty text counts as null, as it does in the CSV files that these rows travel in. Rows without a
-    restaurant stay, with null statistics. The counts are aggregated and joined back; a window would save
-    the join but pull the whole of a busy restaurant's day into one task.
+    restaurant stay, with null statistics.
+
+    All that a receipt gains depends only on its restaurant, date and cell. Weather and statistics are put
+    together at that grain, so the full rows go through one join and at most one shuffle.
     """
-    matched = match_weather(_empty_text_as_null(receipts), weather, rules)
-    stats = count_by_size(matched, is_order())
-    named_by_size = stats.withColumnsRenamed({column: size for size, column in SIZE_COLUMNS.items()})
-    return lookup(matched, named_by_size, RESTAURANT_DAY, "left").select(*ENRICHED.names)
+    receipts = _empty_text_as_null(receipts)
+    stats = _with_daily_totals(matched_orders(receipts, weather, rules))
+    additions = lookup(stats, enriching_weather(weather, rules), PLACE_DAY)
+    enriched = lookup(sales(receipts, rules), additions, (RESTAURANT, *PLACE_DAY))
+    return _priced_and_sized(enriched).select(*ENRICHED.names)
 
 
 def mean_weather(weather: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
@@ -50,6 +52,23 @@ def flag_promotions(enriched: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFr
     return flagged.withColumnsRenamed(SIZE_COLUMNS).to(PROMOTIONS)
 
 
+def _priced_and_sized(receipts: DataFrame) -> DataFrame:
+    return receipts.withColumns({"real_total_cost": net_cost(), "order_size": order_size()})
+
+
+def _with_daily_totals(cells: DataFrame) -> DataFrame:
+    """Add up the few cells in which a restaurant sold on a date. Cells without a restaurant stay apart."""
+    known = F.col(RESTAURANT).isNotNull()
+    same_day = Window.partitionBy(RESTAURANT, "date", "apart")
+    totals = {name: F.when(known, F.sum(name).over(same_day)) for name in SIZE_COLUMNS.values()}
+    return (
+        cells.withColumn("apart", F.when(~known, F.xxhash64(*PLACE)))
+        .withColumns(totals)
+        .withColumn("most_popular_order_type", F.when(known, largest_size_sold()))
+        .withColumnsRenamed({name: size for size, name in SIZE_COLUMNS.items()})
+    )
+
+
 def _empty_text_as_null(receipts: DataFrame) -> DataFrame:
     empty = F.lit("")
     text_columns = [field.name for field in RECEIPTS if field.dataType == STRING]

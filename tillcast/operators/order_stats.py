@@ -1,31 +1,32 @@
 """Orders per restaurant and day."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillcast.functions.orders import largest_size_sold, most_frequent_size, order_size, size_counts
+from tillcast.functions.orders import largest_size_sold, most_frequent_size, size_counts
 from tillcast.joins import lookup
 from tillcast.operators.placing import enriching_weather, sales
 from tillcast.rules import DEFAULT_RULES, Rules
-from tillcast.schemas import PLACE_DAY, RESTAURANT, RESTAURANT_DAY
+from tillcast.schemas import PLACE_DAY, RESTAURANT, RESTAURANT_DAY, SIZE_COLUMNS
 
 
-def count_by_size(rows: DataFrame, orders: Column) -> DataFrame:
-    """One row per known restaurant and date: ``orders`` added up per size, and the largest size sold."""
-    counts = rows.where(F.col(RESTAURANT).isNotNull()).groupBy(*RESTAURANT_DAY).agg(*size_counts(orders))
-    return counts.withColumn("most_popular_order_type", largest_size_sold())
-
-
-def daily_order_stats(receipts: DataFrame, weather: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """The statistics that the enrichment attaches to its rows, as a table of their own.
+def matched_orders(receipts: DataFrame, weather: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """The orders of each size per restaurant, date and cell with weather.
 
     An order counts once for each weather row that it matches. Both sides are counted first and the counts
     multiplied, so the pairs themselves are never formed.
     """
-    sized = sales(receipts, rules).groupBy(*PLACE_DAY, RESTAURANT, order_size().alias("order_size"))
-    orders = sized.agg(F.count("receipt_id").alias("orders"))
+    orders = sales(receipts, rules).groupBy(RESTAURANT, *PLACE_DAY).agg(*size_counts())
     matches = enriching_weather(weather, rules).groupBy(*PLACE_DAY).agg(F.count("*").alias("matches"))
-    return count_by_size(lookup(orders, matches, PLACE_DAY), F.col("orders") * F.col("matches"))
+    multiplied = [(F.col(name) * F.col("matches")).alias(name) for name in SIZE_COLUMNS.values()]
+    return lookup(orders, matches, PLACE_DAY).select(RESTAURANT, *PLACE_DAY, *multiplied)
+
+
+def daily_order_stats(receipts: DataFrame, weather: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """One row per known restaurant and date with weather: its orders of each size and the largest size sold."""
+    known = matched_orders(receipts.dropna(subset=[RESTAURANT]), weather, rules)
+    counts = known.groupBy(*RESTAURANT_DAY).agg(*(F.sum(name).alias(name) for name in SIZE_COLUMNS.values()))
+    return counts.withColumn("most_popular_order_type", largest_size_sold())
 
 
 def with_most_frequent_size(stats: DataFrame) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tillcast.functions.dates import month_start
 from tillcast.functions.numbers import total
-from tillcast.functions.orders import is_order, net_cost, order_size, size_counts
+from tillcast.functions.orders import net_cost, size_counts
 from tillcast.operators.placing import dated_receipts, receipts_of_year
 from tillcast.rules import DEFAULT_RULES, Rules
 from tillcast.schemas import RESTAURANT, RESTAURANT_DAY, SIZE_COLUMNS
@@ -78,9 +78,8 @@ def rolling_revenue(receipts: DataFrame, days: int = 7) -> DataFrame:
 
 def hourly_order_mix(receipts: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Each chain's orders of each size by ``day_of_week`` (1 is Monday) and ``hour_of_day``."""
-    sized = dated_receipts(receipts_of_year(receipts, rules)).withColumn("order_size", order_size())
-    by_hour = sized.groupBy("franchise_id", "date", F.hour("date_time").alias("hour_of_day"))
-    hours = by_hour.agg(*size_counts(is_order()))
+    sold = dated_receipts(receipts_of_year(receipts, rules))
+    hours = sold.groupBy("franchise_id", "date", F.hour("date_time").alias("hour_of_day")).agg(*size_counts())
     return hours.groupBy("franchise_id", (F.weekday("date") + 1).alias("day_of_week"), "hour_of_day").agg(
         *(F.sum(name).alias(name) for name in SIZE_COLUMNS.values()), F.count("*").alias("trading_days")
     )

@@ -13,9 +13,9 @@ from tillcast.jobs.maintenance import compact_promotions
 from tillcast.operators.enrichment import enrich_receipts
 from tillcast.rules import DEFAULT_RULES
 from tillcast.sources.csv_files import write_csv
-from tillcast.sources.parquet_files import file_count
-from tillcast.sources.tables import read_tables
-from tillcast.sources.workspace import cached, scratch_folder, session_folder
+from tillcast.sources.tables import on_all_cores, read_tables
+from tillcast.sources.workspace import scratch_folder, session_folder
+from tillcast.streaming.replay import backlog_batch_size
 
 _JUNE = date(DEFAULT_RULES.year, 6, 1)
 _JULY = date(DEFAULT_RULES.year, 7, 1)
@@ -54,11 +54,10 @@ def promo_stream_restart(spark: SparkSession, tables: str) -> DataFrame:
     """
     receipts, weather = read_tables(spark, tables, "receipts", "weather")
     application = _application_for(receipts)
-    first_half = F.col("date") < F.lit(_JULY)
-    with cached(enrich_receipts(receipts, weather)) as enriched:
-        for delivery in (enriched.where(first_half), enriched.where(~first_half)):
-            _hand_over(delivery, application)
-            application.run_stream()
+    first_half = F.col("date_time") < midnight(_JULY)
+    for delivery in (receipts.where(first_half), receipts.where(~first_half)):
+        _hand_over(delivery, weather, application)
+        application.run_stream()
     application.run_stream()
     return application.promotions()
 
@@ -85,27 +84,29 @@ def compact_promo_output(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def _application_for(receipts: DataFrame) -> Application:
-    """An application on fresh folders, sized so that its stream takes these receipts in two micro-batches."""
+    """An application on fresh folders whose stream takes these receipts in several large micro-batches."""
     spark = receipts.sparkSession
-    csv_files = file_count(Settings.csv_files, receipts.count())
-    settings = Settings(csv_files=csv_files, files_per_batch=(csv_files + 1) // 2, multiline_input=True)
+    files = max(Settings.csv_files, receipts.count() // Settings.rows_per_file)
+    settings = Settings(files_per_batch=min(files // 2, backlog_batch_size(spark)), multiline_input=True)
     return Application(spark, Folders.under(session_folder(spark, "application")), settings)
 
 
 def _streamed(spark: SparkSession, tables: str) -> Application:
     receipts, weather = read_tables(spark, tables, "receipts", "weather")
     application = _application_for(receipts)
-    _hand_over(enrich_receipts(receipts, weather), application)
+    _hand_over(receipts, weather, application)
     application.run_stream()
     return application
 
 
-def _hand_over(enriched: DataFrame, application: Application) -> None:
-    write_csv(enriched, application.folders.handover, application.settings.csv_files, mode="append")
+def _hand_over(receipts: DataFrame, weather: DataFrame, application: Application) -> None:
+    """Add the enriched receipts to the files that wait for the stream."""
+    files = application.settings.file_count(application.settings.csv_files, receipts.count())
+    write_csv(enrich_receipts(receipts, weather), application.folders.handover, files, mode="append")
 
 
 @contextmanager
 def _exported(rows: DataFrame) -> Iterator[str]:
     with scratch_folder(rows.sparkSession, "export") as folder:
-        write_csv(rows, folder, mode="append")
+        write_csv(on_all_cores(rows), folder, mode="append")
         yield folder

@@ -17,6 +17,7 @@ from tillcast.sources.parquet_files import write_parquet
 from tillcast.sources.tables import read_table, read_tables
 from tillcast.sources.workspace import session_folder
 from tillcast.streaming.csv_drops import CsvIntake
+from tillcast.streaming.replay import backlog_batch_size
 
 # Each feed with the table of its dropped lines and the columns that they should have.
 _FEEDS = {"receipts": ("receipt_csv", RECEIPTS), "weather": ("weather_csv", WEATHER)}
@@ -71,15 +72,16 @@ def enrich_from_raw_csv(spark: SparkSession, tables: str) -> DataFrame:
 def stream_csv_intake(spark: SparkSession, tables: str) -> DataFrame:
     """Take in the receipt files from a watched folder, archive them, and return the ledger of each file.
 
-    The lines are first written back into their files, of which a micro-batch takes up to half.
+    The lines are written back into their files in two drops, and the job is restarted for the second.
     """
     lines = read_table(spark, tables, "receipt_csv")
     folder = session_folder(spark, "intake")
-    files = lines.select("file_name").distinct().count()
-    inbox = Inbox(f"{folder}/inbox", files_per_batch=files // 2 + 1, archive=f"{folder}/archive")
-    drop_files(lines, inbox.path)
+    inbox = Inbox(f"{folder}/inbox", backlog_batch_size(spark), archive=f"{folder}/archive")
     job = CsvIntake(spark, folder)
-    job.run(watch_dropped_files(spark, inbox))
+    comes_first = F.hash("file_name") < 0
+    for drop in (lines.where(comes_first), lines.where(~comes_first)):
+        drop_files(drop, inbox.path)
+        job.run(watch_dropped_files(spark, inbox))
     return job.result()
 
 

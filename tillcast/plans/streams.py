@@ -1,62 +1,53 @@
-"""Receipts and weather replayed through the stream jobs, with a stop and a restart halfway."""
+"""Receipts and weather replayed through the stream jobs, with a stop and a restart on the way."""
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillcast.sources.tables import read_table, read_tables
-from tillcast.sources.workspace import scratch_folder, session_folder
+from tillcast.sources.tables import read_table, table_path
+from tillcast.sources.workspace import session_folder
 from tillcast.streaming.receipts import LiveEnrichment, LiveOrderStats, PromotionMatches, ReceiptDeduplication
-from tillcast.streaming.replay import deliver, deliveries, replay
+from tillcast.streaming.replay import replay
 from tillcast.streaming.service_periods import ServicePeriods
 from tillcast.streaming.weather import PromotionSwitches, WeatherUpserts
 
 
 def stream_enrich_receipts(spark: SparkSession, tables: str) -> DataFrame:
     """Price, size and flag receipts against stored weather as they arrive."""
-    receipts, weather = read_tables(spark, tables, "receipts", "weather")
-    return replay(LiveEnrichment(spark, session_folder(spark, "live-enrichment"), weather), receipts, "id")
+    job = LiveEnrichment(spark, session_folder(spark, "live-enrichment"), read_table(spark, tables, "weather"))
+    return replay(job, table_path(spark, tables, "receipts"))
 
 
 def stream_order_size_stats(spark: SparkSession, tables: str) -> DataFrame:
     """Keep each restaurant's daily order counts current as receipts arrive, late ones included."""
-    receipts, weather = read_tables(spark, tables, "receipts", "weather")
-    return replay(LiveOrderStats(spark, session_folder(spark, "live-stats"), weather), receipts, "id")
+    job = LiveOrderStats(spark, session_folder(spark, "live-stats"), read_table(spark, tables, "weather"))
+    return replay(job, table_path(spark, tables, "receipts"))
 
 
 def stream_dedupe_receipts(spark: SparkSession, tables: str) -> DataFrame:
     """Drop exact copies from the feed of receipts, across batches and restarts."""
     job = ReceiptDeduplication(spark, session_folder(spark, "deduplication"))
-    return replay(job, read_table(spark, tables, "receipts"), "id")
+    return replay(job, table_path(spark, tables, "receipts"))
 
 
 def stream_service_periods(spark: SparkSession, tables: str) -> DataFrame:
     """Group each restaurant's arriving receipts into periods with no break of more than 30 minutes."""
     job = ServicePeriods(spark, session_folder(spark, "service-periods"))
-    return replay(job, read_table(spark, tables, "receipts"), "id")
+    return replay(job, table_path(spark, tables, "receipts"))
 
 
 def stream_receipt_weather_join(spark: SparkSession, tables: str) -> DataFrame:
-    """Pair a stream of receipts with a stream of promotion weather, whichever side comes first.
-
-    The weather is delivered latest half first, so some readings wait for their sales and some follow them.
-    """
-    receipts, weather = read_tables(spark, tables, "receipts", "weather")
+    """Pair a stream of receipts with a stream of promotion weather, whichever side comes first."""
     job = PromotionMatches(spark, session_folder(spark, "promotion-matches"))
-    parts = zip(deliveries(receipts.select(*job.columns), "id"), reversed(deliveries(weather, "wthr_date")))
-    with scratch_folder(spark, "inbox") as inbox:
-        for sales, readings in parts:
-            job.run(deliver(sales, f"{inbox}/receipts"), deliver(readings, f"{inbox}/weather"))
-    return job.result()
+    return replay(job, table_path(spark, tables, "receipts"), table_path(spark, tables, "weather"))
 
 
 def stream_promo_switches(spark: SparkSession, tables: str) -> DataFrame:
     """Turn the weather feed into a log of the dates on which each cell switches the promotion on or off."""
     job = PromotionSwitches(spark, session_folder(spark, "promotion-switches"))
-    return replay(job, read_table(spark, tables, "weather"), "wthr_date")
+    return replay(job, table_path(spark, tables, "weather"))
 
 
 def upsert_weather_revisions(spark: SparkSession, tables: str) -> DataFrame:
     """Keep one reading per station and day current from a stream of revisions that are out of order."""
-    weather, revisions = read_tables(spark, tables, "weather", "weather_revisions")
     job = WeatherUpserts(spark, session_folder(spark, "weather"))
-    job.start_from(weather)
-    return replay(job, revisions, "revision_id")
+    job.start_from(read_table(spark, tables, "weather"))
+    return replay(job, table_path(spark, tables, "weather_revisions"))

@@ -1,9 +1,9 @@
-"""Word counts. The text feed is replayed as a stream, with a stop and a restart halfway."""
+"""Word counts. The text feed is replayed as a stream, with a stop and a restart on the way."""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tillcast.operators.word_counts import count_document_words
-from tillcast.sources.tables import read_table
+from tillcast.sources.tables import on_all_cores, read_table, table_path
 from tillcast.sources.workspace import session_folder
 from tillcast.streaming.base import StreamJob
 from tillcast.streaming.replay import replay
@@ -18,7 +18,7 @@ def word_count_stream(spark: SparkSession, tables: str) -> DataFrame:
 
 def word_count_documents(spark: SparkSession, tables: str) -> DataFrame:
     """Count the words of all stored documents by the same rules as the live feed."""
-    return count_document_words(read_table(spark, tables, "documents"))
+    return count_document_words(on_all_cores(read_table(spark, tables, "documents")))
 
 
 def word_count_event_time(spark: SparkSession, tables: str) -> DataFrame:
@@ -47,5 +47,4 @@ def approx_vocabulary_stream(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def _replay_feed(job_type: type[StreamJob], spark: SparkSession, tables: str) -> DataFrame:
-    lines = read_table(spark, tables, "text_lines")
-    return replay(job_type(spark, session_folder(spark, "words")), lines, "line_id")
+    return replay(job_type(spark, session_folder(spark, "words")), table_path(spark, tables, "text_lines"))

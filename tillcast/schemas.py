@@ -31,6 +31,11 @@ def schema_of(*bases: StructType, **columns: DataType) -> StructType:
     return StructType(inherited + [StructField(name, kind) for name, kind in columns.items()])
 
 
+def part_of(schema: StructType, *names: str) -> StructType:
+    """The named fields of ``schema``."""
+    return StructType([schema[name] for name in names])
+
+
 RESTAURANT = "restaurant_franchise_id"
 RESTAURANT_DAY = (RESTAURANT, "date")
 PLACE = ("lat", "lng")
@@ -66,6 +71,7 @@ RECEIPT_CORRECTIONS = schema_of(schema_of(change_id=LONG, changed_at=TIME, voide
 WEATHER_REVISIONS = schema_of(schema_of(revision_id=LONG, issued_at=TIME), WEATHER)
 FILE_LINES = schema_of(file_name=STRING, line_no=INT, line=STRING)
 TEXT_LINES = schema_of(line_id=LONG, received_at=TIME, sent_at=TIME, line=STRING)
+RECEIVED_LINES = part_of(TEXT_LINES, "received_at", "line")
 DOCUMENTS = schema_of(doc_id=LONG, text=STRING)
 
 ENRICHED = schema_of(

@@ -1,9 +1,9 @@
 """Typed CSV files with headers, written so that every value is read back as it was."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StructField, StructType
 
-from tillcast.schemas import TIME
+from tillcast.schemas import STRING, TIME
 
 # RFC 4180 doubles quotes. Spark's defaults escape with a backslash and trim text on writing.
 READ_OPTIONS = {
@@ -34,6 +34,17 @@ def read_csv(spark: SparkSession, path: str, schema: StructType | None = None, m
     return reader.csv(path, inferSchema=True) if schema is None else reader.csv(path, schema=schema)
 
 
+def read_csv_by_name(spark: SparkSession, path: str, schema: StructType, multiline: bool = False) -> DataFrame:
+    """Read the columns of ``schema`` from files that share one header, in any order and among other columns."""
+    header = spark.read.options(**READ_OPTIONS, multiLine=multiline).csv(path).columns
+    types = {field.name.lower(): field.dataType for field in schema}
+    missing = [name for name in types if name not in map(str.lower, header)]
+    if missing:
+        raise ValueError(f"The header of {path} must name each of these columns once: {', '.join(missing)}")
+    as_written = StructType([StructField(name, types.get(name.lower(), STRING)) for name in header])
+    return read_csv(spark, path, as_written, multiline).select(*schema.names)
+
+
 def write_csv(rows: DataFrame, path: str, files: int | None = None, mode: str = "overwrite") -> None:
     """Write ``rows`` as CSV with headers, spread evenly over ``files`` files or else one per partition."""
     # The writer's own time format stops at milliseconds; a cast keeps every digit.

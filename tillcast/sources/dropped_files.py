@@ -4,9 +4,12 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillcast.joins import lookup
+from tillcast.schemas import LONG, STRING, schema_of
 from tillcast.sources.file_streams import Inbox
 from tillcast.sources.workspace import materialize
 
+# Lines as Spark reads them: from a block that starts at some byte of their file, and not yet numbered.
+BLOCK_LINES = schema_of(file_name=STRING, block_start=LONG, line=STRING)
 _BLOCK = ("file_name", "block_start")
 
 # Spark chooses the names of the files that it writes, so `drop_files` records the name meant for each in

@@ -9,6 +9,9 @@ from pyspark.sql.types import StructType
 
 from tillcast.sources import csv_files, filesystem
 
+# By default Spark silently skips a file that was written a week before the newest one it has seen.
+_ANY_AGE = "36500d"
+
 
 @dataclass(frozen=True)
 class Inbox:
@@ -20,12 +23,14 @@ class Inbox:
         delete_consumed: Have Spark delete each file after its batch is committed.
         archive: Have Spark move each file below this folder after its batch is committed. Spark cleans
             up when it moves on, so with either option the last batch's files may remain.
+        names: Take only the files whose name matches this glob pattern, such as ``*.csv``.
     """
 
     path: str
     files_per_batch: int | None = 1
     delete_consumed: bool = False
     archive: str | None = None
+    names: str = "*"
 
     def __post_init__(self) -> None:
         if self.delete_consumed and self.archive:
@@ -34,7 +39,7 @@ class Inbox:
     def reader(self, spark: SparkSession) -> DataStreamReader:
         """A stream reader for this folder. Fails at once, with a plain message, if the folder is missing."""
         filesystem.require(spark, self.path, "the folder to watch")
-        reader = spark.readStream
+        reader = spark.readStream.options(pathGlobFilter=self.names, maxFileAge=_ANY_AGE)
         if self.files_per_batch:
             reader = reader.option("maxFilesPerTrigger", self.files_per_batch)
         if self.delete_consumed:

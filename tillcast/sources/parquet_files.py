@@ -1,6 +1,5 @@
 """Plain Parquet outputs: a folder of evenly sized files, or one folder for each month."""
 
-import math
 from datetime import date
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
@@ -11,12 +10,7 @@ from tillcast.functions.dates import month_start
 from tillcast.schemas import DATE, schema_of
 from tillcast.sources.workspace import cached
 
-ROWS_PER_FILE = 1_000_000
-
-
-def file_count(wanted: int, rows: int, rows_per_file: int = ROWS_PER_FILE) -> int:
-    """``wanted`` files, or more where that few would squeeze too many rows through each writing task."""
-    return max(wanted, math.ceil(rows / rows_per_file))
+ROWS_PER_FILE = 5_000_000
 
 
 def write_parquet(rows: DataFrame, path: str, files: int | None = None) -> DataFrame:

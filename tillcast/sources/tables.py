@@ -17,13 +17,27 @@ TABLE_SCHEMAS = {
 }
 
 
-def read_table(spark: SparkSession, tables: str, name: str) -> DataFrame:
-    """One table of the folder ``tables``, with its declared schema."""
+def table_path(spark: SparkSession, tables: str, name: str) -> str:
+    """Where the folder ``tables`` has the table of that name. Fails with a plain message if it has none."""
     path = f"{tables}/{name}.parquet"
     filesystem.require(spark, path, f"the table {name}")
-    return spark.read.schema(TABLE_SCHEMAS[name]).parquet(path)
+    return path
+
+
+def read_table(spark: SparkSession, tables: str, name: str) -> DataFrame:
+    """One table of the folder ``tables``, with its declared schema."""
+    return spark.read.schema(TABLE_SCHEMAS[name]).parquet(table_path(spark, tables, name))
 
 
 def read_tables(spark: SparkSession, tables: str, *names: str) -> list[DataFrame]:
     """Several tables of the folder ``tables``, in the order named."""
     return [read_table(spark, tables, name) for name in names]
+
+
+def on_all_cores(scan: DataFrame) -> DataFrame:
+    """A plain scan ready for costly work per row: dealt out if it would leave most cores idle.
+
+    A large table has enough partitions of its own and is never shuffled by this.
+    """
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    return scan.repartition(cores) if 2 * scan.rdd.getNumPartitions() <= cores else scan

@@ -50,15 +50,19 @@ def scratch_folder(spark: SparkSession, purpose: str) -> Iterator[str]:
 
 
 def materialize(rows: DataFrame, purpose: str) -> DataFrame:
-    """Write ``rows`` to shared storage and read them back.
+    """Write ``rows`` to a :func:`session_folder` and read them back.
 
     This cuts the lineage in a way that survives the loss of executors, and it shows the planner the
     true size of the rows, which then decides whether they are small enough to broadcast.
     """
-    spark = rows.sparkSession
-    path = session_folder(spark, purpose)
-    rows.write.mode("append").parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return _stored(rows, session_folder(rows.sparkSession, purpose))
+
+
+@contextmanager
+def staged(rows: DataFrame, purpose: str) -> Iterator[DataFrame]:
+    """As :func:`materialize`, for rows that are needed only until the block ends."""
+    with scratch_folder(rows.sparkSession, purpose) as folder:
+        yield _stored(rows, folder)
 
 
 @contextmanager
@@ -69,3 +73,8 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         yield rows
     finally:
         rows.unpersist()
+
+
+def _stored(rows: DataFrame, empty_folder: str) -> DataFrame:
+    rows.write.mode("append").parquet(empty_folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(empty_folder)

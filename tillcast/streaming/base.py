@@ -4,6 +4,7 @@ from abc import ABC, abstractmethod
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.types import StructType
 
 from tillcast.session import session_settings
 
@@ -33,8 +34,8 @@ class StreamJob(ABC):
     touches. That also leaves adaptive execution on, which Spark turns off for stateful streams.
     """
 
-    # The input columns that the job needs.
-    columns: tuple[str, ...] = ("*",)
+    # For each stream that the job takes, the columns that it needs.
+    inputs: tuple[StructType, ...]
     output_mode = "append"
 
     def __init__(self, spark: SparkSession, folder: str):
@@ -43,7 +44,8 @@ class StreamJob(ABC):
 
     def run(self, *streams: DataFrame, every: str | None = None) -> None:
         """Consume the ``streams`` from where the last run stopped; see :func:`run_stream` for ``every``."""
-        writer = self.prepare(*streams).writeStream.outputMode(self.output_mode).foreachBatch(self.apply_batch)
+        needed = (stream.select(*schema.names) for stream, schema in zip(streams, self.inputs, strict=True))
+        writer = self.prepare(*needed).writeStream.outputMode(self.output_mode).foreachBatch(self.apply_batch)
         run_stream(writer, self.checkpoint, every)
 
     def prepare(self, stream: DataFrame) -> DataFrame:

@@ -6,13 +6,18 @@ from pyspark.sql.types import StructType
 from tillcast.operators import csv_intake
 from tillcast.schemas import INT, LONG, RECEIPTS, STRING, schema_of
 from tillcast.sources.batch_tables import BatchTable
-from tillcast.sources.dropped_files import number_lines
-from tillcast.sources.workspace import cached
+from tillcast.sources.dropped_files import BLOCK_LINES, number_lines
+from tillcast.sources.workspace import staged
 from tillcast.streaming.base import StreamJob
 
 _ORIGIN = schema_of(file_name=STRING, line_no=INT)
 _LEDGER = schema_of(
-    file_name=STRING, line_count=LONG, loaded_rows=LONG, rejected_lines=LONG, skipped_lines=LONG, rows_with_bad_fields=LONG
+    file_name=STRING,
+    line_count=LONG,
+    loaded_rows=LONG,
+    rejected_lines=LONG,
+    skipped_lines=LONG,
+    rows_with_bad_fields=LONG,
 )
 
 
@@ -22,6 +27,8 @@ class CsvIntake(StreamJob):
     Run it on ``tillcast.sources.dropped_files.watch_dropped_files``.
     """
 
+    inputs = (BLOCK_LINES,)
+
     def __init__(self, spark: SparkSession, folder: str, schema: StructType = RECEIPTS):
         super().__init__(spark, folder)
         self.schema = schema
@@ -30,7 +37,8 @@ class CsvIntake(StreamJob):
         self.ledger = BatchTable(spark, f"{folder}/ledger", _LEDGER)
 
     def apply_batch(self, rows: DataFrame, batch: int) -> None:
-        with cached(number_lines(rows)) as lines, cached(csv_intake.judge_lines(lines, self.schema)) as judged:
+        with staged(number_lines(rows), "lines") as lines:
+            judged = csv_intake.judge_lines(lines, self.schema)
             self.loaded.write(csv_intake.loaded_rows(judged), batch)
             self.quarantine.write(csv_intake.rejected_lines(judged), batch)
             self.ledger.write(csv_intake.file_ledger(judged), batch)

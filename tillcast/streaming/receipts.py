@@ -26,6 +26,8 @@ from tillcast.schemas import (
     SIZE_COLUMNS,
     STRING,
     TIME,
+    WEATHER,
+    part_of,
     schema_of,
 )
 from tillcast.sources.batch_tables import BatchTable, KeyedTable
@@ -51,7 +53,7 @@ _BYTES_PER_HASH = 16
 class LiveEnrichment(StreamJob):
     """Prices, sizes and flags receipts as they arrive, against stored ``weather``."""
 
-    columns = (*_IDENTITY.names, "date_time", *PLACE, "total_cost", "discount", "items_count")
+    inputs = (part_of(RECEIPTS, *_SALE.names, "total_cost", "discount", "items_count"),)
 
     def __init__(self, spark: SparkSession, folder: str, weather: DataFrame, rules: Rules = DEFAULT_RULES):
         super().__init__(spark, folder)
@@ -60,7 +62,7 @@ class LiveEnrichment(StreamJob):
         self.table = BatchTable(spark, f"{folder}/enriched", _PRICED)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        return placing.receipts_of_year(stream, self.rules).select(*self.columns)
+        return placing.receipts_of_year(stream, self.rules)
 
     def apply_batch(self, rows: DataFrame, batch: int) -> None:
         matched = match_weather(rows, _weather_on(self.weather, _sale_days(rows)), self.rules)
@@ -74,7 +76,7 @@ class LiveEnrichment(StreamJob):
 class LiveOrderStats(StreamJob):
     """Keeps each restaurant's daily order counts current; a receipt updates its day however late it is."""
 
-    columns = (RESTAURANT, "receipt_id", "date_time", *PLACE, "items_count")
+    inputs = (part_of(RECEIPTS, RESTAURANT, "receipt_id", "date_time", *PLACE, "items_count"),)
 
     def __init__(self, spark: SparkSession, folder: str, weather: DataFrame, rules: Rules = DEFAULT_RULES):
         super().__init__(spark, folder)
@@ -83,7 +85,7 @@ class LiveOrderStats(StreamJob):
         self.table = KeyedTable(spark, f"{folder}/stats", ORDER_STATS, RESTAURANT_DAY, dated_by=F.col("date"))
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        return placing.receipts_of_year(stream, self.rules).select(*self.columns)
+        return placing.receipts_of_year(stream, self.rules)
 
     def apply_batch(self, rows: DataFrame, batch: int) -> None:
         days = _sale_days(rows)
@@ -107,13 +109,12 @@ class ReceiptDeduplication(StreamJob):
     compared with only the months that it has rows for.
     """
 
+    inputs = (RECEIPTS,)
+
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
         self.table = BatchTable(spark, f"{folder}/receipts", RECEIPTS, dated_by=F.col("date_time"))
 
-    def prepare(self, stream: DataFrame) -> DataFrame:
-        return stream.select(*RECEIPTS.names)
-
     def apply_batch(self, rows: DataFrame, batch: int) -> None:
         fresh = rows.distinct()
         if self.table.batches(before=batch):
@@ -140,7 +141,7 @@ class PromotionMatches(StreamJob):
     and of its new readings with the earlier receipts, so each pair is issued exactly once.
     """
 
-    columns = tuple(_SALE.names)
+    inputs = (_SALE, WEATHER)
 
     def __init__(self, spark: SparkSession, folder: str, rules: Rules = DEFAULT_RULES):
         super().__init__(spark, folder)
@@ -151,7 +152,7 @@ class PromotionMatches(StreamJob):
         self.matches = BatchTable(spark, f"{folder}/matches", schema_of(_SALE, _READING))
 
     def prepare(self, receipts: DataFrame, weather: DataFrame) -> DataFrame:
-        sales = placing.sales(receipts.select(*self.columns).dropna(subset=PLACE), self.rules)
+        sales = placing.sales(receipts.dropna(subset=PLACE), self.rules)
         warm = placing.warmer_than(placing.weather_of_year(weather, self.rules), self.rules.promo_temperature)
         stations = warm.withColumns({f"station_{axis}": F.col(axis) for axis in PLACE})
         return sales.unionByName(placing.placed_weather(stations, self.rules), allowMissingColumns=True)

@@ -1,45 +1,62 @@
-"""Feeding a stored table to a stream job, to backfill the job or to try it out on real history."""
+"""Feeding stored Parquet tables to a stream job, to backfill the job or to try it out on real history."""
 
-from itertools import pairwise
+import math
+import re
+from collections.abc import Iterator
+from contextlib import ExitStack, contextmanager
+from dataclasses import replace
 
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from tillcast.sources.file_streams import Inbox, watch_parquet
 from tillcast.sources.workspace import scratch_folder
 from tillcast.streaming.base import StreamJob
 
 _FILES_PER_CORE = 16
+_MOST_TRIAL_FILES = 64
 
 
-def deliveries(rows: DataFrame, arrival: str, count: int = 2) -> list[DataFrame]:
-    """All of ``rows`` cut into ``count`` similar parts, in the order of the numeric ``arrival`` column.
+def replay(job: StreamJob, *tables: str) -> DataFrame:
+    """Send all rows of the ``tables``, one path for each input of ``job``, through it and return its result.
 
-    Rows where that column is null come with the first part.
+    The job first takes the leading files of each table and stops. It then resumes from its checkpoint for
+    all the others, so a job that cannot run or cannot resume fails before the long part of a backfill.
     """
-    cuts = rows.approxQuantile(arrival, [part / count for part in range(1, count)], 0.05) if count > 1 else []
-    if not cuts:
-        return [rows] + [rows.limit(0)] * (count - 1)
-    order = F.col(arrival)
-    bounds = [F.lit(cut).cast(rows.schema[arrival].dataType) for cut in cuts]
-    middle = [rows.where((order > low) & (order <= high)) for low, high in pairwise(bounds)]
-    return [rows.where(order.isNull() | (order <= bounds[0])), *middle, rows.where(order > bounds[-1])]
-
-
-def deliver(rows: DataFrame, inbox: str) -> DataFrame:
-    """Add ``rows`` to the folder ``inbox`` as Parquet files and return the stream of that folder."""
-    spark = rows.sparkSession
-    rows.write.mode("append").parquet(inbox)
-    files_per_batch = _FILES_PER_CORE * spark.sparkContext.defaultParallelism
-    return watch_parquet(spark, Inbox(inbox, files_per_batch), rows.schema)
-
+    with ExitStack() as folders:
+        stages = [
+            folders.enter_context(_trial_and_rest(job.spark, table, schema))
+            for table, schema in zip(tables, job.inputs, strict=True)
+        ]
+        for streams in zip(*stages):
+            job.run(*streams)
+    return job.result()
 
-def replay(job: StreamJob, rows: DataFrame, arrival: str, count: int = 2) -> DataFrame:
-    """Send all ``rows`` through ``job`` in ``count`` deliveries and return its result.
 
-    The job stops after each delivery and resumes from its checkpoint for the next.
-    """
-    with scratch_folder(job.spark, "inbox") as inbox:
-        for delivery in deliveries(rows, arrival, count):
-            job.run(deliver(delivery.select(*job.columns), inbox))
-    return job.result()
+def backlog_batch_size(spark: SparkSession) -> int:
+    """A number of files per micro-batch that keeps every core busy while a stream works off a backlog."""
+    return _FILES_PER_CORE * spark.sparkContext.defaultParallelism
+
+
+@contextmanager
+def _trial_and_rest(spark: SparkSession, table: str, schema: StructType) -> Iterator[list[DataFrame]]:
+    """Two streams of a table: of its leading files, and of all its files."""
+    with _in_several_files(spark, table, schema) as folder:
+        names = sorted(file.rpartition("/")[2] for file in spark.read.schema(schema).parquet(folder).inputFiles())
+        leading = (re.sub(r"[^\w.-]", "?", name) for name in names[: min(len(names) // 2, _MOST_TRIAL_FILES)])
+        whole = Inbox(folder, backlog_batch_size(spark))
+        trial = replace(whole, names="{" + ",".join(leading) + "}")
+        yield [watch_parquet(spark, inbox, schema) for inbox in (trial, whole)]
+
+
+@contextmanager
+def _in_several_files(spark: SparkSession, table: str, schema: StructType) -> Iterator[str]:
+    """A stream advances by whole files. A table of several is read where it lies; a single file is cut up."""
+    rows = spark.read.schema(schema).parquet(table)
+    if len(rows.inputFiles()) > 1:
+        yield table
+        return
+    rows_per_file = math.ceil(rows.count() / max(spark.sparkContext.defaultParallelism, 2))
+    with scratch_folder(spark, "replay") as folder:
+        rows.write.mode("append").option("maxRecordsPerFile", rows_per_file).parquet(folder)
+        yield folder

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tillcast.functions.dates import floor_time
 from tillcast.functions.orders import net_cost
-from tillcast.schemas import DOUBLE, LONG, RESTAURANT, STRING, TIME, schema_of
+from tillcast.schemas import DOUBLE, LONG, RECEIPTS, RESTAURANT, STRING, TIME, part_of, schema_of
 from tillcast.sources.batch_tables import KeyedTable
 from tillcast.streaming.base import StreamJob
 
@@ -26,7 +26,7 @@ class ServicePeriods(StreamJob):
     slot as long as the gap, within which no period can break, and only those totals are sorted.
     """
 
-    columns = (RESTAURANT, "date_time", "total_cost", "discount")
+    inputs = (part_of(RECEIPTS, RESTAURANT, "date_time", "total_cost", "discount"),)
 
     def __init__(self, spark: SparkSession, folder: str, gap_minutes: int = 30):
         super().__init__(spark, folder)
@@ -35,7 +35,7 @@ class ServicePeriods(StreamJob):
         self._gap = F.expr(f"INTERVAL {gap_minutes} MINUTES")
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        return stream.select(*self.columns).dropna(subset=[RESTAURANT, "date_time"])
+        return stream.dropna(subset=[RESTAURANT, "date_time"])
 
     def apply_batch(self, rows: DataFrame, batch: int) -> None:
         slots = rows.groupBy(RESTAURANT, floor_time(F.col("date_time"), self.gap_minutes * 60).alias("slot")).agg(

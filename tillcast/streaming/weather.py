@@ -8,7 +8,7 @@ from tillcast.functions.orders import promo_applies
 from tillcast.joins import lookup
 from tillcast.operators import placing, revisions
 from tillcast.rules import DEFAULT_RULES, Rules
-from tillcast.schemas import BOOLEAN, DATE, DOUBLE, PLACE, PLACE_DAY, STATION_DAY, schema_of
+from tillcast.schemas import BOOLEAN, DATE, DOUBLE, PLACE, PLACE_DAY, STATION_DAY, WEATHER, WEATHER_REVISIONS, schema_of
 from tillcast.sources.batch_tables import INITIAL_BATCH, BatchTable, KeyedTable
 from tillcast.streaming.base import StreamJob
 
@@ -21,6 +21,8 @@ _SWITCHES = schema_of(
 class WeatherUpserts(StreamJob):
     """Keeps one reading per station and day current from revisions that arrive in any order."""
 
+    inputs = (WEATHER_REVISIONS,)
+
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
         self.table = KeyedTable(
@@ -51,6 +53,8 @@ class PromotionSwitches(StreamJob):
     move or remove switches, so each batch works the log of its cells out again from its earliest date on.
     """
 
+    inputs = (WEATHER,)
+
     def __init__(self, spark: SparkSession, folder: str, rules: Rules = DEFAULT_RULES):
         super().__init__(spark, folder)
         self.rules = rules

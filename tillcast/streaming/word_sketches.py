@@ -9,7 +9,7 @@ from tillcast.functions.dates import floor_time
 from tillcast.functions.words import split_words
 from tillcast.joins import lookup
 from tillcast.operators.estimates import distinct_sketch
-from tillcast.schemas import BINARY, LONG, STRING, TIME, schema_of
+from tillcast.schemas import BINARY, LONG, RECEIVED_LINES, STRING, TIME, schema_of
 from tillcast.sources.batch_tables import BatchTable, VersionedTable
 from tillcast.streaming.base import StatefulStreamJob, StreamJob
 
@@ -24,6 +24,7 @@ class FrequentWords(StatefulStreamJob):
     words are shuffled. Estimates are off by at most a quarter of ``share`` of all words.
     """
 
+    inputs = (RECEIVED_LINES,)
     output_mode = "complete"
 
     def __init__(self, spark: SparkSession, folder: str, share: float = 0.001):
@@ -52,6 +53,8 @@ class FrequentWords(StatefulStreamJob):
 class VocabularyGrowth(StreamJob):
     """Estimates the number of different words in each minute of the feed and since it began."""
 
+    inputs = (RECEIVED_LINES,)
+
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
         schema = schema_of(minute_start=TIME, line_count=LONG, sketch=BINARY)

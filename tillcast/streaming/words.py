@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tillcast.functions.dates import floor_time
 from tillcast.operators.word_counts import add_up, count_words, top_words, word_totals
-from tillcast.schemas import INT, LONG, STRING, TEXT_LINES, TIME, schema_of
+from tillcast.schemas import INT, LONG, RECEIVED_LINES, STRING, TEXT_LINES, TIME, schema_of
 from tillcast.sources.batch_tables import BatchTable, KeyedTable
 from tillcast.streaming.base import StatefulStreamJob, StreamJob
 
@@ -20,14 +20,13 @@ _WINDOW_COUNTS = schema_of(schema_of(window_start=TIME), _COUNTS)
 class ArrivalWordCounts(StreamJob):
     """Counts the words anew for each slot of ``seconds`` in which lines are received."""
 
+    inputs = (RECEIVED_LINES,)
+
     def __init__(self, spark: SparkSession, folder: str, seconds: int = 1):
         super().__init__(spark, folder)
         self.seconds = seconds
         self.counts = BatchTable(spark, f"{folder}/counts", schema_of(schema_of(batch_start=TIME), _COUNTS))
 
-    def prepare(self, stream: DataFrame) -> DataFrame:
-        return stream.select("received_at", "line")
-
     def apply_batch(self, rows: DataFrame, batch: int) -> None:
         self.counts.write(count_words(rows, batch_start=floor_time(F.col("received_at"), self.seconds)), batch)
 
@@ -43,6 +42,8 @@ class SendingWordCounts(StreamJob):
     Unlike a watermark this judges each line alone, so other lines and their order cannot change its fate.
     """
 
+    inputs = (TEXT_LINES,)
+
     def __init__(self, spark: SparkSession, folder: str, patience_seconds: int = 10):
         super().__init__(spark, folder)
         self.patience_seconds = patience_seconds
@@ -63,6 +64,8 @@ class SendingWordCounts(StreamJob):
 class RunningWordTotals(StatefulStreamJob):
     """Keeps all-time totals for every word."""
 
+    inputs = (RECEIVED_LINES,)
+
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
         schema = schema_of(_COUNTS, line_count=LONG, first_seen=TIME, last_seen=TIME)
@@ -86,6 +89,8 @@ class SlidingTopWords(StreamJob):
     that its lines fall into, by adding up their steps.
     """
 
+    inputs = (RECEIVED_LINES,)
+
     def __init__(self, spark: SparkSession, folder: str, places: int = 10, step_seconds: int = 10, steps: int = 6):
         super().__init__(spark, folder)
         self.places = places
@@ -95,9 +100,6 @@ class SlidingTopWords(StreamJob):
         self.table = KeyedTable(spark, f"{folder}/top_words", ranking, ["window_start", "place"])
         self._offsets = [F.expr(f"INTERVAL {step * step_seconds} SECONDS") for step in range(steps)]
 
-    def prepare(self, stream: DataFrame) -> DataFrame:
-        return stream.select("received_at", "line")
-
     def apply_batch(self, rows: DataFrame, batch: int) -> None:
         counts = count_words(rows, step_start=floor_time(F.col("received_at"), self.step_seconds))
         self.counts.write(counts.where(F.col("word") != ""), batch)
