@@ -12,3 +12,9 @@ def clamp(value: Column, low: float, high: float) -> Column:
 def total(value: Column | str) -> Column:
     """A sum that is 0, not null, when there is nothing to add."""
     return F.coalesce(F.sum(value), F.lit(0))
+
+
+def most_voted(candidate: str, votes: str) -> Column:
+    """An aggregate that picks the non-null ``candidate`` with the most ``votes``, or the lowest on a tie."""
+    value = F.col(candidate)
+    return F.min_by(value, F.when(value.isNotNull(), F.struct(-F.col(votes), value)))

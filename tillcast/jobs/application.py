@@ -114,7 +114,7 @@ class Application:
             enriched = write_parquet(enrich_receipts(sold, measured, rules), self.folders.enriched, files)
 
         enriched_rows = enriched.count()
-        write_csv(enriched, self.folders.handover, settings.file_count(settings.csv_files, enriched_rows))
+        self._hand_over(enriched, enriched_rows)
         return BatchReport(receipt_rows, weather_rows, enriched_rows)
 
     def run_stream(self, every: str | None = None) -> None:
@@ -146,3 +146,11 @@ class Application:
                 F.sum("output_cost").alias("output_net_cost"),
             )
         )
+
+    def _hand_over(self, enriched: DataFrame, rows: int) -> None:
+        files, folder = self.settings.csv_files, self.folders.handover
+        if rows < files * self.settings.parquet_files:
+            # Each task deals out its own rows, so this few are sure to fill every file only if one task deals.
+            write_csv(enriched.coalesce(1).repartitionById(files, F.monotonically_increasing_id().cast("int")), folder)
+        else:
+            write_csv(enriched, folder, self.settings.file_count(files, rows))

@@ -20,26 +20,33 @@ from tillcast.schemas import (
     STRING,
     schema_of,
 )
-from tillcast.sources.batch_tables import INITIAL_BATCH, KeyedTable, VersionedTable
+from tillcast.sources.batch_tables import INITIAL_BATCH, BatchTable, KeyedTable, VersionedTable
 from tillcast.sources.parquet_files import ROWS_PER_FILE, MonthlyTable, write_parquet
 from tillcast.streaming.promotion import read_promotions
 
 
 class ReceiptStore:
-    """Stored receipts that take corrections. A merge writes a new version, so a failed one does no harm."""
+    """Stored receipts that take corrections.
+
+    A merge writes a new version, so a failed one does no harm. Each version is the first one with all
+    corrections so far, so it does not matter in which merge a correction comes, or in how many.
+    """
 
     def __init__(self, spark: SparkSession, folder: str):
         self.table = VersionedTable(spark, f"{folder}/receipts", schema_of(RECEIPTS, origin=STRING))
+        self.corrections = BatchTable(spark, f"{folder}/corrections", RECEIPT_CORRECTIONS)
         self.quarantine = VersionedTable(spark, f"{folder}/quarantine", RECEIPT_CORRECTIONS)
 
     def start_from(self, receipts: DataFrame) -> None:
-        """Make ``receipts`` the current version."""
+        """Store the uncorrected receipts. Call this once, before the first merge."""
         self.table.publish(receipts.withColumn("origin", F.lit("original")))
 
     def merge(self, corrections: DataFrame) -> DataFrame:
         """Apply ``corrections``, add those without an ``id`` to the quarantine, and return the new version."""
-        self.quarantine.publish(correcting.unaddressed_corrections(self.quarantine.read().unionByName(corrections)))
-        self.table.publish(correcting.corrected_with_origin(self.table.read(), corrections))
+        self.corrections.append(corrections)
+        so_far = self.corrections.read()
+        self.quarantine.publish(correcting.unaddressed_corrections(so_far))
+        self.table.publish(correcting.corrected_with_origin(self.table.read_first(), so_far))
         return self.table.read()
 
 

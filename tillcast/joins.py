@@ -1,6 +1,7 @@
-"""Joins that hold up when one key has a large share of the rows."""
+"""Combining tables in ways that hold up when one key has a large share of the rows."""
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -23,10 +24,18 @@ def lookup(rows: DataFrame, table: DataFrame, key: Sequence[str], how: str = "in
     return rows.join(table.withColumnsRenamed(theirs), same_key, how).drop(*theirs.values())
 
 
+def stacked(tables: Iterable[DataFrame]) -> DataFrame:
+    """The rows of all ``tables`` with their columns matched by name, and null where a table lacks one.
+
+    Grouping the result does the work of a full join of grouped tables, in one shuffle of partial aggregates.
+    """
+    return reduce(lambda above, below: above.unionByName(below, allowMissingColumns=True), tables)
+
+
 def broadcast_if_small(table: DataFrame, row_bytes: Column, limit: int = BROADCAST_LIMIT_BYTES) -> DataFrame:
-    """Measure ``table`` and mark it for broadcast if it fits ``limit``; otherwise it is shuffled as usual.
+    """Measure ``table`` and mark it for broadcast if it fits ``limit``, or else for a sort-merge join.
 
-    Adaptive execution would find out the same, but only after it had shuffled the large side.
+    The planner goes by the size of compressed files, which says little about rows that are much alike.
     """
     size = table.agg(F.sum(row_bytes)).first()[0] or 0
-    return F.broadcast(table) if size <= limit else table
+    return table.hint("broadcast" if size <= limit else "merge")

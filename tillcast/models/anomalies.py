@@ -17,15 +17,19 @@ from tillcast.schemas import RESTAURANT
 from tillcast.sources.workspace import materialize
 
 _AMOUNTS = ("cost", "items", "item_price")
-# The number of bins of each habit. Discounts go in steps of 5% with one bin each for those below 0 and above
-# 100%. The last bin is for missing values.
-_HABITS = {"discount": 24, "hour": 25}
+_HABITS = ("discount", "hour")
+_TRAITS = _AMOUNTS + _HABITS
+
+# Amounts are measured in steps of about 2%, discounts in steps of 5 points.
+_AMOUNT_STEP = 0.02
+_DISCOUNT_STEP = 0.05
+# A missing discount or hour is a value like any other: suspicious if it is rare.
+_MISSING_STEP = -2
 
 # A normal distribution has two standard deviations between the outer two of these quantiles.
 _QUANTILES = [0.16, 0.5, 0.84]
-_QUANTILE_ACCURACY = 500
 # Even where all receipts are alike, a difference of 5% counts as no more than one deviation.
-_LEAST_SPREAD = 0.05
+_LEAST_SPREAD = 0.05 / _AMOUNT_STEP
 _SCORE_DECIMALS = 2
 
 _SHOWN = ("id", "receipt_id", RESTAURANT, "date_time", "total_cost", "discount", "items_count")
@@ -38,13 +42,12 @@ def score_receipts(receipts: DataFrame, min_history: int = 30) -> DataFrame:
     a rank. Receipts of an unknown restaurant, or of one with fewer than ``min_history`` rows, are compared
     with all restaurants together.
     """
-    traits = receipts.select(*_SHOWN, _traits().alias("trait"))
-    profiles = materialize(_profiles(traits), "receipt-profiles")
+    measured = receipts.select(*_SHOWN, _steps().alias("steps"))
+    profiles = materialize(_profiles(measured), "receipt-profiles")
     own = profiles.where(F.col(RESTAURANT).isNotNull() & (F.col("history") >= min_history))
-    pooled = profiles.where("pooled").select(F.to_json("profile")).first()
-    fallback = F.from_json(F.lit(pooled[0] if pooled else "{}"), profiles.schema["profile"].dataType)
-    compared = lookup(traits, own.select(RESTAURANT, "profile"), [RESTAURANT], "left")
-    compared = compared.withColumn("profile", F.coalesce("profile", fallback))
+    pooled = profiles.where("pooled").select("profile").scalar()
+    compared = lookup(measured, own.select(RESTAURANT, "profile"), [RESTAURANT], "left")
+    compared = compared.withColumn("profile", F.coalesce("profile", pooled))
 
     scores = {name: _distance(name) for name in _AMOUNTS} | {name: _rarity(name) for name in _HABITS}
     scored = compared.select(*_SHOWN, *(score.alias(f"{name}_score") for name, score in scores.items()))
@@ -59,42 +62,47 @@ def score_receipts(receipts: DataFrame, min_history: int = 30) -> DataFrame:
     return _with_rank(combined)
 
 
-def _traits() -> Column:
+def _steps() -> Column:
+    """An array with the step that a receipt has on each of the traits."""
     cost, items, discount = F.col("total_cost"), F.col("items_count"), F.col("discount")
-    discount_bin = F.when(discount < 0, 0).otherwise(clamp(F.ceil(discount * 20 - 1e-9), 0, 21) + 1)
-    bins = {"discount": discount_bin, "hour": F.hour("date_time")}
     # The inverse hyperbolic sine is a logarithm that also takes zero and the negative amounts of refunds.
-    amounts = {"cost": cost, "items": items, "item_price": F.try_divide(cost, items)}
-    return F.struct(
-        *(F.asinh(amounts[name]).alias(name) for name in _AMOUNTS),
-        *(F.coalesce(bins[name], F.lit(size - 1)).alias(name) for name, size in _HABITS.items()),
+    amounts = [F.floor(F.asinh(amount) / _AMOUNT_STEP) for amount in (cost, items, F.try_divide(cost, items))]
+    # Impossible discounts share one step on either side.
+    habits = [F.floor(clamp(discount, -_DISCOUNT_STEP, 1 + _DISCOUNT_STEP) / _DISCOUNT_STEP + 0.5), F.hour("date_time")]
+    return F.array(*amounts, *(F.coalesce(step, F.lit(_MISSING_STEP)) for step in habits))
+
+
+def _profiles(measured: DataFrame) -> DataFrame:
+    """A ``profile`` for each restaurant and a ``pooled`` one, from counts per step and not from receipts."""
+    bin_key = (RESTAURANT, "trait", "step")
+    counts = measured.select(RESTAURANT, F.posexplode("steps").alias("trait", "step")).groupBy(*bin_key).count()
+    with_pool = counts.groupingSets([bin_key, ("trait", "step")], *bin_key)
+    histograms = with_pool.agg((F.grouping(RESTAURANT) == 1).alias("pooled"), F.sum("count").alias("rows"))
+
+    rows, step = F.col("rows"), F.col("step")
+    is_trait = {name: F.col("trait") == index for index, name in enumerate(_TRAITS)}
+    quantiles = [F.percentile(F.when(is_trait[name], step), _QUANTILES, rows).alias(name) for name in _AMOUNTS]
+    frequencies = [
+        F.map_from_entries(F.collect_list(F.when(is_trait[name], F.struct(step, rows)))).alias(name) for name in _HABITS
+    ]
+    return histograms.groupBy(RESTAURANT, "pooled").agg(
+        F.sum(F.when(is_trait["hour"], rows)).alias("history"), F.struct(*quantiles, *frequencies).alias("profile")
     )
 
 
-def _profiles(traits: DataFrame) -> DataFrame:
-    """A ``profile`` of fixed size for each restaurant, and a ``pooled`` one, from mergeable aggregates."""
-    quantiles = [F.percentile_approx(f"trait.{name}", _QUANTILES, _QUANTILE_ACCURACY).alias(name) for name in _AMOUNTS]
-    histograms = [
-        F.expr(f"array({', '.join(f'count_if(trait.{name} = {index})' for index in range(size))})").alias(name)
-        for name, size in _HABITS.items()
-    ]
-    return traits.rollup(RESTAURANT).agg(
-        (F.grouping(RESTAURANT) == 1).alias("pooled"),
-        F.count("*").alias("history"),
-        F.struct(*quantiles, *histograms).alias("profile"),
-    )
+def _step(trait: str) -> Column:
+    return F.col("steps")[_TRAITS.index(trait)]
 
 
 def _distance(amount: str) -> Column:
     low, median, high = (F.col(f"profile.{amount}")[index] for index in range(len(_QUANTILES)))
-    spread = F.greatest((high - low) / 2, F.lit(_LEAST_SPREAD))
-    return F.zeroifnull(F.abs(F.col(f"trait.{amount}") - median) / spread)
+    return F.zeroifnull(F.abs(_step(amount) - median) / F.greatest((high - low) / 2, F.lit(_LEAST_SPREAD)))
 
 
 def _rarity(habit: str) -> Column:
-    """The distance at which a normal density is as far below its peak as this bin is below the fullest."""
-    counts = F.col(f"profile.{habit}")
-    return F.sqrt(F.log((F.array_max(counts) + 1) / (counts[F.col(f"trait.{habit}")] + 1)) * 2)
+    """The distance at which a normal density is as far below its peak as this step is below the fullest."""
+    rows = F.col(f"profile.{habit}")
+    return F.sqrt(F.log((F.array_max(F.map_values(rows)) + 1) / (rows[_step(habit)] + 1)) * 2)
 
 
 def _with_rank(scored: DataFrame) -> DataFrame:

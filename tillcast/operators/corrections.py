@@ -3,9 +3,13 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillcast.joins import lookup
+from tillcast.functions.dates import month_start
+from tillcast.functions.numbers import total
+from tillcast.functions.orders import net_cost
+from tillcast.joins import lookup, stacked
 from tillcast.operators.order_stats import daily_order_stats
 from tillcast.operators.placing import dated_receipts
+from tillcast.operators.receipt_quality import latest_versions
 from tillcast.rules import DEFAULT_RULES, Rules
 from tillcast.schemas import ORDER_STATS, RECEIPTS, RESTAURANT_DAY
 
@@ -32,14 +36,15 @@ def corrected_receipts(receipts: DataFrame, corrections: DataFrame) -> DataFrame
 def corrected_with_origin(receipts: DataFrame, corrections: DataFrame) -> DataFrame:
     """The corrected receipts, each with its ``origin``: ``original``, ``updated`` or ``inserted``."""
     untouched = _untouched(receipts, corrections).withColumn("origin", F.lit("original"))
-    known = lookup(receipts.select("id"), _changed_ids(corrections), ["id"], "semi").distinct()
-    added = lookup(_replacements(corrections), known.withColumn("origin", F.lit("updated")), ["id"], "left")
+    known = receipts.select("id").distinct().join(_changed_ids(corrections), "id", "semi")
+    added = _replacements(corrections).join(known.withColumn("origin", F.lit("updated")), "id", "left")
     return untouched.unionByName(added.fillna({"origin": "inserted"}))
 
 
 def corrected_days(receipts: DataFrame, corrections: DataFrame) -> DataFrame:
     """Every restaurant and date that a corrected receipt belongs to in any of its versions."""
-    before = lookup(dated_receipts(receipts), _changed_ids(corrections), ["id"], "semi")
+    days_by_id = dated_receipts(receipts).select("id", *RESTAURANT_DAY).distinct()
+    before = lookup(days_by_id, _changed_ids(corrections), ["id"], "semi")
     after = dated_receipts(corrections)
     return before.select(*RESTAURANT_DAY).unionByName(after.select(*RESTAURANT_DAY)).dropna().distinct()
 
@@ -61,6 +66,31 @@ def order_stat_changes(
     return differing.select(*RESTAURANT_DAY, change_type.alias("change_type"), "new.*")
 
 
+def revenue_restatement(receipts: DataFrame, corrections: DataFrame) -> DataFrame:
+    """How each country's monthly net revenue gets from what the tills exported to what stands in the end.
+
+    Corrections are applied first, and then each receipt number is counted once. The ``correction_effect``
+    and the ``repeat_effect`` add up to the whole difference. Receipts are rounded to cents, so that these
+    small differences of large sums are exact. A null country or month is a group of its own.
+    """
+    corrected = corrected_receipts(receipts, corrections)
+    stages = {"exported": receipts, "corrected": corrected, "final": latest_versions(corrected)}
+    month = month_start(F.col("date_time")).alias("month_start")
+    cents = F.floor(F.zeroifnull(net_cost()) * 100 + 0.5).cast("double")
+    together = stacked(rows.select("country", month, cents.alias(stage)) for stage, rows in stages.items())
+    amounts = {
+        "exported_revenue": total("exported"),
+        "correction_effect": total("corrected") - total("exported"),
+        "repeat_effect": total("final") - total("corrected"),
+        "final_revenue": total("final"),
+    }
+    return together.groupBy("country", "month_start").agg(
+        F.count("exported").alias("exported_rows"),
+        F.count("final").alias("final_rows"),
+        *((amount / 100).alias(name) for name, amount in amounts.items()),
+    )
+
+
 def _untouched(receipts: DataFrame, corrections: DataFrame) -> DataFrame:
     return lookup(receipts.select(*RECEIPTS.names), _changed_ids(corrections), ["id"], "anti")
 

@@ -20,6 +20,7 @@ from tillcast.functions.csv_fields import field_text, fold_case, split_fields, t
 from tillcast.functions.dates import DATE_FORMAT, TIME_FORMAT, format_time, parse_time
 from tillcast.joins import broadcast_if_small, lookup
 from tillcast.schemas import DOUBLE, INT, LONG, STRING, TIME
+from tillcast.sources.workspace import materialize
 
 SKIPPED = "skipped"
 BAD_HEADER = "bad_header"
@@ -73,7 +74,7 @@ def judge_lines(lines: DataFrame, schema: StructType) -> DataFrame:
     expected = _expected_names(schema)
     positions = F.transform(expected, lambda name: F.array_position("names", name).cast("int"))
     usable = F.forall(expected, lambda name: _times_named(name) == 1)
-    headers = _headers(lines).withColumn("names", _header_names())
+    headers = materialize(_headers(lines), "headers").withColumn("names", _header_names())
     layouts = headers.select(
         "file_name", "header", F.size("names").alias("width"), F.when(usable, positions).alias("positions")
     )
@@ -148,7 +149,7 @@ def convert_sale_dates(
 
 def infer_column_types(lines: DataFrame) -> DataFrame:
     """One row per file and header field, with the narrowest type that fits all its non-empty values."""
-    headers = _headers(lines).withColumn("names", split_fields(F.col("header")))
+    headers = materialize(_headers(lines), "headers").withColumn("names", split_fields(F.col("header")))
     layouts = headers.select("file_name", "header", F.array_size("names").alias("width"))
     split = _with_fields(_with_layout(lines, layouts).where(_is_data_line()))
     complete = F.when(F.array_size("fields") == F.col("width"), F.col("fields"))

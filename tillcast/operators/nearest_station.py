@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillcast.functions.geo import cartesian_m, haversine_m, on_globe
-from tillcast.joins import lookup
+from tillcast.joins import lookup, stacked
 from tillcast.operators import placing
 from tillcast.rules import DEFAULT_RULES, Rules
 from tillcast.schemas import PLACE_DAY
@@ -71,7 +71,7 @@ def _candidates(spots: DataFrame, stations: DataFrame, radius_m: int, crowd: int
         found.append(parts.select(*PLACE_DAY, "match"))
         probes = parts.where("may_improve").select(*PLACE_DAY, *_AXES, F.col("part").alias("cube"))
         stations = cut.drop("cube").withColumnRenamed("part", "cube")
-    return reduce(DataFrame.unionByName, found, _compare(probes, stations))
+    return stacked([*found, _compare(probes, stations)])
 
 
 def _cube(side_m: float) -> Column:

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillcast.functions.geo import cell, on_globe
-from tillcast.functions.numbers import total
+from tillcast.functions.numbers import most_voted, total
 from tillcast.rules import DEFAULT_RULES, Rules
 from tillcast.schemas import PLACE, RECEIPTS, RESTAURANT
 
@@ -70,14 +70,9 @@ def restaurant_directory(receipts: DataFrame, rules: Rules = DEFAULT_RULES) -> D
     ballots = variants.groupingSets([(RESTAURANT, name) for name in attributes], RESTAURANT, *attributes)
     tallies = ballots.agg(F.sum("votes").alias("votes"), *sale_span)
     records = tallies.groupBy(RESTAURANT).agg(
-        *(_winner(name).alias(name) for name in attributes),
+        *(most_voted(name, "votes").alias(name) for name in attributes),
         *sale_span,
         F.count("cell").alias("cell_count"),
         F.expr(f"sum(votes) div {len(attributes)}").alias("receipt_rows"),
     )
     return records.select(RESTAURANT, *_NAMES, "cell.*", "first_sale", "last_sale", "cell_count", "receipt_rows")
-
-
-def _winner(attribute: str) -> Column:
-    value = F.col(attribute)
-    return F.min_by(value, F.when(value.isNotNull(), F.struct(-F.col("votes"), value)))

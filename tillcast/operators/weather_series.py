@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tillcast.functions.dates import packed_in_period
 from tillcast.functions.geo import cell
 from tillcast.functions.orders import promo_applies
-from tillcast.joins import lookup
+from tillcast.joins import lookup, stacked
 from tillcast.operators import placing
 from tillcast.operators.enrichment import MEAN_DECIMALS
 from tillcast.rules import DEFAULT_RULES, Rules
@@ -92,3 +92,34 @@ def suspect_readings(
         (promo_applies("avg_tmpr_c", rules) != promo_applies("area_median", rules)).alias("flips_promo"),
     )
     return judged.where(F.abs("deviation") > tolerance_c)
+
+
+def station_reliability(weather: DataFrame, revisions: DataFrame) -> DataFrame:
+    """For each station, how completely it reports and on how many days its reading was in doubt.
+
+    A station is an exact position. ``coverage`` is the share of days with a reading from its first to its
+    last. Of those days, ``suspect_days`` have one of the :func:`suspect_readings` and ``revised_days`` were
+    revised later.
+    """
+    marks = {
+        "reported": placing.readings(weather),
+        "suspect": suspect_readings(weather),
+        "revised": placing.dated_weather(revisions),
+    }
+    marked = stacked(rows.select(*PLACE_DAY, F.lit(True).alias(mark)) for mark, rows in marks.items())
+    days = marked.groupBy(*PLACE_DAY).agg(*(F.bool_or(mark).alias(mark) for mark in marks))
+    outage = F.datediff("date", F.lag("date").over(Window.partitionBy(*PLACE).orderBy("date"))) - 1
+    return (
+        days.where("reported")
+        .withColumn("outage", outage)
+        .groupBy(*PLACE)
+        .agg(
+            F.min("date").alias("first_date"),
+            F.max("date").alias("last_date"),
+            F.count("*").alias("reported_days"),
+            (F.count("*") / (F.datediff(F.max("date"), F.min("date")) + 1)).alias("coverage"),
+            F.zeroifnull(F.max("outage")).alias("longest_outage_days"),
+            F.count("suspect").alias("suspect_days"),
+            F.count("revised").alias("revised_days"),
+        )
+    )

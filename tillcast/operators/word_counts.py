@@ -3,7 +3,10 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillcast.functions.dates import floor_time
 from tillcast.functions.words import split_lines, split_words
+from tillcast.joins import lookup
+from tillcast.sources.workspace import materialize
 
 
 def count_words(lines: DataFrame, **groups: Column) -> DataFrame:
@@ -50,3 +53,22 @@ def top_words(counts: DataFrame, group: str, places: int) -> DataFrame:
     """
     place = F.row_number().over(Window.partitionBy(group).orderBy(F.desc("occurrences"), "word"))
     return counts.select(group, place.alias("place"), "word", "occurrences").where(F.col("place") <= places)
+
+
+def word_bursts(lines: DataFrame, min_lift: int = 5, min_occurrences: int = 10) -> DataFrame:
+    """The minutes in which a word is at least ``min_lift`` times as common as it is in the feed as a whole.
+
+    A ranking shows the same everyday words all the time; this shows what is being talked about just then.
+    ``expected`` is how often the word would occur in that minute at its overall rate. Fewer than
+    ``min_occurrences`` are put down to chance.
+    """
+    counts = materialize(count_words(lines, minute_start=floor_time(F.col("received_at"), 60)), "word-counts")
+    occurrences = F.col("occurrences")
+    all_words = counts.agg(F.sum(occurrences).cast("double")).first()[0]
+    by_word = counts.groupBy("word").agg(F.sum(occurrences).cast("double").alias("of_word"))
+    by_minute = counts.groupBy("minute_start").agg(F.sum(occurrences).alias("of_minute"))
+    candidates = counts.where((occurrences >= min_occurrences) & (F.col("word") != ""))
+    compared = lookup(lookup(candidates, by_word, ["word"]), by_minute, ["minute_start"]).select(
+        "minute_start", "word", occurrences, (F.col("of_word") * F.col("of_minute") / all_words).alias("expected")
+    )
+    return compared.withColumn("lift", occurrences / F.col("expected")).where(F.col("lift") >= min_lift)

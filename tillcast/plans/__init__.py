@@ -11,7 +11,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillcast.plans import application, intake, maintenance, matching, models, reports, streams, words
+from tillcast.plans import application, intake, maintenance, matching, models, quality, reports, streams, words
 
 Plan = Callable[[SparkSession, str], DataFrame]
 
@@ -20,7 +20,7 @@ def all_plans() -> dict[str, Plan]:
     """Every plan by its name."""
     return {
         name: member
-        for module in (application, intake, matching, maintenance, reports, streams, words, models)
+        for module in (application, intake, matching, quality, maintenance, reports, streams, words, models)
         for name, member in vars(module).items()
         if inspect.isfunction(member) and member.__module__ == module.__name__ and not name.startswith("_")
     }

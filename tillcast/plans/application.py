@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tillcast.functions.dates import midnight
 from tillcast.jobs.application import Application, Folders, Settings
 from tillcast.jobs.maintenance import compact_promotions
-from tillcast.operators.enrichment import enrich_receipts
+from tillcast.operators.enrichment import enrich_receipts, flag_promotions
 from tillcast.rules import DEFAULT_RULES
 from tillcast.sources.csv_files import write_csv
 from tillcast.sources.tables import on_all_cores, read_tables
@@ -38,6 +38,11 @@ def promo_cold_drinks_stream(spark: SparkSession, tables: str) -> DataFrame:
     return _streamed(spark, tables).promotions()
 
 
+def promo_cold_drinks_batch(spark: SparkSession, tables: str) -> DataFrame:
+    """Give the promotion stream's rows in one batch without any CSV files, to rebuild or check its output."""
+    return flag_promotions(enrich_receipts(*read_tables(spark, tables, "receipts", "weather")))
+
+
 def receipts_to_promo_app(spark: SparkSession, tables: str) -> DataFrame:
     """Run the whole application once, and reconcile its batch result with its promotion output by date."""
     receipts, weather = read_tables(spark, tables, "receipts", "weather")

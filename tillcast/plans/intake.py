@@ -1,7 +1,6 @@
 """Checking and loading the dropped CSV files, and converting their dates."""
 
 from collections.abc import Callable
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,12 +8,13 @@ from pyspark.sql.types import StructType
 
 from tillcast.functions.dates import DATE_FORMAT, TIME_FORMAT, format_time
 from tillcast.jobs import intake
+from tillcast.joins import stacked
 from tillcast.operators import csv_intake
 from tillcast.schemas import RECEIPTS, WEATHER
 from tillcast.sources.dropped_files import drop_files, watch_dropped_files
 from tillcast.sources.file_streams import Inbox
 from tillcast.sources.parquet_files import write_parquet
-from tillcast.sources.tables import read_table, read_tables
+from tillcast.sources.tables import on_all_cores, read_table
 from tillcast.sources.workspace import session_folder
 from tillcast.streaming.csv_drops import CsvIntake
 from tillcast.streaming.replay import backlog_batch_size
@@ -25,12 +25,12 @@ _FEEDS = {"receipts": ("receipt_csv", RECEIPTS), "weather": ("weather_csv", WEAT
 
 def read_receipt_csv(spark: SparkSession, tables: str) -> DataFrame:
     """Load the dropped receipt files by header name into a typed table, quarantining unreadable lines."""
-    return intake.load_receipts(read_table(spark, tables, "receipt_csv"), session_folder(spark, "receipts"))
+    return intake.load_receipts(_lines(spark, tables, "receipt_csv"), session_folder(spark, "receipts"))
 
 
 def read_weather_csv(spark: SparkSession, tables: str) -> DataFrame:
     """Load the dropped weather files by header name, with real dates, quarantining unreadable lines."""
-    return intake.load_weather(read_table(spark, tables, "weather_csv"), session_folder(spark, "weather"))
+    return intake.load_weather(_lines(spark, tables, "weather_csv"), session_folder(spark, "weather"))
 
 
 def csv_header_check(spark: SparkSession, tables: str) -> DataFrame:
@@ -53,7 +53,7 @@ def infer_csv_schema(spark: SparkSession, tables: str) -> DataFrame:
 
 def convert_date_text(spark: SparkSession, tables: str) -> DataFrame:
     """Convert the sale times in the dropped receipt files to dates, giving null for unreadable text."""
-    return csv_intake.convert_sale_dates(csv_intake.judge_lines(read_table(spark, tables, "receipt_csv"), RECEIPTS))
+    return csv_intake.convert_sale_dates(csv_intake.judge_lines(_lines(spark, tables, "receipt_csv"), RECEIPTS))
 
 
 def format_timestamps(spark: SparkSession, tables: str) -> DataFrame:
@@ -65,7 +65,7 @@ def format_timestamps(spark: SparkSession, tables: str) -> DataFrame:
 
 def enrich_from_raw_csv(spark: SparkSession, tables: str) -> DataFrame:
     """Enrich receipts straight from the dropped files of both feeds, however dirty those are."""
-    receipt_lines, weather_lines = read_tables(spark, tables, "receipt_csv", "weather_csv")
+    receipt_lines, weather_lines = _lines(spark, tables, "receipt_csv"), _lines(spark, tables, "weather_csv")
     return intake.enrich_drops(receipt_lines, weather_lines, session_folder(spark, "drops"))
 
 
@@ -85,11 +85,14 @@ def stream_csv_intake(spark: SparkSession, tables: str) -> DataFrame:
     return job.result()
 
 
+def _lines(spark: SparkSession, tables: str, name: str) -> DataFrame:
+    return on_all_cores(read_table(spark, tables, name))
+
+
 def _for_both_feeds(
     spark: SparkSession, tables: str, operator: Callable[[DataFrame, StructType], DataFrame]
 ) -> DataFrame:
-    results = (
-        operator(read_table(spark, tables, table), schema).select(F.lit(feed).alias("feed"), "*")
+    return stacked(
+        operator(_lines(spark, tables, table), schema).select(F.lit(feed).alias("feed"), "*")
         for feed, (table, schema) in _FEEDS.items()
     )
-    return reduce(DataFrame.unionByName, results)

@@ -1,47 +1,39 @@
-"""Cleaning receipts, and carrying corrections and revisions into stored tables."""
+"""Carrying corrections and revisions into stored tables."""
 
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tillcast.jobs.maintenance import OrderStatsStore, ReceiptStore, backfill_month
-from tillcast.operators import enrichment, receipt_quality, revisions
+from tillcast.operators import corrections, enrichment, revisions
 from tillcast.rules import DEFAULT_RULES
 from tillcast.schemas import ENRICHED
 from tillcast.sources.parquet_files import MonthlyTable
 from tillcast.sources.tables import read_table, read_tables
 from tillcast.sources.workspace import session_folder
 
-
-def receipt_quality_report(spark: SparkSession, tables: str) -> DataFrame:
-    """Count each restaurant's receipts with missing, impossible or repeated values."""
-    return receipt_quality.quality_report(read_table(spark, tables, "receipts"))
-
-
-def dedupe_receipts(spark: SparkSession, tables: str) -> DataFrame:
-    """Keep the latest version of each receipt, so that resent and re-rung sales count once."""
-    return receipt_quality.latest_versions(read_table(spark, tables, "receipts"))
-
-
-def restaurant_directory(spark: SparkSession, tables: str) -> DataFrame:
-    """Derive each restaurant's chain, name and place from what most of its receipts say."""
-    return receipt_quality.restaurant_directory(read_table(spark, tables, "receipts"))
+_JULY = date(DEFAULT_RULES.year, 7, 1)
 
 
 def merge_receipt_corrections(spark: SparkSession, tables: str) -> DataFrame:
     """Store the receipts, merge corrections, voids and late receipts into them, and return the result."""
-    receipts, corrections = read_tables(spark, tables, "receipts", "receipt_corrections")
+    receipts, changes = read_tables(spark, tables, "receipts", "receipt_corrections")
     store = ReceiptStore(spark, session_folder(spark, "receipts"))
     store.start_from(receipts)
-    return store.merge(corrections)
+    return store.merge(changes)
 
 
 def refresh_order_stats(spark: SparkSession, tables: str) -> DataFrame:
     """Store the daily order statistics, refresh them after corrections, and return only the changes."""
-    receipts, corrections, weather = read_tables(spark, tables, "receipts", "receipt_corrections", "weather")
+    receipts, changes, weather = read_tables(spark, tables, "receipts", "receipt_corrections", "weather")
     store = OrderStatsStore(spark, session_folder(spark, "order-stats"))
     store.start_from(receipts, weather)
-    return store.refresh(receipts, corrections, weather)
+    return store.refresh(receipts, changes, weather)
+
+
+def revenue_restatement(spark: SparkSession, tables: str) -> DataFrame:
+    """Show how corrections and repeated receipts change each country's monthly net revenue."""
+    return corrections.revenue_restatement(*read_tables(spark, tables, "receipts", "receipt_corrections"))
 
 
 def promo_changes_after_revisions(spark: SparkSession, tables: str) -> DataFrame:
@@ -49,7 +41,7 @@ def promo_changes_after_revisions(spark: SparkSession, tables: str) -> DataFrame
     return revisions.overturned_promotions(*read_tables(spark, tables, "receipts", "weather", "weather_revisions"))
 
 
-def backfill_enriched_month(spark: SparkSession, tables: str, month: date = date(DEFAULT_RULES.year, 7, 1)) -> DataFrame:
+def backfill_enriched_month(spark: SparkSession, tables: str, month: date = _JULY) -> DataFrame:
     """Store the enriched table by month, redo one month with revised weather, and return the whole table."""
     receipts, weather, revised = read_tables(spark, tables, "receipts", "weather", "weather_revisions")
     table = MonthlyTable(spark, session_folder(spark, "enriched"), ENRICHED)

@@ -52,6 +52,11 @@ def suspect_weather_readings(spark: SparkSession, tables: str) -> DataFrame:
     return weather_series.suspect_readings(read_table(spark, tables, "weather"))
 
 
+def station_reliability(spark: SparkSession, tables: str) -> DataFrame:
+    """Rate each weather station by its coverage, its longest outage and its suspect and revised days."""
+    return weather_series.station_reliability(*read_tables(spark, tables, "weather", "weather_revisions"))
+
+
 def warm_regions(spark: SparkSession, tables: str) -> DataFrame:
     """Join each day's touching warm cells into regions that one campaign can cover."""
     return regions.warm_regions(read_table(spark, tables, "weather"))

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillcast.operators.word_counts import count_document_words
+from tillcast.operators.word_counts import count_document_words, word_bursts
 from tillcast.sources.tables import on_all_cores, read_table, table_path
 from tillcast.sources.workspace import session_folder
 from tillcast.streaming.base import StreamJob
@@ -36,6 +36,11 @@ def top_words_sliding(spark: SparkSession, tables: str) -> DataFrame:
     return _replay_feed(SlidingTopWords, spark, tables)
 
 
+def trending_words(spark: SparkSession, tables: str) -> DataFrame:
+    """Find in the stored feed the minutes in which a word was five times as common as it usually is."""
+    return word_bursts(on_all_cores(read_table(spark, tables, "text_lines")))
+
+
 def approx_frequent_words(spark: SparkSession, tables: str) -> DataFrame:
     """Find the words that make up a thousandth of the feed or more, with a state of fixed size."""
     return _replay_feed(FrequentWords, spark, tables)

@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from datetime import date
 from pathlib import PurePosixPath
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -44,9 +44,17 @@ class BatchTable:
         numbers = (int(PurePosixPath(marker).parent.name.removeprefix("batch=")) for marker in markers)
         return sorted(number for number in numbers if before is None or number < before)
 
+    def next_batch(self) -> int:
+        """The number for a further batch that does not come from a stream."""
+        return max(self.batches(), default=INITIAL_BATCH) + 1
+
+    def append(self, rows: DataFrame) -> None:
+        """Store ``rows`` as a further batch."""
+        self.write(rows, self.next_batch())
+
     def write(self, rows: DataFrame, batch: int) -> None:
         """Store ``rows`` as the given batch, unless that batch is complete already."""
-        if filesystem.glob(self.spark, f"{self.path}/batch={batch}/_SUCCESS"):
+        if filesystem.glob(self.spark, f"{self._folder(batch)}/_SUCCESS"):
             # A stateful stream commits its state only if the replayed batch is read to its end.
             rows.write.format("noop").mode("append").save()
             return
@@ -56,7 +64,7 @@ class BatchTable:
         else:
             writer = rows.withColumn("month", self._month).write.partitionBy("month")
         writer = writer.mode("overwrite").option("partitionOverwriteMode", "static")
-        writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True).parquet(f"{self.path}/batch={batch}")
+        writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True).parquet(self._folder(batch))
 
     def months_of(self, rows: DataFrame) -> list[str]:
         """The months that ``rows`` would be filed under: a list bounded by the calendar, not the data."""
@@ -67,7 +75,7 @@ class BatchTable:
         reader = self.spark.read.schema(schema_of(self.schema, batch=LONG, month=DATE))
         if not batches:
             return reader.parquet().limit(0).drop("month")
-        rows = reader.option("basePath", self.path).parquet(*(f"{self.path}/batch={batch}" for batch in batches))
+        rows = reader.option("basePath", self.path).parquet(*map(self._folder, batches))
         if months is not None:
             rows = rows.where(F.col("month").cast("string").isin(*months))
         return rows.drop("month")
@@ -76,6 +84,9 @@ class BatchTable:
         """The table, or what it held before batch ``before``, or only the given ``months`` of that."""
         return self.scan(self.batches(before), months).drop("batch")
 
+    def _folder(self, batch: int) -> str:
+        return f"{self.path}/batch={batch}"
+
 
 class VersionedTable:
     """A table that is replaced whole. Readers see the newest complete version; earlier ones are kept."""
@@ -85,12 +96,16 @@ class VersionedTable:
 
     def publish(self, rows: DataFrame) -> None:
         """Store ``rows``, which may be derived from the current version, as the next version."""
-        self._versions.write(rows, max(self._versions.batches(), default=INITIAL_BATCH) + 1)
+        self._versions.append(rows)
 
     def read(self) -> DataFrame:
         """The newest complete version, or no rows if there is none."""
         return self._versions.scan(self._versions.batches()[-1:]).drop("batch")
 
+    def read_first(self) -> DataFrame:
+        """The oldest complete version, or no rows if there is none."""
+        return self._versions.scan(self._versions.batches()[:1]).drop("batch")
+
 
 class KeyedTable:
     """A table with one row per key, kept current by upserts.
@@ -114,7 +129,7 @@ class KeyedTable:
 
     def next_batch(self) -> int:
         """The number for a further batch that does not come from a stream."""
-        return max(self._changes.batches(), default=INITIAL_BATCH) + 1
+        return self._changes.next_batch()
 
     def months_of(self, rows: DataFrame) -> list[str]:
         """The months that hold the keys of ``rows``."""
@@ -122,7 +137,8 @@ class KeyedTable:
 
     def upsert(self, changes: DataFrame, batch: int, deleted: Column | None = None) -> None:
         """Apply ``changes``, at most one row per key. Those for which ``deleted`` holds remove their key."""
-        stored = changes.select(*self.schema.names, (F.lit(False) if deleted is None else deleted).alias("deleted"))
+        removes = F.lit(False) if deleted is None else deleted.eqNullSafe(True)
+        stored = changes.select(*self.schema.names, removes.alias("deleted"))
         if self._is_full(batch):
             earlier = self._changes.scan(self._needed_batches(before=batch))
             stored = self._newest(earlier.unionByName(stored.withColumn("batch", F.lit(batch))))
@@ -153,6 +169,5 @@ class KeyedTable:
         return [batch for batch in batches if batch >= start]
 
     def _newest(self, changes: DataFrame) -> DataFrame:
-        values = [name for name in self._changes.schema.names if name not in self.key]
-        newest = changes.groupBy(*self.key).agg(*(F.max_by(name, "batch").alias(name) for name in values))
-        return newest.where(~F.col("deleted"))
+        marked = changes.withColumn("newest", F.max("batch").over(Window.partitionBy(*self.key)))
+        return marked.where("batch = newest AND NOT deleted")
