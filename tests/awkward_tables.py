@@ -26,13 +26,13 @@ AWKWARD_TEXTS = [
     "tab\tbed",
     "null",
     "Café",
-    "Café",
-    "Ａ",
+    "Cafe\u0301",
+    "\uff21",
     "\U0001f964",
     "long " * 1200,
 ]
 
-_RESTAURANTS = ["R1"] * 8 + ["R2"] * 4 + ["r1", "R1 ", "É", "É", "Ａ", "\U0001f964", "", None]
+_RESTAURANTS = ["R1"] * 8 + ["R2"] * 4 + ["r1", "R1 ", "É", "E\u0301", "\uff21", "\U0001f964", "", None]
 _POSITIONS = [(10.0, 20.0)] * 6 + [
     (10.004, 19.996),
     (10.005, 20.005),
@@ -60,7 +60,8 @@ _DAYS = [
 _TIMES = ["00:00:00", "01:30:00", "02:30:00", "12:00:00", "12:30:00", "13:00:01", "13:20:00", "23:59:59.999999"]
 _TEMPERATURES = [None, -3.5, 0.0, 0.1, 5.0, 15.0, 15.1, 24.9, 25.0, 25.1, 26.0, 30.0, 35.0, 41.3]
 _BAD_DATES = [None, 0, 2022, 202207, 20220230, 20221305, 20220700, 202207011, -20220701]
-_LINES = ["", " ", "   ", "a", "a b a", " a", "a  b", "b a  ", "A a.", "a\tb", "a b", "é é", "Ａ \U0001f964"]
+_SPACINGS = ["", " ", "   ", "a", "a b a", " a", "a  b", "b a  ", "a\tb", "a b"]
+_LINES = [*_SPACINGS, "A a.", "é é", "Ａ \U0001f964"]
 # A minute with a burst of one word, and a minute with a line but no word.
 _LONE_LINES = [(300, at("2022-03-13 02:10"), None, "flash " * 40), (301, at("2022-03-14 09:00"), None, "  ")]
 
@@ -76,7 +77,7 @@ def awkward_rows(seed: int = 7) -> dict[str, list]:
         "receipt_csv": file_lines(_receipt_files()),
         "weather_csv": file_lines(_weather_files()),
         "text_lines": [_text_line(random, number) for number in range(300)] + _LONE_LINES,
-        "documents": list(enumerate([None, "", "\n", "\r\n", "\n\n", "a\r\rb \r\n", " \n a\n\r", "a b", *_LINES])),
+        "documents": list(enumerate([None, "", "\n", "\r\n", "\n\n", "a\r\rb \r\n", " \n a\n\r", "a\u2028b", *_LINES])),
     }
 
 
@@ -94,6 +95,7 @@ def _receipt(random: Random) -> dict:
     lat, lng = random.choice(_POSITIONS)
     restaurant = random.choice(_RESTAURANTS)
     at_home = restaurant == "R1" and random.random() < 0.5
+    numbers = [f"T{random.randrange(400)}"] * 10 + [f"K/{random.randrange(30):03}", "x", "", None]
     return {
         "id": _or_null(random, random.randrange(700)),
         "date_time": _or_null(random, at(f"{random.choice(_DAYS)} {random.choice(_TIMES)}")),
@@ -104,7 +106,7 @@ def _receipt(random: Random) -> dict:
         "city": random.choice(["Port Ash", "Port Ash", " Port Ash", None]),
         "lat": 10.0 if at_home else lat,
         "lng": 20.0 if at_home else lng,
-        "receipt_id": random.choice([f"T{random.randrange(400)}"] * 10 + [f"K/{random.randrange(30):03}", "x", "", None]),
+        "receipt_id": random.choice(numbers),
         "total_cost": random.choice([None, -12.5, 0.0, 0.001, 7.25, 19.99, 42.0, 4200.0]),
         "discount": random.choice([None, -0.1, 0.0, 0.0, 0.15, 0.5, 1.0, 15.0]),
         "items_count": random.choice([None, -1, 0, 1, 2, 3, 4, 10, 11]),
@@ -146,7 +148,8 @@ def _receipt_files() -> dict[str, list[str]]:
         return ",".join(reversed(text.split(",")))
 
     names = ['"Fish, Chips"', '"The ""Inn"""', '""', '""""', " pad ", 'in"side', '"open', '"shut"x', "a\\", '"a\\"']
-    numbers = ["", '"7"', "-0", "007", "+7", " 7", "7.", ".5", "2.5", "1e3", "NaN", "n/a", "2147483648", "9" * 19, "٧"]
+    numbers = ["", '"7"', "-0", "007", "2.5", "2147483648", "9" * 19]
+    numbers += ["+7", " 7", "7.", ".5", "1e3", "NaN", "n/a", "٧"]
     times = [
         "",
         "2022-03-13 02:30:00",

@@ -14,6 +14,8 @@ from tillcast.jobs.maintenance import compact_promotions
 from tillcast.plans.application import compact_promo_output
 from tillcast.schemas import RECEIPTS, WEATHER
 from tillcast.sources.csv_files import read_csv, write_csv
+from tillcast.sources.file_streams import Inbox
+from tillcast.streaming.promotion import read_promotions, run_promotion_stream
 
 # Ten sales and what they must give. Day, lat, lng, total cost, discount, items and temperature come first,
 # then the cell, the net cost, the order size and the promotion flag.
@@ -59,7 +61,8 @@ def commits(app: Application) -> list[Path]:
 def test_the_worked_example_runs_with_the_default_settings(spark, tmp_path, export):
     receipts, weather = [receipt(date_time=at("2021-12-31"))], [reading(wthr_date=20211231), reading(wthr_date=202207)]
     for (day, lat, lng, cost, discount, items, temperature), _ in WORKED_EXAMPLE:
-        receipts.append(receipt(date_time=at(day), lat=lat, lng=lng, total_cost=cost, discount=discount, items_count=items))
+        order = {"total_cost": cost, "discount": discount, "items_count": items}
+        receipts.append(receipt(date_time=at(day), lat=lat, lng=lng, **order))
         weather.append((pack_date(date.fromisoformat(day)), lat, lng, temperature))
     app = application(spark, tmp_path)
 
@@ -149,6 +152,14 @@ def test_consumed_files_are_deleted_when_asked(spark, tmp_path, export):
     assert len(files_in(app.folders.handover)) <= 1
 
 
+def test_the_stream_can_write_parquet(spark, tmp_path, export):
+    app = application(spark, tmp_path, csv_files=1)
+    app.run(*export([receipt(), receipt(restaurant_franchise_id=None)]))
+    output = str(tmp_path / "parquet")
+    run_promotion_stream(spark, Inbox(app.folders.handover), output, str(tmp_path / "progress"), as_parquet=True)
+    assert_rows(read_promotions(spark, output, as_parquet=True), app.promotions().collect())
+
+
 def test_a_large_result_is_not_forced_into_few_files():
     settings = Settings(rows_per_file=100)
     assert (settings.file_count(4, 400), settings.file_count(4, 401)) == (4, None)

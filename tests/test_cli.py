@@ -42,7 +42,8 @@ def test_words_counts_each_second_of_arrival_alone(spark, tmp_path):
         os.utime(tmp_path / "in" / name, (written_at, written_at))
     assert main(["words", f"--inbox={tmp_path}/in", f"--output={tmp_path}/out"]) == 0
     counts = ArrivalWordCounts(spark, f"{tmp_path}/out").result()
-    assert_rows(counts.selectExpr("second(batch_start)", "word", "occurrences"), [(7, "hot", 3), (7, "tea", 1), (8, "tea", 1)])
+    by_second = counts.selectExpr("second(batch_start)", "word", "occurrences")
+    assert_rows(by_second, [(7, "hot", 3), (7, "tea", 1), (8, "tea", 1)])
 
 
 def test_intake_loads_the_chosen_feed(spark, tmp_path):

@@ -52,7 +52,10 @@ def test_the_stream_archives_files_and_loads_none_twice(spark, tmp_path):
     inbox = Inbox(str(tmp_path / "inbox"), archive=str(tmp_path / "archive"))
     Path(inbox.path).mkdir()
     job = CsvIntake(spark, str(tmp_path / "job"), WEATHER)
-    drops = {"a.csv": [HEADER, *(f"{number},1,2,3" for number in range(2, 300))], "b.csv": [HEADER, "", "1,2", "4,x,2,3"]}
+    drops = {
+        "a.csv": [HEADER, *(f"{line_no},1,2,3" for line_no in range(2, 300))],
+        "b.csv": [HEADER, "", "1,2", "4,x,2,3"],
+    }
     for name, lines in drops.items():
         Path(inbox.path, name).write_text("\n".join(lines))
         with session_settings(spark, SMALL_BLOCKS):

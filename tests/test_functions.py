@@ -129,13 +129,13 @@ def test_words_are_split_at_single_spaces_only(spark):
         "a  ": ["a"],
         "": [""],
         "   ": [],
-        "a\tb c\t": ["a\tb c\t"],
+        "a\tb\u00a0c\t": ["a\tb\u00a0c\t"],
     }
     assert_maps(spark, words.split_words, STRING, cases)
 
 
 def test_lines_end_at_lf_cr_and_crlf(spark):
-    cases = {None: [], "": [], "\n": [""], "a\r\nb\rc\n": ["a", "b", "c"], "a\n\r": ["a", ""], "a ": ["a "]}
+    cases = {None: [], "": [], "\n": [""], "a\r\nb\rc\n": ["a", "b", "c"], "a\n\r": ["a", ""], "a\u2028": ["a\u2028"]}
     assert_maps(spark, words.split_lines, STRING, cases)
 
 
@@ -162,7 +162,7 @@ def test_very_long_lines_are_split(spark):
 @pytest.mark.parametrize(
     ("kind", "read", "refused"),
     [
-        (INT, {"007": 7, "-2147483648": -(2**31)}, ["2147483648", "2.5", "+1", " 1", "1\n", "-", "1L", "٧"]),
+        (INT, {"007": 7, "-2147483648": -(2**31)}, ["2147483648", "2.5", "+1", " 1", "1\n", "-", "1L", "\u0667"]),
         (LONG, {"2147483648": 2**31}, ["9223372036854775808"]),
         (DOUBLE, {"-1.50": -1.5, "3": 3.0}, ["1.", ".5", "1e3", "1d", "NaN", "Infinity", "10%"]),
     ],

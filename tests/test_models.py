@@ -74,7 +74,8 @@ def test_the_promotion_forecast_beats_going_by_the_day_before(spark, sample_tabl
 
     rows = plans.forecast_promo_days(spark, sample_tables).collect()
 
-    assert_rows([row[:5] for row in rows], [(*key, before[key], warm[key]) for key in warm.keys() & before if key[2] >= AUGUST])
+    predictable = [(*key, before[key], warm[key]) for key in warm.keys() & before if key[2] >= AUGUST]
+    assert_rows([row[:5] for row in rows], predictable)
     by_day_before = squared_error((row.promo_day_before, row.promo_cold_drinks) for row in rows)
     assert squared_error((row.probability, row.promo_cold_drinks) for row in rows) < 0.8 * by_day_before
 
@@ -83,11 +84,12 @@ def test_the_promotion_forecast_uses_only_earlier_readings(spark, awkward_tables
     weather = read_table(spark, awkward_tables, "weather")
     heatwave = weather.withColumn("avg_tmpr_c", F.expr("avg_tmpr_c + if(wthr_date >= 20220801, 20, 0)"))
     plain, hotter = (
-        promo_forecast.forecast_promotion(rows, AUGUST).where(F.col("date") == AUGUST).drop("promo_cold_drinks").collect()
+        promo_forecast.forecast_promotion(rows, AUGUST).where(F.col("date") == AUGUST).drop("promo_cold_drinks")
         for rows in (weather, heatwave)
     )
-    assert plain and all(0 <= row.probability <= 1 for row in plain)
-    assert_rows(hotter, plain)
+    rows = plain.collect()
+    assert rows and all(0 <= row.probability <= 1 for row in rows)
+    assert_rows(hotter, rows)
 
 
 def test_models_still_predict_without_any_history(spark, awkward_tables):

@@ -1,30 +1,53 @@
 """Every plan whose result SQL can state must give exactly that result."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
-from tests.support import assert_as_stated, stated
+from tests.support import assert_rows, stated
 from tillcast.plans import all_plans, sql
 
 PLANS = all_plans()
 STATED = [name for name in PLANS if sql.has_statement(name)]
 
 
-@pytest.mark.parametrize("tables", ["sample_tables", "awkward_tables", "empty_tables"])
-@pytest.mark.parametrize("name", STATED)
-def test_plan_gives_what_its_sql_states(spark, request, name, tables):
-    folder = request.getfixturevalue(tables)
-    assert_as_stated(PLANS[name](spark, folder), name, folder)
+@pytest.fixture(scope="module")
+def results(spark, request):
+    """The columns and rows of each selected case. A small plan keeps only one core busy, so several run at once."""
+
+    def run(name: str, folder: str):
+        result = PLANS[name](spark, folder)
+        return result.columns, result.collect()
+
+    cases = [item.callspec.params for item in request.session.items if "results" in item.fixturenames]
+    pool = ThreadPoolExecutor(max_workers=5)
+    yield {
+        (case["name"], case["tables"]): pool.submit(run, case["name"], request.getfixturevalue(case["tables"]))
+        for case in cases
+    }
+    pool.shutdown(cancel_futures=True)
     assert not spark.streams.active
 
 
+@pytest.mark.parametrize("tables", ["sample_tables", "awkward_tables", "empty_tables"])
 @pytest.mark.parametrize("name", STATED)
-def test_the_awkward_tables_give_each_plan_something_to_find(awkward_tables, name):
-    assert stated(name, awkward_tables).fetchall()
+def test_plan_gives_what_its_sql_states(request, results, name, tables):
+    expected = stated(name, request.getfixturevalue(tables))
+    columns, rows = results.pop((name, tables)).result()
+    assert columns == expected.columns
+    assert_rows(rows, expected.fetchall())
 
 
+@pytest.mark.parametrize("tables", ["empty_tables"])
 @pytest.mark.parametrize("name", [name for name in PLANS if name not in STATED])
-def test_open_ended_plan_gives_no_rows_for_empty_tables(spark, empty_tables, name):
-    assert PLANS[name](spark, empty_tables).collect() == []
+def test_open_ended_plan_gives_no_rows_without_input(results, name, tables):
+    _, rows = results.pop((name, tables)).result()
+    assert rows == []
+
+
+@pytest.mark.parametrize("name", STATED)
+def test_the_awkward_tables_give_each_plan_something_to_find(awkward_tables, name):
+    assert stated(name, awkward_tables).fetchall()
 
 
 def test_a_missing_table_is_named(spark, tmp_path):

@@ -18,11 +18,12 @@ def test_the_latest_version_of_a_receipt_passes_whole(spark):
 def test_the_directory_votes_on_each_attribute_alone(spark):
     rows = [receipt(city="B", country=None), receipt(city="A", country=None, lat=10.004), receipt(city=None, lat=3.0)]
     directory = receipt_quality.restaurant_directory(frame(spark, RECEIPTS, rows))
-    assert_rows(directory.select("city", "country", "lat", "cell_count", "receipt_rows"), [("A", "Norland", 10.0, 2, 3)])
+    voted = directory.select("city", "country", "lat", "cell_count", "receipt_rows")
+    assert_rows(voted, [("A", "Norland", 10.0, 2, 3)])
 
 
 def test_spellings_of_an_id_go_to_the_most_frequent_but_accents_matter(spark):
-    usual, decomposed = "Café", "CAFÉ "
+    usual, decomposed = "Café", "CAFE\u0301 "
     rows = [receipt(restaurant_franchise_id=name) for name in (usual, usual, decomposed, "Cafe", None)]
     aliases = receipt_repair.restaurant_aliases(frame(spark, RECEIPTS, rows))
     assert_rows(aliases, [(usual, usual, 2), (decomposed, usual, 1), ("Cafe", "Cafe", 1)])
@@ -40,10 +41,9 @@ def test_positions_are_repaired_only_for_a_restaurant_with_a_home(spark):
 def test_a_renaming_is_dated_and_a_misprint_is_not_one(spark):
     printed = {"06-01": "Old", "06-02": "OLD ", "06-03": "Old", "07-01": "Old", "07-02": "New", "07-09": "New"}
     rows = [receipt(date_time=at(f"2022-{day}"), franchise_name=name) for day, name in printed.items()]
-    assert_rows(
-        receipt_repair.chain_name_history(frame(spark, RECEIPTS, rows)),
-        [("F1", 1, "Old", date(2022, 6, 1), date(2022, 7, 1), 3), ("F1", 2, "New", date(2022, 7, 2), date(2022, 7, 9), 2)],
-    )
+    old, new = (date(2022, 6, 1), date(2022, 7, 1), 3), (date(2022, 7, 2), date(2022, 7, 9), 2)
+    history = receipt_repair.chain_name_history(frame(spark, RECEIPTS, rows))
+    assert_rows(history, [("F1", 1, "Old", *old), ("F1", 2, "New", *new)])
 
 
 def test_gaps_are_sought_within_each_series_of_numbers(spark):

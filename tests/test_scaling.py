@@ -29,6 +29,7 @@ def as_if_large(spark):
     """Size limits so low that a few thousand rows are planned as terabytes would be."""
     settings = {
         "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
         "spark.sql.shuffle.partitions": "32",
         "spark.sql.files.minPartitionNum": "16",
         "spark.sql.adaptive.coalescePartitions.enabled": "false",
@@ -94,8 +95,9 @@ def test_the_enrichment_shuffles_whole_rows_once_and_stays_in_the_jvm(spark, awk
 
 def test_filters_and_column_choices_reach_the_scans(spark, awkward_tables, capsys):
     plan = plan_of(daily_order_stats(*read_tables(spark, awkward_tables, "receipts", "weather")), capsys)
-    for pushed in ("LessThan(date_time,2023-01-01", "LessThanOrEqual(wthr_date,20221231)", "GreaterThan(avg_tmpr_c,0.0)"):
-        assert pushed in plan
+    assert "LessThan(date_time,2023-01-01" in plan
+    assert "LessThanOrEqual(wthr_date,20221231)" in plan
+    assert "GreaterThan(avg_tmpr_c,0.0)" in plan
     assert "total_cost" not in plan
 
 

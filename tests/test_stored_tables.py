@@ -1,5 +1,6 @@
 """Stored tables, working folders, and the jobs that maintain tables."""
 
+import re
 from datetime import date
 from pathlib import Path
 
@@ -11,7 +12,7 @@ from tillcast.jobs.maintenance import OrderStatsStore, ReceiptStore, backfill_mo
 from tillcast.operators.corrections import corrected_receipts
 from tillcast.operators.enrichment import enrich_receipts
 from tillcast.operators.order_stats import daily_order_stats
-from tillcast.schemas import DATE, ENRICHED, INT, RECEIPT_CORRECTIONS, RECEIPTS, STRING, WEATHER, schema_of
+from tillcast.schemas import ENRICHED, INT, RECEIPT_CORRECTIONS, RECEIPTS, STRING, WEATHER, schema_of
 from tillcast.sources import workspace
 from tillcast.sources.batch_tables import BatchTable, KeyedTable
 from tillcast.sources.parquet_files import MonthlyTable
@@ -37,12 +38,17 @@ def test_a_batch_counts_once_and_only_if_it_is_complete(spark, tmp_path):
     assert_rows(table.read(before=1), [("a", 1)])
 
 
-def test_a_dated_table_gives_just_the_months_asked_for(spark, tmp_path):
-    schema = schema_of(date=DATE)
-    table = BatchTable(spark, str(tmp_path), schema, dated_by=F.col("date"))
-    table.write(frame(spark, schema, [(date(2022, 6, 30),), (date(2022, 7, 1),), (None,)]), 0)
-    months = table.months_of(frame(spark, schema, [(date(2022, 7, 31),), (None,)]))
-    assert_rows(table.read(months=months), [(date(2022, 7, 1),), (None,)])
+def test_a_dated_table_scans_just_the_dates_asked_for(spark, tmp_path, capsys):
+    table = BatchTable(spark, str(tmp_path), RECEIPTS, dated_by=F.col("date_time"))
+    wanted = [at("2000-01-01 09:00"), at("2022-07-02 23:59:59"), None]
+    others = [at("2022-06-30"), at("2022-07-01 23:59:59"), at("2022-07-03")]
+    table.write(frame(spark, RECEIPTS, [receipt(date_time=time) for time in wanted + others]), 0)
+
+    rows = table.read(dates=table.dates_of(frame(spark, RECEIPTS, [receipt(date_time=time) for time in wanted])))
+
+    assert_rows(rows.select("date_time"), zip(wanted))
+    rows.explain("formatted")
+    assert re.search(r"PartitionFilters: .*month.*\nPushedFilters: .*date_time", capsys.readouterr().out)
 
 
 def test_upserts_and_deletes_hold_across_full_batches(spark, tmp_path, monkeypatch):
@@ -116,7 +122,8 @@ def test_a_backfill_replaces_its_month_and_rewrites_no_other(spark, tmp_path):
     days = {"2022-06-30": 20220630, "2022-07-01": 20220701, "2022-07-31": 20220731}
     receipts = frame(spark, RECEIPTS, [receipt(date_time=at(day)) for day in days])
     table = MonthlyTable(spark, str(tmp_path), ENRICHED)
-    table.replace_all(enrich_receipts(receipts, frame(spark, WEATHER, [reading(wthr_date=day) for day in days.values()])))
+    weather = frame(spark, WEATHER, [reading(wthr_date=day) for day in days.values()])
+    table.replace_all(enrich_receipts(receipts, weather))
     june = {file: file.stat().st_mtime_ns for file in (tmp_path / "month_start=2022-06-01").iterdir()}
 
     def backfilled(*days_with_weather):

@@ -40,7 +40,8 @@ def feed(job, tmp_path, schema, *batches) -> None:
 
 
 def text_line(line: str, received_at: str = "12:00:00", sent_at: str | None = None) -> dict:
-    return {"received_at": at(f"2022-07-01 {received_at}"), "sent_at": sent_at and at(f"2022-07-01 {sent_at}"), "line": line}
+    times = {"received_at": received_at, "sent_at": sent_at}
+    return {"line": line} | {name: at(f"2022-07-01 {time}") for name, time in times.items() if time}
 
 
 @pytest.mark.parametrize("name", JOBS)
@@ -86,11 +87,11 @@ def test_a_late_receipt_joins_two_service_periods(spark, tmp_path):
 
 
 def test_service_periods_are_found_again_in_any_number_of_years(spark, tmp_path):
-    sales = [receipt(date_time=at(f"{year}-12-31 23:50")) for year in range(2000, 2012)]
-    later = [receipt(date_time=at(f"{year}-01-01 00:10")) for year in range(2001, 2013)]
+    sales = [receipt(date_time=at(f"{year}-12-31 23:50")) for year in range(2000, 2020)]
+    later = [receipt(date_time=at(f"{year}-01-01 00:10")) for year in range(2001, 2021)]
     job = ServicePeriods(spark, str(tmp_path / "job"))
     feed(job, tmp_path, RECEIPTS, sales, later)
-    assert_rows(job.result().select("receipt_rows"), [(2,)] * 12)
+    assert_rows(job.result().select("receipt_rows"), [(2,)] * 20)
 
 
 def test_a_late_reading_removes_promotion_switches(spark, tmp_path):
@@ -123,7 +124,7 @@ def test_copies_are_also_dropped_from_a_batch_too_large_to_broadcast(spark, tmp_
 
 
 def test_late_and_untimed_lines_are_set_aside(spark, tmp_path):
-    lines = [text_line("kept", "12:00:10", "12:00:00"), text_line("late", "12:00:10.001", "12:00:00"), text_line("untimed")]
+    lines = [text_line("kept", "12:00:10", "12:00"), text_line("late", "12:00:10.001", "12:00"), text_line("untimed")]
     job = SendingWordCounts(spark, str(tmp_path / "job"))
     feed(job, tmp_path, TEXT_LINES, lines)
     assert_rows(job.result(), [(at("2022-07-01 12:00:00"), "kept", 1)])

@@ -153,4 +153,4 @@ class Application:
             # Each task deals out its own rows, so this few are sure to fill every file only if one task deals.
             write_csv(enriched.coalesce(1).repartitionById(files, F.monotonically_increasing_id().cast("int")), folder)
         else:
-            write_csv(enriched, folder, self.settings.file_count(files, rows))
+            write_csv(enriched, folder, self.settings.file_count(files, rows), self.settings.rows_per_file)

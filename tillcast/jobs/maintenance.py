@@ -95,7 +95,9 @@ def compact_promotions(spark: SparkSession, output: str, path: str, rows_per_fil
     table.replace_all(read_promotions(spark, output))
     rows = table.read().withColumn("file", F.col("_metadata.file_path"))
     per_file = rows.groupBy("month_start", "file", RESTAURANT).agg(
-        F.count("*").alias("rows"), F.count_if("promo_cold_drinks").alias("promo"), F.sum("real_total_cost").alias("cost")
+        F.count("*").alias("rows"),
+        F.count_if("promo_cold_drinks").alias("promo"),
+        F.sum("real_total_cost").alias("cost"),
     )
     return per_file.groupBy("month_start").agg(
         F.sum("rows").alias("row_count"),

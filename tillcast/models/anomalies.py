@@ -30,7 +30,8 @@ _MISSING_STEP = -2
 _QUANTILES = [0.16, 0.5, 0.84]
 # Even where all receipts are alike, a difference of 5% counts as no more than one deviation.
 _LEAST_SPREAD = 0.05 / _AMOUNT_STEP
-_SCORE_DECIMALS = 2
+# Scores are rounded to hundredths, which keeps the number of different ones small.
+_SCORE_STEPS = 100
 
 _SHOWN = ("id", "receipt_id", RESTAURANT, "date_time", "total_cost", "discount", "items_count")
 
@@ -52,11 +53,11 @@ def score_receipts(receipts: DataFrame, min_history: int = 30) -> DataFrame:
     scores = {name: _distance(name) for name in _AMOUNTS} | {name: _rarity(name) for name in _HABITS}
     scored = compared.select(*_SHOWN, *(score.alias(f"{name}_score") for name, score in scores.items()))
     columns = {name: F.col(f"{name}_score") for name in scores}
-    highest = F.greatest(*columns.values())
+    highest, overall = F.greatest(*columns.values()), F.sqrt(sum(score * score for score in columns.values()))
     combined = scored.withColumns(
         {
             "main_reason": F.coalesce(*(F.when(score == highest, name) for name, score in columns.items())),
-            "anomaly_score": F.round(F.sqrt(sum(score * score for score in columns.values())), _SCORE_DECIMALS),
+            "anomaly_score": F.rint(overall * _SCORE_STEPS) / _SCORE_STEPS,
         }
     )
     return _with_rank(combined)

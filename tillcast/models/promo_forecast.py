@@ -1,12 +1,13 @@
 """Predicting a day ahead whether a place will be warm enough for the promotion."""
 
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillcast.functions.dates import pack_date
 from tillcast.functions.numbers import clamp
 from tillcast.functions.orders import promo_applies
 from tillcast.operators.placing import daily_highs
@@ -26,22 +27,27 @@ def forecast_promotion(weather: DataFrame, cutoff: date, rules: Rules = DEFAULT_
     Only dates with readings on that day and the day before are predicted, and only from earlier readings.
     The model is a logistic regression on the recent highs, trained on the dates before ``cutoff``.
     """
+    packed, oldest_needed = F.col("wthr_date"), cutoff - timedelta(days=max(_LOOKBACK_DAYS.values()))
+    log_odds = _fit_log_odds(_days_with_history(weather.where(packed < pack_date(cutoff)), rules))
+    days = _days_with_history(weather.where(packed >= pack_date(oldest_needed)), rules).where(F.col("date") >= cutoff)
+    return days.withColumn("probability", 1 / (1 + F.exp(-log_odds))).drop(*_LOOKBACK_DAYS)
+
+
+def _days_with_history(weather: DataFrame, rules: Rules) -> DataFrame:
+    """The outcome and the features of each cell and date that has readings, as has the day before."""
     by_day = Window.partitionBy(*PLACE).orderBy("day_number")
     margins = {
         name: F.avg("max_tmpr_c").over(by_day.rangeBetween(-days, -1)) - rules.promo_temperature
         for name, days in _LOOKBACK_DAYS.items()
     }
     days = daily_highs(weather, rules).withColumn("day_number", F.unix_date("date")).withColumns(margins)
-    days = days.where(F.col("last_day").isNotNull()).select(
+    return days.where(F.col("last_day").isNotNull()).select(
         *PLACE,
         "date",
         (F.col("last_day") > 0).alias("promo_day_before"),
         promo_applies("max_tmpr_c", rules).alias("promo_cold_drinks"),
         *(clamp(F.col(name), -_WIDEST_MARGIN_C, _WIDEST_MARGIN_C).alias(name) for name in margins),
     )
-    is_training = F.col("date") < F.lit(cutoff)
-    probability = 1 / (1 + F.exp(-_fit_log_odds(days.where(is_training))))
-    return days.where(~is_training).withColumn("probability", probability).drop(*margins)
 
 
 def _fit_log_odds(training: DataFrame) -> Column:
@@ -58,7 +64,9 @@ def _fit_log_odds(training: DataFrame) -> Column:
     )
     counts = days.unionByName(steady).groupBy(*days.columns).count()
     examples = counts.select(
-        array_to_vector(F.array(*features)).alias("features"), F.col("promo_cold_drinks").cast("double").alias("label"), "count"
+        array_to_vector(F.array(*features)).alias("features"),
+        F.col("promo_cold_drinks").cast("double").alias("label"),
+        "count",
     )
     regression = LogisticRegression(weightCol="count", regParam=1e-4, tol=1e-4)
     model = regression.fit(materialize(examples, "promotion-days"))

@@ -22,12 +22,11 @@ def number_gaps(receipts: DataFrame) -> DataFrame:
     out. Each gap names the restaurant and the time of the first receipt after it.
     """
     counter = F.col("counter")
-    numbered = receipts.withColumn("counter", F.regexp_substr("receipt_id", F.lit(_COUNTER)))
+    ends_in_digit = F.substring("receipt_id", -1, 1).between("0", "9")
+    numbered = receipts.where(ends_in_digit).withColumn("counter", F.regexp_extract("receipt_id", _COUNTER, 0))
     series = F.left("receipt_id", F.length("receipt_id") - F.length(counter))
-    issued = (
-        numbered.groupBy(series.alias("series"), counter.cast("long").alias("number"))
-        .agg(F.min(RESTAURANT).alias(RESTAURANT), F.min("date_time").alias("resumed_at"))
-        .dropna(subset=["number"])
+    issued = numbered.groupBy(counter.cast("long").alias("number"), series.alias("series")).agg(
+        F.min(RESTAURANT).alias(RESTAURANT), F.min("date_time").alias("resumed_at")
     )
     compared = with_highest_before(issued, ["series", "number"], F.struct("series", "number"), "previous")
     number, previous = F.col("number"), F.col("previous.number")

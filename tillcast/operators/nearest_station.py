@@ -16,7 +16,7 @@ from tillcast.functions.geo import cartesian_m, haversine_m, on_globe
 from tillcast.joins import lookup, stacked
 from tillcast.operators import placing
 from tillcast.rules import DEFAULT_RULES, Rules
-from tillcast.schemas import PLACE_DAY
+from tillcast.schemas import PLACE, PLACE_DAY
 from tillcast.sources.workspace import materialize
 
 _AXES = ("x", "y", "z")
@@ -47,8 +47,8 @@ def nearest_readings(
     stations = reported.groupBy(*PLACE_DAY).agg(F.min("avg_tmpr_c").alias("avg_tmpr_c")).withColumns(in_space)
     stations = stations.select("date", station.alias("station"), *_AXES)
 
-    within_radius = _candidates(spots, stations, radius_m, crowd).where(F.col("match.distance_m") <= radius_m)
-    nearest = within_radius.groupBy(*PLACE_DAY).agg(F.min("match").alias("match"))
+    best = _candidates(spots, stations, radius_m, crowd).groupBy(*PLACE, "date").agg(F.min("match").alias("match"))
+    nearest = best.where(F.col("match.distance_m") <= radius_m)
     matched = lookup(sales, nearest.select(*PLACE_DAY, "match.distance_m", "match.station.*"), PLACE_DAY, "left")
     return matched.select(*sales.columns, "station_lat", "station_lng", "distance_m", "avg_tmpr_c")
 
@@ -64,14 +64,14 @@ def _candidates(spots: DataFrame, stations: DataFrame, radius_m: int, crowd: int
         crowded = stations.groupBy(*_CUBE_DAY).count().where(F.col("count") > crowd)
         if crowded.isEmpty():
             break
-        found.append(_compare(probes, lookup(stations, crowded, _CUBE_DAY, "anti")))
+        found.append(_compare(probes, lookup(stations, crowded, _CUBE_DAY, "anti"), reach_m))
         side_m /= _CUTS_PER_SIDE
         cut = materialize(lookup(stations, crowded, _CUBE_DAY, "semi").withColumn("part", _cube(side_m)), "stations")
         parts = materialize(_promising_parts(probes, cut, radius_m), "probes")
         found.append(parts.select(*PLACE_DAY, "match"))
         probes = parts.where("may_improve").select(*PLACE_DAY, *_AXES, F.col("part").alias("cube"))
         stations = cut.drop("cube").withColumnRenamed("part", "cube")
-    return stacked([*found, _compare(probes, stations)])
+    return stacked([*found, _compare(probes, stations, reach_m)])
 
 
 def _cube(side_m: float) -> Column:
@@ -96,8 +96,11 @@ def _match() -> Column:
     return _ranked(haversine_m(F.col("lat"), F.col("lng"), station["station_lat"], station["station_lng"]))
 
 
-def _compare(probes: DataFrame, stations: DataFrame) -> DataFrame:
-    return lookup(probes, stations.drop(*_AXES), _CUBE_DAY).select(*PLACE_DAY, _match().alias("match"))
+def _compare(probes: DataFrame, stations: DataFrame, reach_m: float) -> DataFrame:
+    """Each probe's matches in its cube. The straight line rules out most stations without any trigonometry."""
+    pairs = lookup(probes, stations.withColumnsRenamed({axis: f"station_{axis}" for axis in _AXES}), _CUBE_DAY)
+    gaps = [F.col(axis) - F.col(f"station_{axis}") for axis in _AXES]
+    return pairs.where(sum(gap * gap for gap in gaps) <= reach_m**2).select(*PLACE_DAY, _match().alias("match"))
 
 
 def _promising_parts(probes: DataFrame, stations: DataFrame, radius_m: int) -> DataFrame:

@@ -40,7 +40,10 @@ def restaurant_days(receipts: DataFrame, weather: DataFrame, rules: Rules = DEFA
     Repeated rows in either table change nothing, which makes this the base for comparisons and models.
     """
     highs = enriching_weather(weather, rules).groupBy(*PLACE_DAY).agg(F.max("avg_tmpr_c").alias("high"))
-    matched = lookup(sales(receipts, rules).where(F.col(RESTAURANT).isNotNull()), highs, PLACE_DAY)
-    return matched.groupBy(*RESTAURANT_DAY).agg(
-        F.max("high").alias("max_tmpr_c"), F.count_distinct("receipt_id").alias("orders")
+    # An outer join, filtered at the end, leaves the planner no way to broadcast the receipts.
+    sold = lookup(sales(receipts.dropna(subset=[RESTAURANT]), rules), highs, PLACE_DAY, "left")
+    matched_id = F.when(F.col("high").isNotNull(), F.col("receipt_id"))
+    days = sold.groupBy(*RESTAURANT_DAY).agg(
+        F.max("high").alias("max_tmpr_c"), F.count_distinct(matched_id).alias("orders")
     )
+    return days.dropna(subset=["max_tmpr_c"])

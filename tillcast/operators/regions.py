@@ -2,7 +2,7 @@
 
 from itertools import count
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillcast.joins import lookup
@@ -22,19 +22,23 @@ def warm_regions(weather: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     lowest latitude, then longitude. Neither a date nor a region has to fit into one task.
     """
     steps_per_degree = 10.0**rules.decimals
-    row, column = F.rint(F.col("lat") * steps_per_degree), F.rint(F.col("lng") * steps_per_degree)
-
-    def node(north: int, east: int) -> Column:
-        return F.struct("date", (row + north).alias("row"), (column + east).alias("column"))
-
-    cells = materialize(promo_place_days(weather, rules).select(*PLACE_DAY, node(0, 0).alias("node")), "warm-cells")
-    around = cells.select("node", F.explode(F.array(*(node(*step) for step in _FORWARD_STEPS))).alias("other"))
-    touching = lookup(around, cells.select(F.col("node").alias("other")), ["other"], "semi")
-
-    labelled = _relabel(cells.withColumnRenamed("node", "leader"), "leader", connected_components(touching))
+    grid = {"row": F.rint(F.col("lat") * steps_per_degree), "column": F.rint(F.col("lng") * steps_per_degree)}
+    warm = promo_place_days(weather, rules).select(*PLACE_DAY).withColumns(grid)
+    # Node numbers differ from one evaluation to the next, so they are stored before they are used.
+    cells = materialize(warm.withColumn("node", F.monotonically_increasing_id()), "warm-cells")
+
+    neighbours = [
+        F.struct((F.col("row") + north).alias("row"), (F.col("column") + east).alias("column"))
+        for north, east in _FORWARD_STEPS
+    ]
+    around = cells.select("node", "date", F.inline(F.array(*neighbours)))
+    touching = around.join(cells.select("date", *grid, F.col("node").alias("other")), ["date", *grid])
+    leaders = connected_components(touching.select("node", "other"))
+
+    labelled = materialize(_relabel(cells.select(*PLACE_DAY, "node"), "node", leaders), "regions")
     first_cell = F.min(F.struct(F.col("lat").alias("region_lat"), F.col("lng").alias("region_lng")))
-    regions = labelled.groupBy("leader").agg(first_cell.alias("first"), F.count("*").alias("region_cells"))
-    return lookup(labelled, regions, ["leader"]).select(*PLACE_DAY, "first.*", "region_cells")
+    regions = labelled.groupBy("node").agg(first_cell.alias("first"), F.count("*").alias("region_cells"))
+    return lookup(labelled, regions, ["node"], "left").select(*PLACE_DAY, "first.*", "region_cells")
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -45,10 +49,11 @@ def connected_components(edges: DataFrame) -> DataFrame:
     constant factor on average, so even a long chain takes only a logarithmic number of passes.
     """
     passes = []
+    edges = materialize(edges, "edges")
     for seed in count():
-        links = edges.selectExpr("stack(2, node, other, other, node) AS (node, other)")
-        lower = F.least(*(F.struct(F.xxhash64(F.lit(seed), end), F.col(end).alias("leader")) for end in links.columns))
-        leaders = materialize(links.groupBy("node").agg(F.min(lower)["leader"].alias("leader")), "leaders")
+        choices = edges.selectExpr("stack(4, node, node, node, other, other, node, other, other) AS (node, choice)")
+        leader = F.min_by("choice", F.xxhash64(F.lit(seed), "choice"))
+        leaders = materialize(choices.groupBy("node").agg(leader.alias("leader")), "leaders")
         passes.append(leaders)
         redrawn = _relabel(_relabel(edges, "node", leaders), "other", leaders).where("node <> other")
         ordered = redrawn.selectExpr("least(node, other) AS node", "greatest(node, other) AS other")
@@ -66,4 +71,5 @@ def connected_components(edges: DataFrame) -> DataFrame:
 def _relabel(rows: DataFrame, column: str, leaders: DataFrame) -> DataFrame:
     """Replace the nodes in ``column`` by their leader, where they have one."""
     mapping = leaders.selectExpr(f"node AS {column}", "leader AS replacement")
-    return lookup(rows, mapping, [column], "left").withColumn(column, F.coalesce("replacement", column)).drop("replacement")
+    mapped = lookup(rows, mapping, [column], "left")
+    return mapped.withColumn(column, F.coalesce("replacement", column)).drop("replacement")

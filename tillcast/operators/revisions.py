@@ -7,9 +7,8 @@ it and whether the original weather had that key, so that later revisions can be
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillcast.functions.geo import cell
 from tillcast.functions.orders import promo_applies
-from tillcast.joins import lookup
+from tillcast.joins import lookup, stacked
 from tillcast.operators import placing
 from tillcast.rules import DEFAULT_RULES, Rules
 from tillcast.schemas import BOOLEAN, LONG, PLACE_DAY, STATION_DAY, TIME, WEATHER, schema_of
@@ -18,8 +17,9 @@ CURRENT_WEATHER = schema_of(WEATHER, revision_id=LONG, issued_at=TIME, in_origin
 
 
 def original_versions(weather: DataFrame) -> DataFrame:
-    """The weather rows with a valid key, as versions that any revision outranks."""
-    return placing.dated_weather(weather).withColumn("in_original", F.lit(True)).to(CURRENT_WEATHER)
+    """The highest reading of each station and valid day, as a version that any revision outranks."""
+    highest = placing.dated_weather(weather).groupBy(*STATION_DAY).agg(F.max("avg_tmpr_c").alias("avg_tmpr_c"))
+    return highest.withColumn("in_original", F.lit(True)).to(CURRENT_WEATHER)
 
 
 def revised_versions(revisions: DataFrame) -> DataFrame:
@@ -28,7 +28,7 @@ def revised_versions(revisions: DataFrame) -> DataFrame:
 
 
 def current_versions(versions: DataFrame) -> DataFrame:
-    """Per station and day the version issued last, by ``revision_id`` on a tie, else the highest reading."""
+    """Per station and day the version issued last, by ``revision_id`` on a tie."""
     latest = F.max(F.struct("issued_at", "revision_id", "avg_tmpr_c"))
     merged = versions.groupBy(*STATION_DAY).agg(latest.alias("latest"), F.bool_or("in_original").alias("in_original"))
     return merged.select(*STATION_DAY, "latest.*", "in_original").select(*CURRENT_WEATHER.names)
@@ -42,20 +42,22 @@ def with_origin(current: DataFrame) -> DataFrame:
 
 def revised_weather(weather: DataFrame, revisions: DataFrame) -> DataFrame:
     """The weather with all revisions applied: one reading per station and day."""
-    versions = original_versions(weather).unionByName(revised_versions(revisions))
-    return current_versions(versions).select(*WEATHER.names)
+    unrevised = original_versions(weather).join(revisions.select(*STATION_DAY).distinct(), list(STATION_DAY), "anti")
+    return unrevised.unionByName(current_versions(revised_versions(revisions))).select(*WEATHER.names)
 
 
 def overturned_promotions(
     receipts: DataFrame, weather: DataFrame, revisions: DataFrame, rules: Rules = DEFAULT_RULES
 ) -> DataFrame:
     """The year's dates and cells where revisions reverse the promotion, with the receipts taken there."""
-    old = placing.weather_of_year(weather, rules)
-    new = revised_weather(old, placing.weather_of_year(revisions, rules))
-    both = placing.dated_weather(old.withColumnRenamed("avg_tmpr_c", "old")).unionByName(
-        placing.dated_weather(new.withColumnRenamed("avg_tmpr_c", "new")), allowMissingColumns=True
+    temperature = F.col("avg_tmpr_c")
+    winners = current_versions(revised_versions(placing.weather_of_year(revisions, rules)))
+    revised_keys = winners.select(*STATION_DAY, F.lit(True).alias("revised"))
+    originals = lookup(placing.weather_of_year(weather, rules), revised_keys, STATION_DAY, "left").select(
+        *STATION_DAY, temperature.alias("old"), F.when(F.col("revised").isNull(), temperature).alias("new")
     )
-    by_place_day = both.withColumns(cell(rules.decimals)).groupBy(*PLACE_DAY)
+    both = stacked([originals, winners.select(*STATION_DAY, temperature.alias("new"))])
+    by_place_day = placing.placed_weather(both, rules).groupBy(*PLACE_DAY)
     highs = by_place_day.agg(F.max("old").alias("old_tmpr_c"), F.max("new").alias("new_tmpr_c"))
     decided = highs.withColumn("promo_cold_drinks", promo_applies("new_tmpr_c", rules))
     overturned = decided.where(F.col("promo_cold_drinks") != promo_applies("old_tmpr_c", rules))

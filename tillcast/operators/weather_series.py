@@ -6,7 +6,7 @@ size of every window partition, however many readings a place has.
 
 from datetime import date, timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillcast.functions.dates import packed_in_period
@@ -17,6 +17,7 @@ from tillcast.operators import placing
 from tillcast.operators.enrichment import MEAN_DECIMALS
 from tillcast.rules import DEFAULT_RULES, Rules
 from tillcast.schemas import PLACE, PLACE_DAY
+from tillcast.sources.workspace import materialize
 
 _DEVIATION_DECIMALS = 6
 
@@ -81,14 +82,24 @@ def suspect_readings(
     readings = placing.readings(weather).withColumns({f"area_{name}": axis for name, axis in cell(0).items()})
     histogram = readings.groupBy(*area_day, "avg_tmpr_c").count()
     areas = histogram.groupBy(*area_day).agg(
-        F.sum("count").alias("area_readings"), F.percentile("avg_tmpr_c", 0.5, F.col("count")).alias("area_median")
+        F.sum("count").alias("area_readings"),
+        F.percentile("avg_tmpr_c", 0.5, F.col("count")).alias("area_median"),
+        F.min("avg_tmpr_c").alias("lowest"),
+        F.max("avg_tmpr_c").alias("highest"),
     )
-    judged = lookup(readings, areas.where(F.col("area_readings") >= min_readings), area_day).select(
+
+    def deviation(temperature: str) -> Column:
+        return F.round(F.col(temperature) - F.col("area_median"), _DEVIATION_DECIMALS)
+
+    # Few areas have a suspect at all, and only those are joined back to their readings.
+    has_suspect = (deviation("highest") > tolerance_c) | (deviation("lowest") < -tolerance_c)
+    doubtful = materialize(areas.where((F.col("area_readings") >= min_readings) & has_suspect), "doubtful-areas")
+    judged = lookup(readings, doubtful, area_day).select(
         *PLACE_DAY,
         "avg_tmpr_c",
         "area_readings",
         "area_median",
-        F.round(F.col("avg_tmpr_c") - F.col("area_median"), _DEVIATION_DECIMALS).alias("deviation"),
+        deviation("avg_tmpr_c").alias("deviation"),
         (promo_applies("avg_tmpr_c", rules) != promo_applies("area_median", rules)).alias("flips_promo"),
     )
     return judged.where(F.abs("deviation") > tolerance_c)

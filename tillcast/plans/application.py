@@ -15,7 +15,6 @@ from tillcast.rules import DEFAULT_RULES
 from tillcast.sources.csv_files import write_csv
 from tillcast.sources.tables import on_all_cores, read_tables
 from tillcast.sources.workspace import scratch_folder, session_folder
-from tillcast.streaming.replay import backlog_batch_size
 
 _JUNE = date(DEFAULT_RULES.year, 6, 1)
 _JULY = date(DEFAULT_RULES.year, 7, 1)
@@ -27,7 +26,7 @@ def enrich_receipts_batch(spark: SparkSession, tables: str) -> DataFrame:
     The batch job reads CSV files, so the tables are exported first. Returns its Parquet result.
     """
     receipts, weather = read_tables(spark, tables, "receipts", "weather")
-    application = _application_for(receipts)
+    application = _new_application(spark)
     with _exported(receipts) as receipts_csv, _exported(weather) as weather_csv:
         application.run_batch(receipts_csv, weather_csv)
     return application.enriched()
@@ -46,7 +45,7 @@ def promo_cold_drinks_batch(spark: SparkSession, tables: str) -> DataFrame:
 def receipts_to_promo_app(spark: SparkSession, tables: str) -> DataFrame:
     """Run the whole application once, and reconcile its batch result with its promotion output by date."""
     receipts, weather = read_tables(spark, tables, "receipts", "weather")
-    application = _application_for(receipts)
+    application = _new_application(spark)
     with _exported(receipts) as receipts_csv, _exported(weather) as weather_csv:
         application.run(receipts_csv, weather_csv)
     return application.reconciliation()
@@ -58,7 +57,7 @@ def promo_stream_restart(spark: SparkSession, tables: str) -> DataFrame:
     A third start finds nothing new. Returns the output, in which every enriched row appears once.
     """
     receipts, weather = read_tables(spark, tables, "receipts", "weather")
-    application = _application_for(receipts)
+    application = _new_application(spark)
     first_half = F.col("date_time") < midnight(_JULY)
     for delivery in (receipts.where(first_half), receipts.where(~first_half)):
         _hand_over(delivery, weather, application)
@@ -73,7 +72,7 @@ def promo_app_second_run(spark: SparkSession, tables: str) -> DataFrame:
     The second run replaces the batch result, while the promotion output keeps both runs.
     """
     receipts, weather = read_tables(spark, tables, "receipts", "weather")
-    application = _application_for(receipts)
+    application = _new_application(spark)
     time = F.col("date_time")
     with _exported(weather) as weather_csv:
         for delivery in (receipts.where(time < midnight(_JULY)), receipts.where(time >= midnight(_JUNE))):
@@ -88,30 +87,30 @@ def compact_promo_output(spark: SparkSession, tables: str) -> DataFrame:
     return compact_promotions(spark, output, session_folder(spark, "compacted"))
 
 
-def _application_for(receipts: DataFrame) -> Application:
-    """An application on fresh folders whose stream takes these receipts in several large micro-batches."""
-    spark = receipts.sparkSession
-    files = max(Settings.csv_files, receipts.count() // Settings.rows_per_file)
-    settings = Settings(files_per_batch=min(files // 2, backlog_batch_size(spark)), multiline_input=True)
+def _new_application(spark: SparkSession) -> Application:
+    """An application on fresh folders whose stream takes one file per core at a time."""
+    settings = Settings(files_per_batch=spark.sparkContext.defaultParallelism, multiline_input=True)
     return Application(spark, Folders.under(session_folder(spark, "application")), settings)
 
 
 def _streamed(spark: SparkSession, tables: str) -> Application:
     receipts, weather = read_tables(spark, tables, "receipts", "weather")
-    application = _application_for(receipts)
+    application = _new_application(spark)
     _hand_over(receipts, weather, application)
     application.run_stream()
     return application
 
 
 def _hand_over(receipts: DataFrame, weather: DataFrame, application: Application) -> None:
-    """Add the enriched receipts to the files that wait for the stream."""
-    files = application.settings.file_count(application.settings.csv_files, receipts.count())
-    write_csv(enrich_receipts(receipts, weather), application.folders.handover, files, mode="append")
+    """Add the enriched receipts to the stream's input, in enough files for several micro-batches."""
+    settings = application.settings
+    rows_per_file = min(receipts.count() // (2 * settings.files_per_batch) + 1, settings.rows_per_file)
+    enriched = enrich_receipts(receipts, weather)
+    write_csv(enriched, application.folders.handover, rows_per_file=rows_per_file, mode="append")
 
 
 @contextmanager
 def _exported(rows: DataFrame) -> Iterator[str]:
     with scratch_folder(rows.sparkSession, "export") as folder:
-        write_csv(on_all_cores(rows), folder, mode="append")
+        write_csv(on_all_cores(rows), folder, rows_per_file=Settings.rows_per_file, mode="append")
         yield folder

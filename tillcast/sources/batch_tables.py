@@ -16,11 +16,12 @@ from pyspark.sql.types import StructType
 from tillcast.functions.dates import month_start
 from tillcast.schemas import BOOLEAN, DATE, LONG, schema_of
 from tillcast.sources import filesystem
+from tillcast.sources.date_spans import DateSpans
 
 # The number for a table's starting content, below that of a stream's first micro-batch.
 INITIAL_BATCH = -1
 
-# Rows without a date are filed under this month.
+# Rows without a date are filed under this one.
 _UNDATED = date(1970, 1, 1)
 
 
@@ -29,14 +30,14 @@ class BatchTable:
 
     Args:
         dated_by: A date or time of each row. If given, batches are partitioned by its month, and a
-            reader can ask for just the months that it needs.
+            reader can ask for just the dates that it needs.
     """
 
     def __init__(self, spark: SparkSession, path: str, schema: StructType, dated_by: Column | None = None):
         self.spark = spark
         self.path = path
         self.schema = schema
-        self._month = None if dated_by is None else F.coalesce(month_start(dated_by), F.lit(_UNDATED))
+        self.dated_by = dated_by
 
     def batches(self, before: int | None = None) -> list[int]:
         """The numbers of the complete batches in rising order, or only those below ``before``."""
@@ -59,30 +60,37 @@ class BatchTable:
             rows.write.format("noop").mode("append").save()
             return
         rows = rows.select(*self.schema.names)
-        if self._month is None:
+        if self.dated_by is None:
             writer = rows.write
         else:
-            writer = rows.withColumn("month", self._month).write.partitionBy("month")
+            writer = rows.withColumn("month", month_start(self._filed_under())).write.partitionBy("month")
         writer = writer.mode("overwrite").option("partitionOverwriteMode", "static")
         writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True).parquet(self._folder(batch))
 
-    def months_of(self, rows: DataFrame) -> list[str]:
-        """The months that ``rows`` would be filed under: a list bounded by the calendar, not the data."""
-        return [month for (month,) in rows.select(self._month.cast("string")).distinct().collect()]
+    def dates_of(self, rows: DataFrame) -> DateSpans:
+        """The dates that ``rows`` would be filed under."""
+        return DateSpans.of(rows, self._filed_under())
 
-    def scan(self, batches: Sequence[int], months: Sequence[str] | None = None) -> DataFrame:
+    def scan(self, batches: Sequence[int], dates: DateSpans | None = None) -> DataFrame:
         """The rows of some complete batches, with their ``batch`` number."""
         reader = self.spark.read.schema(schema_of(self.schema, batch=LONG, month=DATE))
         if not batches:
-            return reader.parquet().limit(0).drop("month")
+            return reader.parquet().where(F.lit(False)).drop("month")
         rows = reader.option("basePath", self.path).parquet(*map(self._folder, batches))
-        if months is not None:
-            rows = rows.where(F.col("month").cast("string").isin(*months))
-        return rows.drop("month")
+        return (rows if dates is None else rows.where(dates.any(self._filed_between))).drop("month")
 
-    def read(self, before: int | None = None, months: Sequence[str] | None = None) -> DataFrame:
-        """The table, or what it held before batch ``before``, or only the given ``months`` of that."""
-        return self.scan(self.batches(before), months).drop("batch")
+    def read(self, before: int | None = None, dates: DateSpans | None = None) -> DataFrame:
+        """The table, or what it held before batch ``before``, or only the given ``dates`` of that."""
+        return self.scan(self.batches(before), dates).drop("batch")
+
+    def _filed_under(self) -> Column:
+        return F.coalesce(self.dated_by.cast("date"), F.lit(_UNDATED))
+
+    def _filed_between(self, first: date, last: date) -> Column:
+        """The month picks the folders, and the date the row groups within their files."""
+        dated = self.dated_by.cast("date").between(first, last)
+        within = dated | self.dated_by.isNull() if first <= _UNDATED <= last else dated
+        return F.col("month").between(first.replace(day=1), last) & within
 
     def _folder(self, batch: int) -> str:
         return f"{self.path}/batch={batch}"
@@ -131,9 +139,9 @@ class KeyedTable:
         """The number for a further batch that does not come from a stream."""
         return self._changes.next_batch()
 
-    def months_of(self, rows: DataFrame) -> list[str]:
-        """The months that hold the keys of ``rows``."""
-        return self._changes.months_of(rows)
+    def dates_of(self, rows: DataFrame) -> DateSpans:
+        """The dates that hold the keys of ``rows``."""
+        return self._changes.dates_of(rows)
 
     def upsert(self, changes: DataFrame, batch: int, deleted: Column | None = None) -> None:
         """Apply ``changes``, at most one row per key. Those for which ``deleted`` holds remove their key."""
@@ -144,17 +152,15 @@ class KeyedTable:
             stored = self._newest(earlier.unionByName(stored.withColumn("batch", F.lit(batch))))
         self._changes.write(stored, batch)
 
-    def read(
-        self, before: int | None = None, months: Sequence[str] | None = None, where: Column | None = None
-    ) -> DataFrame:
-        """The table, or what it held before batch ``before``, or only the given ``months`` of that.
+    def read(self, before: int | None = None, dates: DateSpans | None = None, where: Column | None = None) -> DataFrame:
+        """The table, or what it held before batch ``before``, or only the given ``dates`` of that.
 
         Args:
             where: A filter that is applied in the scan, before batches are merged. Once it holds for a
                 key, it must hold for all later changes of that key.
         """
         batches = self._needed_batches(before)
-        changes = self._changes.scan(batches, months)
+        changes = self._changes.scan(batches, dates)
         if where is not None:
             changes = changes.where(where)
         current = self._newest(changes) if len(batches) > 1 else changes.where(~F.col("deleted"))

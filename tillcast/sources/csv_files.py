@@ -45,9 +45,15 @@ def read_csv_by_name(spark: SparkSession, path: str, schema: StructType, multili
     return read_csv(spark, path, as_written, multiline).select(*schema.names)
 
 
-def write_csv(rows: DataFrame, path: str, files: int | None = None, mode: str = "overwrite") -> None:
-    """Write ``rows`` as CSV with headers, spread evenly over ``files`` files or else one per partition."""
+def write_csv(
+    rows: DataFrame, path: str, files: int | None = None, rows_per_file: int | None = None, mode: str = "overwrite"
+) -> None:
+    """Write ``rows`` as CSV with headers, spread evenly over ``files`` files or else one per partition.
+
+    Args:
+        rows_per_file: Start a further file whenever one has reached this many rows.
+    """
     # The writer's own time format stops at milliseconds; a cast keeps every digit.
     times = {field.name: rows[field.name].cast("string") for field in rows.schema if field.dataType == TIME}
     spread = rows.repartition(files) if files else rows
-    spread.withColumns(times).write.mode(mode).options(**WRITE_OPTIONS).csv(path)
+    spread.withColumns(times).write.mode(mode).options(**WRITE_OPTIONS, maxRecordsPerFile=rows_per_file or 0).csv(path)

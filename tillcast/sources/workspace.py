@@ -65,16 +65,6 @@ def staged(rows: DataFrame, purpose: str) -> Iterator[DataFrame]:
         yield _stored(rows, folder)
 
 
-@contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep ``rows`` cached for the length of a block. Lost blocks are recomputed from their lineage."""
-    rows.persist()
-    try:
-        yield rows
-    finally:
-        rows.unpersist()
-
-
 def _stored(rows: DataFrame, empty_folder: str) -> DataFrame:
     rows.write.mode("append").parquet(empty_folder)
     return rows.sparkSession.read.schema(rows.schema).parquet(empty_folder)

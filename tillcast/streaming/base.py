@@ -3,7 +3,7 @@
 from abc import ABC, abstractmethod
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
 from tillcast.session import session_settings
@@ -11,15 +11,19 @@ from tillcast.session import session_settings
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
-def run_stream(writer: DataStreamWriter, checkpoint: str, every: str | None = None) -> None:
-    """Run a stream from its checkpoint. A failure is raised, and the stream is never left running.
+def start_stream(writer: DataStreamWriter, checkpoint: str, every: str | None = None) -> StreamingQuery:
+    """Start a stream from its checkpoint.
 
     Args:
         every: Look for new input at this interval, such as ``"1 second"``, until interrupted. By default
             the stream consumes what has arrived and then ends.
     """
     triggered = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
-    query = triggered.option("checkpointLocation", checkpoint).start()
+    return triggered.option("checkpointLocation", checkpoint).start()
+
+
+def await_stream(query: StreamingQuery) -> None:
+    """Wait for a stream to end. A failure is raised, and the stream is never left running."""
     try:
         query.awaitTermination()
     finally:
@@ -43,10 +47,14 @@ class StreamJob(ABC):
         self.checkpoint = f"{folder}/checkpoint"
 
     def run(self, *streams: DataFrame, every: str | None = None) -> None:
-        """Consume the ``streams`` from where the last run stopped; see :func:`run_stream` for ``every``."""
+        """Consume the ``streams`` from where the last run stopped; see :func:`start_stream` for ``every``."""
+        await_stream(self.start(*streams, every=every))
+
+    def start(self, *streams: DataFrame, every: str | None = None) -> StreamingQuery:
+        """As :meth:`run`, but without waiting, so that one application can run several jobs."""
         needed = (stream.select(*schema.names) for stream, schema in zip(streams, self.inputs, strict=True))
         writer = self.prepare(*needed).writeStream.outputMode(self.output_mode).foreachBatch(self.apply_batch)
-        run_stream(writer, self.checkpoint, every)
+        return start_stream(writer, self.checkpoint, every)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         """Transform the stream before it is cut into batches; only here do filters reach the source."""
@@ -66,7 +74,7 @@ class StatefulStreamJob(StreamJob):
 
     output_mode = "update"
 
-    def run(self, *streams: DataFrame, every: str | None = None) -> None:
+    def start(self, *streams: DataFrame, every: str | None = None) -> StreamingQuery:
         """As for any stream job, with the state off the heap and spread over the cluster's cores."""
         defaults = {
             "spark.sql.streaming.stateStore.providerClass": _ROCKSDB,
@@ -75,4 +83,4 @@ class StatefulStreamJob(StreamJob):
         }
         unset = {key: value for key, value in defaults.items() if self.spark.conf.get(key, None) is None}
         with session_settings(self.spark, unset):
-            super().run(*streams, every=every)
+            return super().start(*streams, every=every)

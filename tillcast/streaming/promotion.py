@@ -7,7 +7,7 @@ from tillcast.rules import DEFAULT_RULES, Rules
 from tillcast.schemas import ENRICHED, PROMOTIONS
 from tillcast.sources.csv_files import WRITE_OPTIONS, read_csv
 from tillcast.sources.file_streams import Inbox, watch_csv
-from tillcast.streaming.base import run_stream
+from tillcast.streaming.base import await_stream, start_stream
 
 
 def run_promotion_stream(
@@ -17,17 +17,24 @@ def run_promotion_stream(
     checkpoint: str,
     rules: Rules = DEFAULT_RULES,
     every: str | None = None,
+    as_parquet: bool = False,
 ) -> None:
     """Flag each enriched receipt that arrives in ``inbox`` and append it to ``output`` exactly once.
 
     A file whose header is not that of enriched receipts stops the stream. Reading it by position would
     put something else into the temperature and silently switch the promotion off.
+
+    Args:
+        as_parquet: Write Parquet files instead of CSV files with headers.
     """
     flagged = flag_promotions(watch_csv(spark, inbox, ENRICHED), rules)
-    writer = flagged.writeStream.outputMode("append").format("csv").options(path=output, **WRITE_OPTIONS)
-    run_stream(writer, checkpoint, every)
+    writer = flagged.writeStream.outputMode("append").option("path", output)
+    writer = writer.format("parquet") if as_parquet else writer.format("csv").options(**WRITE_OPTIONS)
+    await_stream(start_stream(writer, checkpoint, every))
 
 
-def read_promotions(spark: SparkSession, output: str) -> DataFrame:
+def read_promotions(spark: SparkSession, output: str, as_parquet: bool = False) -> DataFrame:
     """The stream's output. Spark lists it from the sink's own log, so only committed files are read."""
+    if as_parquet:
+        return spark.read.schema(PROMOTIONS).parquet(output)
     return read_csv(spark, output, PROMOTIONS, multiline=True)

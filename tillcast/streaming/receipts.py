@@ -1,13 +1,11 @@
 """Stream jobs on the live feed of receipts."""
 
-from datetime import date
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillcast.functions.dates import pack_date
 from tillcast.functions.orders import largest_size_sold, promo_applies
-from tillcast.joins import BROADCAST_LIMIT_BYTES, lookup
+from tillcast.joins import BROADCAST_LIMIT_BYTES, lookup, stacked
 from tillcast.operators import placing
 from tillcast.operators.enrichment import match_weather
 from tillcast.operators.order_stats import daily_order_stats
@@ -31,6 +29,7 @@ from tillcast.schemas import (
     schema_of,
 )
 from tillcast.sources.batch_tables import BatchTable, KeyedTable
+from tillcast.sources.date_spans import DateSpans
 from tillcast.streaming.base import StreamJob
 
 _IDENTITY = schema_of(id=LONG, receipt_id=STRING, restaurant_franchise_id=STRING)
@@ -65,7 +64,8 @@ class LiveEnrichment(StreamJob):
         return placing.receipts_of_year(stream, self.rules)
 
     def apply_batch(self, rows: DataFrame, batch: int) -> None:
-        matched = match_weather(rows, _weather_on(self.weather, _sale_days(rows)), self.rules)
+        weather = _weather_on(self.weather, DateSpans.of(rows, F.col("date_time")))
+        matched = match_weather(rows, weather, self.rules)
         self.table.write(matched.withColumn("promo_cold_drinks", promo_applies(rules=self.rules)), batch)
 
     def result(self) -> DataFrame:
@@ -88,9 +88,9 @@ class LiveOrderStats(StreamJob):
         return placing.receipts_of_year(stream, self.rules)
 
     def apply_batch(self, rows: DataFrame, batch: int) -> None:
-        days = _sale_days(rows)
-        added = daily_order_stats(rows, _weather_on(self.weather, days), self.rules)
-        stored = self.table.read(before=batch, months=sorted({str(day.replace(day=1)) for day in days}))
+        dates = DateSpans.of(rows, F.col("date_time"))
+        added = daily_order_stats(rows, _weather_on(self.weather, dates), self.rules)
+        stored = self.table.read(before=batch, dates=dates)
         so_far = stored.select(*RESTAURANT_DAY, F.struct(*SIZE_COLUMNS.values()).alias("so_far"))
         totals = lookup(added, so_far, RESTAURANT_DAY, "left").withColumns(
             {name: F.col(name) + F.zeroifnull(f"so_far.{name}") for name in SIZE_COLUMNS.values()}
@@ -106,7 +106,7 @@ class ReceiptDeduplication(StreamJob):
     """Stores the first occurrence of each receipt row and drops its copies, however much later they come.
 
     The output is also the memory. A copy has the same ``date_time`` as its original, so a micro-batch is
-    compared with only the months that it has rows for.
+    compared with only the dates that it has rows for.
     """
 
     inputs = (RECEIPTS,)
@@ -116,20 +116,21 @@ class ReceiptDeduplication(StreamJob):
         self.table = BatchTable(spark, f"{folder}/receipts", RECEIPTS, dated_by=F.col("date_time"))
 
     def apply_batch(self, rows: DataFrame, batch: int) -> None:
-        fresh = rows.distinct()
-        if self.table.batches(before=batch):
-            fresh = lookup(fresh, self._possible_originals(rows, batch), RECEIPTS.names, "anti")
-        self.table.write(fresh, batch)
+        both = stacked([rows, self._possible_originals(rows, batch).withColumn("stored", F.lit(True))])
+        distinct = both.groupBy(*RECEIPTS.names).agg(F.count("stored").alias("stored"))
+        self.table.write(distinct.where(F.col("stored") == 0), batch)
 
     def result(self) -> DataFrame:
         """Every distinct row so far."""
         return self.table.read()
 
     def _possible_originals(self, rows: DataFrame, batch: int) -> DataFrame:
-        stored = self.table.read(before=batch, months=self.table.months_of(rows))
+        if not self.table.batches(before=batch):
+            return self.table.read(before=batch)
+        stored = self.table.read(before=batch, dates=self.table.dates_of(rows))
         if rows.count() * _BYTES_PER_HASH > BROADCAST_LIMIT_BYTES:
             return stored
-        # A small batch must not cost a shuffle of whole months: its hashes sift them during the scan.
+        # A small batch must not cost a shuffle of whole weeks: its hashes sift them during the scan.
         row_hash = F.xxhash64(*RECEIPTS.names).alias("row_hash")
         return lookup(stored.select("*", row_hash), F.broadcast(rows.select(row_hash)), ["row_hash"], "semi")
 
@@ -159,27 +160,21 @@ class PromotionMatches(StreamJob):
 
     def apply_batch(self, rows: DataFrame, batch: int) -> None:
         self.arrivals.write(rows, batch)
-        new = self.arrivals.scan([batch]).drop("batch")
-        earlier = self.arrivals.read(before=batch, months=self.arrivals.months_of(new))
-        self.matches.write(_pairs(new, new.unionByName(earlier)).unionByName(_pairs(earlier, new)), batch)
+        is_sale, new = F.col("avg_tmpr_c").isNull(), self.arrivals.scan([batch])
+        new_sales, new_readings = new.where(is_sale), new.where(~is_sale)
+        readings = self.arrivals.read(before=batch + 1, dates=self.arrivals.dates_of(new_sales)).where(~is_sale)
+        earlier_sales = self.arrivals.read(before=batch, dates=self.arrivals.dates_of(new_readings)).where(is_sale)
+        self.matches.write(stacked([_pairs(new_sales, readings), _pairs(earlier_sales, new_readings)]), batch)
 
     def result(self) -> DataFrame:
         """Every pair so far."""
         return self.matches.read()
 
 
-def _pairs(sales_from: DataFrame, readings_from: DataFrame) -> DataFrame:
-    is_sale = F.col("avg_tmpr_c").isNull()
-    sales = sales_from.where(is_sale).select("date", *_SALE.names)
-    return lookup(sales, readings_from.where(~is_sale).select(*PLACE_DAY, *_READING.names), PLACE_DAY)
-
-
-def _sale_days(receipts_of_year: DataFrame) -> list[date]:
-    """The at most 366 dates in a micro-batch."""
-    return [day for (day,) in placing.dated_receipts(receipts_of_year).select("date").distinct().collect()]
+def _pairs(sales: DataFrame, readings: DataFrame) -> DataFrame:
+    return lookup(sales.select("date", *_SALE.names), readings.select(*PLACE_DAY, *_READING.names), PLACE_DAY)
 
 
-def _weather_on(weather: DataFrame, days: list[date]) -> DataFrame:
+def _weather_on(weather: DataFrame, dates: DateSpans) -> DataFrame:
     """A plain stream-to-table join would scan and shuffle all the weather again for every micro-batch."""
-    packed = ",".join(str(pack_date(day)) for day in days)
-    return weather.where(f"wthr_date IN ({packed or 'NULL'})")
+    return weather.where(dates.any(lambda first, last: F.col("wthr_date").between(pack_date(first), pack_date(last))))

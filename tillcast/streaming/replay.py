@@ -13,7 +13,7 @@ from tillcast.sources.file_streams import Inbox, watch_parquet
 from tillcast.sources.workspace import scratch_folder
 from tillcast.streaming.base import StreamJob
 
-_FILES_PER_CORE = 16
+_FILES_PER_CORE = 64
 _MOST_TRIAL_FILES = 64
 
 

@@ -1,21 +1,20 @@
 """Grouping each restaurant's live receipts into unbroken periods of trade."""
 
-from functools import reduce
-from operator import or_
+from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tillcast.functions.dates import floor_time
+from tillcast.functions.dates import floor_time, midnight
 from tillcast.functions.orders import net_cost
 from tillcast.schemas import DOUBLE, LONG, RECEIPTS, RESTAURANT, STRING, TIME, part_of, schema_of
 from tillcast.sources.batch_tables import KeyedTable
+from tillcast.sources.date_spans import DateSpans
 from tillcast.streaming.base import StreamJob
 
 _PERIODS = schema_of(
     restaurant_franchise_id=STRING, first_sale=TIME, last_sale=TIME, receipt_rows=LONG, net_revenue=DOUBLE
 )
-_MOST_SPANS = 8
 
 
 class ServicePeriods(StreamJob):
@@ -44,7 +43,7 @@ class ServicePeriods(StreamJob):
             F.count("*").alias("receipt_rows"),
             F.sum(net_cost()).alias("net_revenue"),
         )
-        stored = self.table.read(before=batch, where=self._within_reach_of(rows))
+        stored = self.table.read(before=batch, where=DateSpans.of(rows, F.col("date_time")).any(self._within_reach))
         pieces = slots.drop("slot").withColumn("new", F.lit(True)).unionByName(stored.withColumn("new", F.lit(False)))
         self.table.upsert(self._changes(pieces), batch, deleted=F.col("absorbed"))
 
@@ -52,23 +51,10 @@ class ServicePeriods(StreamJob):
         """One row per period, those that may still grow included."""
         return self.table.read()
 
-    def _within_reach_of(self, receipts: DataFrame) -> Column:
-        """A scan filter for the stored periods that these receipts could touch.
-
-        It has one span of time for each of the latest years, so that a till whose clock was reset does
-        not stretch it over all of history, and one span for all years before those.
-        """
-        ends = [F.min("date_time").cast("string"), F.max("date_time").cast("string")]
-        years = sorted(receipts.groupBy(F.year("date_time")).agg(*ends).collect())
-        spans = [(first, last) for _, first, last in years[-_MOST_SPANS:]]
-        if len(years) > _MOST_SPANS:
-            spans[0] = (years[0][1], spans[0][1])
-        overlaps = (
-            (F.col("last_sale") >= F.lit(first).cast(TIME) - self._gap)
-            & (F.col("first_sale") <= F.lit(last).cast(TIME) + self._gap)
-            for first, last in spans
-        )
-        return reduce(or_, overlaps, F.lit(False))
+    def _within_reach(self, first: date, last: date) -> Column:
+        """Whether a stored period could be touched by a sale on these dates."""
+        start, end = midnight(first) - self._gap, midnight(last) + F.expr("INTERVAL 1 DAY") + self._gap
+        return (F.col("last_sale") >= start) & (F.col("first_sale") < end)
 
     def _changes(self, pieces: DataFrame) -> DataFrame:
         """Join slots and stored periods: the periods that changed, and the stored ones they ``absorbed``."""

@@ -31,13 +31,13 @@ class WeatherUpserts(StreamJob):
 
     def start_from(self, weather: DataFrame) -> None:
         """Store the original weather. Call this before the first run; later calls change nothing."""
-        self.table.upsert(revisions.current_versions(revisions.original_versions(weather)), INITIAL_BATCH)
+        self.table.upsert(revisions.original_versions(weather), INITIAL_BATCH)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return revisions.revised_versions(stream)
 
     def apply_batch(self, rows: DataFrame, batch: int) -> None:
-        stored = self.table.read(before=batch, months=self.table.months_of(rows))
+        stored = self.table.read(before=batch, dates=self.table.dates_of(rows))
         contested = lookup(stored, rows.select(*STATION_DAY).distinct(), STATION_DAY, "semi")
         self.table.upsert(revisions.current_versions(contested.unionByName(rows)), batch)
 
