@@ -25,6 +25,7 @@ AWKWARD_TEXTS = [
     "two\rlines",
     "tab\tbed",
     "null",
+    "nul, \0",
     "Café",
     "Cafe\u0301",
     "\uff21",

@@ -5,11 +5,14 @@ import os
 import pytest
 
 from tests.awkward_tables import RECEIPT_HEADER, RECEIPT_LINE
-from tests.support import assert_as_stated, assert_rows
+from tests.support import assert_as_stated, assert_rows, at, reading, receipt, write_parts
 from tillcast.cli import main
 from tillcast.plans import all_plans
+from tillcast.schemas import RECEIPTS, WEATHER, WEATHER_REVISIONS
 from tillcast.streaming.csv_drops import CsvIntake
 from tillcast.streaming.promotion import read_promotions
+from tillcast.streaming.receipts import PromotionMatches
+from tillcast.streaming.weather import WeatherUpserts
 from tillcast.streaming.words import ArrivalWordCounts
 
 WEATHER_CSV = "wthr_date,lat,lng,avg_tmpr_c\n20220701,10.03,20,22.5\n"
@@ -35,6 +38,32 @@ def test_enrich_and_promote_are_the_two_halves_of_run(spark, tmp_path, inputs):
     assert_rows(read_promotions(spark, f"{tmp_path}/out/promotions").select("promo_cold_drinks"), [(False,)])
 
 
+def test_compact_copies_the_promotion_output_by_month(spark, tmp_path, inputs):
+    assert main(["run", *inputs, f"--output={tmp_path}/out"]) == 0
+    assert main(["compact", f"--output={tmp_path}/out"]) == 0
+    assert spark.read.parquet(f"{tmp_path}/out/compacted/month_start=2022-07-01").count() == 1
+
+
+def test_stream_gives_a_job_its_inboxes_and_rules(spark, tmp_path, caplog):
+    receipts = write_parts(tmp_path / "receipts", RECEIPTS, [[receipt()]])
+    weather = write_parts(tmp_path / "weather", WEATHER, [[reading(avg_tmpr_c=21.0)]])
+    command = ["stream", "promotion-matches", f"--output={tmp_path}/out", f"--inbox={receipts}"]
+    assert main(command) == 1
+    assert "promotion-matches takes 2 --inbox, not 1" in caplog.text
+    assert main([*command, f"--inbox={weather}", "--promo-temperature=20"]) == 0
+    assert PromotionMatches(spark, f"{tmp_path}/out").result().count() == 1
+
+
+def test_stream_gives_a_job_its_stored_weather(spark, tmp_path, caplog):
+    weather = write_parts(tmp_path / "weather", WEATHER, [[reading()]])
+    revised = write_parts(tmp_path / "in", WEATHER_REVISIONS, [[reading(revision_id=1, issued_at=at("2022-07-02"))]])
+    command = ["stream", "weather-upserts", f"--output={tmp_path}/out", f"--inbox={revised}"]
+    assert main(command) == 1
+    assert "weather-upserts needs --weather" in caplog.text
+    assert main([*command, f"--weather={weather}"]) == 0
+    assert_rows(WeatherUpserts(spark, f"{tmp_path}/out").result().select("origin"), [("updated",)])
+
+
 def test_words_counts_each_second_of_arrival_alone(spark, tmp_path):
     (tmp_path / "in").mkdir()
     for name, text, written_at in [("a", "hot tea hot\n", 7.1), ("b", "hot\n", 7.9), ("c", "tea\n", 8.0)]:

@@ -152,6 +152,13 @@ def test_planted_anomalies_rank_first_and_are_judged_by_their_own_restaurant(spa
     assert [row.anomaly_rank for row in rows] == [1 + (scores > score).sum() for score in scores]
 
 
+def test_an_impossible_value_stands_out_even_where_it_is_common(spark):
+    rows = [receipt(), receipt(discount=15.0), receipt(items_count=0)] * 40
+    scored = anomalies.score_receipts(frame(spark, RECEIPTS, rows)).where("anomaly_score >= 10")
+    reasons = scored.select("discount", "items_count", "main_reason")
+    assert_rows(reasons, [(15.0, 2, "discount"), (0.1, 0, "items")] * 40)
+
+
 def test_the_promotions_effect_is_told_from_that_of_warmth_season_and_weekday(spark):
     random = np.random.default_rng(5)
     # Each chain with the true effect of the promotion and the mean temperature of its restaurants.

@@ -55,7 +55,7 @@ def test_upserts_and_deletes_hold_across_full_batches(spark, tmp_path, monkeypat
     monkeypatch.setattr(KeyedTable, "FULL_EVERY", 3)
     table, expected = KeyedTable(spark, str(tmp_path), PAIRS, ["key"]), {}
     for changes in [{"a": 1, "b": 1, None: 1}, {"a": -1, "b": None}, {"c": 3}, {"c": -1, None: 4}, {"a": 5}]:
-        table.upsert(frame(spark, PAIRS, changes.items()), table.next_batch(), deleted=F.col("value") < 0)
+        table.upsert(frame(spark, PAIRS, changes.items()), table.changes.next_batch(), deleted=F.col("value") < 0)
         expected = {key: value for key, value in (expected | changes).items() if value != -1}
         assert_rows(table.read(), expected.items())
     assert {Path(file).parent.name for file in table.read().inputFiles()} == {"batch=3", "batch=4"}

@@ -4,23 +4,43 @@ import argparse
 import inspect
 import logging
 from collections.abc import Callable, Sequence
+from dataclasses import fields
 
+from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from tillcast.jobs.application import Application, Folders, Settings
+from tillcast.jobs.maintenance import compact_promotions
 from tillcast.plans import all_plans
 from tillcast.rules import Rules
 from tillcast.schemas import RECEIPTS, WEATHER
 from tillcast.session import build_session
 from tillcast.sources.dropped_files import watch_dropped_files
-from tillcast.sources.file_streams import Inbox, watch_text
+from tillcast.sources.file_streams import Inbox, watch_parquet, watch_text
+from tillcast.sources.parquet_files import ROWS_PER_FILE
+from tillcast.streaming import receipts, service_periods, weather, word_sketches, words
+from tillcast.streaming.base import StreamJob
 from tillcast.streaming.csv_drops import CsvIntake
-from tillcast.streaming.words import ArrivalWordCounts
 
 log = logging.getLogger("tillcast")
 
 _FEEDS = {"receipts": RECEIPTS, "weather": WEATHER}
+_STREAM_JOBS = {
+    "enrichment": receipts.LiveEnrichment,
+    "order-stats": receipts.LiveOrderStats,
+    "deduplication": receipts.ReceiptDeduplication,
+    "promotion-matches": receipts.PromotionMatches,
+    "service-periods": service_periods.ServicePeriods,
+    "promotion-switches": weather.PromotionSwitches,
+    "weather-upserts": weather.WeatherUpserts,
+    "arrival-words": words.ArrivalWordCounts,
+    "sending-words": words.SendingWordCounts,
+    "word-totals": words.RunningWordTotals,
+    "top-words": words.SlidingTopWords,
+    "frequent-words": word_sketches.FrequentWords,
+    "vocabulary": word_sketches.VocabularyGrowth,
+}
 
 
 def main(argv: Sequence[str] | None = None) -> int:
@@ -30,7 +50,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     log.setLevel(logging.INFO)
     try:
         args.command(args)
-    except (FileNotFoundError, ValueError, PySparkException) as error:
+    except (FileNotFoundError, ValueError, PySparkException, Py4JJavaError) as error:
         log.error("%s", error)
         return 1
     return 0
@@ -51,16 +71,34 @@ def _promote(args: argparse.Namespace) -> None:
     _application(build_session(), args).run_stream(args.every)
 
 
+def _compact(args: argparse.Namespace) -> None:
+    """Copy the promotion stream's committed CSV files into a Parquet table by month."""
+    output = Folders.under(args.output).promotions
+    compact_promotions(build_session(), output, f"{args.output}/compacted", args.rows_per_file).show()
+
+
 def _words(args: argparse.Namespace) -> None:
     """Count the words of the text files that arrive in a folder, anew for each second of arrival."""
     spark = build_session()
-    ArrivalWordCounts(spark, args.output, args.seconds).run(watch_text(spark, _inbox(args)), every=args.every)
+    lines = watch_text(spark, _inbox(args.inbox, args))
+    words.ArrivalWordCounts(spark, args.output, args.seconds).run(lines, every=args.every)
 
 
 def _intake(args: argparse.Namespace) -> None:
     """Load the untrusted CSV files that arrive in a folder, with a quarantine and a ledger."""
     spark = build_session()
-    CsvIntake(spark, args.output, _FEEDS[args.feed]).run(watch_dropped_files(spark, _inbox(args)), every=args.every)
+    lines = watch_dropped_files(spark, _inbox(args.inbox, args))
+    CsvIntake(spark, args.output, _FEEDS[args.feed]).run(lines, every=args.every)
+
+
+def _stream(args: argparse.Namespace) -> None:
+    """Run a stream job on the Parquet files that arrive in a folder."""
+    spark = build_session()
+    job = _stream_job(spark, args)
+    if len(args.inbox) != len(job.inputs):
+        raise ValueError(f"{args.job} takes {len(job.inputs)} --inbox, not {len(args.inbox)}")
+    streams = (watch_parquet(spark, _inbox(path, args), schema) for path, schema in zip(args.inbox, job.inputs))
+    job.run(*streams, every=args.every)
 
 
 def _plan(args: argparse.Namespace) -> None:
@@ -79,19 +117,34 @@ def _plans(_: argparse.Namespace) -> None:
 
 
 def _application(spark: SparkSession, args: argparse.Namespace) -> Application:
-    settings = Settings(
-        rules=Rules(args.year, args.decimals, args.min_temperature, args.promo_temperature),
-        parquet_files=args.parquet_files,
-        csv_files=args.csv_files,
-        files_per_batch=args.files_per_batch,
-        delete_consumed=args.delete_consumed,
-        multiline_input=args.multiline,
-    )
-    return Application(spark, Folders.under(args.output), settings)
+    given = {field.name: getattr(args, field.name) for field in fields(Settings) if field.name in args}
+    return Application(spark, Folders.under(args.output), Settings(rules=_rules(args), **given))
+
+
+def _stream_job(spark: SparkSession, args: argparse.Namespace) -> StreamJob:
+    job_type = _STREAM_JOBS[args.job]
+    if job_type in (receipts.LiveEnrichment, receipts.LiveOrderStats):
+        return job_type(spark, args.output, _stored_weather(spark, args), _rules(args))
+    if job_type in (receipts.PromotionMatches, weather.PromotionSwitches):
+        return job_type(spark, args.output, _rules(args))
+    job = job_type(spark, args.output)
+    if job_type is weather.WeatherUpserts:
+        job.start_from(_stored_weather(spark, args))
+    return job
 
 
-def _inbox(args: argparse.Namespace) -> Inbox:
-    return Inbox(args.inbox, args.files_per_batch, args.delete_consumed, args.archive)
+def _stored_weather(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    if not args.weather:
+        raise ValueError(f"{args.job} needs --weather")
+    return spark.read.schema(WEATHER).parquet(args.weather)
+
+
+def _rules(args: argparse.Namespace) -> Rules:
+    return Rules(args.year, args.decimals, args.min_temperature, args.promo_temperature)
+
+
+def _inbox(path: str, args: argparse.Namespace) -> Inbox:
+    return Inbox(path, args.files_per_batch, args.delete_consumed, args.archive)
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -105,49 +158,67 @@ def _parser() -> argparse.ArgumentParser:
             add_options(sub)
         return sub
 
-    add(_run, _input_options, _application_options, _stream_options)
-    enrich = add(_enrich, _input_options, _application_options)
-    enrich.set_defaults(files_per_batch=Settings.files_per_batch, delete_consumed=False)
-    promote = add(_promote, _application_options, _stream_options)
-    promote.set_defaults(multiline=False)
-    words = add(_words, _inbox_options, _stream_options)
-    words.add_argument("--seconds", type=int, default=1, help="length of the slots counted (%(default)s)")
-    intake = add(_intake, _inbox_options, _stream_options)
-    intake.add_argument("--feed", choices=_FEEDS, default="receipts", help="what the files hold (%(default)s)")
-    plan = add(_plan)
-    plan.add_argument("name", choices=all_plans(), metavar="name", help="one of those that `tillcast plans` lists")
-    plan.add_argument("--tables", required=True, help="folder with receipts.parquet, weather.parquet and so on")
-    plan.add_argument("--output", help="new folder for the result as Parquet; without it the first rows are shown")
+    add(_run, _batch_options, _rule_options, _stream_options, _application_folder)
+    add(_enrich, _batch_options, _rule_options, _application_folder)
+    add(_promote, _rule_options, _stream_options, _application_folder)
+
+    command = add(_compact, _application_folder)
+    _add_setting(command, "--rows-per-file", ROWS_PER_FILE, "most rows in a Parquet file")
+
+    command = add(_words, _stream_options, _job_folders)
+    command.add_argument("--inbox", required=True, help="folder to watch")
+    _add_setting(command, "--seconds", 1, "length of the slots counted")
+
+    command = add(_intake, _stream_options, _job_folders)
+    command.add_argument("--inbox", required=True, help="folder to watch")
+    command.add_argument("--feed", choices=_FEEDS, default="receipts", help="what the files hold (%(default)s)")
+
+    command = add(_stream, _rule_options, _stream_options, _job_folders)
+    command.add_argument("job", choices=_STREAM_JOBS, metavar="job", help="one of %(choices)s")
+    command.add_argument(
+        "--inbox", required=True, action="append", help="folder to watch; receipts, then weather if it takes both"
+    )
+    command.add_argument("--weather", help="stored Parquet weather for enrichment, order-stats and weather-upserts")
+
+    command = add(_plan)
+    command.add_argument("name", choices=all_plans(), metavar="name", help="one of those that `tillcast plans` lists")
+    command.add_argument("--tables", required=True, help="folder with receipts.parquet, weather.parquet and so on")
+    command.add_argument("--output", help="new folder for the result as Parquet; without it the first rows are shown")
+
     add(_plans)
     return parser
 
 
-def _input_options(parser: argparse.ArgumentParser) -> None:
-    parser.add_argument("--receipts", required=True, help="CSV file or folder of receipts")
-    parser.add_argument("--weather", required=True, help="CSV file or folder of weather readings")
-    parser.add_argument("--multiline", action="store_true", help="allow line ends inside quoted fields")
+def _add_setting(parser: argparse.ArgumentParser, flag: str, default: float, meaning: str) -> None:
+    parser.add_argument(flag, type=type(default), default=default, help=f"{meaning} (%(default)s)")
 
 
-def _application_options(parser: argparse.ArgumentParser) -> None:
-    parser.add_argument("--output", required=True, help="folder for enriched, handover, promotions and checkpoint")
-    for flag, default, meaning in (
-        ("--year", Rules.year, "year of the receipts to process"),
-        ("--decimals", Rules.decimals, "decimals to which positions must agree"),
-        ("--min-temperature", Rules.min_temperature, "keep readings above this many degrees"),
-        ("--promo-temperature", Rules.promo_temperature, "run the promotion above this many degrees"),
-        ("--parquet-files", Settings.parquet_files, "number of enriched Parquet files"),
-        ("--csv-files", Settings.csv_files, "number of CSV files handed to the stream"),
-    ):
-        parser.add_argument(flag, type=type(default), default=default, help=f"{meaning} (%(default)s)")
+def _batch_options(parser: argparse.ArgumentParser) -> None:
+    parser.add_argument("--receipts", required=True, help="CSV file or folder of receipts")
+    parser.add_argument("--weather", required=True, help="CSV file or folder of weather readings")
+    parser.add_argument("--multiline-input", action="store_true", help="allow line ends inside quoted fields")
+    _add_setting(parser, "--parquet-files", Settings.parquet_files, "number of enriched Parquet files")
+    _add_setting(parser, "--csv-files", Settings.csv_files, "number of CSV files handed to the stream")
+    _add_setting(parser, "--rows-per-file", Settings.rows_per_file, "file size beyond which more files are written")
 
 
-def _inbox_options(parser: argparse.ArgumentParser) -> None:
-    parser.add_argument("--inbox", required=True, help="folder to watch")
-    parser.add_argument("--output", required=True, help="folder for the job's tables and checkpoint")
-    parser.add_argument("--archive", help="move consumed files below this folder")
+def _rule_options(parser: argparse.ArgumentParser) -> None:
+    _add_setting(parser, "--year", Rules.year, "year of the receipts to process")
+    _add_setting(parser, "--decimals", Rules.decimals, "decimals to which positions must agree")
+    _add_setting(parser, "--min-temperature", Rules.min_temperature, "keep readings above this many degrees")
+    _add_setting(parser, "--promo-temperature", Rules.promo_temperature, "run the promotion above this many degrees")
 
 
 def _stream_options(parser: argparse.ArgumentParser) -> None:
     parser.add_argument("--every", help="keep watching at this interval, such as '1 second', until interrupted")
-    parser.add_argument("--files-per-batch", type=int, default=1, help="most files in a micro-batch (%(default)s)")
     parser.add_argument("--delete-consumed", action="store_true", help="have Spark delete files it has consumed")
+    _add_setting(parser, "--files-per-batch", Settings.files_per_batch, "most files in a micro-batch")
+
+
+def _application_folder(parser: argparse.ArgumentParser) -> None:
+    parser.add_argument("--output", required=True, help="folder with enriched, handover, promotions and checkpoint")
+
+
+def _job_folders(parser: argparse.ArgumentParser) -> None:
+    parser.add_argument("--output", required=True, help="folder for the job's tables and checkpoint")
+    parser.add_argument("--archive", help="have Spark move the files it has consumed below this folder")

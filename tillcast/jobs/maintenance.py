@@ -67,7 +67,7 @@ class OrderStatsStore:
 
         The changes of each refresh are also kept below ``changes`` for whoever holds a copy of the table.
         """
-        batch = self.table.next_batch()
+        batch = self.table.changes.next_batch()
         days = correcting.corrected_days(receipts, corrections)
         corrected = correcting.corrected_receipts(receipts, corrections)
         changes = correcting.order_stat_changes(self.table.read(), days, corrected, weather, self.rules)

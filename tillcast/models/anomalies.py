@@ -6,6 +6,8 @@ Five traits are each scored on the scale of a standard deviation:
   its own spread on a logarithmic scale. Quantiles keep the errors sought from hiding themselves.
 * ``discount`` and ``hour``, which have several usual values, by how much rarer the receipt's value is than
   the restaurant's most common one.
+
+A discount outside 0 to 1 and a cost for no items cannot be right, so they score high however often they occur.
 """
 
 from pyspark.sql import Column, DataFrame, Window
@@ -30,6 +32,7 @@ _MISSING_STEP = -2
 _QUANTILES = [0.16, 0.5, 0.84]
 # Even where all receipts are alike, a difference of 5% counts as no more than one deviation.
 _LEAST_SPREAD = 0.05 / _AMOUNT_STEP
+_IMPOSSIBLE_SCORE = 10.0
 # Scores are rounded to hundredths, which keeps the number of different ones small.
 _SCORE_STEPS = 100
 
@@ -51,6 +54,8 @@ def score_receipts(receipts: DataFrame, min_history: int = 30) -> DataFrame:
     compared = compared.withColumn("profile", F.coalesce("profile", pooled))
 
     scores = {name: _distance(name) for name in _AMOUNTS} | {name: _rarity(name) for name in _HABITS}
+    for name, impossible in _impossible().items():
+        scores[name] = F.greatest(scores[name], F.when(impossible, _IMPOSSIBLE_SCORE))
     scored = compared.select(*_SHOWN, *(score.alias(f"{name}_score") for name, score in scores.items()))
     columns = {name: F.col(f"{name}_score") for name in scores}
     highest, overall = F.greatest(*columns.values()), F.sqrt(sum(score * score for score in columns.values()))
@@ -106,6 +111,13 @@ def _rarity(habit: str) -> Column:
     return F.sqrt(F.log((F.array_max(F.map_values(rows)) + 1) / (rows[_step(habit)] + 1)) * 2)
 
 
+def _impossible() -> dict[str, Column]:
+    return {
+        "discount": ~F.col("discount").between(0, 1),
+        "items": (F.col("items_count") <= 0) & (F.col("total_cost") > 0),
+    }
+
+
 def _with_rank(scored: DataFrame) -> DataFrame:
     """Rank by counting rows per rounded score, so only those few counts are ever sorted in one task."""
     higher = Window.orderBy(F.desc("anomaly_score")).rowsBetween(Window.unboundedPreceding, -1)

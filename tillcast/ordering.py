@@ -16,13 +16,14 @@ def with_highest_before(rows: DataFrame, order: Sequence[str], value: Column, na
     scanned by itself and starts from the highest value of the ranges before it, which takes one row per
     range to work out. The ranges come from a sample, so they are stored before they are used twice.
     """
-    ranges = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    cut = rows.repartitionByRange(ranges, *order).withColumn("range_no", F.spark_partition_id())
-    ranged = materialize(cut, "ranges")
+    ranged = materialize(rows.repartitionByRange(*order).withColumn("range_no", F.spark_partition_id()), "ranges")
     earlier = Window.rowsBetween(Window.unboundedPreceding, -1)
     peaks = ranged.groupBy("range_no").agg(F.max(value).alias("peak"))
     starts = peaks.select("range_no", F.max("peak").over(earlier.orderBy("range_no")).alias("start"))
+
+    # Hashing the range numbers would give some tasks several ranges and others none.
+    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     within_range = F.max(value).over(earlier.partitionBy("range_no").orderBy(*order))
-    scanned = ranged.repartitionById(ranges, "range_no").withColumn(name, within_range)
+    scanned = ranged.repartitionById(tasks, "range_no").withColumn(name, within_range)
     joined = lookup(scanned, F.broadcast(materialize(starts, "range-starts")), ["range_no"])
     return joined.withColumn(name, F.greatest(name, "start")).drop("range_no", "start")

@@ -45,6 +45,10 @@ class BatchTable:
         numbers = (int(PurePosixPath(marker).parent.name.removeprefix("batch=")) for marker in markers)
         return sorted(number for number in numbers if before is None or number < before)
 
+    def has(self, batch: int) -> bool:
+        """Whether that batch is complete."""
+        return bool(filesystem.glob(self.spark, f"{self._folder(batch)}/_SUCCESS"))
+
     def next_batch(self) -> int:
         """The number for a further batch that does not come from a stream."""
         return max(self.batches(), default=INITIAL_BATCH) + 1
@@ -55,9 +59,7 @@ class BatchTable:
 
     def write(self, rows: DataFrame, batch: int) -> None:
         """Store ``rows`` as the given batch, unless that batch is complete already."""
-        if filesystem.glob(self.spark, f"{self._folder(batch)}/_SUCCESS"):
-            # A stateful stream commits its state only if the replayed batch is read to its end.
-            rows.write.format("noop").mode("append").save()
+        if self.has(batch):
             return
         rows = rows.select(*self.schema.names)
         if self.dated_by is None:
@@ -133,24 +135,16 @@ class KeyedTable:
     ):
         self.schema = schema
         self.key = list(key)
-        self._changes = BatchTable(spark, path, schema_of(schema, deleted=BOOLEAN), dated_by)
-
-    def next_batch(self) -> int:
-        """The number for a further batch that does not come from a stream."""
-        return self._changes.next_batch()
-
-    def dates_of(self, rows: DataFrame) -> DateSpans:
-        """The dates that hold the keys of ``rows``."""
-        return self._changes.dates_of(rows)
+        self.changes = BatchTable(spark, path, schema_of(schema, deleted=BOOLEAN), dated_by)
 
-    def upsert(self, changes: DataFrame, batch: int, deleted: Column | None = None) -> None:
-        """Apply ``changes``, at most one row per key. Those for which ``deleted`` holds remove their key."""
+    def upsert(self, rows: DataFrame, batch: int, deleted: Column | None = None) -> None:
+        """Store ``rows``, at most one per key. Those for which ``deleted`` holds remove their key."""
         removes = F.lit(False) if deleted is None else deleted.eqNullSafe(True)
-        stored = changes.select(*self.schema.names, removes.alias("deleted"))
+        stored = rows.select(*self.schema.names, removes.alias("deleted"))
         if self._is_full(batch):
-            earlier = self._changes.scan(self._needed_batches(before=batch))
+            earlier = self.changes.scan(self._needed_batches(before=batch))
             stored = self._newest(earlier.unionByName(stored.withColumn("batch", F.lit(batch))))
-        self._changes.write(stored, batch)
+        self.changes.write(stored, batch)
 
     def read(self, before: int | None = None, dates: DateSpans | None = None, where: Column | None = None) -> DataFrame:
         """The table, or what it held before batch ``before``, or only the given ``dates`` of that.
@@ -160,7 +154,7 @@ class KeyedTable:
                 key, it must hold for all later changes of that key.
         """
         batches = self._needed_batches(before)
-        changes = self._changes.scan(batches, dates)
+        changes = self.changes.scan(batches, dates)
         if where is not None:
             changes = changes.where(where)
         current = self._newest(changes) if len(batches) > 1 else changes.where(~F.col("deleted"))
@@ -170,7 +164,7 @@ class KeyedTable:
         return batch > 0 and batch % self.FULL_EVERY == 0
 
     def _needed_batches(self, before: int | None) -> list[int]:
-        batches = self._changes.batches(before)
+        batches = self.changes.batches(before)
         start = max(filter(self._is_full, batches), default=INITIAL_BATCH)
         return [batch for batch in batches if batch >= start]
 

@@ -9,6 +9,8 @@ from tillcast.schemas import STRING, TIME
 READ_OPTIONS = {
     "header": True,
     "escape": '"',
+    # Left unset this is NUL, which the reader would then drop from quoted fields.
+    "charToEscapeQuoteEscaping": '"',
     # A declared schema binds by position, so the whole header is checked against it.
     "enforceSchema": False,
     "columnPruning": False,

@@ -1,5 +1,7 @@
 """What all stream jobs share: how they start, keep their progress and end."""
 
+import logging
+import time
 from abc import ABC, abstractmethod
 
 from pyspark.sql import DataFrame, SparkSession
@@ -8,6 +10,8 @@ from pyspark.sql.types import StructType
 
 from tillcast.session import session_settings
 
+log = logging.getLogger(__name__)
+
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
@@ -53,7 +57,7 @@ class StreamJob(ABC):
     def start(self, *streams: DataFrame, every: str | None = None) -> StreamingQuery:
         """As :meth:`run`, but without waiting, so that one application can run several jobs."""
         needed = (stream.select(*schema.names) for stream, schema in zip(streams, self.inputs, strict=True))
-        writer = self.prepare(*needed).writeStream.outputMode(self.output_mode).foreachBatch(self.apply_batch)
+        writer = self.prepare(*needed).writeStream.outputMode(self.output_mode).foreachBatch(self._apply_and_log)
         return start_stream(writer, self.checkpoint, every)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
@@ -68,6 +72,11 @@ class StreamJob(ABC):
     def result(self) -> DataFrame:
         """The job's output as it stands."""
 
+    def _apply_and_log(self, rows: DataFrame, batch: int) -> None:
+        started = time.monotonic()
+        self.apply_batch(rows, batch)
+        log.info("%s stored batch %d in %.1f s", type(self).__name__, batch, time.monotonic() - started)
+
 
 class StatefulStreamJob(StreamJob):
     """A stream job whose ``prepare`` aggregates in Spark's state store and hands on the changed groups."""

@@ -37,7 +37,7 @@ class WeatherUpserts(StreamJob):
         return revisions.revised_versions(stream)
 
     def apply_batch(self, rows: DataFrame, batch: int) -> None:
-        stored = self.table.read(before=batch, dates=self.table.dates_of(rows))
+        stored = self.table.read(before=batch, dates=self.table.changes.dates_of(rows))
         contested = lookup(stored, rows.select(*STATION_DAY).distinct(), STATION_DAY, "semi")
         self.table.upsert(revisions.current_versions(contested.unionByName(rows)), batch)
 

@@ -75,7 +75,11 @@ class RunningWordTotals(StatefulStreamJob):
         return word_totals(stream)
 
     def apply_batch(self, rows: DataFrame, batch: int) -> None:
-        self.table.upsert(rows, batch)
+        if self.table.changes.has(batch):
+            # Spark commits the state of a replayed batch only if its rows are read to the end.
+            rows.write.format("noop").mode("append").save()
+        else:
+            self.table.upsert(rows, batch)
 
     def result(self) -> DataFrame:
         """One row per word."""
