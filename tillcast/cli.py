@@ -53,6 +53,9 @@ def main(argv: Sequence[str] | None = None) -> int:
     except (FileNotFoundError, ValueError, PySparkException, Py4JJavaError) as error:
         log.error("%s", error)
         return 1
+    except KeyboardInterrupt:
+        log.info("Interrupted; a stream resumes from its checkpoint when it is started again")
+        return 130
     return 0
 
 

@@ -1 +1,5 @@
-"""Batch transformations from DataFrames to a DataFrame."""
+"""Batch transformations from DataFrames to a DataFrame.
+
+Most only build a plan. Those that iterate, or that use a costly result twice, store it in a working folder
+and so already run Spark jobs when they are called.
+"""

@@ -12,6 +12,7 @@ from tillcast.session import session_settings
 
 log = logging.getLogger(__name__)
 
+_POLL_SECONDS = 0.02
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
@@ -29,6 +30,9 @@ def start_stream(writer: DataStreamWriter, checkpoint: str, every: str | None =
 def await_stream(query: StreamingQuery) -> None:
     """Wait for a stream to end. A failure is raised, and the stream is never left running."""
     try:
+        # Ctrl-C during a blocking call would break the connection to the JVM instead of ending the wait.
+        while query.isActive:
+            time.sleep(_POLL_SECONDS)
         query.awaitTermination()
     finally:
         query.stop()
