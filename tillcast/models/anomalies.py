@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillcast.functions.numbers import clamp
-from tillcast.joins import lookup
+from tillcast.joins import broadcast_if_small, lookup
 from tillcast.schemas import RESTAURANT
 from tillcast.sources.workspace import materialize
 
@@ -36,6 +36,10 @@ _IMPOSSIBLE_SCORE = 10.0
 # Scores are rounded to hundredths, which keeps the number of different ones small.
 _SCORE_STEPS = 100
 
+# The most memory that one row of each lookup table takes.
+_PROFILE_BYTES = 1_200
+_RANK_BYTES = 64
+
 _SHOWN = ("id", "receipt_id", RESTAURANT, "date_time", "total_cost", "discount", "items_count")
 
 
@@ -49,9 +53,9 @@ def score_receipts(receipts: DataFrame, min_history: int = 30) -> DataFrame:
     measured = receipts.select(*_SHOWN, _steps().alias("steps"))
     profiles = materialize(_profiles(measured), "receipt-profiles")
     own = profiles.where(F.col(RESTAURANT).isNotNull() & (F.col("history") >= min_history))
+    own = broadcast_if_small(own.select(RESTAURANT, "profile"), F.octet_length(RESTAURANT) + _PROFILE_BYTES)
     pooled = profiles.where("pooled").select("profile").scalar()
-    compared = lookup(measured, own.select(RESTAURANT, "profile"), [RESTAURANT], "left")
-    compared = compared.withColumn("profile", F.coalesce("profile", pooled))
+    compared = lookup(measured, own, [RESTAURANT], "left").withColumn("profile", F.coalesce("profile", pooled))
 
     scores = {name: _distance(name) for name in _AMOUNTS} | {name: _rarity(name) for name in _HABITS}
     for name, impossible in _impossible().items():
@@ -123,4 +127,4 @@ def _with_rank(scored: DataFrame) -> DataFrame:
     higher = Window.orderBy(F.desc("anomaly_score")).rowsBetween(Window.unboundedPreceding, -1)
     counts = scored.groupBy("anomaly_score").count()
     ranks = counts.select("anomaly_score", (F.zeroifnull(F.sum("count").over(higher)) + 1).alias("anomaly_rank"))
-    return lookup(scored, materialize(ranks, "score-ranks"), ["anomaly_score"])
+    return lookup(scored, broadcast_if_small(materialize(ranks, "score-ranks"), F.lit(_RANK_BYTES)), ["anomaly_score"])

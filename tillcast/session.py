@@ -9,6 +9,9 @@ RECOMMENDED_SETTINGS = {
     # Joins rely on adaptive execution to broadcast by measured size and to split hot keys.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # The rows of one key compress so well that ten million of them stay below the default of 256 MB.
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "32m",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "32m",
     # Beyond 2,000 partitions Spark otherwise keeps only the mean size of most blocks, which hides a hot key.
     "spark.shuffle.accurateBlockSkewedFactor": "5",
     # Before a query runs, a table's size is that of its files, and readings compress about thirtyfold.
