@@ -56,7 +56,9 @@ _DAYS = [
     first + timedelta(days=offset)
     for first in (date(2021, 12, 30), date(2022, 3, 12), date(2022, 5, 30), date(2022, 6, 29), date(2022, 7, 30))
     for offset in (0, 1, 2, 3, 9, 10, 16)
-] + [date(2022, 9, 30), date(2022, 10, 1), date(2022, 11, 6), date(2022, 12, 31), date(2023, 1, 1), date(2000, 1, 1)]
+] + [date(2022, 9, 30), date(2022, 10, 1), date(2022, 11, 6), date(2022, 12, 31), date(2023, 1, 1)]
+# What faulty clocks show, and a day that the change to the Gregorian calendar skipped.
+_DAYS += [date(2000, 1, 1), date(1970, 1, 1), date(1, 1, 2), date(9999, 12, 30), date(1582, 10, 10)]
 # Among them the hours that daylight saving skips and repeats, and gaps of just 30 minutes and a little more.
 _TIMES = ["00:00:00", "01:30:00", "02:30:00", "12:00:00", "12:30:00", "13:00:01", "13:20:00", "23:59:59.999999"]
 _TEMPERATURES = [None, -3.5, 0.0, 0.1, 5.0, 15.0, 15.1, 24.9, 25.0, 25.1, 26.0, 30.0, 35.0, 41.3]

@@ -145,6 +145,14 @@ def test_a_restart_redoes_a_cut_off_batch_and_leaves_the_others(spark, tmp_path,
     assert before.items() < after.items() and len(after) == 3
 
 
+def test_a_run_first_streams_what_an_interrupted_run_left(spark, tmp_path, export):
+    app = application(spark, tmp_path, csv_files=1)
+    app.run_batch(*export([receipt(id=1)]))
+    app.run(*export([receipt(id=2)]))
+    assert_rows(app.enriched().select("id"), [(2,)])
+    assert_rows(app.promotions().select("id"), [("1",), ("2",)])
+
+
 def test_consumed_files_are_deleted_when_asked(spark, tmp_path, export):
     app = application(spark, tmp_path, csv_files=3, delete_consumed=True)
     app.run(*export([receipt(id=number) for number in range(6)]))

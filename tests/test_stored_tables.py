@@ -14,7 +14,7 @@ from tillcast.operators.enrichment import enrich_receipts
 from tillcast.operators.order_stats import daily_order_stats
 from tillcast.schemas import ENRICHED, INT, RECEIPT_CORRECTIONS, RECEIPTS, STRING, WEATHER, schema_of
 from tillcast.sources import workspace
-from tillcast.sources.batch_tables import BatchTable, KeyedTable
+from tillcast.sources.batch_tables import INITIAL_BATCH, BatchTable, KeyedTable
 from tillcast.sources.parquet_files import MonthlyTable
 from tillcast.sources.tables import read_tables
 
@@ -38,6 +38,19 @@ def test_a_batch_counts_once_and_only_if_it_is_complete(spark, tmp_path):
     assert_rows(table.read(before=1), [("a", 1)])
 
 
+def test_a_stream_that_starts_over_on_an_old_table_is_refused(spark, tmp_path):
+    table, rows = BatchTable(spark, str(tmp_path), PAIRS), frame(spark, PAIRS, [("a", 1)])
+    for batch in (INITIAL_BATCH, 0, 1, INITIAL_BATCH, 1):
+        table.write(rows, batch)
+    with pytest.raises(RuntimeError, match="checkpoint lost"):
+        table.write(rows, 0)
+
+
+def test_a_batch_that_could_not_be_found_again_is_an_error(spark, tmp_path):
+    with pytest.raises(FileNotFoundError, match="marker"):
+        BatchTable(spark, str(tmp_path / "reads [as] a pattern"), PAIRS).append(frame(spark, PAIRS, []))
+
+
 def test_a_dated_table_scans_just_the_dates_asked_for(spark, tmp_path, capsys):
     table = BatchTable(spark, str(tmp_path), RECEIPTS, dated_by=F.col("date_time"))
     wanted = [at("2000-01-01 09:00"), at("2022-07-02 23:59:59"), None]

@@ -73,6 +73,15 @@ def test_a_batch_that_is_stored_but_not_committed_counts_once(spark, tmp_path, m
     assert_as_stated(job.result(), name, awkward_tables)
 
 
+def test_weather_that_is_stored_between_batches_is_used(spark, tmp_path):
+    weather = write_parts(tmp_path / "weather", WEATHER, [[reading()]])
+    job = LiveEnrichment(spark, str(tmp_path / "job"), lambda: spark.read.schema(WEATHER).parquet(weather))
+    feed(job, tmp_path, RECEIPTS, [receipt(id=1)])
+    write_parts(tmp_path / "weather", WEATHER, [[reading(wthr_date=20220702, avg_tmpr_c=9.0)]])
+    feed(job, tmp_path, RECEIPTS, [receipt(id=2, date_time=at("2022-07-02"))])
+    assert_rows(job.result().select("id", "promo_cold_drinks"), [(1, True), (2, False)])
+
+
 def test_a_late_receipt_joins_two_service_periods(spark, tmp_path):
     def sales(*times):
         return [receipt(date_time=at(time)) for time in times]

@@ -127,19 +127,20 @@ def _application(spark: SparkSession, args: argparse.Namespace) -> Application:
 def _stream_job(spark: SparkSession, args: argparse.Namespace) -> StreamJob:
     job_type = _STREAM_JOBS[args.job]
     if job_type in (receipts.LiveEnrichment, receipts.LiveOrderStats):
-        return job_type(spark, args.output, _stored_weather(spark, args), _rules(args))
+        return job_type(spark, args.output, _weather_reader(spark, args), _rules(args))
     if job_type in (receipts.PromotionMatches, weather.PromotionSwitches):
         return job_type(spark, args.output, _rules(args))
     job = job_type(spark, args.output)
     if job_type is weather.WeatherUpserts:
-        job.start_from(_stored_weather(spark, args))
+        read_weather = _weather_reader(spark, args)
+        job.start_from(read_weather())
     return job
 
 
-def _stored_weather(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+def _weather_reader(spark: SparkSession, args: argparse.Namespace) -> Callable[[], DataFrame]:
     if not args.weather:
         raise ValueError(f"{args.job} needs --weather")
-    return spark.read.schema(WEATHER).parquet(args.weather)
+    return lambda: spark.read.schema(WEATHER).parquet(args.weather)
 
 
 def _rules(args: argparse.Namespace) -> Rules:

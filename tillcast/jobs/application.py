@@ -90,32 +90,19 @@ class Application:
 
     def run(self, receipts_csv: str, weather_csv: str, every: str | None = None) -> BatchReport:
         """Run the batch job and, only if it succeeds, the stream. Any failure is raised."""
-        report = self.run_batch(receipts_csv, weather_csv)
+        report = self._enrich(receipts_csv, weather_csv)
+        if filesystem.glob(self.spark, self.folders.handover):
+            # An interrupted run may have left files that the stream must take before they are replaced.
+            self.run_stream()
+        self._hand_over(report.enriched_rows)
         self.run_stream(every)
         return report
 
     def run_batch(self, receipts_csv: str, weather_csv: str) -> BatchReport:
-        """Enrich the receipts, and replace the Parquet result and the hand-over files."""
-        settings, rules = self.settings, self.settings.rules
-        filesystem.require(self.spark, receipts_csv, "the receipts")
-        filesystem.require(self.spark, weather_csv, "the weather")
-        receipts = read_csv_by_name(self.spark, receipts_csv, RECEIPTS, settings.multiline_input)
-        weather = read_csv_by_name(self.spark, weather_csv, WEATHER, settings.multiline_input)
-
-        # The report, the statistics and the rows each read the inputs, so their text is parsed into Parquet
-        # once. Any fault in them also shows here, before the last run's result is touched.
-        with (
-            staged(receipts_of_year(receipts, rules), "receipts") as sold,
-            staged(weather.where(packed_claims_year(F.col("wthr_date"), rules.year)), "weather") as measured,
-        ):
-            receipt_rows, weather_rows = sold.count(), measured.count()
-            log.info("%d receipts and %d weather rows belong to %d", receipt_rows, weather_rows, rules.year)
-            files = settings.file_count(settings.parquet_files, receipt_rows)
-            enriched = write_parquet(enrich_receipts(sold, measured, rules), self.folders.enriched, files)
-
-        enriched_rows = enriched.count()
-        self._hand_over(enriched, enriched_rows)
-        return BatchReport(receipt_rows, weather_rows, enriched_rows)
+        """Enrich the receipts, and replace the Parquet result and the hand-over files, consumed or not."""
+        report = self._enrich(receipts_csv, weather_csv)
+        self._hand_over(report.enriched_rows)
+        return report
 
     def run_stream(self, every: str | None = None) -> None:
         """Flag the hand-over files not yet consumed; with ``every``, keep watching for more."""
@@ -147,8 +134,27 @@ class Application:
             )
         )
 
-    def _hand_over(self, enriched: DataFrame, rows: int) -> None:
-        files, folder = self.settings.csv_files, self.folders.handover
+    def _enrich(self, receipts_csv: str, weather_csv: str) -> BatchReport:
+        settings, rules = self.settings, self.settings.rules
+        filesystem.require(self.spark, receipts_csv, "the receipts")
+        filesystem.require(self.spark, weather_csv, "the weather")
+        receipts = read_csv_by_name(self.spark, receipts_csv, RECEIPTS, settings.multiline_input)
+        weather = read_csv_by_name(self.spark, weather_csv, WEATHER, settings.multiline_input)
+
+        # The report, the statistics and the rows each read the inputs, so their text is parsed into Parquet
+        # once. Any fault in them also shows here, before the last run's result is touched.
+        with (
+            staged(receipts_of_year(receipts, rules), "receipts") as sold,
+            staged(weather.where(packed_claims_year(F.col("wthr_date"), rules.year)), "weather") as measured,
+        ):
+            receipt_rows, weather_rows = sold.count(), measured.count()
+            log.info("%d receipts and %d weather rows belong to %d", receipt_rows, weather_rows, rules.year)
+            files = settings.file_count(settings.parquet_files, receipt_rows)
+            enriched = write_parquet(enrich_receipts(sold, measured, rules), self.folders.enriched, files)
+        return BatchReport(receipt_rows, weather_rows, enriched.count())
+
+    def _hand_over(self, rows: int) -> None:
+        enriched, files, folder = self.enriched(), self.settings.csv_files, self.folders.handover
         if rows < files * self.settings.parquet_files:
             # Each task deals out its own rows, so this few are sure to fill every file only if one task deals.
             write_csv(enriched.coalesce(1).repartitionById(files, F.monotonically_increasing_id().cast("int")), folder)

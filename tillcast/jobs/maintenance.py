@@ -65,7 +65,8 @@ class OrderStatsStore:
     def refresh(self, receipts: DataFrame, corrections: DataFrame, weather: DataFrame) -> DataFrame:
         """Bring the table in line with ``receipts`` after ``corrections``, and return just what changed.
 
-        The changes of each refresh are also kept below ``changes`` for whoever holds a copy of the table.
+        ``corrections`` must include the earlier ones unless ``receipts`` has those merged in. The changes of
+        each refresh are also kept below ``changes`` for whoever holds a copy of the table.
         """
         batch = self.table.changes.next_batch()
         days = correcting.corrected_days(receipts, corrections)

@@ -61,6 +61,7 @@ def forecast_orders(receipts: DataFrame, weather: DataFrame, cutoff: date, rules
         }
     ).withColumn("level", F.avg(seen).over(restaurant))
 
+    # The pooled factors come from one total per weekday and band, so from at most 70 rows.
     training = days.where(seen.isNotNull()).groupBy("weekday", "band")
     cells = training.agg(F.sum(seen).alias("seen"), F.sum(level).alias("level"), F.count("*").alias("days")).collect()
     overall_level = sum(cell.seen for cell in cells) / max(sum(cell.days for cell in cells), 1)

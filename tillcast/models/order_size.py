@@ -41,7 +41,8 @@ def impute_sizes(receipts: DataFrame, cutoff: date) -> DataFrame:
 
     worth = _log2_cost() - F.coalesce("log2_price", F.lit(typical_price))
     step = clamp(F.floor(worth * _STEPS_PER_DOUBLING), _LOWEST_STEP, _HIGHEST_STEP)
-    sold = lookup(training, prices, [RESTAURANT]).groupBy(step, "order_size").count().collect()
+    # One count per step and size: a few hundred rows, however many receipts there are.
+    sold = lookup(training, prices, [RESTAURANT], "left").groupBy(step, "order_size").count().collect()
 
     steps = range(_LOWEST_STEP, _HIGHEST_STEP + 1)
     by_step = F.get(F.lit([_likeliest_size(sold, near) for near in steps]), (step - _LOWEST_STEP).cast("int"))

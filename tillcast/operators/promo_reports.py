@@ -69,6 +69,7 @@ def threshold_sweep(
     thresholds = receipts.sparkSession.range(lowest - 1, highest + 1, numPartitions=1).toDF("threshold")
     steps = days.unionByName(thresholds, allowMissingColumns=True).groupBy("threshold")
     histogram = steps.agg(*sums, F.count_if("counts_as_day").alias("days"))
+    # Only one row per threshold is left, so these windows need no partitioning.
     at_or_above = Window.orderBy(F.desc("threshold"))
     everything = at_or_above.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     promo_rows = F.sum("rows").over(at_or_above)

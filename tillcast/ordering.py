@@ -25,5 +25,6 @@ def with_highest_before(rows: DataFrame, order: Sequence[str], value: Column, na
     tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     within_range = F.max(value).over(earlier.partitionBy("range_no").orderBy(*order))
     scanned = ranged.repartitionById(tasks, "range_no").withColumn(name, within_range)
+    # `starts` has one row per shuffle partition, however large the table is.
     joined = lookup(scanned, F.broadcast(materialize(starts, "range-starts")), ["range_no"])
     return joined.withColumn(name, F.greatest(name, "start")).drop("range_no", "start")

@@ -5,16 +5,25 @@ from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
-RECOMMENDED_SETTINGS = {
+# These can be set only as Spark starts.
+START_SETTINGS = {
+    # Beyond 2,000 partitions Spark otherwise keeps only the mean size of most blocks, which hides a hot key.
+    "spark.shuffle.accurateBlockSkewedFactor": "5",
+    # Recording the Python call site of every column expression slows the building of plans.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.ui.enabled": "false",
+    "spark.ui.showConsoleProgress": "false",
+}
+
+# These apply where neither the cluster nor the user has chosen otherwise.
+SQL_DEFAULTS = {
     # Joins rely on adaptive execution to broadcast by measured size and to split hot keys.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # The rows of one key compress so well that ten million of them stay below the default of 256 MB.
     "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "32m",
     "spark.sql.adaptive.advisoryPartitionSizeInBytes": "32m",
-    # Beyond 2,000 partitions Spark otherwise keeps only the mean size of most blocks, which hides a hot key.
-    "spark.shuffle.accurateBlockSkewedFactor": "5",
-    # Before a query runs, a table's size is that of its files, and readings compress about thirtyfold.
+    # Before a query runs, a table's size is that of its files, and readings compress about twentyfold.
     "spark.sql.autoBroadcastJoinThreshold": "1m",
     "spark.sql.adaptive.autoBroadcastJoinThreshold": "32m",
     # A shuffled join need not sort if every partition of one side is measured to be this small.
@@ -22,17 +31,20 @@ RECOMMENDED_SETTINGS = {
     # A task would otherwise start sorting its rows as soon as it has sketches for 128 groups.
     "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "2048",
     "spark.sql.session.timeZone": "UTC",
-    # Recording the Python call site of every column expression triples the time to build a plan.
-    "spark.python.sql.dataFrameDebugging.enabled": "false",
-    "spark.ui.enabled": "false",
-    "spark.ui.showConsoleProgress": "false",
 }
 
 
 def build_session(name: str = "tillcast", settings: Mapping[str, str] | None = None) -> SparkSession:
-    """Start or join a session with the recommended settings; ``settings`` add to and override them."""
-    merged = {**RECOMMENDED_SETTINGS, **(settings or {})}
-    return SparkSession.builder.appName(name).config(map=merged).getOrCreate()
+    """Start or join a session that is tuned for these jobs; ``settings`` add to and override the tuning."""
+    spark = SparkSession.builder.appName(name).config(map={**START_SETTINGS, **(settings or {})}).getOrCreate()
+    for key, value in still_unset(spark, SQL_DEFAULTS).items():
+        spark.conf.set(key, value)
+    return spark
+
+
+def still_unset(spark: SparkSession, defaults: Mapping[str, str]) -> dict[str, str]:
+    """Those ``defaults`` for which the session has not been given a value."""
+    return {key: value for key, value in defaults.items() if spark.conf.get(key, None) is None}
 
 
 @contextmanager

@@ -41,13 +41,13 @@ class BatchTable:
 
     def batches(self, before: int | None = None) -> list[int]:
         """The numbers of the complete batches in rising order, or only those below ``before``."""
-        markers = filesystem.glob(self.spark, f"{self.path}/batch=*/_SUCCESS")
+        markers = filesystem.glob(self.spark, self._marker("*"))
         numbers = (int(PurePosixPath(marker).parent.name.removeprefix("batch=")) for marker in markers)
         return sorted(number for number in numbers if before is None or number < before)
 
     def has(self, batch: int) -> bool:
         """Whether that batch is complete."""
-        return bool(filesystem.glob(self.spark, f"{self._folder(batch)}/_SUCCESS"))
+        return bool(filesystem.glob(self.spark, self._marker(batch)))
 
     def next_batch(self) -> int:
         """The number for a further batch that does not come from a stream."""
@@ -60,6 +60,9 @@ class BatchTable:
     def write(self, rows: DataFrame, batch: int) -> None:
         """Store ``rows`` as the given batch, unless that batch is complete already."""
         if self.has(batch):
+            # Only a stream's last batch is ever replayed. An earlier number comes with other rows.
+            if batch != INITIAL_BATCH and self.has(batch + 1):
+                raise RuntimeError(f"{self.path} is past batch {batch}; was the stream's checkpoint lost?")
             return
         rows = rows.select(*self.schema.names)
         if self.dated_by is None:
@@ -68,6 +71,7 @@ class BatchTable:
             writer = rows.withColumn("month", month_start(self._filed_under())).write.partitionBy("month")
         writer = writer.mode("overwrite").option("partitionOverwriteMode", "static")
         writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True).parquet(self._folder(batch))
+        filesystem.require(self.spark, self._marker(batch), "the marker of the batch just written")
 
     def dates_of(self, rows: DataFrame) -> DateSpans:
         """The dates that ``rows`` would be filed under."""
@@ -88,15 +92,18 @@ class BatchTable:
     def _filed_under(self) -> Column:
         return F.coalesce(self.dated_by.cast("date"), F.lit(_UNDATED))
 
-    def _filed_between(self, first: date, last: date) -> Column:
+    def _filed_between(self, first: Column, last: Column) -> Column:
         """The month picks the folders, and the date the row groups within their files."""
         dated = self.dated_by.cast("date").between(first, last)
-        within = dated | self.dated_by.isNull() if first <= _UNDATED <= last else dated
-        return F.col("month").between(first.replace(day=1), last) & within
+        undated = self.dated_by.isNull() & F.lit(_UNDATED).between(first, last)
+        return F.col("month").between(month_start(first), last) & (dated | undated)
 
-    def _folder(self, batch: int) -> str:
+    def _folder(self, batch: int | str) -> str:
         return f"{self.path}/batch={batch}"
 
+    def _marker(self, batch: int | str) -> str:
+        return f"{self._folder(batch)}/_SUCCESS"
+
 
 class VersionedTable:
     """A table that is replaced whole. Readers see the newest complete version; earlier ones are kept."""

@@ -2,7 +2,6 @@
 
 from collections.abc import Callable
 from dataclasses import dataclass
-from datetime import date
 from functools import reduce
 from operator import or_
 
@@ -23,12 +22,13 @@ class DateSpans:
     all of history. So there is one span for each of the latest months, and one for all months before those.
     """
 
-    spans: tuple[tuple[date, date], ...]
+    # As days since 1970, because a faulty clock can show years that Python's dates cannot hold.
+    spans: tuple[tuple[int, int], ...]
 
     @classmethod
     def of(cls, rows: DataFrame, time: Column) -> "DateSpans":
         """The spans of a date or time of ``rows``, from one aggregate per month. Nulls are ignored."""
-        day = time.cast("date")
+        day = F.unix_date(time.cast("date"))
         months = rows.where(time.isNotNull()).groupBy(month_start(time)).agg(F.min(day), F.max(day))
         by_month = sorted((first, last) for _, first, last in months.collect())
         spans = by_month[-_MOST_SPANS:]
@@ -36,6 +36,7 @@ class DateSpans:
             spans[0] = (by_month[0][0], spans[0][1])
         return cls(tuple(spans))
 
-    def any(self, condition: Callable[[date, date], Column]) -> Column:
+    def any(self, condition: Callable[[Column, Column], Column]) -> Column:
         """Whether ``condition(first, last)`` holds for some span. Scans can prune on plain comparisons."""
-        return reduce(or_, (condition(first, last) for first, last in self.spans), F.lit(False))
+        as_dates = ([F.date_from_unix_date(F.lit(day)) for day in span] for span in self.spans)
+        return reduce(or_, (condition(first, last) for first, last in as_dates), F.lit(False))

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
-from tillcast.session import session_settings
+from tillcast.session import session_settings, still_unset
 
 log = logging.getLogger(__name__)
 
@@ -94,6 +94,5 @@ class StatefulStreamJob(StreamJob):
             "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
             "spark.sql.shuffle.partitions": str(self.spark.sparkContext.defaultParallelism),
         }
-        unset = {key: value for key, value in defaults.items() if self.spark.conf.get(key, None) is None}
-        with session_settings(self.spark, unset):
+        with session_settings(self.spark, still_unset(self.spark, defaults)):
             return super().start(*streams, every=every)

@@ -1,9 +1,10 @@
 """Stream jobs on the live feed of receipts."""
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillcast.functions.dates import pack_date
 from tillcast.functions.orders import largest_size_sold, promo_applies
 from tillcast.joins import BROADCAST_LIMIT_BYTES, lookup, stacked
 from tillcast.operators import placing
@@ -48,13 +49,17 @@ _READING = schema_of(station_lat=DOUBLE, station_lng=DOUBLE, avg_tmpr_c=DOUBLE)
 
 _BYTES_PER_HASH = 16
 
+# A DataFrame keeps to the files that it was made from. For a job that runs while weather is still being
+# added, give a function that reads the table; it is called for every micro-batch.
+StoredWeather = DataFrame | Callable[[], DataFrame]
+
 
 class LiveEnrichment(StreamJob):
-    """Prices, sizes and flags receipts as they arrive, against stored ``weather``."""
+    """Prices, sizes and flags receipts as they arrive, against the weather stored by then."""
 
     inputs = (part_of(RECEIPTS, *_SALE.names, "total_cost", "discount", "items_count"),)
 
-    def __init__(self, spark: SparkSession, folder: str, weather: DataFrame, rules: Rules = DEFAULT_RULES):
+    def __init__(self, spark: SparkSession, folder: str, weather: StoredWeather, rules: Rules = DEFAULT_RULES):
         super().__init__(spark, folder)
         self.weather = weather
         self.rules = rules
@@ -78,7 +83,7 @@ class LiveOrderStats(StreamJob):
 
     inputs = (part_of(RECEIPTS, RESTAURANT, "receipt_id", "date_time", *PLACE, "items_count"),)
 
-    def __init__(self, spark: SparkSession, folder: str, weather: DataFrame, rules: Rules = DEFAULT_RULES):
+    def __init__(self, spark: SparkSession, folder: str, weather: StoredWeather, rules: Rules = DEFAULT_RULES):
         super().__init__(spark, folder)
         self.weather = weather
         self.rules = rules
@@ -175,6 +180,11 @@ def _pairs(sales: DataFrame, readings: DataFrame) -> DataFrame:
     return lookup(sales.select("date", *_SALE.names), readings.select(*PLACE_DAY, *_READING.names), PLACE_DAY)
 
 
-def _weather_on(weather: DataFrame, dates: DateSpans) -> DataFrame:
+def _weather_on(weather: StoredWeather, dates: DateSpans) -> DataFrame:
     """A plain stream-to-table join would scan and shuffle all the weather again for every micro-batch."""
-    return weather.where(dates.any(lambda first, last: F.col("wthr_date").between(pack_date(first), pack_date(last))))
+
+    def packed(day: Column) -> Column:
+        return F.year(day) * 10_000 + F.month(day) * 100 + F.day(day)
+
+    table = weather() if callable(weather) else weather
+    return table.where(dates.any(lambda first, last: F.col("wthr_date").between(packed(first), packed(last))))

@@ -1,11 +1,9 @@
 """Grouping each restaurant's live receipts into unbroken periods of trade."""
 
-from datetime import date
-
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tillcast.functions.dates import floor_time, midnight
+from tillcast.functions.dates import floor_time
 from tillcast.functions.orders import net_cost
 from tillcast.schemas import DOUBLE, LONG, RECEIPTS, RESTAURANT, STRING, TIME, part_of, schema_of
 from tillcast.sources.batch_tables import KeyedTable
@@ -51,9 +49,9 @@ class ServicePeriods(StreamJob):
         """One row per period, those that may still grow included."""
         return self.table.read()
 
-    def _within_reach(self, first: date, last: date) -> Column:
+    def _within_reach(self, first: Column, last: Column) -> Column:
         """Whether a stored period could be touched by a sale on these dates."""
-        start, end = midnight(first) - self._gap, midnight(last) + F.expr("INTERVAL 1 DAY") + self._gap
+        start, end = first.cast(TIME) - self._gap, F.date_add(last, 1).cast(TIME) + self._gap
         return (F.col("last_sale") >= start) & (F.col("first_sale") < end)
 
     def _changes(self, pieces: DataFrame) -> DataFrame:
