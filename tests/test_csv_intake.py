@@ -27,7 +27,9 @@ def test_a_rerun_replaces_the_table_and_the_quarantine(spark, tmp_path):
 def test_a_file_that_has_lost_its_first_line_has_no_header(spark):
     lines = frame(spark, FILE_LINES, [("a", 2, HEADER), ("a", 3, "20220701,1,2,3")])
     assert_rows(csv_intake.check_headers(lines, WEATHER), [("a", "unusable", HEADER, "", 0, 2)])
-    assert_rows(csv_intake.file_ledger(csv_intake.judge_lines(lines, WEATHER)), [("a", 2, 0, 2, 0, 0)])
+    judged = csv_intake.judge_lines(lines, WEATHER)
+    ledger = csv_intake.file_ledger(lines, csv_intake.loaded_rows(judged), csv_intake.rejected_lines(judged))
+    assert_rows(ledger, [("a", 2, 0, 2, 0, 0)])
     assert csv_intake.infer_column_types(lines).collect() == []
 
 

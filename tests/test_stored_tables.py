@@ -3,6 +3,7 @@
 import re
 from datetime import date
 from pathlib import Path
+from urllib.parse import urlparse
 
 import pytest
 from pyspark.sql import functions as F
@@ -84,6 +85,19 @@ def test_a_scratch_folder_lies_in_the_shared_folder_and_takes_only_itself_away(s
     assert kept.count() == 3
 
 
+def test_temporary_results_go_with_their_own_block(spark):
+    def is_stored(rows) -> bool:
+        return Path(urlparse(rows.inputFiles()[0]).path).exists()
+
+    with workspace.temporary_results():
+        with workspace.temporary_results():
+            inner = workspace.materialize(spark.range(1), "inner")
+        outer = workspace.materialize(spark.range(1), "outer")
+        assert (is_stored(inner), is_stored(outer)) == (False, True)
+    lasting = workspace.materialize(spark.range(1), "lasting")
+    assert (is_stored(outer), is_stored(lasting)) == (False, True)
+
+
 def test_a_cluster_must_name_its_shared_folder(spark, monkeypatch):
     monkeypatch.setattr(workspace, "SHARED_FOLDER_SETTING", "spark.checkpoint.unset")
     monkeypatch.setattr(spark.sparkContext, "getCheckpointDir", lambda: None)

@@ -15,7 +15,7 @@ from tillcast.sources import filesystem
 from tillcast.sources.csv_files import read_csv_by_name, write_csv
 from tillcast.sources.file_streams import Inbox
 from tillcast.sources.parquet_files import write_parquet
-from tillcast.sources.workspace import staged
+from tillcast.sources.workspace import materialize, temporary_results
 from tillcast.streaming.promotion import read_promotions, run_promotion_stream
 
 log = logging.getLogger(__name__)
@@ -143,10 +143,9 @@ class Application:
 
         # The report, the statistics and the rows each read the inputs, so their text is parsed into Parquet
         # once. Any fault in them also shows here, before the last run's result is touched.
-        with (
-            staged(receipts_of_year(receipts, rules), "receipts") as sold,
-            staged(weather.where(packed_claims_year(F.col("wthr_date"), rules.year)), "weather") as measured,
-        ):
+        with temporary_results():
+            sold = materialize(receipts_of_year(receipts, rules), "receipts")
+            measured = materialize(weather.where(packed_claims_year(F.col("wthr_date"), rules.year)), "weather")
             receipt_rows, weather_rows = sold.count(), measured.count()
             log.info("%d receipts and %d weather rows belong to %d", receipt_rows, weather_rows, rules.year)
             files = settings.file_count(settings.parquet_files, receipt_rows)

@@ -18,7 +18,7 @@ from pyspark.sql.types import StructType
 
 from tillcast.functions.csv_fields import field_text, fold_case, split_fields, typed_value
 from tillcast.functions.dates import DATE_FORMAT, TIME_FORMAT, format_time, parse_time
-from tillcast.joins import broadcast_if_small, lookup
+from tillcast.joins import broadcast_if_small, lookup, stacked
 from tillcast.schemas import DOUBLE, INT, LONG, STRING, TIME
 from tillcast.sources.workspace import materialize
 
@@ -125,15 +125,24 @@ def faulty_lines(judged: DataFrame) -> DataFrame:
     return faults.where(F.col("reason").isNotNull())
 
 
-def file_ledger(judged: DataFrame) -> DataFrame:
-    """One row per file, counting what became of its lines."""
-    outcome = F.col("outcome")
-    return judged.groupBy("file_name").agg(
-        F.count("*").alias("line_count"),
-        F.count_if(outcome == LOADED).alias("loaded_rows"),
-        F.count_if(outcome.isin(BAD_HEADER, FIELD_COUNT)).alias("rejected_lines"),
-        F.count_if(outcome == SKIPPED).alias("skipped_lines"),
-        F.count_if((outcome == LOADED) & (F.col("bad_fields") > 0)).alias("rows_with_bad_fields"),
+def file_ledger(lines: DataFrame, loaded: DataFrame, rejected: DataFrame) -> DataFrame:
+    """One row per file, counting what became of its ``lines`` from the rows that were really stored."""
+    entries = [
+        lines.selectExpr("file_name", "true AS read"),
+        loaded.select("file_name", "bad_fields"),
+        rejected.select("file_name", "reason"),
+    ]
+    read, kept, refused = F.count("read"), F.count("bad_fields"), F.count("reason")
+    return (
+        stacked(entries)
+        .groupBy("file_name")
+        .agg(
+            read.alias("line_count"),
+            kept.alias("loaded_rows"),
+            refused.alias("rejected_lines"),
+            (read - kept - refused).alias("skipped_lines"),
+            F.count_if(F.col("bad_fields") > 0).alias("rows_with_bad_fields"),
+        )
     )
 
 

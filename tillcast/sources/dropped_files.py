@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tillcast.joins import lookup
+from tillcast.joins import broadcast_if_small, lookup
 from tillcast.schemas import LONG, STRING, schema_of
 from tillcast.sources.file_streams import Inbox
 from tillcast.sources.workspace import materialize
@@ -11,6 +11,7 @@ from tillcast.sources.workspace import materialize
 # Lines as Spark reads them: from a block that starts at some byte of their file, and not yet numbered.
 BLOCK_LINES = schema_of(file_name=STRING, block_start=LONG, line=STRING)
 _BLOCK = ("file_name", "block_start")
+_BLOCK_OVERHEAD_BYTES = 64
 
 # Spark chooses the names of the files that it writes, so `drop_files` records the name meant for each in
 # the folder around it: `sent_as=x<the name in hexadecimal>`, which is safe on any file system.
@@ -74,5 +75,6 @@ def _numbered(lines: DataFrame) -> DataFrame:
     blocks = lines.groupBy(*_BLOCK).agg(F.max("position").alias("last_position"), F.count("*").alias("lines"))
     last_line_no = F.sum("lines").over(Window.partitionBy("file_name").orderBy("block_start"))
     shifts = blocks.select(*_BLOCK, (last_line_no - F.col("last_position")).alias("shift"))
+    shifts = broadcast_if_small(materialize(shifts, "blocks"), F.octet_length("file_name") + _BLOCK_OVERHEAD_BYTES)
     line_no = (F.col("position") + F.col("shift")).cast("int")
     return lookup(lines, shifts, _BLOCK).select("file_name", line_no.alias("line_no"), "line")

@@ -8,7 +8,7 @@ from pyspark.sql.types import StructType
 
 from tillcast.functions.dates import month_start
 from tillcast.schemas import DATE, schema_of
-from tillcast.sources.workspace import staged
+from tillcast.sources.workspace import materialize, temporary_results
 
 ROWS_PER_FILE = 5_000_000
 
@@ -43,7 +43,8 @@ class MonthlyTable:
         The old files stay in place until the new ones have been written in full.
         """
         first_day = month.replace(day=1)
-        with staged(rows.where(month_start(F.col("date")) == first_day), "month") as new_rows:
+        with temporary_results():
+            new_rows = materialize(rows.where(month_start(F.col("date")) == first_day), "month")
             if new_rows.isEmpty():
                 # A dynamic overwrite only replaces months that it has rows for.
                 new_rows.write.mode("overwrite").parquet(f"{self.path}/month_start={first_day}")

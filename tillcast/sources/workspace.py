@@ -7,7 +7,8 @@ random name, so cleaning one up can only remove what this run put there.
 import tempfile
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -15,6 +16,8 @@ from tillcast.sources import filesystem
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_clean_up: ContextVar[ExitStack | None] = ContextVar("clean_up", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The cluster's shared folder. Only a single-machine session may fall back on a temporary one."""
@@ -50,21 +53,20 @@ def scratch_folder(spark: SparkSession, purpose: str) -> Iterator[str]:
 
 
 def materialize(rows: DataFrame, purpose: str) -> DataFrame:
-    """Write ``rows`` to a :func:`session_folder` and read them back.
+    """Write ``rows`` to a working folder and read them back.
 
-    This cuts the lineage in a way that survives the loss of executors, and it shows the planner the
-    true size of the rows, which then decides whether they are small enough to broadcast.
+    This cuts the lineage in a way that survives the loss of executors, and it shows the planner the true
+    size of the rows. They last until the application ends, or until :func:`temporary_results` does.
     """
-    return _stored(rows, session_folder(rows.sparkSession, purpose))
+    spark, clean_up = rows.sparkSession, _clean_up.get()
+    folder = clean_up.enter_context(scratch_folder(spark, purpose)) if clean_up else session_folder(spark, purpose)
+    rows.write.mode("append").parquet(folder)
+    return spark.read.schema(rows.schema).parquet(folder)
 
 
 @contextmanager
-def staged(rows: DataFrame, purpose: str) -> Iterator[DataFrame]:
-    """As :func:`materialize`, for rows that are needed only until the block ends."""
-    with scratch_folder(rows.sparkSession, purpose) as folder:
-        yield _stored(rows, folder)
-
-
-def _stored(rows: DataFrame, empty_folder: str) -> DataFrame:
-    rows.write.mode("append").parquet(empty_folder)
-    return rows.sparkSession.read.schema(rows.schema).parquet(empty_folder)
+def temporary_results() -> Iterator[None]:
+    """Remove whatever is materialized within the block when it ends, so that a lasting job piles nothing up."""
+    with ExitStack() as clean_up:
+        clean_up.callback(_clean_up.reset, _clean_up.set(clean_up))
+        yield

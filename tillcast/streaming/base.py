@@ -13,6 +13,7 @@ from tillcast.session import session_settings, still_unset
 log = logging.getLogger(__name__)
 
 _POLL_SECONDS = 0.02
+_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
@@ -56,7 +57,10 @@ class StreamJob(ABC):
 
     def run(self, *streams: DataFrame, every: str | None = None) -> None:
         """Consume the ``streams`` from where the last run stopped; see :func:`start_stream` for ``every``."""
-        await_stream(self.start(*streams, every=every))
+        # Files and folders are listed for every batch, and by default with one task for each.
+        listing = {_LISTING_TASKS: str(self.spark.sparkContext.defaultParallelism)}
+        with session_settings(self.spark, still_unset(self.spark, listing)):
+            await_stream(self.start(*streams, every=every))
 
     def start(self, *streams: DataFrame, every: str | None = None) -> StreamingQuery:
         """As :meth:`run`, but without waiting, so that one application can run several jobs."""

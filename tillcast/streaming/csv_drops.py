@@ -7,7 +7,7 @@ from tillcast.operators import csv_intake
 from tillcast.schemas import INT, LONG, RECEIPTS, STRING, schema_of
 from tillcast.sources.batch_tables import BatchTable
 from tillcast.sources.dropped_files import BLOCK_LINES, number_lines
-from tillcast.sources.workspace import staged
+from tillcast.sources.workspace import materialize, temporary_results
 from tillcast.streaming.base import StreamJob
 
 _ORIGIN = schema_of(file_name=STRING, line_no=INT)
@@ -37,11 +37,13 @@ class CsvIntake(StreamJob):
         self.ledger = BatchTable(spark, f"{folder}/ledger", _LEDGER)
 
     def apply_batch(self, rows: DataFrame, batch: int) -> None:
-        with staged(number_lines(rows), "lines") as lines:
+        with temporary_results():
+            lines = materialize(number_lines(rows), "lines")
             judged = csv_intake.judge_lines(lines, self.schema)
             self.loaded.write(csv_intake.loaded_rows(judged), batch)
             self.quarantine.write(csv_intake.rejected_lines(judged), batch)
-            self.ledger.write(csv_intake.file_ledger(judged), batch)
+            ledger = csv_intake.file_ledger(lines, self.loaded.scan([batch]), self.quarantine.scan([batch]))
+            self.ledger.write(ledger, batch)
 
     def result(self) -> DataFrame:
         """The ledger."""
