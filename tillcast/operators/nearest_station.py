@@ -97,10 +97,18 @@ def _match() -> Column:
 
 
 def _compare(probes: DataFrame, stations: DataFrame, reach_m: float) -> DataFrame:
-    """Each probe's matches in its cube. The straight line rules out most stations without any trigonometry."""
-    pairs = lookup(probes, stations.withColumnsRenamed({axis: f"station_{axis}" for axis in _AXES}), _CUBE_DAY)
+    """Each probe's best matches in its cube.
+
+    Choosing among matches takes a sort, whereas the shortest straight line is a plain minimum. So that is
+    found first, and only the stations within a metre of it, which could round to a tie, become matches.
+    """
+    stations = stations.withColumnsRenamed({axis: f"station_{axis}" for axis in _AXES})
     gaps = [F.col(axis) - F.col(f"station_{axis}") for axis in _AXES]
-    return pairs.where(sum(gap * gap for gap in gaps) <= reach_m**2).select(*PLACE_DAY, _match().alias("match"))
+    line_m = F.sqrt(sum(gap * gap for gap in gaps))
+    in_reach = lookup(probes, stations, _CUBE_DAY).where(line_m <= reach_m)
+    shortest = in_reach.groupBy(*probes.columns).agg(F.min(line_m).alias("shortest_m"))
+    closest = lookup(shortest, stations, _CUBE_DAY).where(line_m <= F.col("shortest_m") + (1 + _FLOAT_SLACK_M))
+    return closest.select(*PLACE_DAY, _match().alias("match"))
 
 
 def _promising_parts(probes: DataFrame, stations: DataFrame, radius_m: int) -> DataFrame:
