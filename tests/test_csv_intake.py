@@ -50,6 +50,15 @@ def test_lines_keep_their_file_and_number_when_a_file_is_read_in_blocks(spark, t
     assert_rows(read, lines + file_lines({"by+hand %.csv": ["first", "second"]}))
 
 
+def test_files_of_one_name_in_different_folders_stay_apart(spark, tmp_path):
+    files = {"north/day.csv": ["a", "b"], "south east/day.csv": ["c"]}
+    for name, lines in files.items():
+        (tmp_path / name).parent.mkdir()
+        (tmp_path / name).write_text("\n".join(lines))
+    assert_rows(read_dropped_files(spark, f"file://{tmp_path}/"), file_lines(files))
+    assert_rows(read_dropped_files(spark, str(tmp_path / "south east/day.csv")), [("day.csv", 1, "c")])
+
+
 def test_the_stream_archives_files_and_loads_none_twice(spark, tmp_path):
     inbox = Inbox(str(tmp_path / "inbox"), archive=str(tmp_path / "archive"))
     Path(inbox.path).mkdir()

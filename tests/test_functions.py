@@ -92,7 +92,7 @@ def test_times_are_floored_on_both_sides_of_1970(spark):
     cases = {
         at("2022-03-13 02:30:19.999"): at("2022-03-13 02:30:10"),
         at("2022-03-13 02:30:20"): at("2022-03-13 02:30:20"),
-        at("1969-12-31 23:59:59.5"): at("1969-12-31 23:59:50"),
+        at("1969-12-31 23:59:59.500"): at("1969-12-31 23:59:50"),
     }
     assert_maps(spark, lambda time: dates.floor_time(time, 10), TIME, cases)
 

@@ -135,6 +135,13 @@ def test_a_change_that_comes_in_a_later_merge_cannot_undo_a_newer_one(spark, tmp
     assert_rows(merged.select("id", "total_cost"), [(1, 9.0)])
 
 
+def test_a_receipt_store_is_started_only_once(spark, tmp_path):
+    store = ReceiptStore(spark, str(tmp_path))
+    for number in (1, 2):
+        store.start_from(frame(spark, RECEIPTS, [receipt(id=number)]))
+    assert_rows(store.table.read().select("id"), [(1,)])
+
+
 def test_refreshed_statistics_equal_recounted_ones_and_then_stay(spark, tmp_path, awkward_tables):
     receipts, corrections, weather = read_tables(spark, awkward_tables, "receipts", "receipt_corrections", "weather")
     store = OrderStatsStore(spark, str(tmp_path))
@@ -162,3 +169,10 @@ def test_a_backfill_replaces_its_month_and_rewrites_no_other(spark, tmp_path):
         assert_rows(backfilled(20220630, 20220731), [(20220630, 28.0), (20220731, 5.0)])
     assert_rows(backfilled(20220630), [(20220630, 28.0)])
     assert june == {file: file.stat().st_mtime_ns for file in june}
+
+
+def test_a_backfill_goes_by_the_year_of_its_month(spark, tmp_path):
+    table = MonthlyTable(spark, str(tmp_path), ENRICHED)
+    receipts = frame(spark, RECEIPTS, [receipt(date_time=at("2023-12-31 23:59"))])
+    backfill_month(table, date(2023, 12, 1), receipts, frame(spark, WEATHER, [reading(wthr_date=20231231)]))
+    assert_rows(table.read().select("month_start"), [(date(2023, 12, 1),)])

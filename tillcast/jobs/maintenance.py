@@ -1,5 +1,6 @@
 """Keeping stored tables right and tidy after the fact."""
 
+from dataclasses import replace
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -38,8 +39,9 @@ class ReceiptStore:
         self.quarantine = VersionedTable(spark, f"{folder}/quarantine", RECEIPT_CORRECTIONS)
 
     def start_from(self, receipts: DataFrame) -> None:
-        """Store the uncorrected receipts. Call this once, before the first merge."""
-        self.table.publish(receipts.withColumn("origin", F.lit("original")))
+        """Store the uncorrected receipts. Call this before the first merge; later calls change nothing."""
+        if not self.table.exists():
+            self.table.publish(receipts.withColumn("origin", F.lit("original")))
 
     def merge(self, corrections: DataFrame) -> DataFrame:
         """Apply ``corrections``, add those without an ``id`` to the quarantine, and return the new version."""
@@ -84,7 +86,7 @@ def backfill_month(
     first_day, end_day = month.replace(day=1), next_month(month)
     sold = receipts.where(in_period(F.col("date_time"), first_day, end_day))
     measured = weather.where(packed_in_period(F.col("wthr_date"), first_day, end_day))
-    enriched.replace_month(first_day, enrich_receipts(sold, measured, rules))
+    enriched.replace_month(first_day, enrich_receipts(sold, measured, replace(rules, year=month.year)))
 
 
 def compact_promotions(spark: SparkSession, output: str, path: str, rows_per_file: int = ROWS_PER_FILE) -> DataFrame:

@@ -111,6 +111,10 @@ class VersionedTable:
     def __init__(self, spark: SparkSession, path: str, schema: StructType):
         self._versions = BatchTable(spark, path, schema)
 
+    def exists(self) -> bool:
+        """Whether there is a complete version."""
+        return bool(self._versions.batches())
+
     def publish(self, rows: DataFrame) -> None:
         """Store ``rows``, which may be derived from the current version, as the next version."""
         self._versions.append(rows)

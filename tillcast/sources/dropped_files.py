@@ -1,10 +1,15 @@
-"""Raw text files as numbered lines (``file_name``, ``line_no``, ``line``), and back again."""
+"""Raw text files as numbered lines (``file_name``, ``line_no``, ``line``), and back again.
+
+A file is named by its path below the folder that is read, so two senders with folders of their own may use
+the same name. A file of no bytes has no lines and does not show.
+"""
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillcast.joins import broadcast_if_small, lookup
 from tillcast.schemas import LONG, STRING, schema_of
+from tillcast.sources import filesystem
 from tillcast.sources.file_streams import Inbox
 from tillcast.sources.workspace import materialize
 
@@ -20,15 +25,15 @@ _NAME_PREFIX = "x"
 
 
 def read_dropped_files(spark: SparkSession, path: str) -> DataFrame:
-    """The numbered lines of all text files below ``path``, whose names must be distinct."""
-    lines = _with_origin(spark.read.text(path, recursiveFileLookup=True))
+    """The numbered lines of all text files below ``path``."""
+    lines = _with_origin(spark.read.text(path, recursiveFileLookup=True), path)
     # Unlike a micro-batch, a plain scan may be cut into different blocks each time that it is planned.
     return _numbered(materialize(_with_position(lines), "lines"))
 
 
 def watch_dropped_files(spark: SparkSession, inbox: Inbox) -> DataFrame:
     """The lines of arriving text files. Apply :func:`number_lines` to each micro-batch of them."""
-    return _with_origin(inbox.reader(spark).text(inbox.path, recursiveFileLookup=True))
+    return _with_origin(inbox.reader(spark).text(inbox.path, recursiveFileLookup=True), inbox.path)
 
 
 def number_lines(batch: DataFrame) -> DataFrame:
@@ -51,19 +56,20 @@ def drop_files(lines: DataFrame, path: str) -> None:
     writer.partitionBy(_NAME_FOLDER).text(path)
 
 
-def _with_origin(text: DataFrame) -> DataFrame:
+def _with_origin(text: DataFrame, root: str) -> DataFrame:
     return text.select(
-        _file_name(F.col("_metadata.file_path")).alias("file_name"),
+        _file_name(F.col("_metadata.file_path"), filesystem.depth(text.sparkSession, root)).alias("file_name"),
         F.col("_metadata.file_block_start").alias("block_start"),
         F.col("value").alias("line"),
     )
 
 
-def _file_name(uri: Column) -> Column:
+def _file_name(uri: Column, root_depth: int) -> Column:
     folder = F.substring_index(F.substring_index(uri, "/", -2), "/", 1)
     recorded = F.unhex(F.substring_index(folder, _NAME_PREFIX, -1)).cast("string")
+    below_root = F.regexp_replace(uri, rf"\A[^/]*(//[^/]*)?(/[^/]+){{0,{root_depth}}}/", "")
     # In a URI a plus sign is itself, whereas `url_decode` would read it as a space.
-    own = F.url_decode(F.replace(F.substring_index(uri, "/", -1), F.lit("+"), F.lit("%2B")))
+    own = F.url_decode(F.replace(below_root, F.lit("+"), F.lit("%2B")))
     return F.when(folder.startswith(f"{_NAME_FOLDER}={_NAME_PREFIX}"), recorded).otherwise(own)
 
 

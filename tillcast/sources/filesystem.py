@@ -21,3 +21,9 @@ def require(spark: SparkSession, path: str, what: str) -> None:
     """Raise ``FileNotFoundError`` with a plain message about ``what`` unless ``path`` is there."""
     if not glob(spark, path):
         raise FileNotFoundError(f"Cannot find {what} at {path}")
+
+
+def depth(spark: SparkSession, path: str) -> int:
+    """How many levels ``path`` lies below the root of its file system."""
+    file_system, location = resolve(spark, path)
+    return file_system.makeQualified(location).depth()
