@@ -9,13 +9,16 @@ from tests.awkward_tables import awkward_rows
 from tests.support import assert_as_stated, assert_rows, at, frame, reading, receipt, write_parts
 from tillcast.schemas import RECEIPTS, TEXT_LINES, WEATHER, WEATHER_REVISIONS
 from tillcast.sources.batch_tables import KeyedTable
+from tillcast.sources.dropped_files import watch_dropped_files
 from tillcast.sources.file_streams import Inbox, watch_parquet
 from tillcast.sources.tables import TABLE_SCHEMAS, read_table
 from tillcast.streaming import receipts as receipt_jobs
+from tillcast.streaming.csv_drops import CsvIntake
 from tillcast.streaming.receipts import LiveEnrichment, LiveOrderStats, PromotionMatches, ReceiptDeduplication
 from tillcast.streaming.replay import replay
 from tillcast.streaming.service_periods import ServicePeriods
 from tillcast.streaming.weather import PromotionSwitches, WeatherUpserts
+from tillcast.streaming.word_sketches import FrequentWords, VocabularyGrowth
 from tillcast.streaming.words import ArrivalWordCounts, RunningWordTotals, SendingWordCounts, SlidingTopWords
 
 # The SQL statement of each job's result, with the job and the tables that it takes as streams.
@@ -39,6 +42,21 @@ def feed(job, tmp_path, schema, *batches) -> None:
     job.run(watch_parquet(job.spark, Inbox(write_parts(tmp_path / "inbox", schema, batches)), schema))
 
 
+def crash_after_second_batch(job, *streams) -> None:
+    """Run ``job`` until it has stored its second micro-batch, and fail it before Spark commits that batch."""
+    apply_batch = job.apply_batch
+
+    def apply_and_crash(rows, batch):
+        apply_batch(rows, batch)
+        if batch == 1:
+            raise RuntimeError("power cut")
+
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(StreamingQueryException, match="power cut"):
+        patch.setattr(job, "apply_batch", apply_and_crash)
+        job.run(*streams)
+    assert not job.spark.streams.active
+
+
 def text_line(line: str, received_at: str = "12:00:00", sent_at: str | None = None) -> dict:
     times = {"received_at": received_at, "sent_at": sent_at}
     return {"line": line} | {name: at(f"2022-07-01 {time}") for name, time in times.items() if time}
@@ -57,22 +75,41 @@ def test_a_batch_that_is_stored_but_not_committed_counts_once(spark, tmp_path, m
         inbox = Inbox(write_parts(tmp_path / table, schema, [rows[start::3] for start in range(3)]))
         streams.append(watch_parquet(spark, inbox, schema))
 
-    def crash_after_second_batch(rows, batch):
-        job_type.apply_batch(job, rows, batch)
-        if batch == 1:
-            raise RuntimeError("power cut")
-
-    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="power cut"):
-        patch.setattr(job, "apply_batch", crash_after_second_batch)
-        job.run(*streams)
-    assert not spark.streams.active
-
+    crash_after_second_batch(job, *streams)
     # The last batch then also has to fold the earlier ones into a full copy of the table.
     monkeypatch.setattr(KeyedTable, "FULL_EVERY", 2)
     job.run(*streams)
     assert_as_stated(job.result(), name, awkward_tables)
 
 
+@pytest.mark.parametrize(
+    ("job_type", "expected"),
+    [
+        (FrequentWords, [("tea", 3, 5), ("hot", 1, 5), ("iced", 1, 5)]),
+        (VocabularyGrowth, [(at("2022-07-01 12:00"), 2, 2, 2), (at("2022-07-01 12:01"), 1, 2, 3)]),
+    ],
+)
+def test_a_replayed_batch_enters_a_sketch_once(spark, tmp_path, job_type, expected):
+    batches = [[text_line("tea")], [text_line("hot tea")], [text_line("iced tea", "12:01:00")]]
+    lines = watch_parquet(spark, Inbox(write_parts(tmp_path / "inbox", TEXT_LINES, batches)), TEXT_LINES)
+    job = job_type(spark, str(tmp_path / "job"))
+    crash_after_second_batch(job, lines)
+    job.run(lines)
+    assert_rows(job.result(), expected)
+
+
+def test_a_replayed_file_is_loaded_once(spark, tmp_path):
+    (tmp_path / "inbox").mkdir()
+    for name in "ab":
+        (tmp_path / "inbox" / name).write_text("wthr_date,lat,lng,avg_tmpr_c\n20220701,1,2,3\ntoo short\n")
+    lines = watch_dropped_files(spark, Inbox(str(tmp_path / "inbox"), archive=str(tmp_path / "archive")))
+    job = CsvIntake(spark, str(tmp_path / "job"), WEATHER)
+    crash_after_second_batch(job, lines)
+    job.run(lines)
+    assert_rows(job.result(), [(name, 3, 1, 1, 1, 0) for name in "ab"])
+    assert job.loaded.read().count() == job.quarantine.read().count() == 2
+
+
 def test_weather_that_is_stored_between_batches_is_used(spark, tmp_path):
     weather = write_parts(tmp_path / "weather", WEATHER, [[reading()]])
     job = LiveEnrichment(spark, str(tmp_path / "job"), lambda: spark.read.schema(WEATHER).parquet(weather))
