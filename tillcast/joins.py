@@ -1,10 +1,14 @@
 """Combining tables in ways that hold up when one key has a large share of the rows."""
 
+import math
 from collections.abc import Iterable, Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 BROADCAST_LIMIT_BYTES = 32 * 1024 * 1024
 
@@ -24,6 +28,39 @@ def lookup(rows: DataFrame, table: DataFrame, key: Sequence[str], how: str = "in
     return rows.join(table.withColumnsRenamed(theirs), same_key, how).drop(*theirs.values())
 
 
+def salted_lookup(rows: DataFrame, table: DataFrame, key: Sequence[str], how: str = "inner") -> DataFrame:
+    """As :func:`lookup`, but hot keys of ``rows`` are spread over tasks whatever the session's settings are.
+
+    A first pass counts the keys. One that has more than a task's fair share of the rows is cut into as many
+    parts as it has shares, and its rows of ``table`` are repeated for each part. There cannot be more such
+    keys than tasks, which bounds the list that is collected and broadcast.
+    """
+    spark = rows.sparkSession
+    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    key_hash = F.xxhash64(*(F.col(name).cast(rows.schema[name].dataType) for name in key))
+    # The roll-up's grand total has a null key and comes first.
+    counts = rows.select(key_hash.alias("key_hash")).rollup("key_hash").count()
+    largest = counts.orderBy(F.desc("count"), "key_hash").take(tasks + 1)
+    shares = [(hashed, math.ceil(count * tasks / largest[0]["count"])) for hashed, count in largest[1:]]
+    hot = F.broadcast(small_table(spark, [share for share in shares if share[1] > 1], "key_hash long, parts int"))
+
+    def with_salt(side: DataFrame, salt: Column) -> DataFrame:
+        marked = side.withColumn("key_hash", key_hash).join(hot, "key_hash", "left")
+        return marked.withColumn("salt", salt).drop("key_hash", "parts")
+
+    parts = F.coalesce("parts", F.lit(1))
+    spread = with_salt(rows, F.pmod(F.hash(*rows.columns), parts))
+    repeated = with_salt(table, F.explode(F.sequence(F.lit(0), parts - 1)))
+    return lookup(spread, repeated, [*key, "salt"], how).drop("salt")
+
+
+def small_table(spark: SparkSession, rows: Iterable[Sequence], columns: str) -> DataFrame:
+    """A few ``rows`` as a table that is part of the plan itself, so that reading it takes no Python tasks."""
+    schema = StructType.fromDDL(columns)
+    records = [dict(zip(schema.names, row, strict=True)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)
+
+
 def stacked(tables: Iterable[DataFrame]) -> DataFrame:
     """The rows of all ``tables`` with their columns matched by name, and null where a table lacks one.
 

@@ -27,3 +27,13 @@ def depth(spark: SparkSession, path: str) -> int:
     """How many levels ``path`` lies below the root of its file system."""
     file_system, location = resolve(spark, path)
     return file_system.makeQualified(location).depth()
+
+
+def create_file(spark: SparkSession, path: str, content: bytes = b"") -> None:
+    """Write a small new file. Fails if there is one already."""
+    file_system, location = resolve(spark, path)
+    stream = file_system.create(location, False)
+    try:
+        stream.write(bytearray(content))
+    finally:
+        stream.close()

@@ -9,13 +9,19 @@ import uuid
 from collections.abc import Iterator
 from contextlib import ExitStack, contextmanager
 from contextvars import ContextVar
+from functools import cache
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillcast.session import session_settings
 from tillcast.sources import filesystem
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+# Spark otherwise keeps a finished query's shuffle files until its plan happens to be garbage collected.
+_FREE_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
 _clean_up: ContextVar[ExitStack | None] = ContextVar("clean_up", default=None)
 
 
@@ -27,8 +33,13 @@ def shared_folder(spark: SparkSession) -> str:
         return named.rstrip("/")
     if context.master.partition("[")[0] != "local":
         raise RuntimeError(f"Set {SHARED_FOLDER_SETTING} to a folder that all executors can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="tillcast-"))
-    return context.getCheckpointDir()
+    return f"file:{Path(_local_folder().name).as_posix()}"
+
+
+@cache
+def _local_folder() -> tempfile.TemporaryDirectory:
+    """One folder for the whole process, which removes itself at exit."""
+    return tempfile.TemporaryDirectory(prefix="tillcast-", ignore_cleanup_errors=True)
 
 
 def session_folder(spark: SparkSession, purpose: str) -> str:
@@ -60,7 +71,8 @@ def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     """
     spark, clean_up = rows.sparkSession, _clean_up.get()
     folder = clean_up.enter_context(scratch_folder(spark, purpose)) if clean_up else session_folder(spark, purpose)
-    rows.write.mode("append").parquet(folder)
+    with session_settings(spark, _FREE_SHUFFLE_FILES):
+        rows.write.mode("append").parquet(folder)
     return spark.read.schema(rows.schema).parquet(folder)
 
 
