@@ -70,7 +70,7 @@ def near_duplicate_groups(docs: DataFrame, method: TensoredMinHash = TensoredMin
     copies = lookup(sketches.select("doc_id", "digest"), sets.where("copies > 1").select("digest", "node"), ["digest"])
     links = copies.where("doc_id <> node").selectExpr("doc_id AS node", "node AS other")
 
-    suspects = materialize(_in_parts(_suspects(sets, method), "anchor", method), "suspects")
+    suspects = materialize(_in_parts(_suspects(sets, method), method), "suspects")
     texts = docs.select(F.col("doc_id").alias("node"), "text").join(suspects, "node", "left_semi")
     texts = materialize(texts.distinct(), "suspect-texts")
     components = smallest_reachable(links.union(_confirmed(_group_tiles(suspects), texts, method)))
@@ -112,71 +112,67 @@ def _suspects(sets: DataFrame, method: TensoredMinHash) -> DataFrame:
     return found.where((F.size("left") > 0) & (F.size("right") > 0))
 
 
-def _table_keys() -> Column:
-    """The tensor product: one bucket key for each pair of a left and a right half."""
-    return F.flatten(F.transform("left", lambda left: F.transform("right", lambda right: left.bitwiseXOR(right))))
+def _in_parts(suspects: DataFrame, method: TensoredMinHash) -> DataFrame:
+    """Add ``parts``, the number of blocks that the suspects with the same anchor need."""
+    needed = suspects.groupBy("anchor").agg(F.ceil(F.sum("weight") / method.block_shingles).alias("parts"))
+    return lookup(suspects, needed.where("parts > 1"), ["anchor"], "left").fillna(1, ["parts"])
 
 
-def _in_parts(nodes: DataFrame, group: str, method: TensoredMinHash) -> DataFrame:
-    """Add ``parts``, the number of blocks that each node's ``group`` needs."""
-    needed = nodes.groupBy(group).agg(F.ceil(F.sum("weight") / method.block_shingles).alias("parts"))
-    return lookup(nodes, needed.where("parts > 1"), [group], "left").fillna(1, ["parts"])
+def _part(parts: str, draw: int = 0) -> Column:
+    return F.pmod(F.xxhash64("node", F.lit(draw)), parts)
 
 
-def _block(group: str, draw: int = 0) -> Column:
-    return F.xxhash64(group, F.pmod(F.xxhash64("node", F.lit(draw)), "parts"))
+def _group_tile(draw: int = 0) -> Column:
+    return F.xxhash64("anchor", _part("parts", draw))
 
 
 def _group_tiles(suspects: DataFrame) -> DataFrame:
-    """Each suspect goes to two blocks of its anchor, so that the blocks of a large group overlap and join up."""
-    tiles = F.array_distinct(F.array(_block("anchor"), _block("anchor", draw=1)))
-    node = F.col("node")
-    return suspects.select(node, node.alias("component"), node.alias("side"), F.explode(tiles).alias("tile"))
+    """Each suspect goes to two tiles of its anchor, so that the tiles of a large group overlap and join up."""
+    tile = F.explode(F.array_distinct(F.array(_group_tile(), _group_tile(draw=1)))).alias("tile")
+    node, no_half = F.col("node"), F.lit(None).cast("long")
+    return suspects.select(node, node.alias("component"), node.alias("side"), no_half.alias("half"), tile)
 
 
 def _unsettled(suspects: DataFrame, components: DataFrame) -> DataFrame:
-    """The suspects in buckets that span several components and several tiles, with the ``keys`` of those."""
+    """The suspects in buckets that span several components and several tiles, with those buckets' left ``half``."""
     labelled = materialize(relabelled(suspects.withColumn("component", F.col("node")), "component", components), "met")
-    node = ["node", "weight", "anchor", "component"]
-    entries = labelled.select(*node, _block("anchor").alias("tile"), F.explode(_table_keys()).alias("key"))
+    # The tensor product: one table key for each pair of a left and a right half.
+    halves = labelled.withColumn("half", F.explode("left")).withColumn("other_half", F.explode("right"))
+    entries = halves.withColumns({"key": F.xxhash64("half", "other_half"), "tile": _group_tile()})
     is_open = (F.min("component") < F.max("component")) & (F.min("tile") < F.max("tile"))
     open_keys = entries.groupBy("key").agg(is_open.alias("is_open")).where("is_open")
-    return lookup(entries, open_keys, ["key"], "left_semi").groupBy(*node).agg(F.collect_list("key").alias("keys"))
+    return lookup(entries, open_keys, ["key"], "left_semi").select("half", "node", "weight", "component").distinct()
 
 
 def _cross_tiles(unsettled: DataFrame, method: TensoredMinHash) -> DataFrame:
-    """A tile for every two blocks that have members of different components in one bucket.
+    """Tiles in which all members of different components meet, for the tables of each left half together.
 
-    A large component has ``pure`` blocks of its own; the rest are blocked by their anchors. Only blocks outside a
-    bucket's largest component look for partners, so the blocks of a huge group are never paired with each other.
+    The members are cut into blocks, and every two blocks make a tile. A dominant component has blocks of its own,
+    which are not paired with each other, so a huge group costs only as much as there are outsiders beside it.
     """
-    sizes = unsettled.groupBy("component").agg(F.sum("weight").alias("size"))
-    sized = lookup(unsettled, sizes.where(F.col("size") > method.block_shingles / 4), ["component"], "left")
-    pure = F.when(F.col("size").isNotNull(), F.col("component"))
-    grouped = sized.withColumns({"pure": pure, "group": F.xxhash64(pure.isNull(), F.coalesce(pure, "anchor"))})
-    placed = materialize(_in_parts(grouped, "group", method).withColumn("block", _block("group")), "blocks")
-
-    present = placed.select("block", "pure", "size", F.explode("keys").alias("key")).distinct()
-    largest = present.groupBy("key").agg(F.max(F.struct("size", "pure"))["pure"].alias("largest"))
-
-    def differs_from(other: str) -> Column:
-        return F.coalesce(F.col("pure") != F.col(other), F.lit(True))
-
-    seekers = lookup(present, largest, ["key"]).where(differs_from("largest"))
-    partners = present.selectExpr("key", "block AS partner", "pure AS partner_pure")
-    met = lookup(seekers, partners, ["key"]).where(differs_from("partner_pure"))
-    pairs = met.selectExpr("least(block, partner) AS one", "greatest(block, partner) AS other").distinct()
-    sides = pairs.select(
-        F.xxhash64("one", "other").alias("tile"),
-        (F.col("one") == F.col("other")).alias("alone"),
-        F.explode(F.array_distinct(F.array("one", "other"))).alias("block"),
+    block, size = method.block_shingles, F.col("size")
+    sizes = unsettled.groupBy("half", "component").agg(F.sum("weight").alias("size"))
+    dominant = F.max(F.when(size > block / 2, F.struct(size, "component")))
+    layouts = sizes.groupBy("half").agg(
+        dominant["component"].alias("dominant"),
+        F.ceil(F.zeroifnull(dominant["size"]) / block).alias("pure_blocks"),
+        F.ceil((F.sum(size) - F.zeroifnull(dominant["size"])) / block).alias("mixed_blocks"),
     )
-    side = F.when(F.col("alone"), F.col("node")).otherwise(F.col("block"))
-    return lookup(placed, sides, ["block"]).select("node", "component", side.alias("side"), "tile")
+    is_dominant, mixed, partner = F.col("component") == F.col("dominant"), F.col("mixed_blocks"), F.col("partner")
+    own = F.when(is_dominant, mixed + _part("pure_blocks")).otherwise(_part("mixed_blocks"))
+    partners = F.when(is_dominant, mixed).otherwise(mixed + F.col("pure_blocks"))
+    paired = lookup(unsettled, layouts, ["half"]).withColumn("partner", F.explode(F.sequence(F.lit(0), partners - 1)))
+    side = F.when(own == partner, F.col("node")).otherwise(own)
+    tile = F.xxhash64("half", F.least(own, partner), F.greatest(own, partner))
+    return paired.select("node", "component", side.alias("side"), "half", tile.alias("tile"))
 
 
 def _confirmed(tiles: DataFrame, texts: DataFrame, method: TensoredMinHash) -> DataFrame:
-    """Links between the components of each tile. Members of the same ``side`` are not compared."""
+    """Links between the components of each tile.
+
+    Members of the same ``side`` are not compared. A tile that was made for a left ``half`` compares only the pairs
+    that share no earlier one, since the others meet there.
+    """
 
     def confirm(tile: pa.Table) -> pa.Table:
         return _links_in(tile, method)
@@ -190,9 +186,12 @@ def _links_in(tile: pa.Table, method: TensoredMinHash) -> pa.Table:
     distinct, codes = np.unique(shingles, return_inverse=True)
     sizes, side, before = np.diff(bounds), tile["side"].to_numpy(), tile["component"].to_numpy().astype(np.int64)
     after, in_set = before.copy(), np.zeros(len(distinct), bool)
+    half = tile["half"][0].as_py()
     for one in np.flatnonzero(sizes).tolist():
         others = np.flatnonzero((after[:one] != after[one]) & (side[:one] != side[one]) & (sizes[:one] > 0))
-        others = others[(halves[others] == halves[one]).any(axis=2).all(axis=1)]
+        equal = halves[others] == halves[one]
+        meet_here = half is None or halves[one, 0, equal[:, 0].argmax(axis=1)] == half
+        others = others[equal.any(axis=2).all(axis=1) & meet_here]
         if not len(others):
             continue
         own = codes[bounds[one] : bounds[one + 1]]
