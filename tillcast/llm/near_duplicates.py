@@ -26,7 +26,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillcast.joins import lookup
-from tillcast.llm.columns import enclosed, released
+from tillcast.llm.columns import constant_array, enclosed, released
 from tillcast.llm.components import relabelled, smallest_reachable
 from tillcast.llm.tasks import per_text
 from tillcast.llm.texts import ODD_MULTIPLIER, Texts, bounds_of, count_between, mix, ranges, window_hashes
@@ -34,6 +34,8 @@ from tillcast.sources.workspace import materialize
 
 # What a document weighs in a block besides its shingles, which bounds the number of short ones.
 _DOCUMENT_WEIGHT = 200
+# The bitmap of suspects has at most this many words of 64 bits. A full one only lets more texts through.
+_BITMAP_WORDS = 2**18
 
 
 @dataclass(frozen=True)
@@ -71,8 +73,7 @@ def near_duplicate_groups(docs: DataFrame, method: TensoredMinHash = TensoredMin
     links = copies.where("doc_id <> node").selectExpr("doc_id AS node", "node AS other")
 
     suspects = materialize(_in_parts(_suspects(sets, method), method), "suspects")
-    texts = docs.select(F.col("doc_id").alias("node"), "text").join(suspects, "node", "left_semi")
-    texts = materialize(texts.distinct(), "suspect-texts")
+    texts = materialize(_texts_of(suspects, docs), "suspect-texts")
     components = smallest_reachable(links.union(_confirmed(_group_tiles(suspects), texts, method)))
 
     unsettled = materialize(_unsettled(suspects, components), "unsettled")
@@ -112,6 +113,19 @@ def _suspects(sets: DataFrame, method: TensoredMinHash) -> DataFrame:
     return found.where((F.size("left") > 0) & (F.size("right") > 0))
 
 
+def _texts_of(suspects: DataFrame, docs: DataFrame) -> DataFrame:
+    """``node`` and ``text`` of the suspects. A bitmap of their hashed ids keeps most other texts out of the shuffle."""
+    words = min(suspects.count() // 2 + 1, _BITMAP_WORDS)
+    word = F.pmod(F.xxhash64("node"), F.lit(words)).cast("int")
+    bit = F.expr("shiftleft(1L, hash(node))")
+    filled = suspects.groupBy(word.alias("word")).agg(F.bit_or(bit).alias("bits")).toArrow()
+    bitmap = np.zeros(words, np.int64)
+    bitmap[filled["word"].to_numpy()] = filled["bits"].to_numpy()
+    is_likely = constant_array(bitmap.tolist(), "long")[word].bitwiseAND(bit) != 0
+    likely = docs.select(F.col("doc_id").alias("node"), "text").where(is_likely)
+    return likely.join(suspects, "node", "left_semi").distinct()
+
+
 def _in_parts(suspects: DataFrame, method: TensoredMinHash) -> DataFrame:
     """Add ``parts``, the number of blocks that the suspects with the same anchor need."""
     needed = suspects.groupBy("anchor").agg(F.ceil(F.sum("weight") / method.block_shingles).alias("parts"))
