@@ -77,6 +77,24 @@ def test_both_date_formats_can_be_chosen(spark):
     assert_maps(spark, lambda text: dates.convert_date(text, "dd.MM.yyyy HH:mm", "yyyyMMdd HH'h'"), STRING, cases)
 
 
+@pytest.mark.parametrize(
+    ("pattern", "readable", "unreadable"),
+    [
+        ("yyyy/MM/dd HH:mm:ss", ["2022/05/16 23:20:33"], ["+300000/01/01 00:00:00", "-0001/01/01 00:00:00"]),
+        (
+            "yyyy-MM-dd'T'HH:mm:ss.SSSXXX",
+            ["2022-05-16T23:20:33.000+05:00", "2022-05-16T23:20:33.000-11:30", "2022-05-16T23:20:33.000Z"],
+            ["2022-05-16T23:20:33.000", "2022-05-16T23:20:33.000+25:00", "2022-02-30T23:20:33.000Z"],
+        ),
+        ("EEE, d MMM yyyy h:mm a z", ["Mon, 16 May 2022 11:20 PM GMT"], ["Tue, 16 May 2022 11:20 PM GMT", ""]),
+        ("yyyyMMddHHmm", ["202205162320"], ["202205162420", "20220516232", "000005162320", "9" * 30]),
+    ],
+)
+def test_no_text_makes_date_conversion_fail_and_no_offset_moves_it(spark, pattern, readable, unreadable):
+    cases = dict.fromkeys(readable, "2022-05-16 23:20") | dict.fromkeys(unreadable)
+    assert_maps(spark, lambda text: dates.convert_date(text, pattern, "yyyy-MM-dd HH:mmXXX"), STRING, cases)
+
+
 def test_date_conversion_takes_timestamps_and_gives_null_for_other_types(spark):
     assert_maps(spark, dates.convert_date, TIME, {at("2022-12-31 23:59:59"): "2022-12-31", None: None})
     assert_maps(spark, dates.convert_date, INT, {20220701: None})

@@ -4,6 +4,7 @@
 zone, which moves times that fall into a daylight-saving gap. The functions here never do.
 """
 
+import re
 from datetime import date, timedelta
 
 from pyspark.sql import Column
@@ -14,6 +15,12 @@ DATE_FORMAT = "yyyy-MM-dd"
 
 _TIME_PATTERN = r"\A(?!0000)\d{4}-\d\d-\d\d \d\d:\d\d:\d\d\z"
 
+# The parts of a datetime pattern: quoted text, a run of one letter, or any other character.
+_PATTERN_PART = re.compile(r"(?:'[^']*')+|([A-Za-z])\1*|.", re.DOTALL)
+# The letters for an offset, for any kind of zone, and for fields that Spark can write but not read.
+_OFFSET_LETTERS, _ZONE_LETTERS, _DERIVED_LETTERS = "XxZ", "XxZOVz", "EFQq"
+_OFFSET = r"[+-](?:0\d|1[0-8])(?::?[0-5]\d){0,2}"
+
 
 def midnight(day: date) -> Column:
     """The first moment of ``day`` as a zone-less literal."""
@@ -76,7 +83,11 @@ def floor_time(time: Column, seconds: int) -> Column:
 
 
 def format_time(time: Column, pattern: str = TIME_FORMAT) -> Column:
-    """A zone-less time as text in a Spark datetime ``pattern``; fractions of a second are cut."""
+    """A zone-less time as text in a Spark datetime ``pattern``; fractions of a second are cut.
+
+    The time has no zone or offset to show, so those parts of the pattern are left out.
+    """
+    pattern = "".join(part for part in _parts(pattern) if part[0] not in _ZONE_LETTERS)
     if pattern == DATE_FORMAT:
         return time.cast("date").cast("string")
     if pattern == TIME_FORMAT:
@@ -89,13 +100,24 @@ def format_time(time: Column, pattern: str = TIME_FORMAT) -> Column:
 def parse_time(text: Column, pattern: str = TIME_FORMAT) -> Column:
     """The zone-less time that ``text`` spells exactly in ``pattern``, else null.
 
-    Parsing is strict: February 30 does not roll over, and outer spaces or trailing text are refused.
+    Parsing is strict: February 30 does not roll over, and outer spaces or trailing text are refused. Years
+    have at most four digits. A zone or offset must be well formed, but the time stays as it is written.
     """
     if pattern == TIME_FORMAT:
         return F.when(text.rlike(_TIME_PATTERN), text.try_cast("timestamp_ntz"))
-    readable = F.when(F.try_to_timestamp(text, F.lit(pattern)).isNotNull(), text)
-    parsed = F.to_timestamp_ntz(readable, F.lit(pattern))
-    return F.when(format_time(parsed, pattern) == text, parsed)
+    # Spark's parser raises on some texts, so it only gets those of the right shape, and only the parts it can read.
+    parts = dict(enumerate(part for part in _parts(pattern) if part not in "[]"))
+    shape = r"\A" + "".join(f"(?<p{number}>{_shape(part)})" for number, part in parts.items()) + r"\z"
+
+    def without(letters: str) -> tuple[Column, str]:
+        kept = {f"${{p{number}}}": part for number, part in parts.items() if part[0] not in letters}
+        return F.when(text.rlike(shape), F.regexp_replace(text, shape, "".join(kept))), "".join(kept.values())
+
+    fields, readable = without(_ZONE_LETTERS + _DERIVED_LETTERS)
+    real = F.when(F.try_to_timestamp(fields, F.lit(readable)).isNotNull(), fields)
+    parsed = F.to_timestamp_ntz(real, F.lit(readable))
+    written, zoneless = without(_ZONE_LETTERS)
+    return F.when((format_time(parsed, zoneless) == written) & (F.year(parsed) > 0), parsed)
 
 
 def convert_date(value: Column, input_format: str = TIME_FORMAT, output_format: str = DATE_FORMAT) -> Column:
@@ -108,3 +130,22 @@ def convert_date(value: Column, input_format: str = TIME_FORMAT, output_format:
         kind.startswith("timestamp"), text.try_cast("timestamp_ntz")
     )
     return format_time(time, output_format)
+
+
+def _parts(pattern: str) -> list[str]:
+    return [match[0] for match in _PATTERN_PART.finditer(pattern)]
+
+
+def _shape(part: str) -> str:
+    """A regular expression for the texts that one part of a datetime pattern can stand for."""
+    letter = part[0]
+    if letter == "'":
+        return re.escape(part[1:-1].replace("''", "'") or "'")
+    if letter in _ZONE_LETTERS:
+        return f"Z|{_OFFSET}" if letter in _OFFSET_LETTERS else rf"[A-Z][\w/:+-]*|{_OFFSET}"
+    if letter in "GEa" or letter in "MLQq" and len(part) > 2:
+        return r"\w+(?: \w+)??"
+    if letter.isascii() and letter.isalpha():
+        widest = 4 if letter == "y" and len(part) != 2 else max(len(part), 3 if letter == "D" else 2)
+        return rf"\d{{{min(len(part), widest)},{widest}}}"
+    return re.escape(part)

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillcast.functions.csv_fields import field_text, fold_case, split_fields, typed_value
-from tillcast.functions.dates import DATE_FORMAT, TIME_FORMAT, format_time, parse_time
+from tillcast.functions.dates import DATE_FORMAT, TIME_FORMAT, convert_date
 from tillcast.joins import broadcast_if_small, lookup, stacked
 from tillcast.schemas import DOUBLE, INT, LONG, STRING, TIME
 from tillcast.sources.workspace import materialize
@@ -150,10 +150,16 @@ def convert_sale_dates(
     judged: DataFrame, input_format: str = TIME_FORMAT, output_format: str = DATE_FORMAT
 ) -> DataFrame:
     """The ``date_time`` text of each loaded receipt in ``output_format`` and as a date; null if unreadable."""
-    raw = judged.where(F.col("outcome") == LOADED).select(*_LINE, F.col("text.date_time").alias("raw_text"))
-    time = F.col("time")
-    parsed = raw.withColumn("time", parse_time(F.col("raw_text"), input_format))
-    return parsed.withColumns({"date_text": format_time(time, output_format), "date": time.cast("date")}).drop("time")
+    text = F.col("raw_text")
+    day = convert_date(text, input_format).cast("date")
+    return raw_field(judged, "date_time").withColumns(
+        {"date_text": convert_date(text, input_format, output_format), "date": day}
+    )
+
+
+def raw_field(judged: DataFrame, column: str) -> DataFrame:
+    """One field of each loaded line as its ``raw_text``: unquoted, untrimmed and null if empty."""
+    return judged.where(F.col("outcome") == LOADED).select(*_LINE, F.col("text")[column].alias("raw_text"))
 
 
 def infer_column_types(lines: DataFrame) -> DataFrame:

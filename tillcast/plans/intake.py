@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tillcast.functions.dates import DATE_FORMAT, TIME_FORMAT, format_time
+from tillcast.functions.dates import DATE_FORMAT, TIME_FORMAT, convert_date, format_time
 from tillcast.jobs import intake
 from tillcast.joins import stacked
 from tillcast.operators import csv_intake
@@ -21,6 +21,7 @@ from tillcast.streaming.replay import backlog_batch_size
 
 # Each feed with the table of its dropped lines and the columns that they should have.
 _FEEDS = {"receipts": ("receipt_csv", RECEIPTS), "weather": ("weather_csv", WEATHER)}
+_PACKED_FORMAT = "yyyyMMdd"
 
 
 def read_receipt_csv(spark: SparkSession, tables: str) -> DataFrame:
@@ -51,9 +52,32 @@ def infer_csv_schema(spark: SparkSession, tables: str) -> DataFrame:
     return _for_both_feeds(spark, tables, lambda lines, _: csv_intake.infer_column_types(lines))
 
 
-def convert_date_text(spark: SparkSession, tables: str) -> DataFrame:
+def convert_date_text(
+    spark: SparkSession, tables: str, input_format: str = TIME_FORMAT, output_format: str = DATE_FORMAT
+) -> DataFrame:
     """Convert the sale times in the dropped receipt files to dates, giving null for unreadable text."""
-    return csv_intake.convert_sale_dates(csv_intake.judge_lines(_lines(spark, tables, "receipt_csv"), RECEIPTS))
+    judged = csv_intake.judge_lines(_lines(spark, tables, "receipt_csv"), RECEIPTS)
+    return csv_intake.convert_sale_dates(judged, input_format, output_format)
+
+
+def normalize_feed_dates(spark: SparkSession, tables: str, output_format: str = DATE_FORMAT) -> DataFrame:
+    """Bring all four feeds' dates into one format, and count each feed's rows per day and its undated rows."""
+
+    def dropped(table: str, schema: StructType, column: str) -> DataFrame:
+        return csv_intake.raw_field(csv_intake.judge_lines(_lines(spark, tables, table), schema), column)
+
+    # Each feed's rows, where they hold their date, and the format that it has if it is text.
+    feeds = {
+        "receipts": (read_table(spark, tables, "receipts"), F.col("date_time"), TIME_FORMAT),
+        "weather": (read_table(spark, tables, "weather"), F.col("wthr_date").cast("string"), _PACKED_FORMAT),
+        "receipt_csv": (dropped("receipt_csv", RECEIPTS, "date_time"), F.col("raw_text"), TIME_FORMAT),
+        "weather_csv": (dropped("weather_csv", WEATHER, "wthr_date"), F.col("raw_text"), _PACKED_FORMAT),
+    }
+    converted = stacked(
+        rows.select(F.lit(feed).alias("feed"), convert_date(value, input_format, output_format).alias("date_text"))
+        for feed, (rows, value, input_format) in feeds.items()
+    )
+    return converted.groupBy("feed", "date_text").agg(F.count("*").alias("row_count"))
 
 
 def format_timestamps(spark: SparkSession, tables: str) -> DataFrame:
