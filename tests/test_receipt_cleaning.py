@@ -1,6 +1,6 @@
 """Checking and repairing receipts, on examples worked out by hand."""
 
-from datetime import date
+from datetime import date, timedelta
 
 from tests.support import assert_rows, at, frame, receipt
 from tillcast.operators import feed_audit, receipt_quality, receipt_repair
@@ -38,22 +38,36 @@ def test_positions_are_repaired_only_for_a_restaurant_with_a_home(spark):
     assert_rows(repaired.select("lat", "lng", "position_fault"), untouched + [(10.0, 20.0, fault) for fault in faults])
 
 
-def test_a_renaming_is_dated_and_a_misprint_is_not_one(spark):
-    printed = {"06-01": "Old", "06-02": "OLD ", "06-03": "Old", "07-01": "Old", "07-02": "New", "07-09": "New"}
-    rows = [receipt(date_time=at(f"2022-{day}"), franchise_name=name) for day, name in printed.items()]
-    old, new = (date(2022, 6, 1), date(2022, 7, 1), 3), (date(2022, 7, 2), date(2022, 7, 9), 2)
+def test_a_late_renaming_is_dated_and_neither_a_misprint_nor_a_reset_clock_is_one(spark):
+    printed = [(at("2022-12-01") + timedelta(days=day), "Old" if day < 19 else "New") for day in range(62)]
+    printed += [(at("2022-12-05"), "OLD ")] * 2 + [(at("2000-01-01"), "New")] * 9 + [(at("2000-01-01"), "Old")] * 10
+    rows = [receipt(date_time=time, franchise_name=name) for time, name in printed]
+    old, new = (date(2022, 12, 1), date(2022, 12, 19), 18), (date(2022, 12, 20), date(2023, 1, 31), 43)
     history = receipt_repair.chain_name_history(frame(spark, RECEIPTS, rows))
     assert_rows(history, [("F1", 1, "Old", *old), ("F1", 2, "New", *new)])
 
 
-def test_gaps_are_sought_within_each_series_of_numbers(spark):
-    numbers = ["A-008", "A-009", "A-009", "A-013", "B-20", "B-21", "no number", None]
-    gaps = feed_audit.number_gaps(frame(spark, RECEIPTS, [receipt(receipt_id=number) for number in numbers]))
-    assert_rows(gaps, [("A-", 10, 12, 3, "R1", at("2022-07-01 12:00"))])
-
-
-def test_a_receipt_is_late_against_the_newest_sale_before_it(spark):
-    times = ["12:00", "13:00", "12:50", "12:49", "14:00"]
-    rows = [receipt(id=number, date_time=at(f"2022-07-01 {time}")) for number, time in enumerate(times)]
-    missed = feed_audit.lateness(frame(spark, RECEIPTS, [*rows, receipt(id=None)]), [0, 10, 60])
-    assert_rows(missed, [(0, 2, 0.4, 36.0), (10, 1, 0.2, 18.0), (60, 0, 0.0, 0.0)])
+def test_an_unnumbered_sale_is_not_called_lost_and_unreadable_numbers_are_reported(spark):
+    def hour(number: int):
+        return at(f"2022-07-01 {number:02}:00")
+
+    sold = {"A-008": 8, "A-009": 9, "A-013": 12, "A-015": 15, "B-20": 9, "B-21": 10, "no number": 7, "C" + "9" * 20: 7}
+    rows = [receipt(receipt_id=number, date_time=hour(time)) for number, time in sold.items()]
+    unnumbered = [("R1", 10), ("R1", 10), ("r1 ", 13), ("R1", 14), ("R1", 16), ("R2", 11)]
+    rows += [receipt(receipt_id=None, restaurant_franchise_id=name, date_time=hour(time)) for name, time in unnumbered]
+    gaps = [
+        ("gap", "A-", 10, 12, 3, "R1", hour(9), hour(12), 1, 2),
+        ("gap", "A-", 14, 14, 1, "R1", hour(12), hour(15), 1, 0),
+    ]
+    unreadable = [("unreadable", name, None, None, None, "R1", None, hour(7), None, None) for name in list(sold)[-2:]]
+    assert_rows(feed_audit.number_gaps(frame(spark, RECEIPTS, rows)), gaps + unreadable)
+
+
+def test_wrong_clocks_are_counted_apart_and_make_no_other_receipt_late(spark):
+    times = [at("2022-07-01 12:00") + timedelta(minutes=minute) for minute in range(102)]
+    times[50] -= timedelta(minutes=40)
+    times[80] -= timedelta(days=3)
+    times[5], times[25] = at("2032-01-01"), at("2000-01-01")
+    rows = [receipt(id=number, date_time=time) for number, time in enumerate(times)]
+    missed = feed_audit.lateness(frame(spark, RECEIPTS, [*rows, receipt(id=None)]), [1, 60, 10_080])
+    assert_rows(missed, [(1, 2, 0.02, 36.0, 2), (60, 1, 0.01, 18.0, 2), (10_080, 0, 0.0, 0.0, 2)])

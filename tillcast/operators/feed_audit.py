@@ -2,67 +2,110 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillcast.functions.numbers import total
 from tillcast.functions.orders import net_cost
+from tillcast.joins import lookup, stacked
+from tillcast.operators.receipt_repair import with_usual_restaurant
 from tillcast.ordering import with_highest_before
 from tillcast.schemas import RESTAURANT
+from tillcast.sources.workspace import materialize
+
+_COUNTER = r"\d+\z"
+_GAP = ("series", "first_missing")
 
-_COUNTER = r"\d{1,18}\z"
 # From no delay over an hour and a day to a month.
 _DELAYS_MINUTES = (0, 1, 10, 60, 360, 1_440, 10_080, 43_200)
+# The arrival clock looks at this many receipts on either side, within ranges of this many ids.
+_NEIGHBOURS, _IDS_PER_RANGE = 10, 65_536
 
 
 def number_gaps(receipts: DataFrame) -> DataFrame:
-    """The runs of receipt numbers that a till has skipped, which point to lost or suppressed sales.
+    """The runs of receipt numbers that a till has skipped, and the ids that cannot be read as numbers.
+
+    A ``receipt_id`` is a ``series`` followed by a counter. A sale whose number was not exported is not lost, so a
+    restaurant's unnumbered sales between ``paused_at`` and ``resumed_at`` are counted against the gap; each goes to
+    the gap that opened last before it. Only ``unexplained_receipts`` point to lost or suppressed sales.
 
-    A ``receipt_id`` is read as a ``series`` followed by a counter of up to 18 digits; other ids are left
-    out. Each gap names the restaurant and the time of the first receipt after it.
+    ``finding`` is ``gap``, or ``unreadable`` for an id without a counter that fits 64 bits. ``series`` then holds
+    the whole id and ``resumed_at`` its first sale.
     """
-    counter = F.col("counter")
-    ends_in_digit = F.substring("receipt_id", -1, 1).between("0", "9")
-    numbered = receipts.where(ends_in_digit).withColumn("counter", F.regexp_extract("receipt_id", _COUNTER, 0))
-    series = F.left("receipt_id", F.length("receipt_id") - F.length(counter))
-    issued = numbered.groupBy(counter.cast("long").alias("number"), series.alias("series")).agg(
-        F.min(RESTAURANT).alias(RESTAURANT), F.min("date_time").alias("resumed_at")
-    )
-    compared = with_highest_before(issued, ["series", "number"], F.struct("series", "number"), "previous")
-    number, previous = F.col("number"), F.col("previous.number")
-    return compared.where((F.col("series") == F.col("previous.series")) & (number > previous + 1)).select(
+    counter = F.regexp_extract("receipt_id", _COUNTER, 0)
+    number, previous = F.col("number"), F.col("previous")
+    series = F.when(number.isNull(), F.col("receipt_id")).otherwise(F.regexp_replace("receipt_id", _COUNTER, ""))
+    sales = with_usual_restaurant(receipts.select("id", "receipt_id", RESTAURANT, "date_time"))
+    numbered = sales.dropna(subset=["receipt_id"]).withColumn("number", counter.try_cast("long"))
+    first_use = F.min(RESTAURANT).alias(RESTAURANT), F.min("date_time").alias("resumed_at")
+    issued = materialize(numbered.groupBy(series.alias("series"), number).agg(*first_use), "receipt-numbers")
+
+    readable = issued.where(number.isNotNull())
+    compared = with_highest_before(readable, ["series", "number"], F.struct(*issued.columns), "previous")
+    gaps = compared.where((F.col("series") == previous["series"]) & (number - 1 > previous["number"])).select(
         "series",
-        (previous + 1).alias("first_missing"),
+        (previous["number"] + 1).alias("first_missing"),
         (number - 1).alias("last_missing"),
-        (number - previous - 1).alias("missing_receipts"),
-        RESTAURANT,
+        (number - previous["number"] - 1).alias("missing_receipts"),
+        F.coalesce(RESTAURANT, previous[RESTAURANT]).alias(RESTAURANT),
+        previous["resumed_at"].alias("paused_at"),
         "resumed_at",
     )
+    findings = {
+        "gap": _explained(materialize(gaps, "gaps"), sales.where(F.col("receipt_id").isNull())),
+        "unreadable": issued.where(number.isNull()).drop("number"),
+    }
+    return stacked(rows.select(F.lit(finding).alias("finding"), "*") for finding, rows in findings.items())
+
 
+def _explained(gaps: DataFrame, unnumbered: DataFrame) -> DataFrame:
+    gap, time = F.col("latest_gap"), F.col("date_time")
+    opening = F.struct(RESTAURANT, "paused_at", *_GAP, "resumed_at").alias("gap")
+    openings = gaps.select(RESTAURANT, F.col("paused_at").alias("date_time"), F.lit(False).alias("is_sale"), opening)
+    sales = unnumbered.select(RESTAURANT, time, F.lit(True).alias("is_sale"), "id").distinct()
+    events = stacked([openings, sales]).dropna(subset=[RESTAURANT, "date_time"])
+    placed = with_highest_before(events, [RESTAURANT, "date_time", "is_sale", "id", "gap"], F.col("gap"), "latest_gap")
+    within = F.col("is_sale") & (gap[RESTAURANT] == F.col(RESTAURANT)) & (time <= F.coalesce(gap["resumed_at"], time))
+    counts = placed.where(within).groupBy(*(gap[name].alias(name) for name in _GAP)).count()
+    explained = F.least(F.zeroifnull("count"), "missing_receipts")
+    split = {"explained_receipts": explained, "unexplained_receipts": F.col("missing_receipts") - explained}
+    return lookup(gaps, counts, _GAP, "left").withColumns(split).drop("count")
 
-def lateness(receipts: DataFrame, delays_minutes: Sequence[int] = _DELAYS_MINUTES) -> DataFrame:
+
+def lateness(receipts: DataFrame, delays_minutes: Sequence[int] = _DELAYS_MINUTES, fault_days: int = 90) -> DataFrame:
     """For each delay, the receipts and the revenue that a job would miss if it waited only that long.
 
-    Receipts are taken to arrive in the order of their ``id``. One is late by as much as its sale lies
-    before the newest sale that came in ahead of it, which is also how a watermark would judge it. Rows
-    without an id or a time cannot be judged and are left out.
+    Receipts are taken to arrive in the order of their ``id``, at the median time of sale of those that arrive
+    around them, which a few wrong clocks cannot move. One that is more than ``fault_days`` from that time, either
+    way, is counted among the ``clock_faults`` and not judged. Rows without an id or a time are left out.
     """
     arrivals = (
         receipts.dropna(subset=["id", "date_time"])
         .groupBy("id", "date_time")
         .agg(F.count("*").alias("rows"), F.sum(net_cost()).alias("revenue"))
     )
-    judged = with_highest_before(arrivals, ["id", "date_time"], F.col("date_time"), "newest")
-    behind = judged.withColumn("behind", F.col("newest") - F.col("date_time"))
-    missed = []
-    for minutes in delays_minutes:
-        late = F.col("behind") > F.expr(f"INTERVAL {minutes} MINUTES")
-        missed.append(
-            F.struct(
-                F.lit(minutes).alias("delay_minutes"),
-                total(F.when(late, F.col("rows"))).alias("late_rows"),
-                F.try_divide(total(F.when(late, F.col("rows"))), F.sum("rows")).alias("late_share"),
-                total(F.when(late, F.col("revenue"))).alias("late_net_revenue"),
-            )
+    behind, rows = F.col("behind"), F.col("rows")
+    is_sound = F.abs(behind) <= F.expr(f"INTERVAL {fault_days} DAYS")
+
+    def missed(minutes: int) -> Column:
+        late = is_sound & (behind > F.expr(f"INTERVAL {minutes} MINUTES"))
+        return F.struct(
+            F.lit(minutes).alias("delay_minutes"),
+            total(F.when(late, rows)).alias("late_rows"),
+            F.try_divide(total(F.when(late, rows)), F.sum(F.when(is_sound, rows))).alias("late_share"),
+            total(F.when(late, F.col("revenue"))).alias("late_net_revenue"),
+            total(F.when(~is_sound, rows)).alias("clock_faults"),
         )
-    return behind.agg(F.array(*missed).alias("missed")).select(F.inline("missed"))
+
+    judged = _with_arrival_time(arrivals).withColumn("behind", F.col("arrived_at") - F.col("date_time"))
+    return judged.agg(F.array(*map(missed, delays_minutes)).alias("missed")).select(F.inline("missed"))
+
+
+def _with_arrival_time(arrivals: DataFrame) -> DataFrame:
+    """Equally many neighbours count on either side, so that a feed in perfect order is never late."""
+    in_order = Window.partitionBy(F.expr(f"id div {_IDS_PER_RANGE}")).orderBy("id", "date_time")
+    sides = {"before": in_order.rowsBetween(-_NEIGHBOURS, -1), "after": in_order.rowsBetween(1, _NEIGHBOURS)}
+    around = arrivals.withColumns({side: F.collect_list("date_time").over(frame) for side, frame in sides.items()})
+    reach = F.least(F.size("before"), F.size("after"))
+    times = F.slice(F.concat("before", F.array("date_time"), "after"), F.size("before") - reach + 1, 2 * reach + 1)
+    return around.withColumn("arrived_at", F.sort_array(times)[reach])

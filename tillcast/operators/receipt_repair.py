@@ -3,11 +3,10 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillcast.functions.dates import month_start
 from tillcast.functions.geo import cell
 from tillcast.functions.numbers import most_voted
 from tillcast.joins import lookup
-from tillcast.operators.placing import dated_receipts, receipts_of_year
+from tillcast.operators.placing import dated_receipts
 from tillcast.rules import DEFAULT_RULES, Rules
 from tillcast.schemas import PLACE, RESTAURANT
 
@@ -24,6 +23,12 @@ def restaurant_aliases(receipts: DataFrame) -> DataFrame:
     return spellings.select(RESTAURANT, usual.alias("usual_id"), "receipt_rows")
 
 
+def with_usual_restaurant(receipts: DataFrame) -> DataFrame:
+    """The receipts with each restaurant id in its usual spelling."""
+    named = lookup(receipts, restaurant_aliases(receipts).drop("receipt_rows"), [RESTAURANT], "left")
+    return named.withColumn(RESTAURANT, F.col("usual_id")).drop("usual_id")
+
+
 def repair_positions(receipts: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """All receipts, with those outside their restaurant's home cell moved there so that they find its weather.
 
@@ -51,25 +56,29 @@ def repair_positions(receipts: DataFrame, rules: Rules = DEFAULT_RULES) -> DataF
     return judged.withColumns({axis: F.when(moved, home[axis]).otherwise(F.col(axis)) for axis in PLACE}).drop("home")
 
 
-def chain_name_history(receipts: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """The names under which each chain traded in the year, each from a ``first_date`` to a ``last_date``.
+def chain_name_history(receipts: DataFrame, min_run_days: int = 3, max_break_days: int = 365) -> DataFrame:
+    """The names under which each chain has traded, each from a ``first_date`` to a ``last_date``, over all years.
 
-    Only a name that was the most printed in some month counts, which rules out misprints. A day goes to
-    the most printed of those names, and days in a row with one name form a period. Ties go to the lowest name.
+    A day goes to its most printed name, or the lowest on a tie. A name counts where it wins ``min_run_days``
+    trading days in a row, which rules out misprints; a chain without such a run keeps its longest ones. A lone date
+    more than ``max_break_days`` from all the chain's others comes from a reset clock and is set aside.
     """
-    chain, name = "franchise_id", "franchise_name"
-    named = dated_receipts(receipts_of_year(receipts, rules)).dropna(subset=[chain, name])
-    printed = named.groupBy(chain, name, "date").agg(F.count("*").alias("votes"))
-    monthly = printed.groupBy(chain, name, month_start(F.col("date")).alias("month")).agg(F.sum("votes").alias("votes"))
-    established = monthly.groupBy(chain, "month").agg(most_voted(name, "votes").alias(name))
-    days = (
-        lookup(printed, established, [chain, name], "semi")
-        .groupBy(chain, "date")
-        .agg(most_voted(name, "votes").alias(name), F.max("votes").alias("votes"))
-    )
-    in_order = Window.partitionBy(chain).orderBy("date")
-    renamed = days.withColumn("renamed", ~F.col(name).eqNullSafe(F.lag(name).over(in_order)))
-    periods = renamed.withColumn("period_no", F.count_if("renamed").over(in_order).cast("int"))
-    return periods.groupBy(chain, "period_no", name).agg(
-        F.min("date").alias("first_date"), F.max("date").alias("last_date"), F.sum("votes").alias("receipt_rows")
+    chain, name, day = "franchise_id", "franchise_name", F.col("first_date")
+    in_order = Window.partitionBy(chain).orderBy(day)
+
+    def joined_up(spans: DataFrame) -> DataFrame:
+        renamed = spans.withColumn("renamed", ~F.col(name).eqNullSafe(F.lag(name).over(in_order)))
+        periods = renamed.withColumn("period_no", F.count_if("renamed").over(in_order).cast("int"))
+        sums = [F.sum(column).alias(column) for column in ("receipt_rows", "days")]
+        ends = F.min(day).alias("first_date"), F.max("last_date").alias("last_date")
+        return periods.groupBy(chain, "period_no", name).agg(*ends, *sums)
+
+    printed = dated_receipts(receipts).dropna(subset=[chain, name, "date"]).groupBy(chain, name, "date").count()
+    days = printed.groupBy(chain, F.col("date").alias("first_date")).agg(
+        most_voted(name, "count").alias(name), F.max("count").alias("receipt_rows")
     )
+    nearest = F.least(F.datediff(day, F.lag(day).over(in_order)), F.datediff(F.lead(day).over(in_order), day))
+    traded = days.withColumn("break", F.zeroifnull(nearest)).where(F.col("break") <= max_break_days)
+    runs = joined_up(traded.withColumns({"last_date": day, "days": F.lit(1)}))
+    needed = F.least(F.max("days").over(Window.partitionBy(chain)), F.lit(min_run_days))
+    return joined_up(runs.withColumn("needed", needed).where("days >= needed")).drop("days")

@@ -37,7 +37,7 @@ def franchise_name_history(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def receipt_number_gaps(spark: SparkSession, tables: str) -> DataFrame:
-    """List the receipt numbers that each till has skipped."""
+    """List the receipt numbers that each till has skipped, and how many of them no unnumbered sale explains."""
     return feed_audit.number_gaps(read_table(spark, tables, "receipts"))
 
 

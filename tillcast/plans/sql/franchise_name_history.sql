@@ -1,20 +1,22 @@
-WITH named AS (
-    SELECT franchise_id, franchise_name, date_time::DATE AS date, month(date_time) AS month
-    FROM receipts
-    WHERE year(date_time) = 2022 AND franchise_id IS NOT NULL AND franchise_name IS NOT NULL
-), established AS (
-    SELECT franchise_id, franchise_name
-    FROM named
-    GROUP BY franchise_id, month, franchise_name
-    QUALIFY row_number() OVER (PARTITION BY franchise_id, month ORDER BY count(*) DESC, franchise_name) = 1
-), days AS (
+WITH winners AS (
     SELECT franchise_id, franchise_name, date, count(*) AS printed
-    FROM named
-    SEMI JOIN established USING (franchise_id, franchise_name)
+    FROM (SELECT *, date_time::DATE AS date FROM receipts)
+    WHERE date IS NOT NULL AND franchise_id IS NOT NULL AND franchise_name IS NOT NULL
     GROUP BY franchise_id, date, franchise_name
     QUALIFY row_number() OVER (PARTITION BY franchise_id, date ORDER BY count(*) DESC, franchise_name) = 1
+), traded AS (
+    SELECT * FROM winners
+    WINDOW chain AS (PARTITION BY franchise_id ORDER BY date)
+    QUALIFY coalesce(least(date - lag(date) OVER chain, lead(date) OVER chain - date), 0) <= 365
+), runs AS (
+    SELECT *, row_number() OVER (PARTITION BY franchise_id ORDER BY date)
+              - row_number() OVER (PARTITION BY franchise_id, franchise_name ORDER BY date) AS run
+    FROM traded
+), established AS (
+    SELECT * FROM (SELECT *, count(*) OVER (PARTITION BY franchise_id, franchise_name, run) AS run_days FROM runs)
+    QUALIFY run_days >= least(3, max(run_days) OVER (PARTITION BY franchise_id))
 ), compared AS (
-    SELECT *, lag(franchise_name) OVER (PARTITION BY franchise_id ORDER BY date) AS name_before FROM days
+    SELECT *, lag(franchise_name) OVER (PARTITION BY franchise_id ORDER BY date) AS name_before FROM established
 ), periods AS (
     SELECT *,
            count(*) FILTER (franchise_name IS DISTINCT FROM name_before)
