@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tests.support import assert_rows, at, frame, receipt, stated
 from tillcast.functions.dates import pack_date
-from tillcast.models import anomalies, demand, order_size, promo_effect, promo_forecast, segments
+from tillcast.models import anomalies, controls, demand, order_size, promo_effect, promo_forecast, segments
 from tillcast.plans import models as plans
 from tillcast.schemas import INT, RECEIPTS, WEATHER, schema_of
 from tillcast.sources.tables import read_table, read_tables
@@ -184,3 +184,35 @@ def test_the_promotions_effect_is_told_from_that_of_warmth_season_and_weekday(sp
         assert row.ci_low < chains[chain][0] < row.ci_high < row.ci_low + 1.5
         assert row.extra_orders == pytest.approx(row.extra_orders_per_day * row.promo_days)
     assert (by_chain["arctic"].promo_days, by_chain["arctic"].extra_orders_per_day) == (0, None)
+    assert [by_chain[chain].status for chain in chains] == ["sound", "sound", "unidentified"]
+
+
+def test_a_chain_of_small_restaurants_gets_its_row_and_a_misspelt_id_is_no_restaurant(spark):
+    receipts = frame(spark, RECEIPTS, [receipt(restaurant_franchise_id=name) for name in ("R1", "R1", "r1 ", "R2")])
+    effects = promo_effect.promotion_effects(receipts, frame(spark, WEATHER, [(20220701, 10.0, 20.0, 28.0)]))
+    assert_rows(effects.select("franchise_id", "restaurants", "promo_days", "status"), [("F1", 2, 2, "unidentified")])
+
+
+def test_anomaly_scores_fall_smoothly_as_a_restaurant_gains_history(spark):
+    dear = [receipt(restaurant_franchise_id=str(size), total_cost=40.0) for size in range(28, 32) for _ in range(size)]
+    scored = anomalies.score_receipts(frame(spark, RECEIPTS, dear + [receipt()] * 2000)).where("total_cost = 40")
+    weights, scores = np.array(sorted(scored.select("own_weight", "anomaly_score").distinct().collect())).T
+    assert weights == pytest.approx([size / (size + 30) for size in range(28, 32)])
+    assert scores[1:] / scores[:-1] == pytest.approx([0.983] * 3, abs=0.003)
+
+
+@pytest.mark.parametrize("block_size", [2, 500])
+def test_controls_are_the_best_correlated_of_the_same_chain(spark, block_size):
+    orders = {"A": [1, 2, 3, 9], "B": [2, 4, 6], "C": [3, 4, 5], "D": [1, 3, 2], "flat": [2, 2, 2], "young": [1, 2]}
+    receipts = [
+        receipt(restaurant_franchise_id=name, date_time=at(f"2022-07-0{day}"), receipt_id=str(number))
+        | ({"franchise_id": "F2"} if name == "rival" else {})
+        for name, counts in (orders | {"rival": [1, 2, 3], "opposite": [3, 2, 1]}).items()
+        for day, count in enumerate(counts, 1)
+        for number in [0, *range(count)]
+    ]
+    matched = controls.match_controls(frame(spark, RECEIPTS, receipts), 2, min_shared_days=3, block_size=block_size)
+    best = {"A": "BC", "B": "AC", "C": "AB", "D": "AB"}
+    expected = [(own, place, best[own][place - 1], 3, 0.5 if own == "D" else 1.0) for own in best for place in (1, 2)]
+    alone = [(name, 0, None, None, None) for name in ("flat", "young", "rival", "opposite")]
+    assert_rows(matched.drop("franchise_id"), expected + alone)

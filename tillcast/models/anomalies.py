@@ -43,24 +43,31 @@ _RANK_BYTES = 64
 _SHOWN = ("id", "receipt_id", RESTAURANT, "date_time", "total_cost", "discount", "items_count")
 
 
-def score_receipts(receipts: DataFrame, min_history: int = 30) -> DataFrame:
+def score_receipts(receipts: DataFrame, pool_weight: int = 30) -> DataFrame:
     """Every receipt with a score per trait, their combined ``anomaly_score``, and its ``anomaly_rank``.
 
     ``main_reason`` names the trait that scores highest. Rank 1 is the most unusual, and equal scores share
-    a rank. Receipts of an unknown restaurant, or of one with fewer than ``min_history`` rows, are compared
-    with all restaurants together.
+    a rank. Each score blends the comparison with the receipt's own restaurant and that with all restaurants,
+    which count as much as ``pool_weight`` receipts of its own. ``own_weight`` is the restaurant's share in this:
+    0 if it is unknown, and nearer to 1 with every receipt.
     """
     measured = receipts.select(*_SHOWN, _steps().alias("steps"))
     profiles = materialize(_profiles(measured), "receipt-profiles")
-    own = profiles.where(F.col(RESTAURANT).isNotNull() & (F.col("history") >= min_history))
-    own = broadcast_if_small(own.select(RESTAURANT, "profile"), F.octet_length(RESTAURANT) + _PROFILE_BYTES)
+    history, weight = F.col("history"), F.zeroifnull("own_weight")
+    own = profiles.dropna(subset=[RESTAURANT]).withColumn("own_weight", history / (history + pool_weight))
+    own = broadcast_if_small(own.drop("pooled"), F.octet_length(RESTAURANT) + _PROFILE_BYTES)
     pooled = profiles.where("pooled").select("profile").scalar()
-    compared = lookup(measured, own, [RESTAURANT], "left").withColumn("profile", F.coalesce("profile", pooled))
+    compared = lookup(measured, own, [RESTAURANT], "left").withColumn("pool", pooled)
 
-    scores = {name: _distance(name) for name in _AMOUNTS} | {name: _rarity(name) for name in _HABITS}
+    def blended(trait: str) -> Column:
+        score = _distance if trait in _AMOUNTS else _rarity
+        return weight * F.zeroifnull(score("profile", trait)) + (1 - weight) * score("pool", trait)
+
+    scores = {name: blended(name) for name in _TRAITS}
     for name, impossible in _impossible().items():
         scores[name] = F.greatest(scores[name], F.when(impossible, _IMPOSSIBLE_SCORE))
-    scored = compared.select(*_SHOWN, *(score.alias(f"{name}_score") for name, score in scores.items()))
+    named = [score.alias(f"{name}_score") for name, score in scores.items()]
+    scored = materialize(compared.select(*_SHOWN, weight.alias("own_weight"), *named), "receipt-scores")
     columns = {name: F.col(f"{name}_score") for name in scores}
     highest, overall = F.greatest(*columns.values()), F.sqrt(sum(score * score for score in columns.values()))
     combined = scored.withColumns(
@@ -104,14 +111,14 @@ def _step(trait: str) -> Column:
     return F.col("steps")[_TRAITS.index(trait)]
 
 
-def _distance(amount: str) -> Column:
-    low, median, high = (F.col(f"profile.{amount}")[index] for index in range(len(_QUANTILES)))
+def _distance(profile: str, amount: str) -> Column:
+    low, median, high = (F.col(f"{profile}.{amount}")[index] for index in range(len(_QUANTILES)))
     return F.zeroifnull(F.abs(_step(amount) - median) / F.greatest((high - low) / 2, F.lit(_LEAST_SPREAD)))
 
 
-def _rarity(habit: str) -> Column:
+def _rarity(profile: str, habit: str) -> Column:
     """The distance at which a normal density is as far below its peak as this step is below the fullest."""
-    rows = F.col(f"profile.{habit}")
+    rows = F.col(f"{profile}.{habit}")
     return F.sqrt(F.log((F.array_max(F.map_values(rows)) + 1) / (rows[_step(habit)] + 1)) * 2)
 
 

@@ -25,13 +25,14 @@ from tillcast.functions.orders import promo_applies
 from tillcast.joins import lookup
 from tillcast.operators import placing
 from tillcast.operators.receipt_quality import restaurant_directory
+from tillcast.operators.receipt_repair import with_usual_restaurant
 from tillcast.rules import DEFAULT_RULES, Rules
 from tillcast.schemas import PLACE, PLACE_DAY, RESTAURANT, RESTAURANT_DAY
 from tillcast.sources.workspace import materialize
 
 # The promotion comes first and the outcome last; the solver relies on that order.
 _TERMS = ("promotion", "warmth", "warmth_above", "season_sin", "season_cos", "orders")
-# With fewer weeks than this on either side of the threshold, no interval could be trusted.
+# With fewer weeks than this on either side of the threshold, an interval is only a rough guide.
 _MIN_WEEKS = 5
 
 
@@ -40,21 +41,22 @@ def promotion_effects(
     weather: DataFrame,
     bandwidth_c: float = 8.0,
     confidence: float = 0.95,
-    min_receipts: int = 30,
     rules: Rules = DEFAULT_RULES,
 ) -> DataFrame:
     """One row per chain with the promotion's ``extra_orders_per_day`` in each of its restaurants.
 
     ``ci_low`` and ``ci_high`` bound that estimate, and ``extra_orders`` with its own bounds is the same for
     all ``promo_days`` of the chain's restaurants together. The uncertainty comes from leaving out one week
-    at a time, since restaurants share their weather and neighbouring days are alike. Estimates are null
-    for a chain with too few days on either side of the threshold.
+    at a time, since restaurants share their weather and neighbouring days are alike.
+
+    ``status`` is ``sound``; or ``few_weeks`` if the estimate rests on few weeks on one side of the threshold, with
+    no interval if on only one; or ``unidentified``, without an estimate, if the chain's days cannot tell the
+    promotion from warmth, season and weekday.
 
     Args:
         bandwidth_c: Only days within this many degrees of the threshold are compared.
-        min_receipts: An id with fewer receipts in the year is taken for a typing error, not a restaurant.
     """
-    days = materialize(trading_days(receipts, weather, min_receipts, rules), "trading-days")
+    days = materialize(trading_days(receipts, weather, rules), "trading-days")
     promo, margin = promo_applies("max_tmpr_c", rules), F.col("max_tmpr_c") - rules.promo_temperature
     near = F.abs(margin) < bandwidth_c
     chains = days.groupBy("franchise_id").agg(
@@ -78,24 +80,24 @@ def promotion_effects(
     effects = lookup(chains, _solve(_weekly_products(terms)), ["franchise_id"], "left")
 
     effect = F.col("extra_orders_per_day")
-    reach = F.col("std_error") * _student_quantile((1 + confidence) / 2, F.col("weeks") - 1)
-    bounded = effects.withColumns({"ci_low": effect - reach, "ci_high": effect + reach})
+    reach = F.col("std_error") * _student_quantile((1 + confidence) / 2, F.nullifzero(F.col("weeks") - 1))
+    status = F.when(effect.isNull(), "unidentified").when(F.col("weeks") < _MIN_WEEKS, "few_weeks").otherwise("sound")
+    bounded = effects.withColumns({"status": status, "ci_low": effect - reach, "ci_high": effect + reach})
     totals = {"extra_orders": effect, "extra_orders_low": F.col("ci_low"), "extra_orders_high": F.col("ci_high")}
     return bounded.withColumns({name: per_day * F.col("promo_days") for name, per_day in totals.items()}).drop("weeks")
 
 
-def trading_days(receipts: DataFrame, weather: DataFrame, min_receipts: int, rules: Rules = DEFAULT_RULES) -> DataFrame:
+def trading_days(receipts: DataFrame, weather: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Each restaurant's distinct ``orders`` on every day with weather between its first and last sale.
 
     Days without a sale count as 0, since leaving them out would flatter slow weather. Chain and cell come
     from the restaurant's directory record, so a drifting position cannot move a sale to other weather.
+    Misspelt ids count towards the restaurant that they stand for.
     """
-    sold = placing.receipts_of_year(receipts, rules)
+    sold = with_usual_restaurant(placing.receipts_of_year(receipts, rules))
     directory = restaurant_directory(sold, rules).dropna(subset=["franchise_id"])
     span = F.sequence(F.col("first_sale").cast("date"), F.col("last_sale").cast("date"))
-    calendar = directory.where(F.col("receipt_rows") >= min_receipts).select(
-        "franchise_id", RESTAURANT, *PLACE, F.explode(span).alias("date")
-    )
+    calendar = directory.select("franchise_id", RESTAURANT, *PLACE, F.explode(span).alias("date"))
     with_weather = lookup(calendar, placing.daily_highs(placing.weather_of_year(weather, rules), rules), PLACE_DAY)
     orders = placing.dated_receipts(sold).groupBy(*RESTAURANT_DAY).agg(F.count_distinct("receipt_id").alias("orders"))
     return lookup(with_weather, orders, RESTAURANT_DAY, "left").fillna({"orders": 0})
@@ -127,7 +129,7 @@ def _weekly_products(terms: DataFrame) -> DataFrame:
 
 def _solve(weekly: DataFrame) -> DataFrame:
     """Each chain's effect and its jackknife standard error, from the at most 54 rows that it has here."""
-    size, min_weeks = len(_TERMS), _MIN_WEEKS
+    size = len(_TERMS)
 
     def solve_chain(weeks: pd.DataFrame) -> pd.DataFrame:
         by_week = np.stack(weeks["products"]).reshape(-1, size, size)
@@ -146,7 +148,7 @@ def _solve(weekly: DataFrame) -> DataFrame:
                 "std_error": effects[1:].std() * np.sqrt(len(weeks) - 1),
             }
         )
-        return solved if identified and usable_weeks >= min_weeks else solved.iloc[:0]
+        return solved if identified else solved.iloc[:0]
 
     schema = "franchise_id string, weeks long, extra_orders_per_day double, std_error double"
     return weekly.groupBy("franchise_id").applyInPandas(solve_chain, schema)

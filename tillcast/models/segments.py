@@ -5,7 +5,9 @@ MLlib's does: no segment is empty, each centre is exactly the mean of its member
 depend on partitioning. Each step is one aggregation that returns at most one row per segment.
 """
 
+import logging
 import math
+from itertools import count
 
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
@@ -16,6 +18,8 @@ from tillcast.rules import DEFAULT_RULES, Rules
 from tillcast.schemas import RESTAURANT
 from tillcast.sources.workspace import materialize
 
+log = logging.getLogger(__name__)
+
 Centre = tuple[float, ...]
 
 _SHARES = {"Tiny": "tiny_share", "Small": "small_share", "Medium": "medium_share", "Large": "large_share"}
@@ -41,15 +45,18 @@ def segment_restaurants(
     """
     mixes = materialize(order_mix(receipts, rules), "order-mix")
     centres: list[Centre] = []
-    while True:
+    # Every pass that does not end the loop lowers the total squared distance by a fixed amount, so it does end.
+    for step in count(1):
         centres = _topped_up(mixes, centres, segments)
         if not centres:
             return mixes.withColumns({"segment": F.lit(1), "distance": F.lit(0.0)})
         assigned = mixes.withColumn("nearest", _nearest(centres))
         groups = _summaries(assigned)
         means = [tuple(group.mean) for group in groups]
+        moved = max(map(math.dist, means, centres))
+        log.info("Pass %d has %d segments, whose centres moved by up to %.4f", step, len(means), moved)
         # If no centre moves by half the tolerance, none can overtake another by the whole of it.
-        if len(means) == len(centres) and max(map(math.dist, means, centres)) < tolerance / 2:
+        if len(means) == len(centres) and moved < tolerance / 2:
             break
         centres = means
 

@@ -4,7 +4,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillcast.models import anomalies, demand, order_size, promo_effect, promo_forecast, segments
+from tillcast.models import anomalies, controls, demand, order_size, promo_effect, promo_forecast, segments
 from tillcast.rules import DEFAULT_RULES
 from tillcast.sources.tables import read_table, read_tables
 
@@ -45,3 +45,8 @@ def score_receipt_anomalies(spark: SparkSession, tables: str) -> DataFrame:
 def promo_causal_effect(spark: SparkSession, tables: str) -> DataFrame:
     """Estimate each chain's extra orders from the promotion itself, with 95% confidence intervals."""
     return promo_effect.promotion_effects(*read_tables(spark, tables, "receipts", "weather"))
+
+
+def match_control_restaurants(spark: SparkSession, tables: str, min_shared_days: int = 28) -> DataFrame:
+    """Find for each restaurant the three of its chain whose daily orders move most like its own."""
+    return controls.match_controls(read_table(spark, tables, "receipts"), min_shared_days=min_shared_days)
