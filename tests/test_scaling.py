@@ -77,6 +77,15 @@ def test_a_hot_key_is_spread_over_many_tasks(spark, skewed, as_if_large, operato
     assert tasks.value_counts().max() < ROWS / 10
 
 
+def test_a_salted_join_needs_no_tuning_of_the_session(spark, skewed, as_if_large):
+    folder, weather = skewed
+    with session_settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        matched = last_known_weather(spark.read.parquet(folder), weather).withColumn("task", F.spark_partition_id())
+        rows = matched.toPandas()
+    assert rows["avg_tmpr_c"].count() == len(rows) == ROWS
+    assert rows["task"].value_counts().max() < ROWS / 7
+
+
 def test_a_hot_key_is_also_spread_within_a_micro_batch(spark, tmp_path, skewed, as_if_large):
     folder, weather = skewed
     job = LiveEnrichment(spark, str(tmp_path), weather)

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillcast.functions.orders import largest_size_sold, most_frequent_size, size_counts
-from tillcast.joins import lookup
+from tillcast.joins import lookup, salted_lookup
 from tillcast.operators.placing import enriching_weather, sales
 from tillcast.rules import DEFAULT_RULES, Rules
 from tillcast.schemas import PLACE_DAY, RESTAURANT, RESTAURANT_DAY, SIZE_COLUMNS
@@ -40,8 +40,9 @@ def restaurant_days(receipts: DataFrame, weather: DataFrame, rules: Rules = DEFA
     Repeated rows in either table change nothing, which makes this the base for comparisons and models.
     """
     highs = enriching_weather(weather, rules).groupBy(*PLACE_DAY).agg(F.max("avg_tmpr_c").alias("high"))
+    known = sales(receipts.dropna(subset=[RESTAURANT]), rules).select(RESTAURANT, "receipt_id", *PLACE_DAY)
     # An outer join, filtered at the end, leaves the planner no way to broadcast the receipts.
-    sold = lookup(sales(receipts.dropna(subset=[RESTAURANT]), rules), highs, PLACE_DAY, "left")
+    sold = salted_lookup(known, highs, PLACE_DAY, "left")
     matched_id = F.when(F.col("high").isNotNull(), F.col("receipt_id"))
     days = sold.groupBy(*RESTAURANT_DAY).agg(
         F.max("high").alias("max_tmpr_c"), F.count_distinct(matched_id).alias("orders")

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tillcast.functions.dates import packed_in_period
 from tillcast.functions.geo import cell
 from tillcast.functions.orders import promo_applies
-from tillcast.joins import lookup, stacked
+from tillcast.joins import lookup, salted_lookup, stacked
 from tillcast.operators import placing
 from tillcast.operators.enrichment import MEAN_DECIMALS
 from tillcast.rules import DEFAULT_RULES, Rules
@@ -43,7 +43,7 @@ def last_known_weather(
     ).withColumn("date", F.date_add("weather_date", "age_days"))
 
     sales = placing.sales(receipts, rules).select("id", "receipt_id", *PLACE_DAY)
-    matched = lookup(sales, carried, PLACE_DAY, "left").drop(*PLACE)
+    matched = salted_lookup(sales, carried, PLACE_DAY, "left").drop(*PLACE)
     return matched.withColumn("promo_cold_drinks", promo_applies(rules=rules))
 
 
