@@ -10,16 +10,21 @@ from tests.support import assert_as_stated, assert_rows, at, frame, reading, rec
 from tillcast.schemas import RECEIPTS, TEXT_LINES, WEATHER, WEATHER_REVISIONS
 from tillcast.sources.batch_tables import KeyedTable
 from tillcast.sources.dropped_files import watch_dropped_files
-from tillcast.sources.file_streams import Inbox, watch_parquet
+from tillcast.sources.file_streams import Inbox, watch_parquet, watch_text
 from tillcast.sources.tables import TABLE_SCHEMAS, read_table
-from tillcast.streaming import receipts as receipt_jobs
 from tillcast.streaming.csv_drops import CsvIntake
 from tillcast.streaming.receipts import LiveEnrichment, LiveOrderStats, PromotionMatches, ReceiptDeduplication
 from tillcast.streaming.replay import replay
 from tillcast.streaming.service_periods import ServicePeriods
 from tillcast.streaming.weather import PromotionSwitches, WeatherUpserts
 from tillcast.streaming.word_sketches import FrequentWords, VocabularyGrowth
-from tillcast.streaming.words import ArrivalWordCounts, RunningWordTotals, SendingWordCounts, SlidingTopWords
+from tillcast.streaming.words import (
+    ArrivalWordCounts,
+    FileWordCounts,
+    RunningWordTotals,
+    SendingWordCounts,
+    SlidingTopWords,
+)
 
 # The SQL statement of each job's result, with the job and the tables that it takes as streams.
 JOBS = {
@@ -161,14 +166,40 @@ def test_an_older_revision_never_overwrites_a_newer_one(spark, tmp_path):
     assert_rows(job.result(), [(20220701, 10.0, 20.0, None, 1, "updated")])
 
 
-def test_copies_are_also_dropped_from_a_batch_too_large_to_broadcast(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(receipt_jobs, "BROADCAST_LIMIT_BYTES", 0)
-    rows = [receipt(), receipt(date_time=None), receipt(city=None), receipt(city="Port Ash ")]
+def test_copies_are_dropped_across_batches_but_near_copies_stay(spark, tmp_path):
+    rows = [receipt(lat=0.0), receipt(date_time=None), receipt(city=None), receipt(city="Port Ash ")]
     job = ReceiptDeduplication(spark, str(tmp_path / "job"))
-    feed(job, tmp_path, RECEIPTS, rows[:3], rows * 2)
+    feed(job, tmp_path, RECEIPTS, rows[:3], [*rows, *rows, receipt(lat=-0.0)])
     assert_rows(job.result(), [row.values() for row in rows])
 
 
+def test_a_fresh_checkpoint_on_a_table_of_one_batch_is_refused(spark, tmp_path):
+    job = ArrivalWordCounts(spark, str(tmp_path / "job"))
+    feed(job, tmp_path, TEXT_LINES, [text_line("first")])
+    job.checkpoint = str(tmp_path / "fresh")
+    with pytest.raises(StreamingQueryException, match="checkpoint lost"):
+        feed(job, tmp_path, TEXT_LINES, [text_line("second")])
+
+
+def test_partitions_whose_files_share_a_name_are_still_stopped_midway(spark, tmp_path):
+    (tmp_path / "lines").mkdir()
+    for sender in ("a b", "c,d", "e%3A", "f", "g"):
+        write_parts(tmp_path / "lines" / f"sender={sender}", TEXT_LINES, [[text_line("tea")]])
+    job = ArrivalWordCounts(spark, str(tmp_path / "job"))
+    replay(job, str(tmp_path / "lines"))
+    assert_rows(job.counts.scan(job.counts.batches()).select("batch", "occurrences"), [(0, 2), (1, 3)])
+
+
+def test_raw_text_files_are_counted_apart_and_once(spark, tmp_path):
+    (tmp_path / "inbox").mkdir()
+    for name, text in {"a.txt": "\ufefftea tea\r\n\rhot", "b.txt": "tea\n", "c.txt": "  \n"}.items():
+        (tmp_path / "inbox" / name).write_bytes(text.encode())
+    job, lines = FileWordCounts(spark, str(tmp_path / "job")), watch_text(spark, Inbox(str(tmp_path / "inbox")))
+    crash_after_second_batch(job, lines)
+    job.run(lines)
+    assert_rows(job.result(), [("a.txt", "tea", 2), ("a.txt", "", 1), ("a.txt", "hot", 1), ("b.txt", "tea", 1)])
+
+
 def test_late_and_untimed_lines_are_set_aside(spark, tmp_path):
     lines = [text_line("kept", "12:00:10", "12:00"), text_line("late", "12:00:10.001", "12:00"), text_line("untimed")]
     job = SendingWordCounts(spark, str(tmp_path / "job"))

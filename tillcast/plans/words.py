@@ -1,14 +1,24 @@
 """Word counts. The text feed is replayed as a stream, with a stop and a restart on the way."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from tillcast.functions.dates import format_time
 from tillcast.operators.word_counts import count_document_words, word_bursts
+from tillcast.sources.deliveries import deliver_text
+from tillcast.sources.file_streams import Inbox, watch_text
 from tillcast.sources.tables import on_all_cores, read_table, table_path
 from tillcast.sources.workspace import session_folder
 from tillcast.streaming.base import StreamJob
-from tillcast.streaming.replay import replay
+from tillcast.streaming.replay import backlog_batch_size, replay
 from tillcast.streaming.word_sketches import FrequentWords, VocabularyGrowth
-from tillcast.streaming.words import ArrivalWordCounts, RunningWordTotals, SendingWordCounts, SlidingTopWords
+from tillcast.streaming.words import (
+    ArrivalWordCounts,
+    FileWordCounts,
+    RunningWordTotals,
+    SendingWordCounts,
+    SlidingTopWords,
+)
 
 
 def word_count_stream(spark: SparkSession, tables: str) -> DataFrame:
@@ -16,6 +26,16 @@ def word_count_stream(spark: SparkSession, tables: str) -> DataFrame:
     return _replay_feed(ArrivalWordCounts, spark, tables)
 
 
+def word_count_text_files(spark: SparkSession, tables: str) -> DataFrame:
+    """Deliver the text feed as one raw text file per minute, and count the words of each file as it arrives."""
+    folder = session_folder(spark, "words")
+    inbox, job = Inbox(f"{folder}/inbox", backlog_batch_size(spark)), FileWordCounts(spark, folder)
+    name = format_time(F.col("received_at"), "yyyy-MM-dd-HHmm'.txt'")
+    deliver_text(read_table(spark, tables, "text_lines"), name, "line_id", inbox.path)
+    job.run(watch_text(spark, inbox))
+    return job.result()
+
+
 def word_count_documents(spark: SparkSession, tables: str) -> DataFrame:
     """Count the words of all stored documents by the same rules as the live feed."""
     return count_document_words(on_all_cores(read_table(spark, tables, "documents")))

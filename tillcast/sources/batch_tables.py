@@ -111,10 +111,6 @@ class VersionedTable:
     def __init__(self, spark: SparkSession, path: str, schema: StructType):
         self._versions = BatchTable(spark, path, schema)
 
-    def exists(self) -> bool:
-        """Whether there is a complete version."""
-        return bool(self._versions.batches())
-
     def publish(self, rows: DataFrame) -> None:
         """Store ``rows``, which may be derived from the current version, as the next version."""
         self._versions.append(rows)
@@ -123,10 +119,6 @@ class VersionedTable:
         """The newest complete version, or no rows if there is none."""
         return self._versions.scan(self._versions.batches()[-1:]).drop("batch")
 
-    def read_first(self) -> DataFrame:
-        """The oldest complete version, or no rows if there is none."""
-        return self._versions.scan(self._versions.batches()[:1]).drop("batch")
-
 
 class KeyedTable:
     """A table with one row per key, kept current by upserts.

@@ -1,6 +1,6 @@
 """Typed CSV files with headers, written so that every value is read back as it was."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.types import StructField, StructType
 
 from tillcast.schemas import STRING, TIME
@@ -55,7 +55,12 @@ def write_csv(
     Args:
         rows_per_file: Start a further file whenever one has reached this many rows.
     """
+    spread = rows.repartition(files) if files else rows
+    csv_writer(spread).mode(mode).option("maxRecordsPerFile", rows_per_file or 0).save(path)
+
+
+def csv_writer(rows: DataFrame) -> DataFrameWriter:
+    """A writer of ``rows`` as CSV with headers."""
     # The writer's own time format stops at milliseconds; a cast keeps every digit.
     times = {field.name: rows[field.name].cast("string") for field in rows.schema if field.dataType == TIME}
-    spread = rows.repartition(files) if files else rows
-    spread.withColumns(times).write.mode(mode).options(**WRITE_OPTIONS, maxRecordsPerFile=rows_per_file or 0).csv(path)
+    return rows.withColumns(times).write.format("csv").options(**WRITE_OPTIONS)

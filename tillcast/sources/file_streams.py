@@ -61,6 +61,9 @@ def watch_csv(spark: SparkSession, inbox: Inbox, schema: StructType) -> DataFram
 
 
 def watch_text(spark: SparkSession, inbox: Inbox) -> DataFrame:
-    """The ``line``s of arriving text files. ``received_at`` is when the file was written, in the session's zone."""
-    received_at = F.col("_metadata.file_modification_time").cast("timestamp_ntz")
-    return inbox.reader(spark).text(inbox.path).select(received_at.alias("received_at"), F.col("value").alias("line"))
+    """The ``line``s of arriving text files, with their ``file_name``.
+
+    ``received_at`` is when the file was written, in the session's zone, so it is the same for all its lines.
+    """
+    received_at = F.col("_metadata.file_modification_time").cast("timestamp_ntz").alias("received_at")
+    return inbox.reader(spark).text(inbox.path).select(received_at, F.col("value").alias("line"), "_metadata.file_name")

@@ -9,6 +9,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
 from tillcast.session import session_settings, still_unset
+from tillcast.sources import filesystem
 
 log = logging.getLogger(__name__)
 
@@ -53,6 +54,7 @@ class StreamJob(ABC):
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
+        self.folder = folder
         self.checkpoint = f"{folder}/checkpoint"
 
     def run(self, *streams: DataFrame, every: str | None = None) -> None:
@@ -82,12 +84,27 @@ class StreamJob(ABC):
 
     def _apply_and_log(self, rows: DataFrame, batch: int) -> None:
         started = time.monotonic()
+        self._claim_tables()
         self.apply_batch(rows, batch)
         log.info("%s stored batch %d in %.1f s", type(self).__name__, batch, time.monotonic() - started)
 
+    def _claim_tables(self) -> None:
+        """A fresh checkpoint numbers its batches from 0 again, and tables would skip those as already stored."""
+        claim = f"_query-{self.spark.sparkContext.getLocalProperty('sql.streaming.queryId')}"
+        owners = [path.rpartition("/")[2] for path in filesystem.glob(self.spark, f"{self.folder}/_query-*")]
+        if not owners:
+            filesystem.create_file(self.spark, f"{self.folder}/{claim}")
+        elif owners != [claim]:
+            raise RuntimeError(f"{self.folder} holds the tables of another stream; was the checkpoint lost?")
+
+
+def read_to_the_end(rows: DataFrame) -> None:
+    """Spark commits the state of a replayed batch only if its rows are read, even when they are stored already."""
+    rows.write.format("noop").mode("append").save()
+
 
 class StatefulStreamJob(StreamJob):
-    """A stream job whose ``prepare`` aggregates in Spark's state store and hands on the changed groups."""
+    """A stream job whose ``prepare`` keeps its memory in Spark's state store and hands on what has changed."""
 
     output_mode = "update"
 

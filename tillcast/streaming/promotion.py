@@ -1,14 +1,22 @@
 """The promotion stream: CSV files of enriched receipts in, CSV files flagged for cold drinks out."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter
 
+from tillcast.functions.orders import promo_applies
+from tillcast.joins import small_table
 from tillcast.operators.enrichment import flag_promotions
 from tillcast.rules import DEFAULT_RULES, Rules
 from tillcast.schemas import ENRICHED, PROMOTIONS
+from tillcast.session import session_settings
+from tillcast.sources import filesystem
 from tillcast.sources.csv_files import WRITE_OPTIONS, read_csv
 from tillcast.sources.file_streams import Inbox, watch_csv
 from tillcast.streaming.base import await_stream, start_stream
 
+_ACCOUNT = "batch_no long, file_name string, output_rows long, promo_rows long, file_deleted boolean"
+
 
 def run_promotion_stream(
     spark: SparkSession,
@@ -28,9 +36,40 @@ def run_promotion_stream(
         as_parquet: Write Parquet files instead of CSV files with headers.
     """
     flagged = flag_promotions(watch_csv(spark, inbox, ENRICHED), rules)
-    writer = flagged.writeStream.outputMode("append").option("path", output)
-    writer = writer.format("parquet") if as_parquet else writer.format("csv").options(**WRITE_OPTIONS)
-    await_stream(start_stream(writer, checkpoint, every))
+    await_stream(start_stream(_appending(flagged, output, as_parquet), checkpoint, every))
+
+
+def drain_inbox(
+    spark: SparkSession, inbox: Inbox, output: str, checkpoint: str, rules: Rules = DEFAULT_RULES
+) -> DataFrame:
+    """Run the stream on the files that are waiting, and account for each batch as Spark measured it.
+
+    A batch of several files lists their names with commas between. Spark cleans up when it moves on, so the last
+    batch's files may not be deleted yet.
+    """
+    arriving = watch_csv(spark, inbox, ENRICHED).withColumn("file_name", F.col("_metadata.file_name"))
+    files = F.array_join(F.sort_array(F.collect_set("file_name")), "/")
+    measures = files.alias("files"), F.count("*").alias("rows"), F.count_if(promo_applies(rules=rules)).alias("promo")
+    flagged = flag_promotions(arriving.observe("batch", *measures), rules)
+
+    def waiting() -> set[str]:
+        return {path.rpartition("/")[2] for path in filesystem.glob(spark, f"{inbox.path}/*")}
+
+    # Keep every batch's report, and delete on the stream's own thread so that it is done when the stream ends.
+    settings = {
+        "spark.sql.streaming.numRecentProgressUpdates": str(len(waiting()) + 100),
+        "spark.sql.streaming.fileSource.cleaner.numThreads": "0",
+    }
+    with session_settings(spark, settings):
+        query = start_stream(_appending(flagged, output), checkpoint)
+        await_stream(query)
+    left, account = waiting(), []
+    for progress in query.recentProgress:
+        names, rows, promo_rows = progress.observedMetrics.get("batch", ("", 0, 0))
+        if names:
+            deleted = left.isdisjoint(names.split("/"))
+            account.append((progress.batchId, names.replace("/", ","), rows, promo_rows, deleted))
+    return small_table(spark, account, _ACCOUNT)
 
 
 def read_promotions(spark: SparkSession, output: str, as_parquet: bool = False) -> DataFrame:
@@ -38,3 +77,8 @@ def read_promotions(spark: SparkSession, output: str, as_parquet: bool = False)
     if as_parquet:
         return spark.read.schema(PROMOTIONS).parquet(output)
     return read_csv(spark, output, PROMOTIONS, multiline=True)
+
+
+def _appending(flagged: DataFrame, output: str, as_parquet: bool = False) -> DataStreamWriter:
+    writer = flagged.writeStream.outputMode("append").option("path", output)
+    return writer.format("parquet") if as_parquet else writer.format("csv").options(**WRITE_OPTIONS)

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillcast.functions.orders import largest_size_sold, promo_applies
-from tillcast.joins import BROADCAST_LIMIT_BYTES, lookup, stacked
+from tillcast.joins import lookup, stacked
 from tillcast.operators import placing
 from tillcast.operators.enrichment import match_weather
 from tillcast.operators.order_stats import daily_order_stats
@@ -31,7 +31,8 @@ from tillcast.schemas import (
 )
 from tillcast.sources.batch_tables import BatchTable, KeyedTable
 from tillcast.sources.date_spans import DateSpans
-from tillcast.streaming.base import StreamJob
+from tillcast.sources.partitioned_tables import PartitionedTable, week_number
+from tillcast.streaming.base import StatefulStreamJob, StreamJob, read_to_the_end
 
 _IDENTITY = schema_of(id=LONG, receipt_id=STRING, restaurant_franchise_id=STRING)
 _PRICED = schema_of(
@@ -47,8 +48,6 @@ _PRICED = schema_of(
 _SALE = schema_of(_IDENTITY, date_time=TIME, lat=DOUBLE, lng=DOUBLE)
 _READING = schema_of(station_lat=DOUBLE, station_lng=DOUBLE, avg_tmpr_c=DOUBLE)
 
-_BYTES_PER_HASH = 16
-
 # A DataFrame keeps to the files that it was made from. For a job that runs while weather is still being
 # added, give a function that reads the table; it is called for every micro-batch.
 StoredWeather = DataFrame | Callable[[], DataFrame]
@@ -107,44 +106,41 @@ class LiveOrderStats(StreamJob):
         return self.table.read()
 
 
-class ReceiptDeduplication(StreamJob):
+class ReceiptDeduplication(StatefulStreamJob):
     """Stores the first occurrence of each receipt row and drops its copies, however much later they come.
 
-    The output is also the memory. A copy has the same ``date_time`` as its original, so a micro-batch is
-    compared with only the dates that it has rows for.
+    Each row is looked up in Spark's state store, so the work of a micro-batch follows its own size.
     """
 
     inputs = (RECEIPTS,)
+    output_mode = "append"
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self.table = BatchTable(spark, f"{folder}/receipts", RECEIPTS, dated_by=F.col("date_time"))
+        self.table = BatchTable(spark, f"{folder}/receipts", RECEIPTS)
+
+    def prepare(self, stream: DataFrame) -> DataFrame:
+        # The store compares bytes, and adding zero makes those of -0.0 and 0.0 the same.
+        values = [F.col(field.name) + 0.0 if field.dataType == DOUBLE else F.col(field.name) for field in RECEIPTS]
+        return stream.withColumn("whole_row", F.struct(*values)).dropDuplicates(["whole_row"])
 
     def apply_batch(self, rows: DataFrame, batch: int) -> None:
-        both = stacked([rows, self._possible_originals(rows, batch).withColumn("stored", F.lit(True))])
-        distinct = both.groupBy(*RECEIPTS.names).agg(F.count("stored").alias("stored"))
-        self.table.write(distinct.where(F.col("stored") == 0), batch)
+        if self.table.has(batch):
+            read_to_the_end(rows)
+        else:
+            self.table.write(rows, batch)
 
     def result(self) -> DataFrame:
         """Every distinct row so far."""
         return self.table.read()
 
-    def _possible_originals(self, rows: DataFrame, batch: int) -> DataFrame:
-        if not self.table.batches(before=batch):
-            return self.table.read(before=batch)
-        stored = self.table.read(before=batch, dates=self.table.dates_of(rows))
-        if rows.count() * _BYTES_PER_HASH > BROADCAST_LIMIT_BYTES:
-            return stored
-        # A small batch must not cost a shuffle of whole weeks: its hashes sift them during the scan.
-        row_hash = F.xxhash64(*RECEIPTS.names).alias("row_hash")
-        return lookup(stored.select("*", row_hash), F.broadcast(rows.select(row_hash)), ["row_hash"], "semi")
-
 
 class PromotionMatches(StreamJob):
     """Pairs a stream of receipts with a stream of promotion weather, whichever of the two comes first.
 
-    Both sides are stored as they arrive. A batch then adds the pairs of its new receipts with all readings
-    and of its new readings with the earlier receipts, so each pair is issued exactly once.
+    Each side is stored as it arrives, by week and in the order of date and cell. A batch then adds the pairs of
+    its new receipts with all readings and of its new readings with the earlier receipts, so each pair is issued
+    exactly once. It reads back only the dates that it has rows for.
     """
 
     inputs = (_SALE, WEATHER)
@@ -152,9 +148,10 @@ class PromotionMatches(StreamJob):
     def __init__(self, spark: SparkSession, folder: str, rules: Rules = DEFAULT_RULES):
         super().__init__(spark, folder)
         self.rules = rules
-        self.arrivals = BatchTable(
-            spark, f"{folder}/arrivals", schema_of(_SALE, _READING, date=DATE), dated_by=F.col("date")
-        )
+        week = week_number(F.col("date"))
+        self.sales = PartitionedTable(spark, f"{folder}/sales", schema_of(_SALE, date=DATE), week, PLACE_DAY)
+        placed = schema_of(_READING, date=DATE, lat=DOUBLE, lng=DOUBLE)
+        self.readings = PartitionedTable(spark, f"{folder}/readings", placed, week, PLACE_DAY)
         self.matches = BatchTable(spark, f"{folder}/matches", schema_of(_SALE, _READING))
 
     def prepare(self, receipts: DataFrame, weather: DataFrame) -> DataFrame:
@@ -164,11 +161,18 @@ class PromotionMatches(StreamJob):
         return sales.unionByName(placing.placed_weather(stations, self.rules), allowMissingColumns=True)
 
     def apply_batch(self, rows: DataFrame, batch: int) -> None:
-        self.arrivals.write(rows, batch)
-        is_sale, new = F.col("avg_tmpr_c").isNull(), self.arrivals.scan([batch])
-        new_sales, new_readings = new.where(is_sale), new.where(~is_sale)
-        readings = self.arrivals.read(before=batch + 1, dates=self.arrivals.dates_of(new_sales)).where(~is_sale)
-        earlier_sales = self.arrivals.read(before=batch, dates=self.arrivals.dates_of(new_readings)).where(is_sale)
+        is_sale, day = F.col("avg_tmpr_c").isNull(), F.col("date")
+        new_sales, new_readings = rows.where(is_sale), rows.where(~is_sale)
+        self.sales.write(new_sales, batch)
+        self.readings.write(new_readings, batch)
+        # At most two rows for each day of the year.
+        touched = rows.select(is_sale, week_number(day), day).distinct().collect()
+
+        def partners(table: PartitionedTable, of_sales: bool, before: int) -> DataFrame:
+            weeks = {date: week for side, week, date in touched if side == of_sales}
+            return table.read(set(weeks.values()), before).where(day.isin(list(weeks)))
+
+        readings, earlier_sales = partners(self.readings, True, batch + 1), partners(self.sales, False, batch)
         self.matches.write(stacked([_pairs(new_sales, readings), _pairs(earlier_sales, new_readings)]), batch)
 
     def result(self) -> DataFrame:

@@ -4,11 +4,13 @@ import math
 import re
 from collections.abc import Iterator
 from contextlib import ExitStack, contextmanager
-from dataclasses import replace
+from urllib.parse import unquote, urlparse
 
+from py4j.java_collections import JavaArray
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from tillcast.sources import filesystem
 from tillcast.sources.file_streams import Inbox, watch_parquet
 from tillcast.sources.workspace import scratch_folder
 from tillcast.streaming.base import StreamJob
@@ -42,18 +44,31 @@ def backlog_batch_size(spark: SparkSession) -> int:
 def _trial_and_rest(spark: SparkSession, table: str, schema: StructType) -> Iterator[list[DataFrame]]:
     """Two streams of a table: of its leading files, and of all its files."""
     with _in_several_files(spark, table, schema) as folder:
-        names = sorted(file.rpartition("/")[2] for file in spark.read.schema(schema).parquet(folder).inputFiles())
-        leading = (re.sub(r"[^\w.-]", "?", name) for name in names[: min(len(names) // 2, _MOST_TRIAL_FILES)])
-        whole = Inbox(folder, backlog_batch_size(spark))
-        trial = replace(whole, names="{" + ",".join(leading) + "}")
-        yield [watch_parquet(spark, inbox, schema) for inbox in (trial, whole)]
+        inbox = Inbox(folder, backlog_batch_size(spark))
+        reader = inbox.reader(spark).schema(schema).option("basePath", folder)
+        yield [reader.parquet(_leading_files(spark, folder, schema)), watch_parquet(spark, inbox, schema)]
+
+
+def _leading_files(spark: SparkSession, folder: str, schema: StructType) -> str:
+    """A glob pattern for up to half of a table's files. It goes by whole paths, since partitions may share names."""
+    scan = spark.read.schema(schema).parquet(folder)
+    depth, count = filesystem.depth(spark, folder), min(_file_count(scan) // 2, _MOST_TRIAL_FILES)
+    leading = scan.select("_metadata.file_path").distinct().orderBy("file_path").take(count)
+    below = (unquote(urlparse(file).path).split("/", depth + 1)[-1] for (file,) in leading)
+    patterns = ",".join(re.sub(r"[][{}*,:\\]", "?", path) for path in below)
+    return f"{folder}/{{{patterns}}}" if leading else folder
+
+
+def _file_count(scan: DataFrame) -> int:
+    """From the listing that Spark holds anyway, which stays in the JVM."""
+    return len(scan._jdf.inputFiles())
 
 
 @contextmanager
 def _in_several_files(spark: SparkSession, table: str, schema: StructType) -> Iterator[str]:
     """A stream advances by whole files. A table of several is read where it lies; a single file is cut up."""
     rows = spark.read.schema(schema).parquet(table)
-    if len(rows.inputFiles()) > 1:
+    if _file_count(rows) > 1:
         yield table
         return
     rows_per_file = math.ceil(rows.count() / max(spark.sparkContext.defaultParallelism, 2))

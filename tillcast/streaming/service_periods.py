@@ -5,13 +5,14 @@ from pyspark.sql import functions as F
 
 from tillcast.functions.dates import floor_time
 from tillcast.functions.orders import net_cost
-from tillcast.schemas import DOUBLE, LONG, RECEIPTS, RESTAURANT, STRING, TIME, part_of, schema_of
-from tillcast.sources.batch_tables import KeyedTable
-from tillcast.sources.date_spans import DateSpans
+from tillcast.joins import lookup
+from tillcast.operators.placing import dated_receipts
+from tillcast.schemas import DATE, DOUBLE, LONG, RECEIPTS, RESTAURANT, RESTAURANT_DAY, STRING, TIME, part_of, schema_of
+from tillcast.sources.partitioned_tables import PartitionedTable, newest_per_key, week_number
 from tillcast.streaming.base import StreamJob
 
 _PERIODS = schema_of(
-    restaurant_franchise_id=STRING, first_sale=TIME, last_sale=TIME, receipt_rows=LONG, net_revenue=DOUBLE
+    restaurant_franchise_id=STRING, date=DATE, first_sale=TIME, last_sale=TIME, receipt_rows=LONG, net_revenue=DOUBLE
 )
 
 
@@ -21,6 +22,9 @@ class ServicePeriods(StreamJob):
     A late receipt can lengthen a period or join two. ``session_window`` would drop it behind a watermark
     and would sort all receipts of a busy restaurant in one task. Here receipts are first totalled per time
     slot as long as the gap, within which no period can break, and only those totals are sorted.
+
+    Periods are stored day by day, so a batch reads and writes only the restaurant days that it has receipts for,
+    even where trade never stops. Those that run past midnight are joined when they are read.
     """
 
     inputs = (part_of(RECEIPTS, RESTAURANT, "date_time", "total_cost", "discount"),)
@@ -28,48 +32,37 @@ class ServicePeriods(StreamJob):
     def __init__(self, spark: SparkSession, folder: str, gap_minutes: int = 30):
         super().__init__(spark, folder)
         self.gap_minutes = gap_minutes
-        self.table = KeyedTable(spark, f"{folder}/periods", _PERIODS, (RESTAURANT, "first_sale"))
+        self.table = PartitionedTable(spark, f"{folder}/periods", _PERIODS, week_number(F.col("date")))
         self._gap = F.expr(f"INTERVAL {gap_minutes} MINUTES")
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        return stream.dropna(subset=[RESTAURANT, "date_time"])
+        return dated_receipts(stream.dropna(subset=[RESTAURANT, "date_time"]))
 
     def apply_batch(self, rows: DataFrame, batch: int) -> None:
-        slots = rows.groupBy(RESTAURANT, floor_time(F.col("date_time"), self.gap_minutes * 60).alias("slot")).agg(
-            F.min("date_time").alias("first_sale"),
-            F.max("date_time").alias("last_sale"),
-            F.count("*").alias("receipt_rows"),
-            F.sum(net_cost()).alias("net_revenue"),
-        )
-        stored = self.table.read(before=batch, where=DateSpans.of(rows, F.col("date_time")).any(self._within_reach))
-        pieces = slots.drop("slot").withColumn("new", F.lit(True)).unionByName(stored.withColumn("new", F.lit(False)))
-        self.table.upsert(self._changes(pieces), batch, deleted=F.col("absorbed"))
+        time = F.col("date_time")
+        single = {"first_sale": time, "last_sale": time, "receipt_rows": F.lit(1), "net_revenue": net_cost()}
+        slot = floor_time(time, self.gap_minutes * 60).alias("slot")
+        slots = _totals(rows.withColumns(single), *RESTAURANT_DAY, slot).drop("slot")
+        weeks = self.table.read(self.table.parts_of(rows), before=batch)
+        stored = newest_per_key(lookup(weeks, slots.select(*RESTAURANT_DAY), RESTAURANT_DAY, "semi"), RESTAURANT_DAY)
+        self.table.write(self._joined(slots.unionByName(stored), *RESTAURANT_DAY), batch)
 
     def result(self) -> DataFrame:
         """One row per period, those that may still grow included."""
-        return self.table.read()
-
-    def _within_reach(self, first: Column, last: Column) -> Column:
-        """Whether a stored period could be touched by a sale on these dates."""
-        start, end = first.cast(TIME) - self._gap, F.date_add(last, 1).cast(TIME) + self._gap
-        return (F.col("last_sale") >= start) & (F.col("first_sale") < end)
+        return self._joined(newest_per_key(self.table.read(), RESTAURANT_DAY), RESTAURANT)
 
-    def _changes(self, pieces: DataFrame) -> DataFrame:
-        """Join slots and stored periods: the periods that changed, and the stored ones they ``absorbed``."""
-        first_sale, start = F.col("first_sale"), F.col("start")
-        in_order = Window.partitionBy(RESTAURANT).orderBy("first_sale", "new")
+    def _joined(self, pieces: DataFrame, *key: str) -> DataFrame:
+        """For each ``key``, the periods that its ``pieces`` form wherever no more than the gap lies between them."""
+        in_order = Window.partitionBy(*key).orderBy("first_sale")
         reach = F.max("last_sale").over(in_order.rowsBetween(Window.unboundedPreceding, -1)) + self._gap
-        marked = pieces.withColumn("opens", reach.isNull() | (first_sale > reach))
-        grouped = marked.withColumn("start", F.max(F.when(F.col("opens"), first_sale)).over(in_order))
+        marked = pieces.withColumn("opens", F.col("first_sale") > reach)
+        return _totals(marked.withColumn("period", F.count_if("opens").over(in_order)), *key, "period").drop("period")
+
 
-        period = Window.partitionBy(RESTAURANT, start)
-        totalled = grouped.withColumns(
-            {
-                "last_sale": F.max("last_sale").over(period),
-                "receipt_rows": F.sum("receipt_rows").over(period),
-                "net_revenue": F.sum("net_revenue").over(period),
-                "changed": F.col("opens") & F.max("new").over(period),
-                "absorbed": ~F.col("new") & (first_sale > start),
-            }
-        )
-        return totalled.where("changed OR absorbed")
+def _totals(pieces: DataFrame, *groups: str | Column) -> DataFrame:
+    return pieces.groupBy(*groups).agg(
+        F.min("first_sale").alias("first_sale"),
+        F.max("last_sale").alias("last_sale"),
+        F.sum("receipt_rows").alias("receipt_rows"),
+        F.sum("net_revenue").alias("net_revenue"),
+    )

@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 from tillcast.functions.dates import unpack_date
 from tillcast.functions.orders import promo_applies
@@ -9,13 +10,14 @@ from tillcast.joins import lookup
 from tillcast.operators import placing, revisions
 from tillcast.rules import DEFAULT_RULES, Rules
 from tillcast.schemas import BOOLEAN, DATE, DOUBLE, PLACE, PLACE_DAY, STATION_DAY, WEATHER, WEATHER_REVISIONS, schema_of
-from tillcast.sources.batch_tables import INITIAL_BATCH, BatchTable, KeyedTable
+from tillcast.sources.batch_tables import INITIAL_BATCH, KeyedTable
+from tillcast.sources.partitioned_tables import PartitionedTable, week_number
+from tillcast.sources.workspace import materialize, temporary_results
 from tillcast.streaming.base import StreamJob
 
 _HIGHS = schema_of(lat=DOUBLE, lng=DOUBLE, date=DATE, max_tmpr_c=DOUBLE)
-_SWITCHES = schema_of(
-    lat=DOUBLE, lng=DOUBLE, date=DATE, promo_cold_drinks=BOOLEAN, max_tmpr_c=DOUBLE, previous_switch=DATE
-)
+_SWITCH = schema_of(date=DATE, promo_cold_drinks=BOOLEAN, max_tmpr_c=DOUBLE, previous_switch=DATE)
+_CELL_LOGS = schema_of(lat=DOUBLE, lng=DOUBLE, log=ArrayType(_SWITCH))
 
 
 class WeatherUpserts(StreamJob):
@@ -50,39 +52,42 @@ class PromotionSwitches(StreamJob):
     """Keeps a log of the dates on which each cell must switch the promotion on or off.
 
     A cell starts with the promotion off, and days without readings keep its state. A late reading can add,
-    move or remove switches, so each batch works the log of its cells out again from its earliest date on.
+    move or remove switches, so a batch works out the log of each of its cells again, from that cell's earliest
+    new date on. The log has one row per cell, in a fixed number of ``buckets`` of which only the touched are read.
     """
 
     inputs = (WEATHER,)
 
-    def __init__(self, spark: SparkSession, folder: str, rules: Rules = DEFAULT_RULES):
+    def __init__(self, spark: SparkSession, folder: str, rules: Rules = DEFAULT_RULES, buckets: int = 8):
         super().__init__(spark, folder)
         self.rules = rules
-        self.highs = BatchTable(spark, f"{folder}/highs", _HIGHS)
-        self.log = KeyedTable(spark, f"{folder}/switches", _SWITCHES, PLACE_DAY)
+        self.highs = PartitionedTable(spark, f"{folder}/highs", _HIGHS, week_number(F.col("date")))
+        bucket = F.pmod(F.hash(*PLACE), F.lit(buckets))
+        self.log = PartitionedTable(spark, f"{folder}/switches", _CELL_LOGS, bucket, replacing=True)
 
     def apply_batch(self, rows: DataFrame, batch: int) -> None:
-        self.highs.write(placing.daily_highs(rows, self.rules), batch)
-        arrived = self.highs.scan([batch])
-        earliest = arrived.agg(F.min("date").cast("string")).first()[0]
-        highs = self.highs.read(before=batch + 1).where(F.col("date") >= F.lit(earliest).cast("date"))
-
-        # Before that date the logged switches stand in for the days: they alone decide a cell's state.
-        entry = F.struct("promo_cold_drinks", "max_tmpr_c", "previous_switch")
-        logged = self.log.read(before=batch).select(*_HIGHS.names, entry.alias("logged"))
-        known = highs.unionByName(logged, allowMissingColumns=True)
-        days = (
-            lookup(known, arrived.select(*PLACE).distinct(), PLACE, "semi")
-            .groupBy(*PLACE_DAY)
-            .agg(F.max("max_tmpr_c").alias("max_tmpr_c"), F.max("logged").alias("logged"))
-        )
-        switches = F.col("switches")
-        changes = self._mark_switches(days).where(~F.when(switches, entry).eqNullSafe(F.col("logged")))
-        self.log.upsert(changes, batch, deleted=~switches)
+        with temporary_results():
+            arrived = materialize(placing.daily_highs(rows, self.rules), "arrived-highs")
+            self.highs.write(arrived, batch)
+            first_week, buckets = arrived.agg(F.min(self.highs.part), F.collect_set(self.log.part)).first()
+            weeks = [week for week in self.highs.parts() if buckets and week >= first_week]
+            logs = self.log.read(buckets, before=batch).drop("batch")
+            self.log.write(self._corrected(logs, self.highs.read(weeks, before=batch + 1), arrived), batch)
 
     def result(self) -> DataFrame:
         """One row per switch, with the date of the cell's ``previous_switch``."""
-        return self.log.read()
+        return self.log.read().select(*PLACE, F.inline("log"))
+
+    def _corrected(self, logs: DataFrame, highs: DataFrame, arrived: DataFrame) -> DataFrame:
+        starts = arrived.groupBy(*PLACE).agg(F.min("date").alias("start"))
+        recent = lookup(highs, starts, PLACE).where("date >= start")
+        # Before its start a cell's logged switches stand in for the days: they alone decide its state.
+        logged = lookup(logs, starts, PLACE, "semi").select(*PLACE, F.inline("log"))
+        known = recent.select(*_HIGHS.names).union(logged.select(*_HIGHS.names))
+        days = known.groupBy(*PLACE_DAY).agg(F.max("max_tmpr_c").alias("max_tmpr_c"))
+        entries = F.collect_list(F.when(F.col("switches"), F.struct(*_SWITCH.names)))
+        renewed = self._mark_switches(days).groupBy(*PLACE).agg(entries.alias("log"))
+        return lookup(logs, starts, PLACE, "anti").unionByName(renewed)
 
     def _mark_switches(self, days: DataFrame) -> DataFrame:
         in_order = Window.partitionBy(*PLACE).orderBy("date")

@@ -4,14 +4,18 @@ Times come from the lines and not from the clock of the job, so no result depend
 into files or micro-batches.
 """
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillcast.functions.dates import floor_time
+from tillcast.functions.dates import floor_time, midnight
+from tillcast.joins import lookup
 from tillcast.operators.word_counts import add_up, count_words, top_words, word_totals
 from tillcast.schemas import INT, LONG, RECEIVED_LINES, STRING, TEXT_LINES, TIME, schema_of
 from tillcast.sources.batch_tables import BatchTable, KeyedTable
-from tillcast.streaming.base import StatefulStreamJob, StreamJob
+from tillcast.sources.partitioned_tables import PartitionedTable, newest_per_key
+from tillcast.streaming.base import StatefulStreamJob, StreamJob, read_to_the_end
 
 _COUNTS = schema_of(word=STRING, occurrences=LONG)
 _WINDOW_COUNTS = schema_of(schema_of(window_start=TIME), _COUNTS)
@@ -35,6 +39,23 @@ class ArrivalWordCounts(StreamJob):
         return add_up(self.counts.read(), "batch_start")
 
 
+class FileWordCounts(StreamJob):
+    """Counts the words of each arriving text file on its own."""
+
+    inputs = (schema_of(file_name=STRING, line=STRING),)
+
+    def __init__(self, spark: SparkSession, folder: str):
+        super().__init__(spark, folder)
+        self.counts = BatchTable(spark, f"{folder}/counts", schema_of(schema_of(file_name=STRING), _COUNTS))
+
+    def apply_batch(self, rows: DataFrame, batch: int) -> None:
+        self.counts.write(count_words(rows, file_name=F.col("file_name")), batch)
+
+    def result(self) -> DataFrame:
+        """One row per file and word. A file comes whole in one micro-batch, so nothing is left to add up."""
+        return self.counts.read()
+
+
 class SendingWordCounts(StreamJob):
     """Counts the words for each second in which lines were ``sent_at``.
 
@@ -76,8 +97,7 @@ class RunningWordTotals(StatefulStreamJob):
 
     def apply_batch(self, rows: DataFrame, batch: int) -> None:
         if self.table.changes.has(batch):
-            # Spark commits the state of a replayed batch only if its rows are read to the end.
-            rows.write.format("noop").mode("append").save()
+            read_to_the_end(rows)
         else:
             self.table.upsert(rows, batch)
 
@@ -89,8 +109,8 @@ class RunningWordTotals(StatefulStreamJob):
 class SlidingTopWords(StreamJob):
     """Keeps the most used non-empty words of windows that last ``steps`` times ``step_seconds``.
 
-    Words are counted once per step and not once per window. A micro-batch ranks anew just the windows
-    that its lines fall into, by adding up their steps.
+    Words are counted once per step and not once per window, and the counts are filed by minute. A micro-batch
+    ranks anew just the windows that its lines fall into, by adding up their steps.
     """
 
     inputs = (RECEIVED_LINES,)
@@ -99,24 +119,23 @@ class SlidingTopWords(StreamJob):
         super().__init__(spark, folder)
         self.places = places
         self.step_seconds = step_seconds
-        self.counts = BatchTable(spark, f"{folder}/counts", schema_of(_COUNTS, step_start=TIME))
+        minute = F.floor((F.col("step_start") - midnight(date.min)).cast("long") / 60)
+        self.counts = PartitionedTable(spark, f"{folder}/counts", schema_of(_COUNTS, step_start=TIME), minute)
         ranking = schema_of(schema_of(window_start=TIME, place=INT), _COUNTS)
-        self.table = KeyedTable(spark, f"{folder}/top_words", ranking, ["window_start", "place"])
+        self.table = BatchTable(spark, f"{folder}/top_words", ranking)
         self._offsets = [F.expr(f"INTERVAL {step * step_seconds} SECONDS") for step in range(steps)]
 
     def apply_batch(self, rows: DataFrame, batch: int) -> None:
-        counts = count_words(rows, step_start=floor_time(F.col("received_at"), self.step_seconds))
-        self.counts.write(counts.where(F.col("word") != ""), batch)
-
-        step_start, overlap = F.col("step_start"), self._offsets[-1]
-        ends = self.counts.scan([batch]).agg(F.min(step_start).cast("string"), F.max(step_start).cast("string"))
-        first, last = (F.lit(end).cast(TIME) for end in ends.first())
-        nearby = self.counts.read(before=batch + 1).where(step_start.between(first - overlap, last + overlap))
-        windows = F.explode(F.array(*(step_start - offset for offset in self._offsets)))
-        touched = nearby.withColumn("window_start", windows).where(F.col("window_start").between(first - overlap, last))
-        # Counts only grow, so a window never loses a place and nothing has to be deleted.
-        self.table.upsert(top_words(add_up(touched, "window_start"), "window_start", self.places), batch)
+        step_start = floor_time(F.col("received_at"), self.step_seconds)
+        self.counts.write(count_words(rows, step_start=step_start).where(F.col("word") != ""), batch)
+
+        starts = F.explode(F.array(*(F.col("step") - offset for offset in self._offsets))).alias("window_start")
+        windows = rows.select(step_start.alias("step")).distinct().select(starts).distinct()
+        steps = F.explode(F.array(*(F.col("window_start") + offset for offset in self._offsets)))
+        needed = windows.withColumn("step_start", steps)
+        touched = lookup(self.counts.read(self.counts.parts_of(needed), before=batch + 1), needed, ["step_start"])
+        self.table.write(top_words(add_up(touched, "window_start"), "window_start", self.places), batch)
 
     def result(self) -> DataFrame:
         """One row per window and place."""
-        return self.table.read()
+        return newest_per_key(self.table.scan(self.table.batches()), ["window_start"])
