@@ -11,7 +11,7 @@ from tests.support import assert_as_stated, assert_rows, at, frame, reading, rec
 from tillcast.functions.dates import pack_date
 from tillcast.jobs.application import Application, BatchReport, Folders, Settings
 from tillcast.jobs.maintenance import compact_promotions
-from tillcast.plans.application import compact_promo_output
+from tillcast.plans.application import compact_promo_output, drain_promo_inbox
 from tillcast.schemas import RECEIPTS, WEATHER
 from tillcast.sources.csv_files import read_csv, write_csv
 from tillcast.sources.file_streams import Inbox
@@ -73,8 +73,8 @@ def test_the_worked_example_runs_with_the_default_settings(spark, tmp_path, expo
     assert_rows(flagged, [expected for _, expected in WORKED_EXAMPLE])
     for row in output.collect():
         assert (row[f"{row.order_size.lower()}_orders"], row.most_popular_order_type) == (1, row.order_size)
-    assert len(files_in(app.folders.enriched)) == 4
-    assert len(files_in(app.folders.handover)) == len(commits(app)) == 8
+    assert len(files_in(app.folders.enriched)) <= 4
+    assert 1 < len(files_in(app.folders.handover)) == len(commits(app)) <= 8
     assert not spark.streams.active
 
 
@@ -168,9 +168,22 @@ def test_the_stream_can_write_parquet(spark, tmp_path, export):
     assert_rows(read_promotions(spark, output, as_parquet=True), app.promotions().collect())
 
 
-def test_a_large_result_is_not_forced_into_few_files():
-    settings = Settings(rows_per_file=100)
-    assert (settings.file_count(4, 400), settings.file_count(4, 401)) == (4, None)
+def test_the_numbers_of_files_hold_unless_they_are_left_to_the_tasks(spark, tmp_path, export):
+    inputs = export([receipt(id=number) for number in range(2500)])
+    app = application(spark, tmp_path)
+    app.run_batch(*inputs)
+    assert (len(files_in(app.folders.enriched)), len(files_in(app.folders.handover))) == (4, 8)
+
+    app = application(spark, tmp_path, parquet_files=3, csv_files=None)
+    app.run_batch(*inputs)
+    assert (len(files_in(app.folders.enriched)), len(files_in(app.folders.handover))) == (3, 3)
+
+
+def test_draining_takes_one_file_per_batch_oldest_first_and_deletes_them(spark, awkward_tables):
+    batches = drain_promo_inbox(spark, awkward_tables)
+    assert_as_stated(batches.drop("file_deleted"), "promo_inbox_batches", awkward_tables)
+    deleted = [row.file_deleted for row in sorted(batches.collect())]
+    assert len(deleted) > 4 and all(deleted[:-1])
 
 
 def test_compaction_takes_committed_rows_only_and_can_be_repeated(spark, tmp_path, export):

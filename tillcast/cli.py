@@ -81,10 +81,10 @@ def _compact(args: argparse.Namespace) -> None:
 
 
 def _words(args: argparse.Namespace) -> None:
-    """Count the words of the text files that arrive in a folder, anew for each second of arrival."""
-    spark = build_session()
-    lines = watch_text(spark, _inbox(args.inbox, args))
-    words.ArrivalWordCounts(spark, args.output, args.seconds).run(lines, every=args.every)
+    """Count the words of the text files that arrive in a folder, anew for each second of arrival or each file."""
+    spark, folder = build_session(), args.output
+    job = words.FileWordCounts(spark, folder) if args.per_file else words.ArrivalWordCounts(spark, folder, args.seconds)
+    job.run(watch_text(spark, _inbox(args.inbox, args)), every=args.every)
 
 
 def _intake(args: argparse.Namespace) -> None:
@@ -172,6 +172,7 @@ def _parser() -> argparse.ArgumentParser:
     command = add(_words, _stream_options, _job_folders)
     command.add_argument("--inbox", required=True, help="folder to watch")
     _add_setting(command, "--seconds", 1, "length of the slots counted")
+    command.add_argument("--per-file", action="store_true", help="count each file on its own instead")
 
     command = add(_intake, _stream_options, _job_folders)
     command.add_argument("--inbox", required=True, help="folder to watch")
@@ -201,9 +202,19 @@ def _batch_options(parser: argparse.ArgumentParser) -> None:
     parser.add_argument("--receipts", required=True, help="CSV file or folder of receipts")
     parser.add_argument("--weather", required=True, help="CSV file or folder of weather readings")
     parser.add_argument("--multiline-input", action="store_true", help="allow line ends inside quoted fields")
-    _add_setting(parser, "--parquet-files", Settings.parquet_files, "number of enriched Parquet files")
-    _add_setting(parser, "--csv-files", Settings.csv_files, "number of CSV files handed to the stream")
-    _add_setting(parser, "--rows-per-file", Settings.rows_per_file, "file size beyond which more files are written")
+    for flag, default, meaning in (
+        ("--parquet-files", Settings.parquet_files, "enriched Parquet files"),
+        ("--csv-files", Settings.csv_files, "CSV files handed to the stream"),
+    ):
+        parser.add_argument(flag, type=_file_count, default=default, help=f"{meaning}, or 'per-task' (%(default)s)")
+
+
+def _file_count(text: str) -> int | None:
+    if text == "per-task":
+        return None
+    if not text.isdecimal() or int(text) < 1:
+        raise argparse.ArgumentTypeError("give a positive number or 'per-task'")
+    return int(text)
 
 
 def _rule_options(parser: argparse.ArgumentParser) -> None:

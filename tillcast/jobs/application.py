@@ -49,27 +49,21 @@ class Settings:
 
     Attributes:
         rules: The year, the size of a cell and the temperature thresholds.
-        parquet_files: The number of Parquet files.
-        csv_files: The number of CSV files handed to the stream.
-        rows_per_file: Either number of files holds only up to this size. A larger result is written by all
-            tasks where it lies, instead of being shuffled into a few.
+        parquet_files: The number of Parquet files, at any size; a handful of rows may fill fewer. With None
+            every task writes its own rows, which saves a shuffle and suits a large result.
+        csv_files: Likewise, the number of CSV files handed to the stream.
         files_per_batch: The most files that the stream takes at once.
         delete_consumed: Delete hand-over files once the stream has committed them.
         multiline_input: Allow line ends inside quoted input fields; such files cannot be split.
     """
 
     rules: Rules = DEFAULT_RULES
-    parquet_files: int = 4
-    csv_files: int = 8
-    rows_per_file: int = 1_000_000
+    parquet_files: int | None = 4
+    csv_files: int | None = 8
     files_per_batch: int = 1
     delete_consumed: bool = False
     multiline_input: bool = False
 
-    def file_count(self, wanted: int, rows: int) -> int | None:
-        """``wanted`` if that many files can hold ``rows``, else None for one file per task."""
-        return wanted if rows <= wanted * self.rows_per_file else None
-
 
 @dataclass(frozen=True)
 class BatchReport:
@@ -94,14 +88,14 @@ class Application:
         if filesystem.glob(self.spark, self.folders.handover):
             # An interrupted run may have left files that the stream must take before they are replaced.
             self.run_stream()
-        self._hand_over(report.enriched_rows)
+        self._hand_over()
         self.run_stream(every)
         return report
 
     def run_batch(self, receipts_csv: str, weather_csv: str) -> BatchReport:
         """Enrich the receipts, and replace the Parquet result and the hand-over files, consumed or not."""
         report = self._enrich(receipts_csv, weather_csv)
-        self._hand_over(report.enriched_rows)
+        self._hand_over()
         return report
 
     def run_stream(self, every: str | None = None) -> None:
@@ -148,14 +142,8 @@ class Application:
             measured = materialize(weather.where(packed_claims_year(F.col("wthr_date"), rules.year)), "weather")
             receipt_rows, weather_rows = sold.count(), measured.count()
             log.info("%d receipts and %d weather rows belong to %d", receipt_rows, weather_rows, rules.year)
-            files = settings.file_count(settings.parquet_files, receipt_rows)
-            enriched = write_parquet(enrich_receipts(sold, measured, rules), self.folders.enriched, files)
-        return BatchReport(receipt_rows, weather_rows, enriched.count())
-
-    def _hand_over(self, rows: int) -> None:
-        enriched, files, folder = self.enriched(), self.settings.csv_files, self.folders.handover
-        if rows < files * self.settings.parquet_files:
-            # Each task deals out its own rows, so this few are sure to fill every file only if one task deals.
-            write_csv(enriched.coalesce(1).repartitionById(files, F.monotonically_increasing_id().cast("int")), folder)
-        else:
-            write_csv(enriched, folder, self.settings.file_count(files, rows), self.settings.rows_per_file)
+            write_parquet(enrich_receipts(sold, measured, rules), self.folders.enriched, settings.parquet_files)
+        return BatchReport(receipt_rows, weather_rows, self.enriched().count())
+
+    def _hand_over(self) -> None:
+        write_csv(self.enriched(), self.folders.handover, self.settings.csv_files)

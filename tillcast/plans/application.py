@@ -13,28 +13,35 @@ from tillcast.jobs.maintenance import compact_promotions
 from tillcast.operators.enrichment import enrich_receipts, flag_promotions
 from tillcast.rules import DEFAULT_RULES
 from tillcast.sources.csv_files import write_csv
+from tillcast.sources.deliveries import deliver_csv
+from tillcast.sources.file_streams import Inbox
 from tillcast.sources.tables import on_all_cores, read_tables
 from tillcast.sources.workspace import scratch_folder, session_folder
+from tillcast.streaming.promotion import drain_inbox
 
 _JUNE = date(DEFAULT_RULES.year, 6, 1)
 _JULY = date(DEFAULT_RULES.year, 7, 1)
+_DAYS_IN_LEAP_YEAR = 366
+_DRAINING = Settings(files_per_batch=1, delete_consumed=True)
+# A CSV file with line ends inside its fields is read by one task, so exported files are kept to this size.
+_ROWS_PER_CSV_FILE = 1_000_000
 
 
-def enrich_receipts_batch(spark: SparkSession, tables: str) -> DataFrame:
+def enrich_receipts_batch(spark: SparkSession, tables: str, settings: Settings | None = None) -> DataFrame:
     """Join receipts to their day's local weather, price and size them, and attach daily statistics.
 
     The batch job reads CSV files, so the tables are exported first. Returns its Parquet result.
     """
     receipts, weather = read_tables(spark, tables, "receipts", "weather")
-    application = _new_application(spark)
+    application = _new_application(spark, settings)
     with _exported(receipts) as receipts_csv, _exported(weather) as weather_csv:
         application.run_batch(receipts_csv, weather_csv)
     return application.enriched()
 
 
-def promo_cold_drinks_stream(spark: SparkSession, tables: str) -> DataFrame:
+def promo_cold_drinks_stream(spark: SparkSession, tables: str, settings: Settings | None = None) -> DataFrame:
     """Stream CSV files of enriched receipts and flag the warm days for the cold-drinks promotion."""
-    return _streamed(spark, tables).promotions()
+    return _streamed(spark, tables, settings).promotions()
 
 
 def promo_cold_drinks_batch(spark: SparkSession, tables: str) -> DataFrame:
@@ -42,22 +49,22 @@ def promo_cold_drinks_batch(spark: SparkSession, tables: str) -> DataFrame:
     return flag_promotions(enrich_receipts(*read_tables(spark, tables, "receipts", "weather")))
 
 
-def receipts_to_promo_app(spark: SparkSession, tables: str) -> DataFrame:
+def receipts_to_promo_app(spark: SparkSession, tables: str, settings: Settings | None = None) -> DataFrame:
     """Run the whole application once, and reconcile its batch result with its promotion output by date."""
     receipts, weather = read_tables(spark, tables, "receipts", "weather")
-    application = _new_application(spark)
+    application = _new_application(spark, settings)
     with _exported(receipts) as receipts_csv, _exported(weather) as weather_csv:
         application.run(receipts_csv, weather_csv)
     return application.reconciliation()
 
 
-def promo_stream_restart(spark: SparkSession, tables: str) -> DataFrame:
+def promo_stream_restart(spark: SparkSession, tables: str, settings: Settings | None = None) -> DataFrame:
     """Feed the promotion stream half a year at a time, resuming it from its checkpoint.
 
     A third start finds nothing new. Returns the output, in which every enriched row appears once.
     """
     receipts, weather = read_tables(spark, tables, "receipts", "weather")
-    application = _new_application(spark)
+    application = _new_application(spark, settings)
     first_half = F.col("date_time") < midnight(_JULY)
     for delivery in (receipts.where(first_half), receipts.where(~first_half)):
         _hand_over(delivery, weather, application)
@@ -66,13 +73,13 @@ def promo_stream_restart(spark: SparkSession, tables: str) -> DataFrame:
     return application.promotions()
 
 
-def promo_app_second_run(spark: SparkSession, tables: str) -> DataFrame:
+def promo_app_second_run(spark: SparkSession, tables: str, settings: Settings | None = None) -> DataFrame:
     """Run the application on two deliveries that overlap in June, and count per date what it then holds.
 
     The second run replaces the batch result, while the promotion output keeps both runs.
     """
     receipts, weather = read_tables(spark, tables, "receipts", "weather")
-    application = _new_application(spark)
+    application = _new_application(spark, settings)
     time = F.col("date_time")
     with _exported(weather) as weather_csv:
         for delivery in (receipts.where(time < midnight(_JULY)), receipts.where(time >= midnight(_JUNE))):
@@ -81,21 +88,34 @@ def promo_app_second_run(spark: SparkSession, tables: str) -> DataFrame:
     return application.reconciliation().select("date", "stored_rows", "output_rows", "promo_rows")
 
 
-def compact_promo_output(spark: SparkSession, tables: str) -> DataFrame:
+def compact_promo_output(spark: SparkSession, tables: str, settings: Settings | None = None) -> DataFrame:
     """Compact the promotion stream's CSV files into Parquet by month, and return each month's totals."""
-    output = _streamed(spark, tables).folders.promotions
+    output = _streamed(spark, tables, settings).folders.promotions
     return compact_promotions(spark, output, session_folder(spark, "compacted"))
 
 
-def _new_application(spark: SparkSession) -> Application:
-    """An application on fresh folders whose stream takes one file per core at a time."""
-    settings = Settings(files_per_batch=spark.sparkContext.defaultParallelism, multiline_input=True)
+def drain_promo_inbox(spark: SparkSession, tables: str, settings: Settings = _DRAINING) -> DataFrame:
+    """Empty the promotion stream's inbox one file per batch, deleting consumed files, and account for each batch.
+
+    The enriched receipts wait there in up to eight files, by the day of the year, lower numbers being older.
+    """
+    enriched = enrich_receipts(*read_tables(spark, tables, "receipts", "weather"), settings.rules)
+    folders = Folders.under(session_folder(spark, "application"))
+    name = F.format_string("part-%d.csv", F.dayofyear("date") % (settings.csv_files or _DAYS_IN_LEAP_YEAR))
+    deliver_csv(enriched, name, folders.handover)
+    inbox = Inbox(folders.handover, settings.files_per_batch, settings.delete_consumed)
+    return drain_inbox(spark, inbox, folders.promotions, folders.checkpoint, settings.rules)
+
+
+def _new_application(spark: SparkSession, settings: Settings | None) -> Application:
+    """An application on fresh folders. By default its stream takes one file per core at a time."""
+    settings = settings or Settings(files_per_batch=spark.sparkContext.defaultParallelism, multiline_input=True)
     return Application(spark, Folders.under(session_folder(spark, "application")), settings)
 
 
-def _streamed(spark: SparkSession, tables: str) -> Application:
+def _streamed(spark: SparkSession, tables: str, settings: Settings | None) -> Application:
     receipts, weather = read_tables(spark, tables, "receipts", "weather")
-    application = _new_application(spark)
+    application = _new_application(spark, settings)
     _hand_over(receipts, weather, application)
     application.run_stream()
     return application
@@ -104,13 +124,13 @@ def _streamed(spark: SparkSession, tables: str) -> Application:
 def _hand_over(receipts: DataFrame, weather: DataFrame, application: Application) -> None:
     """Add the enriched receipts to the stream's input, in enough files for several micro-batches."""
     settings = application.settings
-    rows_per_file = min(receipts.count() // (2 * settings.files_per_batch) + 1, settings.rows_per_file)
-    enriched = enrich_receipts(receipts, weather)
+    rows_per_file = min(receipts.count() // (2 * settings.files_per_batch) + 1, _ROWS_PER_CSV_FILE)
+    enriched = enrich_receipts(receipts, weather, settings.rules)
     write_csv(enriched, application.folders.handover, rows_per_file=rows_per_file, mode="append")
 
 
 @contextmanager
 def _exported(rows: DataFrame) -> Iterator[str]:
     with scratch_folder(rows.sparkSession, "export") as folder:
-        write_csv(on_all_cores(rows), folder, rows_per_file=Settings.rows_per_file, mode="append")
+        write_csv(on_all_cores(rows), folder, rows_per_file=_ROWS_PER_CSV_FILE, mode="append")
         yield folder
