@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import assert_rows, at, frame, reading, receipt
-from tillcast.jobs.maintenance import OrderStatsStore, ReceiptStore, backfill_month
+from tillcast.jobs.maintenance import OrderStatsStore, ReceiptHistory, ReceiptStore, backfill_month
 from tillcast.operators.corrections import corrected_receipts
 from tillcast.operators.enrichment import enrich_receipts
 from tillcast.operators.order_stats import daily_order_stats
@@ -112,18 +112,37 @@ def test_a_failed_merge_does_no_harm_and_a_repeated_one_changes_nothing(spark, t
     changes = [change(1, id=1, total_cost=5.0), change(2, voided=True, id=2), change(3, id=4), change(4, id=None)]
     corrections = frame(spark, RECEIPT_CORRECTIONS, changes)
 
-    def fail_while_writing(receipts, _):
-        return receipts.withColumn("city", F.raise_error("disk full").cast("string"))
+    def fail_before_committing(*_):
+        raise OSError("disk full")
 
-    with monkeypatch.context() as patch, pytest.raises(Exception, match="disk full"):
-        patch.setattr("tillcast.operators.corrections.corrected_with_origin", fail_while_writing)
-        store.merge(corrections)
-    assert store.table.read().count() == 5
+    with monkeypatch.context() as patch, pytest.raises(OSError, match="disk full"):
+        patch.setattr("tillcast.sources.filesystem.create_file", fail_before_committing)
+        store.merge(frame(spark, RECEIPT_CORRECTIONS, [change(8, voided=True, id=3), change(9, id=None)]))
+    assert store.read().count() == 5
 
     merged = [(1, 5.0, "updated"), (3, 20.0, "original"), (4, 20.0, "inserted"), (None, 20.0, "original")]
     for _ in range(2):
         assert_rows(store.merge(corrections).select("id", "total_cost", "origin"), merged)
-    assert_rows(store.quarantine.read().select("change_id"), [(4,)])
+    assert_rows(store.quarantine().select("change_id"), [(4,)])
+
+
+def test_one_correction_leaves_the_files_of_other_buckets_alone(spark, tmp_path):
+    store = ReceiptStore(spark, str(tmp_path), buckets=4)
+    store.start_from(frame(spark, RECEIPTS, [receipt(id=number) for number in range(50)]))
+    before = set(store.read().inputFiles())
+    after = set(store.merge(frame(spark, RECEIPT_CORRECTIONS, [change(1, id=7)])).inputFiles())
+    assert (len(before), len(after), len(before & after)) == (4, 4, 3)
+
+
+def test_a_late_change_takes_its_place_in_the_history_and_a_repeated_one_adds_nothing(spark, tmp_path):
+    history = ReceiptHistory(spark, str(tmp_path))
+    history.start_from(frame(spark, RECEIPTS, [receipt(), receipt()]))
+    void, earlier = change(1, "2022-07-09", voided=True), change(2, "2022-07-05")
+    for changes in ([void], [void, earlier, earlier, change(3, id=None)]):
+        history.record(frame(spark, RECEIPT_CORRECTIONS, changes))
+    fifth, ninth = at("2022-07-05"), at("2022-07-09")
+    versions = history.read().select("version", "voided", "valid_from", "valid_to")
+    assert_rows(versions, [(0, False, None, fifth), (1, False, fifth, ninth), (2, True, ninth, None)])
 
 
 def test_a_change_that_comes_in_a_later_merge_cannot_undo_a_newer_one(spark, tmp_path):
@@ -139,7 +158,7 @@ def test_a_receipt_store_is_started_only_once(spark, tmp_path):
     store = ReceiptStore(spark, str(tmp_path))
     for number in (1, 2):
         store.start_from(frame(spark, RECEIPTS, [receipt(id=number)]))
-    assert_rows(store.table.read().select("id"), [(1,)])
+    assert_rows(store.read().select("id"), [(1,)])
 
 
 def test_refreshed_statistics_equal_recounted_ones_and_then_stay(spark, tmp_path, awkward_tables):

@@ -3,7 +3,7 @@
 from dataclasses import replace
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillcast.functions.dates import in_period, next_month, packed_in_period
@@ -11,45 +11,73 @@ from tillcast.operators import corrections as correcting
 from tillcast.operators.enrichment import enrich_receipts
 from tillcast.operators.order_stats import daily_order_stats
 from tillcast.rules import DEFAULT_RULES, Rules
-from tillcast.schemas import (
-    ORDER_STATS,
-    PROMOTIONS,
-    RECEIPT_CORRECTIONS,
-    RECEIPTS,
-    RESTAURANT,
-    RESTAURANT_DAY,
-    STRING,
-    schema_of,
-)
-from tillcast.sources.batch_tables import INITIAL_BATCH, BatchTable, KeyedTable, VersionedTable
+from tillcast.schemas import ORDER_STATS, PROMOTIONS, RECEIPT_CORRECTIONS, RECEIPTS, RESTAURANT, RESTAURANT_DAY
+from tillcast.sources.batch_tables import INITIAL_BATCH, KeyedTable
 from tillcast.sources.parquet_files import ROWS_PER_FILE, MonthlyTable, write_parquet
+from tillcast.sources.partitioned_tables import PartitionedTable
+from tillcast.sources.workspace import materialize, temporary_results
 from tillcast.streaming.promotion import read_promotions
 
+BUCKETS = 16
+
 
 class ReceiptStore:
-    """Stored receipts that take corrections.
+    """Stored receipts that take corrections, in a number of ``buckets`` by ``id`` that must stay the same.
 
-    A merge writes a new version, so a failed one does no harm. Each version is the first one with all
-    corrections so far, so it does not matter in which merge a correction comes, or in how many.
+    A merge rewrites only the buckets that it has changes for. They appear together with its quarantine or not
+    at all, so a failed merge leaves nothing behind. It does not matter in which merge a change comes, or how often.
     """
 
-    def __init__(self, spark: SparkSession, folder: str):
-        self.table = VersionedTable(spark, f"{folder}/receipts", schema_of(RECEIPTS, origin=STRING))
-        self.corrections = BatchTable(spark, f"{folder}/corrections", RECEIPT_CORRECTIONS)
-        self.quarantine = VersionedTable(spark, f"{folder}/quarantine", RECEIPT_CORRECTIONS)
+    def __init__(self, spark: SparkSession, folder: str, buckets: int = BUCKETS):
+        self.table = PartitionedTable(spark, folder, correcting.RECEIPT_STATES, _bucket(buckets), replacing=True)
 
     def start_from(self, receipts: DataFrame) -> None:
         """Store the uncorrected receipts. Call this before the first merge; later calls change nothing."""
-        if not self.table.exists():
-            self.table.publish(receipts.withColumn("origin", F.lit("original")))
+        if not self.table.batches():
+            originals = receipts.withColumns({"voided": F.lit(False), "in_original": F.lit(True)})
+            self.table.append(originals.to(correcting.RECEIPT_STATES))
 
     def merge(self, corrections: DataFrame) -> DataFrame:
-        """Apply ``corrections``, add those without an ``id`` to the quarantine, and return the new version."""
-        self.corrections.append(corrections)
-        so_far = self.corrections.read()
-        self.quarantine.publish(correcting.unaddressed_corrections(so_far))
-        self.table.publish(correcting.corrected_with_origin(self.table.read_first(), so_far))
-        return self.table.read()
+        """Apply ``corrections``, add those without an ``id`` to the quarantine, and return the receipts."""
+        touched = self.table.read(self.table.parts_of(corrections)).drop("batch")
+        self.table.append(correcting.merged_states(touched, corrections))
+        return self.read()
+
+    def read(self) -> DataFrame:
+        """The receipts as they stand, each with its ``origin``: ``original``, ``updated`` or ``inserted``."""
+        is_original = F.col("change_id").isNull()
+        origin = F.when(is_original, "original").when(F.col("in_original"), "updated").otherwise("inserted")
+        standing = self.table.read().where(is_original | F.col("id").isNotNull() & ~F.col("voided"))
+        return standing.select(*RECEIPTS.names, origin.alias("origin"))
+
+    def quarantine(self) -> DataFrame:
+        """The changes that name no ``id``, each once."""
+        return self.table.read().where("id IS NULL AND change_id IS NOT NULL").select(*RECEIPT_CORRECTIONS.names)
+
+
+class ReceiptHistory:
+    """Every version of each receipt with the period in which it held, in buckets as for :class:`ReceiptStore`."""
+
+    def __init__(self, spark: SparkSession, folder: str, buckets: int = BUCKETS):
+        self.table = PartitionedTable(spark, folder, correcting.RECEIPT_VERSIONS, _bucket(buckets), replacing=True)
+
+    def start_from(self, receipts: DataFrame) -> None:
+        """Store the uncorrected receipts. Call this before the first changes; later calls change nothing."""
+        if not self.table.batches():
+            self.table.append(correcting.original_versions(receipts))
+
+    def record(self, corrections: DataFrame) -> None:
+        """Add a version for each change that is new, in its place among the earlier ones."""
+        touched = self.table.read(self.table.parts_of(corrections)).drop("batch")
+        self.table.append(correcting.extended_history(touched, corrections))
+
+    def read(self) -> DataFrame:
+        """All versions. One held from ``valid_from`` until before ``valid_to``, where null is without end."""
+        return self.table.read().drop("batch")
+
+
+def _bucket(buckets: int) -> Column:
+    return F.pmod(F.hash("id"), F.lit(buckets))
 
 
 class OrderStatsStore:
@@ -71,10 +99,11 @@ class OrderStatsStore:
         each refresh are also kept below ``changes`` for whoever holds a copy of the table.
         """
         batch = self.table.changes.next_batch()
-        days = correcting.corrected_days(receipts, corrections)
         corrected = correcting.corrected_receipts(receipts, corrections)
-        changes = correcting.order_stat_changes(self.table.read(), days, corrected, weather, self.rules)
-        changes = write_parquet(changes, f"{self.folder}/changes/batch={batch}")
+        with temporary_results():
+            days = materialize(correcting.corrected_days(receipts, corrections), "corrected-days")
+            changes = correcting.order_stat_changes(self.table.read(), days, corrected, weather, self.rules)
+            changes = write_parquet(changes, f"{self.folder}/changes/batch={batch}")
         self.table.upsert(changes, batch, deleted=F.col("change_type") == "delete")
         return changes
 

@@ -1,6 +1,6 @@
 """Applying later corrections to receipts, and to the statistics made from them."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillcast.functions.dates import month_start
@@ -11,7 +11,23 @@ from tillcast.operators.order_stats import daily_order_stats
 from tillcast.operators.placing import dated_receipts
 from tillcast.operators.receipt_quality import latest_versions
 from tillcast.rules import DEFAULT_RULES, Rules
-from tillcast.schemas import ORDER_STATS, RECEIPTS, RESTAURANT_DAY
+from tillcast.schemas import (
+    BOOLEAN,
+    INT,
+    LONG,
+    ORDER_STATS,
+    RECEIPT_CORRECTIONS,
+    RECEIPTS,
+    RESTAURANT_DAY,
+    TIME,
+    schema_of,
+)
+from tillcast.sources.date_spans import DateSpans
+from tillcast.sources.workspace import materialize
+
+# A stored receipt with the change that set it, if any, and whether its id is among the original receipts.
+RECEIPT_STATES = schema_of(RECEIPT_CORRECTIONS, in_original=BOOLEAN)
+RECEIPT_VERSIONS = schema_of(RECEIPTS, version=INT, change_id=LONG, voided=BOOLEAN, valid_from=TIME, valid_to=TIME)
 
 
 def unaddressed_corrections(corrections: DataFrame) -> DataFrame:
@@ -33,18 +49,44 @@ def corrected_receipts(receipts: DataFrame, corrections: DataFrame) -> DataFrame
     return _untouched(receipts, corrections).unionByName(_replacements(corrections))
 
 
-def corrected_with_origin(receipts: DataFrame, corrections: DataFrame) -> DataFrame:
-    """The corrected receipts, each with its ``origin``: ``original``, ``updated`` or ``inserted``."""
-    untouched = _untouched(receipts, corrections).withColumn("origin", F.lit("original"))
-    known = receipts.select("id").distinct().join(_changed_ids(corrections), "id", "semi")
-    added = _replacements(corrections).join(known.withColumn("origin", F.lit("updated")), "id", "left")
-    return untouched.unionByName(added.fillna({"origin": "inserted"}))
+def merged_states(states: DataFrame, corrections: DataFrame) -> DataFrame:
+    """``RECEIPT_STATES`` after further ``corrections``.
+
+    Voids stay as rows, so that an older change cannot bring a receipt back later. So do changes without an ``id``.
+    """
+    changes = corrections.withColumn("in_original", F.lit(False))
+    changed_ids, names = _changed_ids(corrections), RECEIPT_CORRECTIONS.names
+    rivals = lookup(states, changed_ids, ["id"], "semi").unionByName(changes.where(F.col("id").isNotNull()))
+    latest = F.max_by(F.struct(*names), F.struct("changed_at", "change_id")).alias("latest")
+    winners = rivals.groupBy("id").agg(latest, F.bool_or("in_original").alias("in_original"))
+    unaddressed = unaddressed_corrections(changes).join(states.where(F.col("id").isNull()), "change_id", "anti")
+    untouched = lookup(states, changed_ids, ["id"], "anti")
+    return stacked([untouched, winners.select("latest.*", "in_original"), unaddressed])
+
+
+def original_versions(receipts: DataFrame) -> DataFrame:
+    """Each distinct receipt row as a version 0 that has always held."""
+    return receipts.distinct().withColumns({"version": F.lit(0), "voided": F.lit(False)}).to(RECEIPT_VERSIONS)
+
+
+def extended_history(versions: DataFrame, corrections: DataFrame) -> DataFrame:
+    """``RECEIPT_VERSIONS`` with further ``corrections``, of which known ones and those without an id add nothing.
+
+    An id's changes are its versions from 1 on, in the order of booking. Each holds until the next one begins.
+    """
+    is_original = F.col("version") == 0
+    arrived = corrections.where(F.col("id").isNotNull()).withColumnRenamed("changed_at", "valid_from")
+    changes = versions.where(~is_original).select(*arrived.columns).union(arrived).distinct()
+    in_order = Window.partitionBy("id").orderBy("valid_from", "change_id")
+    later = {"version": F.row_number().over(in_order), "valid_to": F.lead("valid_from").over(in_order)}
+    first_changes = changes.groupBy("id").agg(F.min("valid_from").alias("valid_to"))
+    originals = lookup(versions.where(is_original).drop("valid_to"), first_changes, ["id"], "left")
+    return stacked([originals, changes.withColumns(later)])
 
 
 def corrected_days(receipts: DataFrame, corrections: DataFrame) -> DataFrame:
     """Every restaurant and date that a corrected receipt belongs to in any of its versions."""
-    days_by_id = dated_receipts(receipts).select("id", *RESTAURANT_DAY).distinct()
-    before = lookup(days_by_id, _changed_ids(corrections), ["id"], "semi")
+    before = lookup(dated_receipts(receipts), _changed_ids(corrections), ["id"], "semi")
     after = dated_receipts(corrections)
     return before.select(*RESTAURANT_DAY).unionByName(after.select(*RESTAURANT_DAY)).dropna().distinct()
 
@@ -57,7 +99,9 @@ def order_stat_changes(
     Only those days are recounted. ``change_type`` is ``insert``, ``update`` or ``delete``, and the other
     columns hold the new values, which are null for a delete.
     """
-    recounted = daily_order_stats(lookup(dated_receipts(receipts), days, RESTAURANT_DAY, "semi"), weather, rules)
+    time, dates = F.col("date_time"), DateSpans.of(days, F.col("date"))
+    nearby = receipts.where(dates.any(lambda first, last: (time >= first) & (time < F.date_add(last, 1))))
+    recounted = daily_order_stats(lookup(dated_receipts(nearby), days, RESTAURANT_DAY, "semi"), weather, rules)
     values = F.struct(*(name for name in ORDER_STATS.names if name not in RESTAURANT_DAY))
     old = lookup(stats, days, RESTAURANT_DAY, "semi").select(*RESTAURANT_DAY, values.alias("old"))
     new = recounted.select(*RESTAURANT_DAY, values.alias("new"))
@@ -73,24 +117,39 @@ def revenue_restatement(receipts: DataFrame, corrections: DataFrame) -> DataFram
     and the ``repeat_effect`` add up to the whole difference. Receipts are rounded to cents, so that these
     small differences of large sums are exact. A null country or month is a group of its own.
     """
-    corrected = corrected_receipts(receipts, corrections)
-    stages = {"exported": receipts, "corrected": corrected, "final": latest_versions(corrected)}
-    month = month_start(F.col("date_time")).alias("month_start")
+    tagged = materialize(_tagged(receipts, corrections), "restated-receipts")
+    standing = tagged.where("corrected = 1")
+    # Nearly all sales have one row. Only the others are taken out, and their latest versions put back.
+    repeated = lookup(standing, standing.groupBy("sale").count().where("count > 1"), ["sale"], "semi")
+    entries = [
+        tagged.withColumn("final", F.col("corrected")),
+        repeated.select(*RECEIPTS.names, F.lit(-1).alias("final")),
+        latest_versions(repeated).withColumn("final", F.lit(1)),
+    ]
     cents = F.floor(F.zeroifnull(net_cost()) * 100 + 0.5).cast("double")
-    together = stacked(rows.select("country", month, cents.alias(stage)) for stage, rows in stages.items())
+    exported, corrected, final = (total(cents * F.col(stage)) for stage in ("exported", "corrected", "final"))
     amounts = {
-        "exported_revenue": total("exported"),
-        "correction_effect": total("corrected") - total("exported"),
-        "repeat_effect": total("final") - total("corrected"),
-        "final_revenue": total("final"),
+        "exported_revenue": exported,
+        "correction_effect": corrected - exported,
+        "repeat_effect": final - corrected,
+        "final_revenue": final,
     }
-    return together.groupBy("country", "month_start").agg(
-        F.count("exported").alias("exported_rows"),
-        F.count("final").alias("final_rows"),
+    by_month = stacked(entries).groupBy("country", month_start(F.col("date_time")).alias("month_start"))
+    return by_month.agg(
+        total("exported").alias("exported_rows"),
+        total("final").alias("final_rows"),
         *((amount / 100).alias(name) for name, amount in amounts.items()),
     )
 
 
+def _tagged(receipts: DataFrame, corrections: DataFrame) -> DataFrame:
+    """Receipts and replacements with a hash of their ``sale``, and 1 where they are ``exported`` or ``corrected``."""
+    changed = _changed_ids(corrections).withColumn("corrected", F.lit(0))
+    exported = lookup(receipts, changed, ["id"], "left").withColumn("exported", F.lit(1))
+    sale = F.xxhash64("receipt_id", F.when(F.col("receipt_id").isNull(), F.struct(*RECEIPTS.names)))
+    return stacked([exported, _replacements(corrections)]).fillna({"corrected": 1}).withColumn("sale", sale)
+
+
 def _untouched(receipts: DataFrame, corrections: DataFrame) -> DataFrame:
     return lookup(receipts.select(*RECEIPTS.names), _changed_ids(corrections), ["id"], "anti")
 

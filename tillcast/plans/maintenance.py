@@ -4,7 +4,8 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillcast.jobs.maintenance import OrderStatsStore, ReceiptStore, backfill_month
+from tillcast.jobs.maintenance import OrderStatsStore, ReceiptHistory, ReceiptStore, backfill_month
+from tillcast.jobs.settlement import settle_sales
 from tillcast.operators import corrections, enrichment, revisions
 from tillcast.rules import DEFAULT_RULES
 from tillcast.schemas import ENRICHED
@@ -23,6 +24,21 @@ def merge_receipt_corrections(spark: SparkSession, tables: str) -> DataFrame:
     return store.merge(changes)
 
 
+def receipt_version_history(spark: SparkSession, tables: str) -> DataFrame:
+    """Keep every version of each receipt with the period in which it held."""
+    receipts, changes = read_tables(spark, tables, "receipts", "receipt_corrections")
+    history = ReceiptHistory(spark, session_folder(spark, "history"))
+    history.start_from(receipts)
+    history.record(changes)
+    return history.read()
+
+
+def settle_promo_sales(spark: SparkSession, tables: str) -> DataFrame:
+    """Close the year: store each cleaned sale once, with its promotion decision by the revised weather."""
+    inputs = read_tables(spark, tables, "receipts", "receipt_corrections", "weather", "weather_revisions")
+    return settle_sales(*inputs, session_folder(spark, "settled"))
+
+
 def refresh_order_stats(spark: SparkSession, tables: str) -> DataFrame:
     """Store the daily order statistics, refresh them after corrections, and return only the changes."""
     receipts, changes, weather = read_tables(spark, tables, "receipts", "receipt_corrections", "weather")
