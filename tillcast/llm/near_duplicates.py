@@ -34,8 +34,8 @@ from tillcast.sources.workspace import materialize
 
 # What a document weighs in a block besides its shingles, which bounds the number of short ones.
 _DOCUMENT_WEIGHT = 200
-# The bitmap of suspects has at most this many words of 64 bits. A full one only lets more texts through.
-_BITMAP_WORDS = 2**18
+# The most words of 64 bits in the bitmap of suspects, and those in a half's. A full one only lets more through.
+_BITMAP_WORDS, _HALF_BITMAP_WORDS = 2**18, 16
 
 
 @dataclass(frozen=True)
@@ -116,12 +116,11 @@ def _suspects(sets: DataFrame, method: TensoredMinHash) -> DataFrame:
 def _texts_of(suspects: DataFrame, docs: DataFrame) -> DataFrame:
     """``node`` and ``text`` of the suspects. A bitmap of their hashed ids keeps most other texts out of the shuffle."""
     words = min(suspects.count() // 2 + 1, _BITMAP_WORDS)
-    word = F.pmod(F.xxhash64("node"), F.lit(words)).cast("int")
-    bit = F.expr("shiftleft(1L, hash(node))")
+    word, bit = _bitmap_place(F.col("node"), words)
     filled = suspects.groupBy(word.alias("word")).agg(F.bit_or(bit).alias("bits")).toArrow()
     bitmap = np.zeros(words, np.int64)
     bitmap[filled["word"].to_numpy()] = filled["bits"].to_numpy()
-    is_likely = constant_array(bitmap.tolist(), "long")[word].bitwiseAND(bit) != 0
+    is_likely = _in_bitmap(F.col("node"), constant_array(bitmap.tolist(), "long"), words)
     likely = docs.select(F.col("doc_id").alias("node"), "text").where(is_likely)
     return likely.join(suspects, "node", "left_semi").distinct()
 
@@ -148,14 +147,31 @@ def _group_tiles(suspects: DataFrame) -> DataFrame:
 
 
 def _unsettled(suspects: DataFrame, components: DataFrame) -> DataFrame:
-    """The suspects in buckets that span several components and several tiles, with those buckets' left ``half``."""
+    """The suspects in open buckets, which span several components and several tiles, with each one's left ``half``.
+
+    A left half notes in a small bitmap which right halves it forms open buckets with. That may let a few more
+    suspects through, but each comes only once for a half and not once for each table.
+    """
     labelled = materialize(relabelled(suspects.withColumn("component", F.col("node")), "component", components), "met")
+    halves = labelled.withColumn("tile", _group_tile()).withColumn("half", F.explode("left"))
     # The tensor product: one table key for each pair of a left and a right half.
-    halves = labelled.withColumn("half", F.explode("left")).withColumn("other_half", F.explode("right"))
-    entries = halves.withColumns({"key": F.xxhash64("half", "other_half"), "tile": _group_tile()})
+    buckets = halves.withColumn("other_half", F.explode("right")).groupBy("half", "other_half")
     is_open = (F.min("component") < F.max("component")) & (F.min("tile") < F.max("tile"))
-    open_keys = entries.groupBy("key").agg(is_open.alias("is_open")).where("is_open")
-    return lookup(entries, open_keys, ["key"], "left_semi").select("half", "node", "weight", "component").distinct()
+    word, bit = _bitmap_place(F.col("other_half"), _HALF_BITMAP_WORDS)
+    bitmap = F.array(*(F.bit_or(F.when(word == number, bit)) for number in range(_HALF_BITMAP_WORDS)))
+    open_halves = buckets.agg(is_open.alias("is_open")).where("is_open").groupBy("half").agg(bitmap.alias("bitmap"))
+    in_open_bucket = F.exists("right", lambda right: _in_bitmap(right, F.col("bitmap"), _HALF_BITMAP_WORDS))
+    return lookup(halves, open_halves, ["half"]).where(in_open_bucket).select("half", "node", "weight", "component")
+
+
+def _bitmap_place(value: Column, words: int) -> tuple[Column, Column]:
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), F.hash(value))
+    return F.pmod(F.xxhash64(value), F.lit(words)).cast("int"), bit
+
+
+def _in_bitmap(value: Column, bitmap: Column, words: int) -> Column:
+    word, bit = _bitmap_place(value, words)
+    return bitmap[word].bitwiseAND(bit) != 0
 
 
 def _cross_tiles(unsettled: DataFrame, method: TensoredMinHash) -> DataFrame:
