@@ -99,10 +99,13 @@ def _key(words: list[str], chance: random.Random) -> tuple[str, tuple[str, ...]]
 
 
 def _lookalike(words: list[str], chance: random.Random) -> tuple[str, tuple[str, ...]]:
+    """A harmless string and the cues to choose from. A plain word stays one even after the cue of a secret."""
     parts = chance.choices(words, k=chance.randint(3, 6))
+    if chance.random() < 0.2:
+        word = chance.choice((str.lower, str.lower, str.upper, str.capitalize))("".join(parts))
+        return word, chance.choice(((), _SECRET_CUES))
     day = f"{chance.randint(1990, 2040)}-{chance.randint(1, 12):02}-{chance.randint(1, 28):02}"
     shapes = (
-        chance.choice((str.lower, str.upper, str.capitalize))("".join(parts)),
         chance.choice((str.lower, str.upper))(chance.choice("_-/").join(parts)),
         "".join(part.capitalize() for part in parts),
         chance.choice((day, f"{day}T{chance.randint(0, 23):02}", f"/{parts[0]}/{day}/{parts[1]}")),
