@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 
 from tillcast.llm.columns import text_bytes
 from tillcast.llm.tasks import Batches, map_batches, task_count
-from tillcast.llm.texts import ODD_MULTIPLIER, Texts, eight_byte_view, equal_runs, mix, ranges
+from tillcast.llm.texts import ODD_MULTIPLIER, Texts, bounds_of, eight_byte_view, equal_runs, mix, ranges
 
 # A minimizer is rare up to this many occurrences. Its group is then a stretch of this many bytes.
 _RARE, _STRETCH = 32, 2048
@@ -26,8 +26,11 @@ _RARE, _STRETCH = 32, 2048
 # The text whose minimizers are compared in one task, and the most occurrences that a task holds at a time.
 _BUCKET_BYTES, _HELD = 8 * 1024 * 1024, 1_000_000
 
-# One occurrence: `windows` consecutive windows from byte `start` on, which have the same minimizer.
-_OCCURRENCE = np.dtype([("doc_id", "<i8"), ("variant", "<i4"), ("hash", "<u4"), ("start", "<i4"), ("windows", "<i4")])
+# One occurrence: `windows` consecutive windows from byte `start` on, which have the same minimizer. It is `hot` if
+# that minimizer is already known to be common.
+_OCCURRENCE = np.dtype(
+    [("doc_id", "<i8"), ("variant", "<i4"), ("hash", "<u4"), ("start", "<i4"), ("windows", "<i2"), ("hot", "<i2")]
+)
 _STRETCHES = "doc_id long, variant int, start int, windows int, group long, common boolean"
 
 
@@ -90,25 +93,28 @@ def _scatter(batches: Batches, length: int, buckets: int) -> Batches:
         for rows, texts in Texts.of(batch["text"]).chunks():
             text, start, windows, minimizer = _occurrences(texts, length)
             fields = [doc_ids[rows][text], variants[rows][text], minimizer.astype(np.uint32), start, windows]
-            held.append(np.rec.fromarrays(fields, _OCCURRENCE).tobytes())
+            held.append(np.rec.fromarrays([*fields, np.zeros_like(windows)], _OCCURRENCE).tobytes())
             minimizers.append(minimizer)
             count += len(minimizer)
             if count > _HELD:
-                yield _packed(b"".join(held), np.concatenate(minimizers), buckets)
+                yield _packed(bytearray().join(held), np.concatenate(minimizers), buckets)
                 held, minimizers, count = [], [], 0
     if count:
-        yield _packed(b"".join(held), np.concatenate(minimizers), buckets)
+        yield _packed(bytearray().join(held), np.concatenate(minimizers), buckets)
 
 
-def _packed(held: bytes, minimizers: np.ndarray, buckets: int) -> pa.RecordBatch:
+def _packed(held: bytearray, minimizers: np.ndarray, buckets: int) -> pa.RecordBatch:
     found = np.frombuffer(held, _OCCURRENCE)
     bucket = (minimizers >> 32) % np.uint64(buckets)
-    # A hot minimizer's own bucket gets just enough to see that it is common. The rest, also enough, go to another
-    # bucket each time, which comes to the same verdict.
+    # A hot minimizer's own bucket gets one occurrence as proof. The rest go to another bucket each time.
     order = np.argsort(minimizers)
     runs = equal_runs(minimizers[order])
-    hot = np.flatnonzero(np.diff(runs) > 2 * _RARE + 1)
-    surplus = order[ranges(runs[hot] + _RARE + 1, np.diff(runs)[hot] - _RARE - 1)]
+    many = np.flatnonzero(np.diff(runs) > _RARE)
+    counts = np.diff(runs)[many]
+    frequent = order[ranges(runs[many], counts)]
+    is_hot = np.repeat(_verdicts(found.take(frequent), bounds_of(counts))[1], counts)
+    found["hot"][frequent] = is_hot
+    surplus = frequent[is_hot & (ranges(0, counts) > 0)]
     bucket[surplus] = mix(minimizers[surplus] + found["doc_id"][:1].astype(np.uint64)) % np.uint64(buckets)
 
     order = np.argsort(bucket.astype(np.min_scalar_type(buckets)), kind="stable")
@@ -119,14 +125,15 @@ def _packed(held: bytes, minimizers: np.ndarray, buckets: int) -> pa.RecordBatch
 
 
 def _judge_bucket(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Give a group to each occurrence of a minimizer that is common or that several documents have."""
+    """Give a group to each occurrence of a minimizer that several documents have."""
     held, limit = bytearray(), _HELD
     for batch in batches:
         held += Texts.of(batch["packed"]).data.tobytes()
         if len(held) > limit * _OCCURRENCE.itemsize:
             # What is common by now stays common, so all but the proof of it can leave.
             found, runs = _by_minimizer(held)
-            surplus = ranges(0, np.diff(runs)) > _RARE
+            found["hot"] = is_hot = np.repeat(_verdicts(found, runs)[1], np.diff(runs))
+            surplus = is_hot & (ranges(0, np.diff(runs)) > 0)
             yield _stretches(found[surplus], found["hash"][surplus], surplus[surplus])
             held = bytearray(found[~surplus].tobytes())
             limit = max(limit, 2 * len(held) // _OCCURRENCE.itemsize)
@@ -137,13 +144,20 @@ def _judge_bucket(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
     in_first = doc_ids == np.repeat(first_doc, counts)
     first_start = np.minimum.reduceat(np.where(in_first, found["start"], 2**31 - 1), runs[:-1])
     place = mix(mix(first_doc.view(np.uint64)) + (first_start // _STRETCH).astype(np.uint64))
-    common = counts > _RARE
+    shared, common = _verdicts(found, runs)
     group = np.where(common, found["hash"][runs[:-1]], place)
-    chosen = np.flatnonzero(common | (first_doc < np.maximum.reduceat(doc_ids, runs[:-1])))
+    chosen = np.flatnonzero(shared)
     run = np.repeat(chosen, counts[chosen])
     yield _stretches(found.take(ranges(runs[chosen], counts[chosen])), group[run], common[run])
 
 
+def _verdicts(found: np.ndarray, runs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For each minimizer's run of occurrences: whether several documents have it, and whether it is common too."""
+    hot = np.maximum.reduceat(found["hot"], runs[:-1]) > 0
+    shared = hot | (np.minimum.reduceat(found["doc_id"], runs[:-1]) < np.maximum.reduceat(found["doc_id"], runs[:-1]))
+    return shared, hot | shared & (np.diff(runs) > _RARE)
+
+
 def _by_minimizer(held: bytearray) -> tuple[np.ndarray, np.ndarray]:
     found = np.frombuffer(held, _OCCURRENCE)
     found = found.take(np.argsort(np.ascontiguousarray(found["hash"])))
@@ -151,7 +165,8 @@ def _by_minimizer(held: bytearray) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _stretches(found: np.ndarray, group: np.ndarray, common: np.ndarray) -> pa.RecordBatch:
-    columns = {name: np.ascontiguousarray(found[name]) for name in ("doc_id", "variant", "start", "windows")}
+    columns = {name: np.ascontiguousarray(found[name]) for name in ("doc_id", "variant", "start")}
+    columns["windows"] = found["windows"].astype(np.int32)
     return pa.record_batch(columns | {"group": group.astype(np.int64), "common": common})
 
 
