@@ -20,7 +20,7 @@ DOCUMENTS = schema_of(doc_id=LongType(), text=StringType(), lang=StringType(), s
 LABELS = schema_of(doc_id=LongType(), quality=LongType())
 
 # Names that the operators use for columns of their own, and one that needs quoting.
-CLASHING = ("row", "node", "group", "groups", "variant", "host", "salt", "place", "digest", "address", "_metadata", "a.b")
+CLASHING = "row node group groups variant host salt place digest address _metadata a.b".split()
 
 _SYLLABLES = ("ka", "lo", "mi", "ter", "an", "su", "re", "vo", "dé", "pa", "ul", "nor", "es", "ti", "gü")
 

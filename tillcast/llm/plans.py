@@ -54,8 +54,8 @@ def stepped_mix(docs: DataFrame) -> Mix:
 def training_pieces(docs: DataFrame) -> DataFrame:
     """The pieces of ``docs`` in windows of 4,096 word-level tokens, with their ids and a checksum of those."""
     windows = pack_documents(docs, Vocabulary(docs.sparkSession, "word_bpe_49k.json"), Packing(4096, end_id=2))
-    checksum = F.crc32("ids").alias("ids_crc32")
-    return pieces_of(windows).select("doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset", "ids")
+    pieces = pieces_of(windows).withColumn("ids_crc32", F.crc32("ids"))
+    return pieces.select("doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset", "ids")
 
 
 def shuffled_shards(spark: SparkSession, tables: str) -> DataFrame:
