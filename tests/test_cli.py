@@ -13,7 +13,7 @@ from tillcast.streaming.csv_drops import CsvIntake
 from tillcast.streaming.promotion import read_promotions
 from tillcast.streaming.receipts import PromotionMatches
 from tillcast.streaming.weather import WeatherUpserts
-from tillcast.streaming.words import ArrivalWordCounts
+from tillcast.streaming.words import ArrivalWordCounts, FileWordCounts
 
 WEATHER_CSV = "wthr_date,lat,lng,avg_tmpr_c\n20220701,10.03,20,22.5\n"
 
@@ -98,3 +98,17 @@ def test_plan_writes_its_result_and_overwrites_nothing(spark, tmp_path, awkward_
 def test_plans_lists_every_plan(capsys):
     assert main(["plans"]) == 0
     assert [line.split()[0] for line in capsys.readouterr().out.splitlines()] == list(all_plans())
+
+
+def test_dropped_files_can_be_checked_and_counted_without_loading_them(spark, tmp_path):
+    (tmp_path / "drops").mkdir()
+    (tmp_path / "drops/day.csv").write_text(WEATHER_CSV)
+    assert main(["headers", f"--folder={tmp_path}/drops", "--feed=weather", f"--output={tmp_path}/report"]) == 0
+    assert_rows(spark.read.parquet(f"{tmp_path}/report").select("file_name", "status"), [("day.csv", "exact")])
+    assert main(["words", f"--inbox={tmp_path}/drops", f"--output={tmp_path}/words", "--per-file"]) == 0
+    assert_rows(FileWordCounts(spark, f"{tmp_path}/words").result().drop("word"), [("day.csv", 1)] * 2)
+
+
+def test_the_number_of_files_can_be_left_to_the_tasks(spark, tmp_path, inputs):
+    assert main(["enrich", *inputs, f"--output={tmp_path}/out", "--parquet-files=per-task"]) == 0
+    assert spark.read.parquet(f"{tmp_path}/out/enriched").count() == 1

@@ -12,11 +12,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillcast.jobs.application import Application, Folders, Settings
 from tillcast.jobs.maintenance import compact_promotions
+from tillcast.operators.csv_intake import check_headers
 from tillcast.plans import all_plans
 from tillcast.rules import Rules
 from tillcast.schemas import RECEIPTS, WEATHER
 from tillcast.session import build_session
-from tillcast.sources.dropped_files import watch_dropped_files
+from tillcast.sources.dropped_files import read_dropped_files, watch_dropped_files
 from tillcast.sources.file_streams import Inbox, watch_parquet, watch_text
 from tillcast.sources.parquet_files import ROWS_PER_FILE
 from tillcast.streaming import receipts, service_periods, weather, word_sketches, words
@@ -87,6 +88,11 @@ def _words(args: argparse.Namespace) -> None:
     job.run(watch_text(spark, _inbox(args.inbox, args)), every=args.every)
 
 
+def _headers(args: argparse.Namespace) -> None:
+    """Write a report on the header of every CSV file in a folder, without loading any."""
+    check_headers(read_dropped_files(build_session(), args.folder), _FEEDS[args.feed]).write.parquet(args.output)
+
+
 def _intake(args: argparse.Namespace) -> None:
     """Load the untrusted CSV files that arrive in a folder, with a quarantine and a ledger."""
     spark = build_session()
@@ -174,6 +180,11 @@ def _parser() -> argparse.ArgumentParser:
     _add_setting(command, "--seconds", 1, "length of the slots counted")
     command.add_argument("--per-file", action="store_true", help="count each file on its own instead")
 
+    command = add(_headers)
+    command.add_argument("--folder", required=True, help="folder of dropped files")
+    command.add_argument("--feed", choices=_FEEDS, default="receipts", help="what the files hold (%(default)s)")
+    command.add_argument("--output", required=True, help="new folder for the report as Parquet")
+
     command = add(_intake, _stream_options, _job_folders)
     command.add_argument("--inbox", required=True, help="folder to watch")
     command.add_argument("--feed", choices=_FEEDS, default="receipts", help="what the files hold (%(default)s)")

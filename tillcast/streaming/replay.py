@@ -6,7 +6,6 @@ from collections.abc import Iterator
 from contextlib import ExitStack, contextmanager
 from urllib.parse import unquote, urlparse
 
-from py4j.java_collections import JavaArray
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
