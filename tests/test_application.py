@@ -135,7 +135,9 @@ def test_a_restart_redoes_a_cut_off_batch_and_leaves_the_others(spark, tmp_path,
     for log in (Path(app.folders.checkpoint, "commits"), Path(app.folders.promotions, "_spark_metadata")):
         (log / "1").unlink()
         (log / ".1.crc").unlink(missing_ok=True)
-    assert app.promotions().count() == 3
+    first_batch = Path(app.folders.checkpoint, "sources/0/0").read_text()
+    (first_file,) = (content for name, content in files_in(app.folders.handover).items() if name in first_batch)
+    assert app.promotions().count() == len(first_file.splitlines()) - 1 < 6
 
     app.run_stream()
     app.run_stream()
