@@ -36,10 +36,21 @@ def test_encoding_word_by_word_gives_the_ids_of_whole_texts(spark, name, monkeyp
         assert encoded(vocabulary, texts) == [token_ids(name, text) + [70_000] for text in texts]
 
 
+@pytest.mark.parametrize("name", [BYTE_LEVEL, "word_bpe_49k.json"])
+def test_words_of_any_script_keep_their_ids_even_where_their_hashes_collide(spark, name, monkeypatch):
+    monkeypatch.setattr(tokenizing, "_hashes", lambda pieces: np.diff(pieces.bounds).astype(np.uint64))
+    vocabulary, chance = Vocabulary(spark, name), random.Random(1)
+    for letters in ("abcXYZ", "aéñßÖ", "ΟΔΣςЖя東ー한", "aİǅẞªʰ", "abcXYZ"):
+        words = ["".join(chance.choices(letters, k=chance.randint(1, 9))) for _ in range(2_000)]
+        texts = [" ".join(words[start : start + 40]) for start in range(0, len(words), 40)]
+        assert encoded(vocabulary, texts) == [token_ids(name, text) + [70_000] for text in texts]
+
+
 def test_a_tokenizer_that_merges_across_words_gets_whole_texts(spark, tmp_path):
     path = str(tmp_path / "phrases.json")
     Tokenizer(models.BPE({"q": 0, " ": 1, "q ": 2}, [("q", " ")])).save(path)
-    assert encoded(Vocabulary(spark, path), ["qq q q"]) == [[0, 2, 2, 0, 70_000]]
+    found = encoded(Vocabulary(spark, path), ["qq q q", " q", " qq", None])
+    assert found == [[0, 2, 2, 0, 70_000], [1, 0, 70_000], [1, 0, 0, 70_000], [70_000]]
 
 
 def test_files_give_back_the_ids_in_the_order_of_the_documents(spark, corpus):

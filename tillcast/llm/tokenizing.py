@@ -2,19 +2,26 @@
 
 import os
 import string
+from collections.abc import Callable
 from functools import lru_cache
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
-from tillcast.llm.texts import Texts, bounds_of, ranges
+from tillcast.llm.texts import Spans, Texts, bounds_of, ranges
 
 # A task encodes this much text at a time, and remembers at most this many bytes of distinct words.
 ENCODING_BYTES = 8 * 1024 * 1024
 _REMEMBERED_BYTES = 8 * 1024 * 1024
+# The tokenizer is fastest on some hundred words at a time.
+_CALL_BYTES = 64 * 1024
+
+# The ids of some pieces, and how many each piece has.
+_Encoded = tuple[np.ndarray, np.ndarray]
 
 
 def _byte_set(characters: str | bytes) -> np.ndarray:
@@ -28,6 +35,7 @@ _WORD_ENDS = _byte_set(" \n.,;:!?#$%&*")
 # The last but one UTF-8 byte of each white-space character beyond ASCII.
 _IN_WIDE_SPACE = _byte_set(b"\x80\x81\x9a\xa0\xc2")
 
+_PLAIN_WORD = r"^ \pL+$"
 _PROBE = "It's 3.14, isn't it?!  Two\n\nlines: <|endoftext|> ΟΔΟΣ. é\u0301 \u0301x\u00a0 \n東京 a*b#c$d%e&f;\tend \n "
 
 
@@ -61,9 +69,13 @@ class _Encoder:
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
         self.id_type = np.uint16 if self.tokenizer.get_vocab_size() <= 2**16 else np.uint32
-        self.known = pa.array([], pa.large_binary())
-        self.ids, self.bounds = np.zeros(0, self.id_type), np.zeros(1, np.int64)
+        # The pieces met so far, beginning with the empty one; their ids; and their places by ascending hash.
+        self.known = pa.array([b""], pa.large_binary())
+        self.ids, self.bounds = np.zeros(0, self.id_type), np.zeros(2, np.int64)
+        self.hashes, self.places = np.zeros(1, np.uint64), np.zeros(1, np.int32)
         self.by_word = self._splits_at_word_ends()
+        self.end_mark = getattr(self.tokenizer.model, "end_of_word_suffix", None)
+        self.is_marked = self._marked_tokens()
 
     def encode(self, texts: Texts) -> tuple[np.ndarray, np.ndarray]:
         chunks = [chunk for _, chunk in texts.chunks()]
@@ -86,28 +98,68 @@ class _Encoder:
         same_ids = self._encode_new(pieces)[0].tolist() == self.tokenizer.encode(_PROBE, add_special_tokens=False).ids
         return same_ids and words == [word for word, _ in splitter.pre_tokenize_str(_PROBE)]
 
+    def _marked_tokens(self) -> np.ndarray:
+        """For each id, whether it closes a word, or else opens one where the vocabulary has no mark for the end."""
+        tokens = self.tokenizer.get_vocab()
+        is_marked = np.zeros(max(tokens.values(), default=0) + 1, bool)
+        # Byte-level vocabularies write a space as Ġ.
+        marks = [token.endswith(self.end_mark) if self.end_mark else token.startswith("Ġ") for token in tokens]
+        is_marked[list(tokens.values())] = marks
+        return is_marked
+
     def _numbers(self, pieces: list[pa.Array]) -> np.ndarray:
         """The place of each piece among the known ones, to which the new ones are added."""
-        before = len(self.known)
-        coded = pa.chunked_array([self.known, *pieces]).dictionary_encode().chunks
+        coded = pa.chunked_array(pieces).dictionary_encode().chunks
         if not coded:
             return np.zeros(0, np.int32)
-        self.known = coded[-1].dictionary
-        ids, counts = zip(*(self._encode_new(new) for _, new in Texts.of(self.known[before:]).chunks(32 * 1024)))
+        distinct = coded[-1].dictionary
+        # A hash only says where to look. The bytes decide.
+        hashes, places = _hashes(Texts.of(distinct)), np.empty(len(distinct), np.int32)
+        order = np.argsort(hashes)
+        at = np.searchsorted(self.hashes, hashes[order])
+        places[order] = self.places.take(at, mode="clip")
+        is_new = np.array(pc.not_equal(self.known.take(places), distinct))
+
+        new = np.flatnonzero(is_new)
+        is_plain = np.array(pc.match_substring_regex(distinct.take(new).view(pa.large_string()), _PLAIN_WORD))
+        is_plain &= self.by_word
+        for some, encode in ((new[~is_plain], self._encode_new), (new[is_plain], self._encode_plain)):
+            places[some] = len(self.known) + np.arange(len(some))
+            self._learn(distinct.take(some), encode)
+        added = is_new[order]
+        self.hashes = np.insert(self.hashes, at[added], hashes[order[added]])
+        self.places = np.insert(self.places, at[added], places[order[added]])
+        return places[np.concatenate([some.indices.to_numpy() for some in coded])]
+
+    def _learn(self, pieces: pa.Array, encode: Callable[[Texts], _Encoded]) -> None:
+        ids, counts = zip(*(encode(some) for _, some in Texts.of(pieces).chunks(_CALL_BYTES)))
+        self.known = pa.concat_arrays([self.known, pieces])
         self.ids = np.concatenate([self.ids, *ids])
         self.bounds = np.concatenate([self.bounds, self.bounds[-1] + np.cumsum(np.concatenate(counts))])
-        return np.concatenate([some.indices.to_numpy() for some in coded])[before:]
 
-    def _encode_new(self, pieces: Texts) -> tuple[np.ndarray, np.ndarray]:
+    def _encode_new(self, pieces: Texts) -> _Encoded:
         words = [piece.decode(errors="replace") for piece in pieces]
         encoding = self.tokenizer.encode(words, is_pretokenized=True, add_special_tokens=False)
         counts = np.bincount(np.array(encoding.word_ids, np.int64), minlength=len(words))
         return np.array(encoding.ids, self.id_type), counts
 
+    def _encode_plain(self, words: Texts) -> _Encoded:
+        """Encode words of a space and letters as one text, in half the time, and part the ids at the marked ones.
+
+        Each word has at least one marked id, so if there are as many marks as words, each has exactly one.
+        """
+        (encoding,) = self.tokenizer.encode_batch_fast([words.data.tobytes().decode()], add_special_tokens=False)
+        ids = np.array(encoding.ids, self.id_type)
+        marks = np.flatnonzero(self.is_marked[ids])
+        if len(marks) != len(words):
+            return self._encode_new(words)
+        return ids, np.diff(marks, prepend=-1) if self.end_mark else np.diff(marks, append=len(ids))
+
     def _forget_surplus(self) -> None:
         """Frequent words are met early, so those met last make room."""
         kept = np.searchsorted(Texts.of(self.known).bounds, _REMEMBERED_BYTES, "right") - 1
         self.known, self.ids, self.bounds = self.known[:kept], self.ids[: self.bounds[kept]], self.bounds[: kept + 1]
+        self.hashes, self.places = self.hashes[self.places < kept], self.places[self.places < kept]
 
 
 @lru_cache(maxsize=1)
@@ -116,6 +168,13 @@ def _encoder(definition: str) -> _Encoder:
     return _Encoder(definition)
 
 
+def _hashes(pieces: Texts) -> np.ndarray:
+    filled = np.flatnonzero(np.diff(pieces.bounds))
+    hashes = np.zeros(len(pieces), np.uint64)
+    hashes[filled] = pieces.hashes(Spans(pieces.bounds[filled], pieces.bounds[filled + 1], np.array([0, len(filled)])))
+    return hashes
+
+
 def _at_word_ends(texts: Texts) -> Texts:
     """The same bytes, also cut before white space that follows anything else and punctuation that follows a word."""
     data = texts.data
