@@ -10,6 +10,7 @@ from tillcast.operators.enrichment import enrich_receipts
 from tillcast.rules import DEFAULT_RULES, Rules
 from tillcast.schemas import RECEIPTS, WEATHER
 from tillcast.sources.parquet_files import write_parquet
+from tillcast.sources.workspace import temporary_results
 
 
 def load_receipts(lines: DataFrame, folder: str) -> DataFrame:
@@ -32,7 +33,8 @@ def enrich_drops(
 
 
 def _load(lines: DataFrame, schema: StructType, folder: str, **derived: Column) -> DataFrame:
-    judged = csv_intake.judge_lines(lines, schema)
-    write_parquet(csv_intake.rejected_lines(judged), f"{folder}/quarantine")
-    rows = csv_intake.loaded_rows(judged).withColumns(derived)
-    return write_parquet(rows.select("file_name", "line_no", *schema.names, *derived, "bad_fields"), f"{folder}/loaded")
+    columns = "file_name", "line_no", *schema.names, *derived, "bad_fields"
+    with temporary_results():
+        judged = csv_intake.parsed_once(csv_intake.judge_lines(lines, schema))
+        write_parquet(csv_intake.rejected_lines(judged), f"{folder}/quarantine")
+        return write_parquet(csv_intake.loaded_rows(judged).withColumns(derived).select(*columns), f"{folder}/loaded")

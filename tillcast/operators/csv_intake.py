@@ -105,6 +105,13 @@ def judge_lines(lines: DataFrame, schema: StructType) -> DataFrame:
     )
 
 
+def parsed_once(judged: DataFrame) -> DataFrame:
+    """Store what :func:`loaded_rows` and :func:`rejected_lines` need, so that taking both parses no line twice."""
+    is_loaded = F.col("outcome") == LOADED
+    content = F.when(~is_loaded, F.col("line")).alias("line"), F.when(is_loaded, F.col("typed")).alias("typed")
+    return materialize(judged.select(*_LINE, "outcome", *content, "bad_fields"), "judged-lines")
+
+
 def loaded_rows(judged: DataFrame) -> DataFrame:
     """The typed values of the loaded lines, with their origin and their number of ``bad_fields``."""
     return judged.where(F.col("outcome") == LOADED).select(*_LINE, "typed.*", "bad_fields")

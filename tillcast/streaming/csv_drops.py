@@ -39,7 +39,7 @@ class CsvIntake(StreamJob):
     def apply_batch(self, rows: DataFrame, batch: int) -> None:
         with temporary_results():
             lines = materialize(number_lines(rows), "lines")
-            judged = csv_intake.judge_lines(lines, self.schema)
+            judged = csv_intake.parsed_once(csv_intake.judge_lines(lines, self.schema))
             self.loaded.write(csv_intake.loaded_rows(judged), batch)
             self.quarantine.write(csv_intake.rejected_lines(judged), batch)
             ledger = csv_intake.file_ledger(lines, self.loaded.scan([batch]), self.quarantine.scan([batch]))
