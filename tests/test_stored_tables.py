@@ -75,6 +75,34 @@ def test_upserts_and_deletes_hold_across_full_batches(spark, tmp_path, monkeypat
     assert {Path(file).parent.name for file in table.read().inputFiles()} == {"batch=3", "batch=4"}
 
 
+def test_a_stream_reads_a_keyed_table_without_listing_its_history(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(KeyedTable, "FULL_EVERY", 3)
+    table = KeyedTable(spark, str(tmp_path), PAIRS, ["key"])
+    for batch, key in {0: "a", 3: "b", 5: "a", 7: "c"}.items():
+        table.upsert(frame(spark, PAIRS, [(key, batch)]), batch)
+    # Batch 6 was never written, so the last full batch has to be searched for.
+    assert_rows(table.read(before=8), [("a", 5), ("b", 3), ("c", 7)])
+    monkeypatch.delattr(BatchTable, "batches")
+    assert_rows(table.read(before=4), [("a", 0), ("b", 3)])
+    assert_rows(table.read(before=6), [("a", 5), ("b", 3)])
+
+
+def test_a_resumable_step_runs_until_it_has_finished_once_and_frees_its_working_tables(spark, tmp_path):
+    cut_off, working_files = tmp_path / "attempt-0", []
+    spark.range(9).write.parquet(str(cut_off))
+    (cut_off / "_SUCCESS").unlink()
+
+    def compute():
+        rows = workspace.materialize(spark.range(2), "working")
+        working_files.extend(Path(urlparse(file).path) for file in rows.inputFiles())
+        return rows
+
+    assert_rows(workspace.resumable(spark, str(tmp_path), compute), [(0,), (1,)])
+    assert_rows(workspace.resumable(spark, str(tmp_path), pytest.fail), [(0,), (1,)])
+    assert working_files and not any(file.exists() for file in working_files)
+    assert any(cut_off.glob("*.parquet"))
+
+
 def test_a_scratch_folder_lies_in_the_shared_folder_and_takes_only_itself_away(spark):
     kept = workspace.materialize(spark.range(3), "kept")
     with pytest.raises(RuntimeError, match="stop"), workspace.scratch_folder(spark, "test") as folder:

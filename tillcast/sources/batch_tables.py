@@ -41,9 +41,12 @@ class BatchTable:
 
     def batches(self, before: int | None = None) -> list[int]:
         """The numbers of the complete batches in rising order, or only those below ``before``."""
-        markers = filesystem.glob(self.spark, self._marker("*"))
-        numbers = (int(PurePosixPath(marker).parent.name.removeprefix("batch=")) for marker in markers)
-        return sorted(number for number in numbers if before is None or number < before)
+        return [number for number in self._marked(self._marker("*")) if before is None or number < before]
+
+    def complete_among(self, batches: Sequence[int]) -> list[int]:
+        """Those of these ``batches`` that are complete. They are asked for by name, so the table is not listed."""
+        markers = ",".join(f"batch={batch}/_SUCCESS" for batch in batches)
+        return self._marked(f"{self.path}/{{{markers}}}") if batches else []
 
     def has(self, batch: int) -> bool:
         """Whether that batch is complete."""
@@ -98,6 +101,10 @@ class BatchTable:
         undated = self.dated_by.isNull() & F.lit(_UNDATED).between(first, last)
         return F.col("month").between(month_start(first), last) & (dated | undated)
 
+    def _marked(self, pattern: str) -> list[int]:
+        markers = filesystem.glob(self.spark, pattern)
+        return sorted(int(PurePosixPath(marker).parent.name.removeprefix("batch=")) for marker in markers)
+
     def _folder(self, batch: int | str) -> str:
         return f"{self.path}/batch={batch}"
 
@@ -160,6 +167,11 @@ class KeyedTable:
         return batch > 0 and batch % self.FULL_EVERY == 0
 
     def _needed_batches(self, before: int | None) -> list[int]:
+        if before is not None and before > self.FULL_EVERY:
+            # A stream knows where its last full batch should be, which spares it a listing of its whole history.
+            recent = self.changes.complete_among(range(before - 1 - (before - 1) % self.FULL_EVERY, before))
+            if recent and self._is_full(recent[0]):
+                return recent
         batches = self.changes.batches(before)
         start = max(filter(self._is_full, batches), default=INITIAL_BATCH)
         return [batch for batch in batches if batch >= start]

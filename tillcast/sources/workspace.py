@@ -6,7 +6,7 @@ random name, so cleaning one up can only remove what this run put there.
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import ExitStack, contextmanager
 from contextvars import ContextVar
 from functools import cache
@@ -76,6 +76,22 @@ def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(folder)
 
 
+def resumable(spark: SparkSession, folder: str, compute: Callable[[], DataFrame]) -> DataFrame:
+    """The rows that an earlier run finished below ``folder``, or else those of ``compute()``, stored there.
+
+    Each attempt writes a subfolder of its own, so one that was cut off is neither read nor removed. Whatever
+    ``compute`` materializes on its way is removed once the rows are stored.
+    """
+    if finished := filesystem.glob(spark, f"{folder}/attempt-*/_SUCCESS"):
+        return spark.read.parquet(finished[0].removesuffix("/_SUCCESS"))
+    attempt = f"{folder}/attempt-{uuid.uuid4().hex}"
+    with temporary_results():
+        rows = compute()
+        with session_settings(spark, _FREE_SHUFFLE_FILES):
+            rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True).parquet(attempt)
+    return spark.read.schema(rows.schema).parquet(attempt)
+
+
 @contextmanager
 def temporary_results() -> Iterator[None]:
     """Remove whatever is materialized within the block when it ends, so that a lasting job piles nothing up."""
