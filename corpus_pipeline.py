@@ -2,8 +2,13 @@
 
 Each stage takes a session, the documents that the stage before it kept, and the folder of tables. Its result is
 stored before the next stage reads it, so a lost executor never sends the work back further than one stage.
+
+    spark-submit corpus_pipeline.py --tables tables --output prepared
 """
 
+import argparse
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,7 +19,8 @@ from tillcast.llm.plans import MIN_QUALITY_SCORE, quality_model, read_documents,
 from tillcast.llm.secret_findings import seed_findings
 from tillcast.llm.secret_model import fit_secret_model
 from tillcast.llm.secret_scan import redact_secrets
-from tillcast.sources.workspace import materialize
+from tillcast.session import build_session
+from tillcast.sources.workspace import resumable, session_folder
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -53,8 +59,31 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the table ``documents`` in the folder ``sf_dir``."""
+    """Apply all stages to the table ``documents`` in the folder ``sf_dir``; the results last for the application."""
+    return run_into(spark, sf_dir, session_folder(spark, "pipeline"))
+
+
+def run_into(spark: SparkSession, sf_dir: str, output: str) -> DataFrame:
+    """As :func:`run`, but keep each stage's result below ``output``, and skip the stages that are finished there.
+
+    A run that was cut off thus goes on where it stopped. Other input needs another ``output``.
+    """
     docs = read_documents(spark, sf_dir)
     for name, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir), name)
+        docs = resumable(spark, f"{output}/{name}", partial(stage, spark, docs, sf_dir))
     return docs
+
+
+def main(arguments: list[str] | None = None) -> None:
+    """Run or resume the pipeline from the command line."""
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("--tables", required=True, help="the folder with documents.parquet and labels.parquet")
+    parser.add_argument("--output", required=True, help="the folder for the stages' results; finished ones are reused")
+    options = parser.parse_args(arguments)
+    pieces = run_into(build_session("corpus-pipeline"), options.tables, options.output)
+    windows, tokens = pieces.agg(F.count_if(F.col("offset") == 0), F.sum("length")).first()
+    print(f"Packed {tokens or 0} tokens into {windows} windows")
+
+
+if __name__ == "__main__":
+    main()
