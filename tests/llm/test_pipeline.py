@@ -33,15 +33,37 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, tmp_path):
     assert sum(piece.length for piece in pieces) == tokens
 
 
+def test_a_run_that_was_cut_off_goes_on_after_its_last_finished_stage(spark, tmp_path, monkeypatch, capsys):
+    tables = write_corpus(tmp_path, [(number, "one two", "en", "a", 7) for number in range(5)])
+    arguments = ["--tables", tables, "--output", str(tmp_path / "prepared")]
+
+    def keep_three(spark, docs, sf_dir):
+        return docs.where("doc_id < 3")
+
+    def fail(spark, docs, sf_dir):
+        raise ConnectionError
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("filter", keep_three), ("packing", fail)])
+    with pytest.raises(ConnectionError):
+        corpus_pipeline.main(arguments)
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("filter", fail), ("packing", corpus_pipeline.pack)])
+    corpus_pipeline.main(arguments)
+    assert capsys.readouterr().out == "Packed 9 tokens into 1 windows\n"
+
+
 @pytest.mark.parametrize(
     "plan",
     [
         corpus_pipeline.run,
         plans.shuffled_shards,
+        plans.near_duplicates,
         plans.quality_scores,
         plans.repeated_passages,
+        plans.packed_pieces,
         plans.rule_verdicts,
         plans.stored_tokens,
+        plans.source_mix,
+        plans.secret_spans,
     ],
 )
 def test_an_empty_corpus_gives_no_rows(spark, tmp_path, plan):

@@ -12,7 +12,7 @@ from tokenizers import Tokenizer, models
 from tests.llm.corpus import ODD_TEXTS, documents, prose, stored_texts, token_ids
 from tests.support import assert_rows
 from tillcast.joins import small_table
-from tillcast.llm import plans, tokenizing
+from tillcast.llm import plans, token_store, tokenizing
 from tillcast.llm.seekable import DamagedFile, TokenFileReader, TokenFileWriter
 from tillcast.llm.texts import Texts
 from tillcast.llm.token_store import TokenStore
@@ -62,6 +62,14 @@ def test_files_give_back_the_ids_in_the_order_of_the_documents(spark, corpus):
     assert_rows(plans.stored_tokens(spark, corpus), expected)
 
 
+def test_files_are_added_as_the_corpus_grows(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(token_store, "DOCUMENTS_PER_FILE", 10)
+    store, docs = TokenStore(spark, str(tmp_path)), documents(spark, [(number,) for number in range(120)])
+    store.write(docs, Vocabulary(spark, BYTE_LEVEL), end_id=0)
+    assert len(list(tmp_path.glob("*.zst"))) == 12
+    assert_rows(store.read().select("doc_id", "start"), [(number, number) for number in range(120)])
+
+
 def test_only_requested_documents_are_read(spark, tmp_path):
     rows = [(None, "no id"), *((number, prose(40, number)) for number in range(60)), (30, None), (30, None)]
     docs, vocabulary = documents(spark, rows), Vocabulary(spark, BYTE_LEVEL)

@@ -6,6 +6,7 @@ own, and only the files listed in the manifest count. Spark commits the manifest
 worst a file that nobody reads.
 """
 
+import math
 import uuid
 from functools import partial
 from itertools import chain, pairwise
@@ -25,6 +26,9 @@ from tillcast.llm.texts import Texts, bounds_of, slices_of_weight
 from tillcast.llm.tokenizing import ENCODING_BYTES, Vocabulary
 from tillcast.sources import filesystem
 
+# Writers and readers hold a file's seek table in memory, so files are added as the corpus grows.
+DOCUMENTS_PER_FILE = 250_000
+
 _MANIFEST = "part int, file string, first_id long, documents long, tokens long"
 _BATCH_TOKENS = 2**20
 
@@ -41,10 +45,12 @@ class TokenStore:
         """Store every row's ids followed by ``end_id``, by ascending ``doc_id``. Fails if the store exists.
 
         Rows without an id come first, and rows with the same id are ordered by their texts. There are at most
-        ``files`` files, by default one for each shuffle partition. ``level`` is Zstandard's compression level.
+        ``files`` files: by default one for each shuffle partition, or more to keep near ``DOCUMENTS_PER_FILE``.
+        A null text is stored as just the end id. ``level`` is Zstandard's compression level.
         """
         rows = docs.select(F.col("doc_id").cast("long"), "text")
-        ranged = rows.repartitionByRange(files or task_count(self.spark), "doc_id")
+        files = files or max(task_count(self.spark), math.ceil(rows.count() / DOCUMENTS_PER_FILE))
+        ranged = rows.repartitionByRange(files, "doc_id")
         write = partial(_write_file, folder=self.path, vocabulary=vocabulary, end_id=end_id, level=level)
         manifest = map_batches(ranged.sortWithinPartitions("doc_id", "text"), write, _MANIFEST)
         manifest.write.parquet(f"{self.path}/manifest")
