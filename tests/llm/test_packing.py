@@ -40,6 +40,13 @@ def test_null_and_repeated_rows_are_each_packed_and_windows_are_padded(spark):
         assert np.frombuffer(window.ids, "<u4")[used:].tolist() == [9] * (32 - used)
 
 
+@pytest.mark.parametrize(("partitions", "is_moved"), [(1, True), (6, False), (40, True)])
+def test_texts_are_shuffled_only_out_of_too_few_or_too_small_partitions(spark, monkeypatch, partitions, is_moved):
+    monkeypatch.setattr(packing, "ENCODING_BYTES", 1_000)
+    rows = spark.range(0, 100, numPartitions=partitions).selectExpr("id AS doc_id", "repeat('a', 100) AS text")
+    assert (packing._in_even_shares(rows) is not rows) == is_moved
+
+
 @pytest.mark.parametrize("count", [1, 2, 5, 40, 90])
 def test_differencing_equals_the_textbook_method_on_full_partitions(count):
     lengths = random.Random(count).sample(range(1, 10**9), 70)

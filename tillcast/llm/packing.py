@@ -1,6 +1,6 @@
 """Packing tokenized documents into training windows by the differencing method of Karmarkar and Karp (1982).
 
-Documents are dealt out evenly, and each task packs its share in pools of a few thousand. A pool starts with the
+Each task packs its own documents in pools of a few thousand, so an even table needs no shuffle. A pool starts with the
 fewest windows that could hold its tokens. Differencing fills them to near-equal lengths, and their number rises
 until none is over capacity. A document is cut only if it is longer than a window, unless the padding calls for more.
 """
@@ -19,14 +19,15 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillcast.llm.columns import let, text_bytes
+from tillcast.llm.columns import let
 from tillcast.llm.tasks import Batches, map_batches, task_count
 from tillcast.llm.texts import Texts, bounds_of, owners, ranges
 from tillcast.llm.tokenizing import ENCODING_BYTES, Vocabulary
 
 ID_BYTES = 4
 
-_TASK_BYTES = 256 * 1024 * 1024
+# The text that suits one task, and how many times its fair share a task may get before the rows are dealt out anew.
+_TASK_BYTES, _MAX_SHARES = 256 * 1024 * 1024, 4
 _BATCH_TOKENS = 2**18
 _PIECE_FIELDS = ("doc_id", "start", "length", "doc_tokens", "offset")
 _WINDOWS = f"sequence_id long, ids binary, pieces array<struct<{', '.join(f'{name} long' for name in _PIECE_FIELDS)}>>"
@@ -56,10 +57,8 @@ def pack_documents(docs: DataFrame, vocabulary: Vocabulary, packing: Packing) ->
     ``doc_tokens`` of its ``doc_id``, and lies at ``offset``. Every id of every row is in exactly one piece. A null
     or empty text is just its end id, a null ``doc_id`` is carried along, and a repeated row is packed each time.
     """
-    size = text_bytes(docs)
-    tasks = max(1, math.ceil(size / _TASK_BYTES), min(task_count(docs.sparkSession), 2 * size // ENCODING_BYTES))
+    dealt = _in_even_shares(docs.select(F.col("doc_id").cast("long"), "text"))
     # The order is fixed so that a task that is run again makes the same windows.
-    dealt = docs.select(F.col("doc_id").cast("long"), "text").repartition(tasks)
     ordered = dealt.sortWithinPartitions(F.xxhash64("doc_id"), "doc_id", "text")
     return map_batches(ordered, partial(_pack, vocabulary=vocabulary, packing=packing), _WINDOWS)
 
@@ -109,6 +108,15 @@ def fill_windows(lengths: Sequence[int], capacity: int) -> list[tuple[int, ...]]
         count += max(1, excess // capacity, count // 500)
 
 
+def _in_even_shares(rows: DataFrame) -> DataFrame:
+    """``rows`` as they lie, unless a partition would hold up the rest or they are too small to fill windows well."""
+    shares = rows.groupBy(F.spark_partition_id()).agg(F.sum(F.octet_length("text")).alias("bytes"))
+    count, size, largest = (value or 0 for value in shares.agg(F.count("*"), F.sum("bytes"), F.max("bytes")).first())
+    most = max(1, 2 * size // ENCODING_BYTES)
+    tasks = max(math.ceil(size / _TASK_BYTES), min(task_count(rows.sparkSession), most))
+    return rows if count <= most and largest * tasks <= _MAX_SHARES * size else rows.repartition(tasks)
+
+
 def _pack(batches: Batches, vocabulary: Vocabulary, packing: Packing) -> Batches:
     sequence_id = TaskContext.get().partitionId() << 32
     at_once = max(1, _BATCH_TOKENS // packing.capacity)
