@@ -1,3 +1,5 @@
+from collections import Counter
+
 import pytest
 import xxhash
 from pyspark.sql import functions as F
@@ -5,6 +7,7 @@ from pyspark.sql import functions as F
 from tests.llm.corpus import CLASHING, ODD_TEXTS, documents, prose
 from tillcast.llm.id_order import as_ring, following
 from tillcast.llm.syncmers import Syncmers, compare_revisions, with_fingerprints
+from tillcast.session import session_settings
 
 
 def plain_fingerprint(text, k=28, s=4):
@@ -35,6 +38,14 @@ def test_null_and_repeated_rows_keep_their_columns(spark):
     assert all(row[name] == name for row in rows for name in CLASHING)
 
 
+def test_one_repeated_row_is_spread_over_tasks(spark):
+    docs = spark.range(0, 640, numPartitions=32).select(F.lit(1).alias("doc_id"), F.lit(prose(9, 1)).alias("text"))
+    with session_settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        rows = with_fingerprints(docs).select(F.spark_partition_id().alias("task"), "fingerprint").collect()
+    assert [row.fingerprint for row in rows] == [plain_fingerprint(prose(9, 1))] * 640
+    assert max(Counter(row.task for row in rows).values()) < 640 / 3
+
+
 def test_likeness_follows_shared_text_wherever_it_lies_and_needs_no_python(spark):
     ring = as_ring(documents(spark, [(1, prose(300, 1)), (2, prose(300, 1)), (3, prose(300, 2)), (4, None), (5, "")]))
     compared = compare_revisions(ring.withColumn("revision", F.concat(F.lit("A new opening. "), "text")))

@@ -38,8 +38,13 @@ class Syncmers:
 
 
 def with_fingerprints(docs: DataFrame, syncmers: Syncmers = Syncmers()) -> DataFrame:
-    """``docs`` with the ``fingerprint`` of each whole text."""
-    return _with_anchors(docs.repartition("doc_id"), "doc_id", "text", "fingerprint", syncmers, first=F.lit(0))
+    """``docs`` with the ``fingerprint`` of each whole text. Every row stays, whatever its ``doc_id``.
+
+    Rows are dealt out by their text and partition too, so that neither one id nor one repeated row fills a task.
+    """
+    dealt = enclosed(docs, lot=F.xxhash64("doc_id", "text", F.spark_partition_id())).repartition("lot")
+    printed = _with_anchors(dealt, "lot", "row.text", "fingerprint", syncmers, first=F.lit(0))
+    return released(printed, {"fingerprint": F.col("fingerprint")})
 
 
 def likeness(one: Column, other: Column) -> Column:
