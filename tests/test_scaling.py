@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tests.support import assert_rows, frame, reading, receipt, write_parts
-from tillcast.joins import broadcast_if_small, lookup
+from tillcast.joins import broadcast_if_small, lookup, salted_lookup
 from tillcast.operators.enrichment import enrich_receipts, match_weather
 from tillcast.operators.match_audit import dropped_receipts
 from tillcast.operators.order_stats import daily_order_stats
@@ -86,6 +86,15 @@ def test_a_salted_join_needs_no_tuning_of_the_session(spark, skewed, as_if_large
     assert rows["task"].value_counts().max() < ROWS / 7
 
 
+def test_a_salted_join_spreads_rows_that_are_all_alike(spark, as_if_large):
+    key = F.when(F.col("id") % 3 > 0, F.col("id")).otherwise(0)
+    rows, table = spark.range(0, ROWS, numPartitions=64).select(key.alias("id")), spark.range(ROWS)
+    with session_settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        tasks = salted_lookup(rows, table, ["id"]).withColumn("task", F.spark_partition_id()).toPandas()["task"]
+    assert len(tasks) == ROWS
+    assert tasks.value_counts().max() < ROWS / 6
+
+
 def test_a_hot_key_is_also_spread_within_a_micro_batch(spark, tmp_path, skewed, as_if_large):
     folder, weather = skewed
     job = LiveEnrichment(spark, str(tmp_path), weather)

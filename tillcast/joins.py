@@ -33,7 +33,8 @@ def salted_lookup(rows: DataFrame, table: DataFrame, key: Sequence[str], how: st
 
     A first pass counts the keys. One that has more than a task's fair share of the rows is cut into as many
     parts as it has shares, and its rows of ``table`` are repeated for each part. There cannot be more such
-    keys than tasks, which bounds the list that is collected and broadcast.
+    keys than tasks, which bounds the list that is collected and broadcast. A row's part follows from its values
+    and from the partition that it came in, so equal rows are spread too, and a task that is run again agrees.
     """
     spark = rows.sparkSession
     tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
@@ -49,7 +50,7 @@ def salted_lookup(rows: DataFrame, table: DataFrame, key: Sequence[str], how: st
         return marked.withColumn("salt", salt).drop("key_hash", "parts")
 
     parts = F.coalesce("parts", F.lit(1))
-    spread = with_salt(rows, F.pmod(F.hash(*rows.columns), parts))
+    spread = with_salt(rows, F.pmod(F.hash(*rows.columns, F.spark_partition_id()), parts))
     repeated = with_salt(table, F.explode(F.sequence(F.lit(0), parts - 1)))
     return lookup(spread, repeated, [*key, "salt"], how).drop("salt")
 
