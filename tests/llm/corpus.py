@@ -2,6 +2,7 @@
 
 import os
 import random
+import re
 from collections.abc import Iterable
 from functools import cache
 from pathlib import Path
@@ -84,6 +85,10 @@ def stored_texts(tables: str) -> dict[int, str]:
     return {row["doc_id"]: row["text"] or "" for row in rows}
 
 
+def shuffles_in(rows: DataFrame) -> int:
+    return len(re.findall(r"\bExchange ", rows._jdf.queryExecution().executedPlan().toString()))
+
+
 def run_sql(statement: str, tables: str) -> list[tuple]:
     connection = duckdb.connect()
     connection.read_parquet(str(Path(tables, "documents.parquet"))).create_view("documents")

@@ -4,9 +4,11 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from tests.llm.corpus import CLASHING, documents, stored_texts
+from tests.llm.corpus import CLASHING, documents, shuffles_in, stored_texts
 from tillcast.llm import plans
+from tillcast.llm.columns import word_count
 from tillcast.llm.mixing import Mix, mix_documents, plan_copies
+from tillcast.session import session_settings
 
 
 def test_what_a_source_cannot_supply_is_shared_out_again():
@@ -60,3 +62,25 @@ def test_sources_win_where_a_language_cannot_be_held_and_odd_rows_are_copied_who
     mixed = mix_documents(documents(spark, rows), F.col("n_chars"), mix).collect()
     assert Counter(row.doc_id for row in mixed) == {1: 4, None: 4}
     assert all(row[name] == name for row in mixed for name in CLASHING)
+
+
+def test_texts_are_mixed_where_they_lie(spark, corpus):
+    mixed = mix_documents(plans.read_documents(spark, corpus), word_count(), Mix({"a": 1, "b": 2, "Z": 1, None: 1}))
+    assert shuffles_in(mixed) == 0
+
+
+def test_a_row_that_makes_up_half_the_corpus_is_spread_over_tasks_and_meets_its_target(spark):
+    is_repeat = F.col("id") % 2 == 0
+    docs = spark.range(0, 24_000, numPartitions=24).select(
+        F.when(~is_repeat, F.col("id")).alias("doc_id"),
+        F.when(is_repeat, "mirror").otherwise("web").alias("source"),
+        F.when(is_repeat, 40).otherwise(F.col("id") % 97).alias("words"),
+    )
+    with session_settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        planned = plan_copies(docs, F.col("words"), Mix({"mirror": 1, "web": 2}))
+        plan = planned.withColumn("task", F.spark_partition_id()).toArrow().to_pandas()
+    assert len(plan) == 24_000 and plan.task.value_counts().max() < 6_000
+    assert ((plan.copies - plan.rate).abs() < 1).all()
+    by_source = plan.assign(taken=plan["size"] * plan.copies).groupby("source")
+    missed = (by_source.taken.sum() - by_source.target.first()).abs()
+    assert missed["mirror"] <= 40 / 2 and missed["web"] <= 96 / 2

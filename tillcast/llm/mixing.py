@@ -7,6 +7,9 @@ whose value, gradient and Hessian are each time summed up by Spark. The rates ar
 
 Other columns, such as the language, can be held near their present shares meanwhile. These constraints are soft,
 so they give way where the sources' targets leave no room for them.
+
+Rates and rounding are both worked out on the sizes alone. They come back to the documents as small tables of
+multipliers and cut-offs, so the texts stay where they lie unless some rows are repeated.
 """
 
 import logging
@@ -33,7 +36,10 @@ _SLACK = 0.1
 # A multiplier so large that no other can bring a rate back from zero or from its limit.
 _PINNED = 200.0
 _TOLERANCE, _MAX_STEPS = 1e-7, 200
-_STRATUM_DOCUMENTS = 5_000
+# Strata grow beyond this size rather than beyond this number, which bounds the cut-offs that are broadcast.
+_STRATUM_DOCUMENTS, _MAX_STRATA = 5_000, 200_000
+# For each pass of the rounding, the share of a document that may reach beyond its stratum's total.
+_OVERSHOOTS = (0.0, 0.0, 0.5)
 
 
 @dataclass(frozen=True)
@@ -73,6 +79,7 @@ def plan_copies(docs: DataFrame, size: Column, mix: Mix) -> DataFrame:
 
     ``size`` counts a document's tokens, null being 0. ``copies`` is the rate rounded down or up, so that each source
     comes as near to its target as its documents allow. It depends on the rows and the seed, not on their order.
+    Rows that agree in ``doc_id``, size and groups are repeats: they share out their copies, the first getting most.
     """
     planned = _planned(docs, size, mix)
     return released(planned, {name: F.col(name) for name in ("size", "source_size", "target", "rate", "copies")})
@@ -86,24 +93,33 @@ def mix_documents(docs: DataFrame, size: Column, mix: Mix) -> DataFrame:
 def _planned(docs: DataFrame, size: Column, mix: Mix) -> DataFrame:
     values = {f"value_{margin}": F.col(name).cast("string") for margin, name in enumerate([mix.by, *mix.hold])}
     rows = enclosed(docs, doc_id=F.col("doc_id"), size=F.coalesce(size.cast("long"), F.lit(0)), **values)
+    rows = rows.withColumn("draw", F.xxhash64(F.lit(mix.seed), F.to_json(F.struct("doc_id", "size", *values))))
+    sizes = materialize(rows.groupBy(*values, "size", "draw").agg(F.count("*").alias("repeats")), "mix-sizes")
     # Documents in the same groups have the same rate, so the dual needs only their totals.
-    totals = F.sum("size").alias("size"), F.count("*").alias("documents")
-    cells = materialize(rows.groupBy(*values).agg(*totals), "mix-cells")
+    totals = F.sum(F.col("size") * F.col("repeats")).alias("size"), F.count("*").alias("documents")
+    cells = materialize(sizes.groupBy(*values).agg(*totals), "mix-cells")
     groups = _groups(cells, list(values), mix)
     multipliers = _solve(materialize(_numbered(cells, groups, len(values)), "mix-groups"), groups, mix.max_repeats)
 
     def of_source(field: str, element_type: str) -> Column:
         return constant_array([getattr(group, field) for group in groups], element_type)[F.col("groups")[0]]
 
-    draw = F.xxhash64(F.lit(mix.seed), "doc_id", "size")
+    documents = sum(group.documents for group in groups if group.margin == 0)
+    strata = F.ceil(of_source("documents", "long") / max(_STRATUM_DOCUMENTS, documents / _MAX_STRATA))
     columns = {
         "source_size": of_source("size", "long"),
         "target": of_source("target", "double"),
         "rate": _rate(_tilt(multipliers), mix.max_repeats),
-        "stratum": F.pmod(draw, F.ceil(of_source("documents", "long") / _STRATUM_DOCUMENTS)),
-        "chance": (F.shiftrightunsigned(draw, 12) + 0.5) / 2.0**52,
+        "stratum": F.pmod("draw", strata) * len(groups) + F.col("groups")[0],
     }
-    return _rounded(_numbered(rows, groups, len(values)).withColumns(columns))
+
+    def rated(table: DataFrame) -> DataFrame:
+        return _numbered(table, groups, len(values)).withColumns(columns)
+
+    cutoffs = materialize(_cutoffs(rated(sizes)), "mix-cutoffs")
+    alone = sizes.where("repeats > 1").isEmpty()
+    in_turn = rows.withColumns({"repeats": F.lit(1), "turn": F.lit(0)}) if alone else _counted_off(rows)
+    return _rounded(rated(in_turn), cutoffs)
 
 
 class _Group(NamedTuple):
@@ -210,22 +226,63 @@ def _newton_step(hessian: tuple[np.ndarray, ...], ridge: np.ndarray, gradient: n
     return step
 
 
-def _rounded(rated: DataFrame) -> DataFrame:
-    """Add ``copies``. Each source is cut into strata of bounded size, and each stratum meets its own total.
+def _counted_off(rows: DataFrame) -> DataFrame:
+    """Add ``repeats``, the number of rows with the same ``draw``, and each one's ``turn`` among them, from 0.
+
+    Repeats are counted off within the partition that they came in, so no task gets more of them than one held.
+    """
+    origin = {"part": F.spark_partition_id(), "position": F.monotonically_increasing_id()}
+    stored, key, same = materialize(rows.withColumns(origin), "mix-rows"), ["draw", "part"], Window.partitionBy("draw")
+    earlier = F.sum("count").over(same.orderBy("part")) - F.col("count")
+    starts = stored.groupBy(*key).count().withColumns({"earlier": earlier, "repeats": F.sum("count").over(same)})
+    within_part = F.row_number().over(Window.partitionBy(*key).orderBy("position")) - 1
+    return stored.join(starts, key).withColumn("turn", F.col("earlier") + within_part)
+
+
+def _queued(rated: DataFrame) -> DataFrame:
+    """Add how much of one more copy each row is ``owed``, and its ``place`` in the queue for one.
+
+    The fractions of repeats are pooled and handed out in turn, so at most one of them is owed part of a copy. The
+    queue has the order of Pareto sampling (Rosén, 1997), which respects these parts.
+    """
+    owed, chance = F.col("owed"), (F.shiftrightunsigned("draw", 12) + 0.5) / 2.0**52
+    place = F.when((owed > 0) & (owed < 1), F.try_divide(chance * (1 - owed), (1 - chance) * owed))
+    return rated.withColumn("owed", _pooled_fraction() - F.col("turn")).withColumn("place", place)
+
+
+def _pooled_fraction() -> Column:
+    return F.col("repeats") * (F.col("rate") - F.floor("rate"))
+
+
+def _fits(tokens: Column, number: int) -> Column:
+    return tokens <= F.col(f"room_{number}") + _OVERSHOOTS[number] * F.col("size")
+
+
+def _cutoffs(sizes: DataFrame) -> DataFrame:
+    """For each ``stratum`` and pass: the ``room`` that is left before it, and the ``last`` place that it serves.
 
-    Documents queue for one more copy in the order of Pareto sampling (Rosén, 1997), which respects the fractions
-    of their rates. Those at the front get it while it fits. Two more passes fill the gap with shorter documents,
-    and the last one may overshoot where that comes nearer.
+    Each source is cut into strata, and each stratum meets its own total. Documents at the front of the queue get
+    one more copy while it fits. Further passes fill the gap with shorter documents, and the last one may overshoot
+    where that comes nearer.
     """
-    size, rate, copies, chance = F.col("size"), F.col("rate"), F.col("copies"), F.col("chance")
-    fraction = rate - F.floor(rate)
-    place = F.try_divide(chance * (1 - fraction), (1 - chance) * fraction)
-    rows = rated.withColumns({"copies": F.floor(rate).cast("int"), "place": place})
-    stratum = Window.partitionBy("value_0", "stratum").orderBy("place", "doc_id")
+    queue = _queued(sizes.withColumn("turn", F.floor(_pooled_fraction()))).where(F.col("place").isNotNull())
+    stratum = Window.partitionBy("stratum").orderBy("place", "size")
     whole = stratum.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    for overshoot in (0.0, 0.0, 0.5):
-        rows = rows.withColumn("room", F.sum((rate - copies) * size).over(whole) + overshoot * size)
-        fits = (copies < rate) & (size <= F.col("room"))
-        queued = F.sum(F.when(fits, size)).over(stratum.rowsBetween(Window.unboundedPreceding, 0))
-        rows = rows.withColumn("copies", copies + (fits & (queued <= F.col("room"))).cast("int"))
-    return rows
+    size, served, found = F.col("size"), F.lit(False), []
+    for number in range(len(_OVERSHOOTS)):
+        room, last = f"room_{number}", f"last_{number}"
+        queue = queue.withColumn(room, F.sum((F.col("owed") - served.cast("int")) * size).over(whole))
+        waits = ~served & _fits(size, number)
+        so_far = F.sum(F.when(waits, size)).over(stratum.rowsBetween(Window.unboundedPreceding, 0))
+        queue = queue.withColumn(last, F.when(waits & _fits(so_far, number), F.col("place")))
+        served, found = served | F.col(last).isNotNull(), [*found, room, last]
+    return queue.groupBy("stratum").agg(*(F.max(name).alias(name) for name in found))
+
+
+def _rounded(rated: DataFrame, cutoffs: DataFrame) -> DataFrame:
+    """Add ``copies``. There are at most ``_MAX_STRATA + MAX_GROUPS`` rows of ``cutoffs``, of seven numbers each."""
+    served = F.col("owed") >= 1
+    for number in range(len(_OVERSHOOTS)):
+        served |= _fits(F.col("size"), number) & (F.col("place") <= F.col(f"last_{number}"))
+    copies = F.floor("rate").cast("int") + served.eqNullSafe(True).cast("int")
+    return _queued(rated).join(F.broadcast(cutoffs), "stratum", "left").withColumn("copies", copies)
