@@ -3,7 +3,7 @@ import random
 import pyarrow as pa
 import pytest
 
-from tests.llm.corpus import changed, documents, prose, rows_of, run_sql, write_corpus
+from tests.llm.corpus import changed, documents, prose, rows_of, run_sql, shuffles_in, write_corpus
 from tests.support import assert_rows
 from tillcast.joins import small_table
 from tillcast.llm import near_duplicates, plans
@@ -38,6 +38,14 @@ def test_one_row_of_each_group_stays_with_all_its_columns(spark):
     assert_rows(drop_near_duplicates(docs), documents(spark, staying).collect())
 
 
+def test_texts_with_distinct_ids_are_dropped_where_they_lie(spark):
+    text = prose(200, seed=1)
+    staying = [(2, text), (None, text), (5, None), (7, prose(200, seed=2))]
+    kept = drop_near_duplicates(documents(spark, [(9, changed(text, 1, seed=1)), (4, text), (4, text), *staying]))
+    assert shuffles_in(kept) == 0
+    assert_rows(kept, documents(spark, staying).collect())
+
+
 def test_sets_meet_in_a_table_as_often_as_the_formula_says():
     method, pairs = TensoredMinHash(shingle_words=1), 1500
     texts = [" ".join(f"{pair}-{word}" for word in range(at, at + 28)) for pair in range(pairs) for at in (0, 12)]

@@ -25,7 +25,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillcast.joins import lookup
+from tillcast.joins import broadcast_if_small, lookup
 from tillcast.llm.columns import constant_array, enclosed, released
 from tillcast.llm.components import relabelled, smallest_reachable
 from tillcast.llm.tasks import per_text
@@ -87,10 +87,17 @@ def near_duplicate_groups(docs: DataFrame, method: TensoredMinHash = TensoredMin
 
 
 def drop_near_duplicates(docs: DataFrame, method: TensoredMinHash = TensoredMinHash()) -> DataFrame:
-    """The rows of ``docs`` that have the smallest id of their group. A repeated row stays once."""
-    dropped = near_duplicate_groups(docs, method).where(~F.col("kept"))
-    rows = enclosed(docs, doc_id=F.col("doc_id"), digest=F.sha2("text", 256))
-    return released(rows.join(dropped, "doc_id", "left_anti").dropDuplicates(["doc_id", "digest"]), {})
+    """The rows of ``docs`` that have the smallest id of their group. A repeated row stays once.
+
+    Texts are shuffled only if the ids that go are too many to broadcast, or if an id that stays has several rows.
+    """
+    by_id = near_duplicate_groups(docs, method).groupBy("doc_id", "kept").count()
+    affected = materialize(by_id.where("NOT kept OR count > 1"), "affected-ids")
+    dropped = broadcast_if_small(affected.where("NOT kept").select("doc_id"), row_bytes=F.lit(16))
+    rows = enclosed(docs, doc_id=F.col("doc_id")).join(dropped, "doc_id", "left_anti")
+    if not affected.where("kept").isEmpty():
+        rows = rows.withColumn("digest", F.sha2("row.text", 256)).dropDuplicates(["doc_id", "digest"])
+    return released(rows, {})
 
 
 def _suspects(sets: DataFrame, method: TensoredMinHash) -> DataFrame:
