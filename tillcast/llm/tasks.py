@@ -50,7 +50,14 @@ def per_text(function: Callable[[Texts], pa.Array], result_type: str, text: Colu
 def map_batches(rows: DataFrame, function: Callable[[Batches], Batches], columns: str) -> DataFrame:
     """Stream each partition of ``rows`` through ``function``."""
     ship_library(rows.sparkSession)
-    return rows.mapInArrow(function, columns)
+
+    def apply(batches: Batches) -> Batches:
+        yield from function(batches)
+        # Spark reuses its Python workers, which would otherwise hold on to their freed memory while they wait.
+        for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+            pool.release_unused()
+
+    return rows.mapInArrow(apply, columns)
 
 
 def task_count(spark: SparkSession) -> int:
