@@ -27,8 +27,8 @@ def model(plain_documents):
 
 def test_rule_matches_worked_out_by_hand(spark, tmp_path):
     expected = {
-        '😀é Token = "' + "ab12" * 4 + '"': "assign:12:28,hex:12:28",
-        "API_KEY:'made.up=value' passwd=elevenchars": "assign:9:22",
+        '😀é Token = "' + "ab12" * 4 + '"': "assign:3:28,hex:12:28",
+        "API_KEY:'made.up=value' passwd=elevenchars": "assign:0:22",
         "AKIA" + "X7" * 7 + " and AKIA" + "X" * 13: "access:0:18",
         "f" * 15 + " " + "0" * 16: "hex:16:32",
         "secret=token = madeupmadeupmadeup": "",
@@ -42,6 +42,12 @@ def test_rule_matches_worked_out_by_hand(spark, tmp_path):
         assert (row.n_assign, row.n_access, row.n_hex) == tuple(map(base.count, ("assign", "access", "hex")))
 
 
+def test_an_assignment_is_listed_from_its_name_on_but_only_its_value_is_redacted(spark, model):
+    docs = documents(spark, [(1, "é my_apikey: 'AKIA" + "X7" * 8 + "'")])
+    assert find_secrets(docs, model).first().secrets == [("assign", 5, 34), ("access", 14, 34)]
+    assert redact_secrets(docs, model).first().text == "é my_apikey: '[SECRET]'"
+
+
 def test_the_network_finds_keys_that_no_rule_knows_and_leaves_clean_text_alone(spark, model):
     chance, opening = random.Random(1), prose(20, seed=999) + " "
     keys = [base64.b64encode(chance.randbytes(chance.choice((18, 30, 150)))).decode() for _ in range(100)]

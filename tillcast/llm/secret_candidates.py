@@ -22,10 +22,14 @@ _IN_TOKEN = np.isin(np.arange(256), list((string.ascii_letters + string.digits +
 _LONG, _SHORT = 16, 8
 
 
-def rule_spans(text: str) -> list[tuple[str, int, int]]:
-    """(kind, start, end) of each rule's leftmost matches that do not overlap and are long enough, rule by rule."""
+def rule_spans(text: str, whole_matches: bool = False) -> list[tuple[str, int, int]]:
+    """(kind, start, end) of each rule's leftmost matches that do not overlap and are long enough, rule by rule.
+
+    Args:
+        whole_matches: Let a span include the name that its secret is assigned to.
+    """
     return [
-        (kind, *match.span(pattern.groups))
+        (kind, *match.span(0 if whole_matches else pattern.groups))
         for kind, pattern, least in _COMPILED
         for match in pattern.finditer(text)
         if len(match[pattern.groups]) >= least
