@@ -2,6 +2,7 @@
 
 from datetime import date
 from pathlib import Path
+from random import Random
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -13,8 +14,10 @@ from tillcast.jobs.application import Application, BatchReport, Folders, Setting
 from tillcast.jobs.maintenance import compact_promotions
 from tillcast.plans.application import compact_promo_output, drain_promo_inbox
 from tillcast.schemas import RECEIPTS, WEATHER
+from tillcast.session import session_settings
 from tillcast.sources.csv_files import read_csv, write_csv
 from tillcast.sources.file_streams import Inbox
+from tillcast.sources.workspace import COMPACT_PARQUET
 from tillcast.streaming.promotion import read_promotions, run_promotion_stream
 
 # Ten sales and what they must give. Day, lat, lng, total cost, discount, items and temperature come first,
@@ -181,6 +184,18 @@ def test_the_numbers_of_files_hold_unless_they_are_left_to_the_tasks(spark, tmp_
     assert (len(files_in(app.folders.enriched)), len(files_in(app.folders.handover))) == (3, 3)
 
 
+def test_a_large_result_reaches_its_files_without_a_shuffle_into_few_tasks(spark, tmp_path, export, monkeypatch):
+    # Long made-up receipt numbers, so that rows and not footers fill the files, as in a large run.
+    inputs = export([receipt(id=number, receipt_id=Random(number).randbytes(300).hex()) for number in range(3200)])
+    app = application(spark, tmp_path)
+    monkeypatch.setitem(COMPACT_PARQUET, "parquet.block.row.count.limit", "50")
+    monkeypatch.setattr(type(spark.range(0)), "repartition", lambda *_: pytest.fail("the result was shuffled"))
+    with session_settings(spark, {"spark.sql.files.openCostInBytes": "1"}):
+        app.run_batch(*inputs)
+    assert (len(files_in(app.folders.enriched)), len(files_in(app.folders.handover))) == (4, 8)
+    assert_rows(read_csv(spark, app.folders.handover).select("id"), [(number,) for number in range(3200)])
+
+
 def test_draining_takes_one_file_per_batch_oldest_first_and_deletes_them(spark, awkward_tables):
     batches = drain_promo_inbox(spark, awkward_tables)
     assert_as_stated(batches.drop("file_deleted"), "promo_inbox_batches", awkward_tables)

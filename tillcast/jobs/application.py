@@ -15,7 +15,8 @@ from tillcast.sources import filesystem
 from tillcast.sources.csv_files import read_csv_by_name, write_csv
 from tillcast.sources.file_streams import Inbox
 from tillcast.sources.parquet_files import write_parquet
-from tillcast.sources.workspace import materialize, temporary_results
+from tillcast.sources.tables import in_shares
+from tillcast.sources.workspace import COMPACT_PARQUET, materialize, temporary_results
 from tillcast.streaming.promotion import read_promotions, run_promotion_stream
 
 log = logging.getLogger(__name__)
@@ -50,7 +51,7 @@ class Settings:
     Attributes:
         rules: The year, the size of a cell and the temperature thresholds.
         parquet_files: The number of Parquet files, at any size; a handful of rows may fill fewer. With None
-            every task writes its own rows, which saves a shuffle and suits a large result.
+            every task writes its own rows, which saves a copy and suits a large result.
         csv_files: Likewise, the number of CSV files handed to the stream.
         files_per_batch: The most files that the stream takes at once.
         delete_consumed: Delete hand-over files once the stream has committed them.
@@ -142,8 +143,14 @@ class Application:
             measured = materialize(weather.where(packed_claims_year(F.col("wthr_date"), rules.year)), "weather")
             receipt_rows, weather_rows = sold.count(), measured.count()
             log.info("%d receipts and %d weather rows belong to %d", receipt_rows, weather_rows, rules.year)
-            write_parquet(enrich_receipts(sold, measured, rules), self.folders.enriched, settings.parquet_files)
+            enriched = enrich_receipts(sold, measured, rules)
+            if settings.parquet_files:
+                # All cores do the joins, and the few tasks that write the files only copy.
+                enriched = materialize(enriched, "enriched", **COMPACT_PARQUET)
+            with in_shares(enriched, settings.parquet_files) as rows:
+                write_parquet(rows, self.folders.enriched, **COMPACT_PARQUET)
         return BatchReport(receipt_rows, weather_rows, self.enriched().count())
 
     def _hand_over(self) -> None:
-        write_csv(self.enriched(), self.folders.handover, self.settings.csv_files)
+        with in_shares(self.enriched(), self.settings.csv_files) as rows:
+            write_csv(rows, self.folders.handover)

@@ -13,10 +13,10 @@ from tillcast.sources.workspace import materialize, temporary_results
 ROWS_PER_FILE = 5_000_000
 
 
-def write_parquet(rows: DataFrame, path: str, files: int | None = None) -> DataFrame:
+def write_parquet(rows: DataFrame, path: str, files: int | None = None, **options: str) -> DataFrame:
     """Replace the folder with ``rows``, in ``files`` files or else one per partition, and return it."""
     spread = rows.repartition(files) if files else rows
-    spread.write.mode("overwrite").parquet(path)
+    spread.write.mode("overwrite").options(**options).parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 

@@ -1,8 +1,13 @@
 """The input tables: one Parquet file or folder named ``<table>.parquet`` for each."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tillcast import schemas
+from tillcast.session import session_settings
 from tillcast.sources import filesystem
 
 TABLE_SCHEMAS = {
@@ -16,6 +21,8 @@ TABLE_SCHEMAS = {
     "documents": schemas.DOCUMENTS,
 }
 
+_SPLITS_PER_SHARE = 16
+
 
 def table_path(spark: SparkSession, tables: str, name: str) -> str:
     """Where the folder ``tables`` has the table of that name. Fails with a plain message if it has none."""
@@ -41,3 +48,20 @@ def on_all_cores(scan: DataFrame) -> DataFrame:
     """
     cores = scan.sparkSession.sparkContext.defaultParallelism
     return scan.repartition(cores) if 2 * scan.rdd.getNumPartitions() <= cores else scan
+
+
+@contextmanager
+def in_shares(scan: DataFrame, shares: int | None) -> Iterator[DataFrame]:
+    """Within the block, a plain scan as exactly so many partitions of similar size; with None, as it is.
+
+    Each task reads its share straight from the files, where it is several times smaller than in a shuffle. Only
+    a scan whose splits are too few or too uneven for that is shuffled.
+    """
+    if not shares:
+        yield scan
+        return
+    with session_settings(scan.sparkSession, {"spark.sql.files.minPartitionNum": str(_SPLITS_PER_SHARE * shares)}):
+        merged = scan.coalesce(shares)
+        sizes = [size for _, size in merged.groupBy(F.spark_partition_id()).count().collect()]
+        is_even = len(sizes) == shares and max(sizes) * shares <= 1.5 * sum(sizes)
+        yield merged if is_even else scan.repartition(shares)

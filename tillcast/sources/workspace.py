@@ -19,6 +19,9 @@ from tillcast.sources import filesystem
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+# Writer options for small Parquet files whose many row groups can be dealt out evenly between tasks.
+COMPACT_PARQUET = {"compression": "zstd", "parquet.block.row.count.limit": "100000"}
+
 # Spark otherwise keeps a finished query's shuffle files until its plan happens to be garbage collected.
 _FREE_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
@@ -63,8 +66,8 @@ def scratch_folder(spark: SparkSession, purpose: str) -> Iterator[str]:
         file_system.cancelDeleteOnExit(location)
 
 
-def materialize(rows: DataFrame, purpose: str) -> DataFrame:
-    """Write ``rows`` to a working folder and read them back.
+def materialize(rows: DataFrame, purpose: str, **options: str) -> DataFrame:
+    """Write ``rows`` to a working folder, with these Parquet writer ``options``, and read them back.
 
     This cuts the lineage in a way that survives the loss of executors, and it shows the planner the true
     size of the rows. They last until the application ends, or until :func:`temporary_results` does.
@@ -72,7 +75,7 @@ def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     spark, clean_up = rows.sparkSession, _clean_up.get()
     folder = clean_up.enter_context(scratch_folder(spark, purpose)) if clean_up else session_folder(spark, purpose)
     with session_settings(spark, _FREE_SHUFFLE_FILES):
-        rows.write.mode("append").parquet(folder)
+        rows.write.mode("append").options(**options).parquet(folder)
     return spark.read.schema(rows.schema).parquet(folder)
 
 
