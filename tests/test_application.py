@@ -8,11 +8,11 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from tests.awkward_tables import AWKWARD_TEXTS, RECEIPT_HEADER, RECEIPT_LINE
-from tests.support import assert_as_stated, assert_rows, at, frame, reading, receipt
+from tests.support import assert_as_stated, assert_rows, at, frame, reading, receipt, write_tables
 from tillcast.functions.dates import pack_date
 from tillcast.jobs.application import Application, BatchReport, Folders, Settings
 from tillcast.jobs.maintenance import compact_promotions
-from tillcast.plans.application import compact_promo_output, drain_promo_inbox
+from tillcast.plans.application import compact_promo_output, drain_promo_inbox, receipts_to_promo_app
 from tillcast.schemas import RECEIPTS, WEATHER
 from tillcast.session import session_settings
 from tillcast.sources.csv_files import read_csv, write_csv
@@ -49,6 +49,25 @@ def export(spark, tmp_path):
     return write
 
 
+@pytest.fixture
+def plan_folders(tmp_path, monkeypatch) -> Folders:
+    """Where the application of a plan works."""
+    monkeypatch.setattr("tillcast.plans.application.session_folder", lambda _, purpose: str(tmp_path / purpose))
+    return Folders.under(str(tmp_path / "application"))
+
+
+@pytest.fixture
+def summer_tables(tmp_path) -> str:
+    """Twenty sales on each of three warm days, in May, June and July."""
+    days = [at("2022-05-31 23:59:59"), at("2022-06-30 23:59:59"), at("2022-07-01")]
+    receipts = [receipt(id=number, date_time=day) for number, day in enumerate(days * 20)]
+    return write_tables(tmp_path, receipts=receipts, weather=[reading(wthr_date=pack_date(day)) for day in days])
+
+
+def is_compressed(folder: str) -> bool:
+    return {content[:2] for content in files_in(folder).values()} == {b"\x1f\x8b"}
+
+
 def application(spark, tmp_path, **settings) -> Application:
     return Application(spark, Folders.under(str(tmp_path / "out")), Settings(**settings))
 
@@ -220,3 +239,11 @@ def test_compaction_takes_committed_rows_only_and_can_be_repeated(spark, tmp_pat
 def test_compaction_loses_no_row(spark, awkward_tables):
     months = compact_promo_output(spark, awkward_tables)
     assert_as_stated(months.where("file_count = 1").drop("file_count"), "promotions_per_month", awkward_tables)
+
+
+def test_files_that_one_task_must_read_are_compressed_or_cut_short(spark, summer_tables, plan_folders, monkeypatch):
+    monkeypatch.setattr("tillcast.streaming.promotion.ROWS_PER_CSV_FILE", 3)
+    assert_rows(receipts_to_promo_app(spark, summer_tables).drop("date"), [(20, 20, 20, 360.0, 360.0)] * 3)
+    assert is_compressed(plan_folders.handover)
+    per_file = read_promotions(spark, plan_folders.promotions).groupBy("_metadata.file_name").count()
+    assert max(count for _, count in per_file.collect()) == 3

@@ -56,6 +56,7 @@ class Settings:
         files_per_batch: The most files that the stream takes at once.
         delete_consumed: Delete hand-over files once the stream has committed them.
         multiline_input: Allow line ends inside quoted input fields; such files cannot be split.
+        compress_csv: Write the hand-over files as ``.csv.gz``.
     """
 
     rules: Rules = DEFAULT_RULES
@@ -64,6 +65,7 @@ class Settings:
     files_per_batch: int = 1
     delete_consumed: bool = False
     multiline_input: bool = False
+    compress_csv: bool = False
 
 
 @dataclass(frozen=True)
@@ -153,4 +155,4 @@ class Application:
 
     def _hand_over(self) -> None:
         with in_shares(self.enriched(), self.settings.csv_files) as rows:
-            write_csv(rows, self.folders.handover)
+            write_csv(rows, self.folders.handover, compress=self.settings.compress_csv)

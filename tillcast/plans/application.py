@@ -12,7 +12,7 @@ from tillcast.jobs.application import Application, Folders, Settings
 from tillcast.jobs.maintenance import compact_promotions
 from tillcast.operators.enrichment import enrich_receipts, flag_promotions
 from tillcast.rules import DEFAULT_RULES
-from tillcast.sources.csv_files import write_csv
+from tillcast.sources.csv_files import ROWS_PER_CSV_FILE, write_csv
 from tillcast.sources.deliveries import deliver_csv
 from tillcast.sources.file_streams import Inbox
 from tillcast.sources.tables import on_all_cores, read_tables
@@ -23,8 +23,6 @@ _JUNE = date(DEFAULT_RULES.year, 6, 1)
 _JULY = date(DEFAULT_RULES.year, 7, 1)
 _DAYS_IN_LEAP_YEAR = 366
 _DRAINING = Settings(files_per_batch=1, delete_consumed=True)
-# A CSV file with line ends inside its fields is read by one task, so exported files are kept to this size.
-_ROWS_PER_CSV_FILE = 1_000_000
 
 
 def enrich_receipts_batch(spark: SparkSession, tables: str, settings: Settings | None = None) -> DataFrame:
@@ -108,8 +106,9 @@ def drain_promo_inbox(spark: SparkSession, tables: str, settings: Settings = _DR
 
 
 def _new_application(spark: SparkSession, settings: Settings | None) -> Application:
-    """An application on fresh folders. By default its stream takes one file per core at a time."""
-    settings = settings or Settings(files_per_batch=spark.sparkContext.defaultParallelism, multiline_input=True)
+    """An application on fresh folders. By default it compresses its CSV files and streams one per core at a time."""
+    cores = spark.sparkContext.defaultParallelism
+    settings = settings or Settings(files_per_batch=cores, multiline_input=True, compress_csv=True)
     return Application(spark, Folders.under(session_folder(spark, "application")), settings)
 
 
@@ -124,7 +123,7 @@ def _streamed(spark: SparkSession, tables: str, settings: Settings | None) -> Ap
 def _hand_over(receipts: DataFrame, weather: DataFrame, application: Application) -> None:
     """Add the enriched receipts to the stream's input, in enough files for several micro-batches."""
     settings = application.settings
-    rows_per_file = min(receipts.count() // (2 * settings.files_per_batch) + 1, _ROWS_PER_CSV_FILE)
+    rows_per_file = min(receipts.count() // (2 * settings.files_per_batch) + 1, ROWS_PER_CSV_FILE)
     enriched = enrich_receipts(receipts, weather, settings.rules)
     write_csv(enriched, application.folders.handover, rows_per_file=rows_per_file, mode="append")
 
@@ -132,5 +131,5 @@ def _hand_over(receipts: DataFrame, weather: DataFrame, application: Application
 @contextmanager
 def _exported(rows: DataFrame) -> Iterator[str]:
     with scratch_folder(rows.sparkSession, "export") as folder:
-        write_csv(on_all_cores(rows), folder, rows_per_file=_ROWS_PER_CSV_FILE, mode="append")
+        write_csv(on_all_cores(rows), folder, rows_per_file=ROWS_PER_CSV_FILE, mode="append")
         yield folder

@@ -22,6 +22,10 @@ WRITE_OPTIONS = {
     "ignoreTrailingWhiteSpace": False,
     "lineSep": "\n",
 }
+# Readers know such files by their ending. Higher levels take much longer and save little more.
+GZIP_OPTIONS = {"compression": "gzip", "zlib.compress.level": "FOUR"}
+# A file that is compressed or has line ends inside its fields is read by one task, which this many rows do not strain.
+ROWS_PER_CSV_FILE = 1_000_000
 
 
 def read_csv(spark: SparkSession, path: str, schema: StructType | None = None, multiline: bool = False) -> DataFrame:
@@ -48,15 +52,22 @@ def read_csv_by_name(spark: SparkSession, path: str, schema: StructType, multili
 
 
 def write_csv(
-    rows: DataFrame, path: str, files: int | None = None, rows_per_file: int | None = None, mode: str = "overwrite"
+    rows: DataFrame,
+    path: str,
+    files: int | None = None,
+    rows_per_file: int | None = None,
+    mode: str = "overwrite",
+    compress: bool = False,
 ) -> None:
     """Write ``rows`` as CSV with headers, spread evenly over ``files`` files or else one per partition.
 
     Args:
         rows_per_file: Start a further file whenever one has reached this many rows.
+        compress: Write ``.csv.gz`` files.
     """
     spread = rows.repartition(files) if files else rows
-    csv_writer(spread).mode(mode).option("maxRecordsPerFile", rows_per_file or 0).save(path)
+    writer = csv_writer(spread).options(**(GZIP_OPTIONS if compress else {}))
+    writer.mode(mode).option("maxRecordsPerFile", rows_per_file or 0).save(path)
 
 
 def csv_writer(rows: DataFrame) -> DataFrameWriter:

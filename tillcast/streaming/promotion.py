@@ -11,7 +11,7 @@ from tillcast.rules import DEFAULT_RULES, Rules
 from tillcast.schemas import ENRICHED, PROMOTIONS
 from tillcast.session import session_settings
 from tillcast.sources import filesystem
-from tillcast.sources.csv_files import WRITE_OPTIONS, read_csv
+from tillcast.sources.csv_files import ROWS_PER_CSV_FILE, WRITE_OPTIONS, read_csv
 from tillcast.sources.file_streams import Inbox, watch_csv
 from tillcast.streaming.base import await_stream, start_stream
 
@@ -81,4 +81,6 @@ def read_promotions(spark: SparkSession, output: str, as_parquet: bool = False)
 
 def _appending(flagged: DataFrame, output: str, as_parquet: bool = False) -> DataStreamWriter:
     writer = flagged.writeStream.outputMode("append").option("path", output)
-    return writer.format("parquet") if as_parquet else writer.format("csv").options(**WRITE_OPTIONS)
+    if as_parquet:
+        return writer.format("parquet")
+    return writer.format("csv").options(**WRITE_OPTIONS, maxRecordsPerFile=ROWS_PER_CSV_FILE)
