@@ -12,7 +12,12 @@ from tests.support import assert_as_stated, assert_rows, at, frame, reading, rec
 from tillcast.functions.dates import pack_date
 from tillcast.jobs.application import Application, BatchReport, Folders, Settings
 from tillcast.jobs.maintenance import compact_promotions
-from tillcast.plans.application import compact_promo_output, drain_promo_inbox, receipts_to_promo_app
+from tillcast.plans.application import (
+    compact_promo_output,
+    drain_promo_inbox,
+    promo_app_second_run,
+    receipts_to_promo_app,
+)
 from tillcast.schemas import RECEIPTS, WEATHER
 from tillcast.session import session_settings
 from tillcast.sources.csv_files import read_csv, write_csv
@@ -247,3 +252,9 @@ def test_files_that_one_task_must_read_are_compressed_or_cut_short(spark, summer
     assert is_compressed(plan_folders.handover)
     per_file = read_promotions(spark, plan_folders.promotions).groupBy("_metadata.file_name").count()
     assert max(count for _, count in per_file.collect()) == 3
+
+
+def test_a_second_run_adds_to_a_compressed_output(spark, summer_tables, plan_folders):
+    expected = [(date(2022, 5, 31), 0, 20, 20), (date(2022, 6, 30), 20, 40, 40), (date(2022, 7, 1), 20, 20, 20)]
+    assert_rows(promo_app_second_run(spark, summer_tables), expected)
+    assert is_compressed(plan_folders.promotions)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tillcast.functions.dates import packed_claims_year
 from tillcast.operators.enrichment import enrich_receipts
-from tillcast.operators.placing import receipts_of_year
+from tillcast.operators.placing import receipts_of_year, weather_during
 from tillcast.rules import DEFAULT_RULES, Rules
 from tillcast.schemas import ENRICHED, RECEIPTS, WEATHER
 from tillcast.sources import filesystem
@@ -56,7 +56,7 @@ class Settings:
         files_per_batch: The most files that the stream takes at once.
         delete_consumed: Delete hand-over files once the stream has committed them.
         multiline_input: Allow line ends inside quoted input fields; such files cannot be split.
-        compress_csv: Write the hand-over files as ``.csv.gz``.
+        compress_csv: Write the hand-over files and the stream's output as ``.csv.gz``.
     """
 
     rules: Rules = DEFAULT_RULES
@@ -103,9 +103,10 @@ class Application:
 
     def run_stream(self, every: str | None = None) -> None:
         """Flag the hand-over files not yet consumed; with ``every``, keep watching for more."""
-        inbox = Inbox(self.folders.handover, self.settings.files_per_batch, self.settings.delete_consumed)
-        output, checkpoint = self.folders.promotions, self.folders.checkpoint
-        run_promotion_stream(self.spark, inbox, output, checkpoint, self.settings.rules, every)
+        settings = self.settings
+        inbox = Inbox(self.folders.handover, settings.files_per_batch, settings.delete_consumed)
+        output, checkpoint, compress = self.folders.promotions, self.folders.checkpoint, settings.compress_csv
+        run_promotion_stream(self.spark, inbox, output, checkpoint, settings.rules, every, compress_csv=compress)
 
     def enriched(self) -> DataFrame:
         """The result of the latest batch job."""
@@ -141,11 +142,12 @@ class Application:
         # The report, the statistics and the rows each read the inputs, so their text is parsed into Parquet
         # once. Any fault in them also shows here, before the last run's result is touched.
         with temporary_results():
-            sold = materialize(receipts_of_year(receipts, rules), "receipts")
-            measured = materialize(weather.where(packed_claims_year(F.col("wthr_date"), rules.year)), "weather")
+            sold = materialize(receipts_of_year(receipts, rules), "receipts", **COMPACT_PARQUET)
+            of_year = packed_claims_year(F.col("wthr_date"), rules.year)
+            measured = materialize(weather.where(of_year), "weather", **COMPACT_PARQUET)
             receipt_rows, weather_rows = sold.count(), measured.count()
             log.info("%d receipts and %d weather rows belong to %d", receipt_rows, weather_rows, rules.year)
-            enriched = enrich_receipts(sold, measured, rules)
+            enriched = enrich_receipts(sold, weather_during(measured, sold, rules), rules)
             if settings.parquet_files:
                 # All cores do the joins, and the few tasks that write the files only copy.
                 enriched = materialize(enriched, "enriched", **COMPACT_PARQUET)

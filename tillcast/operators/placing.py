@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillcast.functions.dates import in_year, packed_in_year, unpack_date
+from tillcast.functions.dates import in_year, pack_date, packed_in_year, unpack_date
 from tillcast.functions.geo import cell
 from tillcast.rules import DEFAULT_RULES, Rules
 from tillcast.schemas import PLACE_DAY
@@ -19,6 +19,12 @@ def weather_of_year(weather: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFra
     return weather.where(packed_in_year(F.col("wthr_date"), rules.year))
 
 
+def weather_during(weather: DataFrame, receipts: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """The weather rows from the first to the last day on which ``receipts`` has a sale in the year."""
+    first, last = dated_receipts(receipts_of_year(receipts, rules)).agg(F.min("date"), F.max("date")).first()
+    return weather.where(F.col("wthr_date").between(pack_date(first), pack_date(last)) if first else F.lit(False))
+
+
 def dated_receipts(receipts: DataFrame) -> DataFrame:
     """Receipts with the ``date`` of their sale."""
     return receipts.withColumn("date", F.col("date_time").cast("date"))

@@ -131,5 +131,5 @@ def _hand_over(receipts: DataFrame, weather: DataFrame, application: Application
 @contextmanager
 def _exported(rows: DataFrame) -> Iterator[str]:
     with scratch_folder(rows.sparkSession, "export") as folder:
-        write_csv(on_all_cores(rows), folder, rows_per_file=ROWS_PER_CSV_FILE, mode="append")
+        write_csv(on_all_cores(rows), folder, rows_per_file=ROWS_PER_CSV_FILE, mode="append", compress=True)
         yield folder

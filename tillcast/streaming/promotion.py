@@ -11,7 +11,7 @@ from tillcast.rules import DEFAULT_RULES, Rules
 from tillcast.schemas import ENRICHED, PROMOTIONS
 from tillcast.session import session_settings
 from tillcast.sources import filesystem
-from tillcast.sources.csv_files import ROWS_PER_CSV_FILE, WRITE_OPTIONS, read_csv
+from tillcast.sources.csv_files import GZIP_OPTIONS, ROWS_PER_CSV_FILE, WRITE_OPTIONS, read_csv
 from tillcast.sources.file_streams import Inbox, watch_csv
 from tillcast.streaming.base import await_stream, start_stream
 
@@ -26,6 +26,7 @@ def run_promotion_stream(
     rules: Rules = DEFAULT_RULES,
     every: str | None = None,
     as_parquet: bool = False,
+    compress_csv: bool = False,
 ) -> None:
     """Flag each enriched receipt that arrives in ``inbox`` and append it to ``output`` exactly once.
 
@@ -34,9 +35,10 @@ def run_promotion_stream(
 
     Args:
         as_parquet: Write Parquet files instead of CSV files with headers.
+        compress_csv: Write the CSV files as ``.csv.gz``. One output may hold both kinds.
     """
     flagged = flag_promotions(watch_csv(spark, inbox, ENRICHED), rules)
-    await_stream(start_stream(_appending(flagged, output, as_parquet), checkpoint, every))
+    await_stream(start_stream(_appending(flagged, output, as_parquet, compress_csv), checkpoint, every))
 
 
 def drain_inbox(
@@ -79,8 +81,9 @@ def read_promotions(spark: SparkSession, output: str, as_parquet: bool = False)
     return read_csv(spark, output, PROMOTIONS, multiline=True)
 
 
-def _appending(flagged: DataFrame, output: str, as_parquet: bool = False) -> DataStreamWriter:
+def _appending(flagged: DataFrame, output: str, as_parquet: bool = False, compress: bool = False) -> DataStreamWriter:
     writer = flagged.writeStream.outputMode("append").option("path", output)
     if as_parquet:
         return writer.format("parquet")
-    return writer.format("csv").options(**WRITE_OPTIONS, maxRecordsPerFile=ROWS_PER_CSV_FILE)
+    compression = GZIP_OPTIONS if compress else {}
+    return writer.format("csv").options(**WRITE_OPTIONS, **compression, maxRecordsPerFile=ROWS_PER_CSV_FILE)
