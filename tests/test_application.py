@@ -258,3 +258,14 @@ def test_a_second_run_adds_to_a_compressed_output(spark, summer_tables, plan_fol
     expected = [(date(2022, 5, 31), 0, 20, 20), (date(2022, 6, 30), 20, 40, 40), (date(2022, 7, 1), 20, 20, 20)]
     assert_rows(promo_app_second_run(spark, summer_tables), expected)
     assert is_compressed(plan_folders.promotions)
+
+
+@pytest.mark.parametrize("line_end", ["", "\n", "\r"])
+def test_tasks_share_a_drained_file_unless_a_field_holds_a_line_end(spark, tmp_path, plan_folders, line_end):
+    texts = [text for text in AWKWARD_TEXTS if len(text.splitlines()) == 1] + [f"Fish{line_end}Bar"]
+    receipts = [receipt(franchise_name=text) for text in texts * 3]
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "4k"}):
+        batches = drain_promo_inbox(spark, write_tables(tmp_path, receipts=receipts, weather=[reading()]))
+    assert_rows(batches.drop("file_deleted"), [(0, "part-6.csv", len(receipts), len(receipts))])
+    assert_rows(read_promotions(spark, plan_folders.promotions).select("franchise_name"), zip(texts * 3))
+    assert (len(files_in(plan_folders.promotions)) == 1) == bool(line_end)

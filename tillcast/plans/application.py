@@ -22,7 +22,7 @@ from tillcast.streaming.promotion import drain_inbox
 _JUNE = date(DEFAULT_RULES.year, 6, 1)
 _JULY = date(DEFAULT_RULES.year, 7, 1)
 _DAYS_IN_LEAP_YEAR = 366
-_DRAINING = Settings(files_per_batch=1, delete_consumed=True)
+_DRAINING = Settings(files_per_batch=1, delete_consumed=True, compress_csv=True)
 
 
 def enrich_receipts_batch(spark: SparkSession, tables: str, settings: Settings | None = None) -> DataFrame:
@@ -100,9 +100,10 @@ def drain_promo_inbox(spark: SparkSession, tables: str, settings: Settings = _DR
     enriched = enrich_receipts(*read_tables(spark, tables, "receipts", "weather"), settings.rules)
     folders = Folders.under(session_folder(spark, "application"))
     name = F.format_string("part-%d.csv", F.dayofyear("date") % (settings.csv_files or _DAYS_IN_LEAP_YEAR))
-    deliver_csv(enriched, name, folders.handover)
+    multiline = deliver_csv(enriched, name, folders.handover)
     inbox = Inbox(folders.handover, settings.files_per_batch, settings.delete_consumed)
-    return drain_inbox(spark, inbox, folders.promotions, folders.checkpoint, settings.rules)
+    output, checkpoint = folders.promotions, folders.checkpoint
+    return drain_inbox(spark, inbox, output, checkpoint, settings.rules, multiline, settings.compress_csv)
 
 
 def _new_application(spark: SparkSession, settings: Settings | None) -> Application:

@@ -1,6 +1,7 @@
 """Typed CSV files with headers, written so that every value is read back as it was."""
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 from tillcast.schemas import STRING, TIME
@@ -75,3 +76,9 @@ def csv_writer(rows: DataFrame) -> DataFrameWriter:
     # The writer's own time format stops at milliseconds; a cast keeps every digit.
     times = {field.name: rows[field.name].cast("string") for field in rows.schema if field.dataType == TIME}
     return rows.withColumns(times).write.format("csv").options(**WRITE_OPTIONS)
+
+
+def has_line_ends(rows: DataFrame) -> bool:
+    """Whether any text in ``rows`` holds a line end, so that their CSV files must be read as ``multiline``."""
+    texts = F.concat_ws("", *(rows[field.name] for field in rows.schema if field.dataType == STRING))
+    return rows.where(texts.contains("\n") | texts.contains("\r")).count() > 0

@@ -5,33 +5,57 @@ half a file, and dated in the order of their names, which is the order in which
 """
 
 import time
+from collections.abc import Iterator
+from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from urllib.parse import unquote
 
-from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
+from pyspark import inheritable_thread_target
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from tillcast.sources import filesystem
-from tillcast.sources.csv_files import csv_writer
-from tillcast.sources.workspace import scratch_folder
+from tillcast.sources.csv_files import csv_writer, has_line_ends
+from tillcast.sources.workspace import COMPACT_PARQUET, scratch_folder
 
 _NAME = "deliver_as"
 
 
-def deliver_csv(rows: DataFrame, name: Column, folder: str) -> None:
-    """Put each row into the CSV file that ``name`` gives it."""
-    _deliver(rows.sparkSession, csv_writer(rows.withColumn(_NAME, name).repartition(_NAME)), folder)
+def deliver_csv(rows: DataFrame, name: Column, folder: str) -> bool:
+    """Put each row into the CSV file that ``name`` gives it, and return whether any field holds a line end.
+
+    All tasks first file the rows by name as Parquet. The one task that writes a file reads them from there, where
+    they are smaller than in a shuffle, and never gets a second file.
+    """
+    spark = rows.sparkSession
+    with _delivery(spark, folder) as staging, scratch_folder(spark, "filed") as filed:
+        rows.withColumn(_NAME, name).write.mode("append").options(**COMPACT_PARQUET).partitionBy(_NAME).parquet(filed)
+
+        def write(source: str) -> None:
+            one_file = spark.read.schema(rows.schema).parquet(source).coalesce(1)
+            csv_writer(one_file).option("maxRecordsPerFile", 0).save(f"{staging}/{source.rpartition('/')[2]}")
+
+        with ThreadPoolExecutor(spark.sparkContext.defaultParallelism) as pool:
+            sources = filesystem.glob(spark, f"{filed}/{_NAME}=*")
+            for job in [pool.submit(inheritable_thread_target(spark)(write), source) for source in sources]:
+                job.result()
+        return has_line_ends(spark.read.schema(rows.schema).parquet(filed).drop(_NAME))
 
 
 def deliver_text(lines: DataFrame, name: Column, order: str, folder: str) -> None:
     """Put each ``line`` into the text file that ``name`` gives it, sorted by the column ``order``."""
     ordered = lines.withColumn(_NAME, name).repartition(_NAME).sortWithinPartitions(_NAME, order)
-    _deliver(lines.sparkSession, ordered.select(_NAME, "line").write.format("text"), folder)
+    writer = ordered.select(_NAME, "line").write.mode("append").option("maxRecordsPerFile", 0)
+    with _delivery(lines.sparkSession, folder) as staging:
+        writer.partitionBy(_NAME).text(staging)
 
 
-def _deliver(spark: SparkSession, writer: DataFrameWriter, folder: str) -> None:
+@contextmanager
+def _delivery(spark: SparkSession, folder: str) -> Iterator[str]:
+    """A working folder for one file per name. The files are moved into ``folder`` if the block succeeds."""
     file_system, location = filesystem.resolve(spark, folder)
     file_system.mkdirs(location)
     with scratch_folder(spark, "delivery") as staging:
-        writer.mode("append").option("maxRecordsPerFile", 0).partitionBy(_NAME).save(staging)
+        yield staging
         written, now = filesystem.glob(spark, f"{staging}/{_NAME}=*/part-*"), int(time.time())
         for second, path in enumerate(written, now - len(written)):
             _, source = filesystem.resolve(spark, path)

@@ -54,9 +54,13 @@ def watch_parquet(spark: SparkSession, inbox: Inbox, schema: StructType) -> Data
     return inbox.reader(spark).schema(schema).parquet(inbox.path)
 
 
-def watch_csv(spark: SparkSession, inbox: Inbox, schema: StructType) -> DataFrame:
-    """The rows of arriving CSV files. A header or a field that does not fit ``schema`` stops the stream."""
-    reader = inbox.reader(spark).options(**csv_files.READ_OPTIONS, multiLine=True, mode="FAILFAST")
+def watch_csv(spark: SparkSession, inbox: Inbox, schema: StructType, multiline: bool = True) -> DataFrame:
+    """The rows of arriving CSV files. A header or a field that does not fit ``schema`` stops the stream.
+
+    Args:
+        multiline: Allow line ends inside quoted fields. A file can then not be split between tasks.
+    """
+    reader = inbox.reader(spark).options(**csv_files.READ_OPTIONS, multiLine=multiline, mode="FAILFAST")
     return reader.schema(schema).csv(inbox.path)
 
 

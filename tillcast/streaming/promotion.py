@@ -42,14 +42,24 @@ def run_promotion_stream(
 
 
 def drain_inbox(
-    spark: SparkSession, inbox: Inbox, output: str, checkpoint: str, rules: Rules = DEFAULT_RULES
+    spark: SparkSession,
+    inbox: Inbox,
+    output: str,
+    checkpoint: str,
+    rules: Rules = DEFAULT_RULES,
+    multiline: bool = True,
+    compress_csv: bool = False,
 ) -> DataFrame:
     """Run the stream on the files that are waiting, and account for each batch as Spark measured it.
 
     A batch of several files lists their names with commas between. Spark cleans up when it moves on, so the last
     batch's files may not be deleted yet.
+
+    Args:
+        multiline: Allow line ends inside quoted fields. Without them, all cores share even a batch of one file.
+        compress_csv: Write the output as ``.csv.gz``.
     """
-    arriving = watch_csv(spark, inbox, ENRICHED).withColumn("file_name", F.col("_metadata.file_name"))
+    arriving = watch_csv(spark, inbox, ENRICHED, multiline).withColumn("file_name", F.col("_metadata.file_name"))
     files = F.array_join(F.sort_array(F.collect_set("file_name")), "/")
     measures = files.alias("files"), F.count("*").alias("rows"), F.count_if(promo_applies(rules=rules)).alias("promo")
     flagged = flag_promotions(arriving.observe("batch", *measures), rules)
@@ -63,7 +73,7 @@ def drain_inbox(
         "spark.sql.streaming.fileSource.cleaner.numThreads": "0",
     }
     with session_settings(spark, settings):
-        query = start_stream(_appending(flagged, output), checkpoint)
+        query = start_stream(_appending(flagged, output, compress=compress_csv), checkpoint)
         await_stream(query)
     left, account = waiting(), []
     for progress in query.recentProgress:
