@@ -6,8 +6,11 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tests.support import assert_rows, frame, reading, receipt, write_parts
+from tests.support import assert_rows, at, frame, reading, receipt, write_parts
+from tillcast import key_filters
+from tillcast.jobs.maintenance import ReceiptHistory
 from tillcast.joins import broadcast_if_small, lookup, salted_lookup
+from tillcast.operators import corrections
 from tillcast.operators.enrichment import enrich_receipts, match_weather
 from tillcast.operators.match_audit import dropped_receipts
 from tillcast.operators.order_stats import daily_order_stats
@@ -15,7 +18,7 @@ from tillcast.operators.receipt_repair import repair_positions
 from tillcast.operators.weather_series import last_known_weather
 from tillcast.ordering import with_highest_before
 from tillcast.rules import Rules
-from tillcast.schemas import INT, RECEIPTS, WEATHER, schema_of
+from tillcast.schemas import INT, RECEIPT_CORRECTIONS, RECEIPTS, WEATHER, schema_of
 from tillcast.session import session_settings
 from tillcast.sources.file_streams import Inbox, watch_parquet
 from tillcast.sources.tables import on_all_cores, read_tables
@@ -54,6 +57,15 @@ def skewed(spark, tmp_path_factory) -> tuple[str, DataFrame]:
     return folder, frame(spark, WEATHER, [reading(lat=place / 100) for place in range(2000)])
 
 
+@pytest.fixture(scope="module")
+def nearly_clean(spark, tmp_path_factory) -> tuple[DataFrame, DataFrame]:
+    """A thousand receipts, of which the first ten come twice, and a correction that voids one of the others."""
+    receipts = [receipt(id=number, receipt_id=f"T{number}") for number in range(1000)]
+    folder = write_parts(tmp_path_factory.mktemp("nearly-clean"), RECEIPTS, [receipts, receipts[:10]])
+    void = {"change_id": 1, "changed_at": at("2022-07-05"), "voided": True, "id": 500}
+    return spark.read.parquet(folder), frame(spark, RECEIPT_CORRECTIONS, [void])
+
+
 def plan_of(rows: DataFrame, capsys) -> str:
     rows.explain("formatted")
     return capsys.readouterr().out
@@ -137,3 +149,29 @@ def test_looking_back_reaches_across_ranges(spark, as_if_large):
     known = [[value for value in values[:position] if value is not None] for position in range(len(values))]
     expected = [(position, values[position], max(before, default=None)) for position, before in enumerate(known)]
     assert_rows(with_highest_before(rows, ["position"], F.col("value"), "highest"), expected)
+
+
+@pytest.mark.parametrize(("words", "most_passed"), [(1, 2000), (64, 400), (key_filters.WORDS, 200)])
+def test_a_key_filter_misses_no_key_however_full_it_is(spark, monkeypatch, words, most_passed):
+    monkeypatch.setattr(key_filters, "WORDS", words)
+    keys = key_filters.key_filter(spark.range(200), F.xxhash64("id"))
+    halves = key_filters.split_by_filter(spark.range(2000), F.xxhash64("id"), keys)
+    passed, others = ([row.id for row in half.collect()] for half in halves)
+    assert sorted(passed + others) == list(range(2000))
+    assert set(range(200)) <= set(passed) and len(passed) <= most_passed
+
+
+def test_the_history_works_out_only_the_corrected_receipts_again(spark, tmp_path, nearly_clean, monkeypatch):
+    receipts, changes = nearly_clean
+    extend, reworked = corrections.extended_history, []
+
+    def counting(versions: DataFrame, further: DataFrame) -> DataFrame:
+        reworked.append(versions.count())
+        return extend(versions, further)
+
+    monkeypatch.setattr(corrections, "extended_history", counting)
+    history = ReceiptHistory(spark, str(tmp_path), buckets=2)
+    history.start_from(receipts)
+    history.record(changes)
+    assert reworked == [1]
+    assert_rows(history.read().select("id", "version"), [*((number, 0) for number in range(1000)), (500, 1)])

@@ -3,8 +3,9 @@
 from dataclasses import replace
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tillcast.functions.dates import in_period, next_month, packed_in_period
 from tillcast.operators import corrections as correcting
@@ -29,7 +30,7 @@ class ReceiptStore:
     """
 
     def __init__(self, spark: SparkSession, folder: str, buckets: int = BUCKETS):
-        self.table = PartitionedTable(spark, folder, correcting.RECEIPT_STATES, _bucket(buckets), replacing=True)
+        self.table = _bucketed_table(spark, folder, correcting.RECEIPT_STATES, buckets)
 
     def start_from(self, receipts: DataFrame) -> None:
         """Store the uncorrected receipts. Call this before the first merge; later calls change nothing."""
@@ -40,7 +41,8 @@ class ReceiptStore:
     def merge(self, corrections: DataFrame) -> DataFrame:
         """Apply ``corrections``, add those without an ``id`` to the quarantine, and return the receipts."""
         touched = self.table.read(self.table.parts_of(corrections)).drop("batch")
-        self.table.append(correcting.merged_states(touched, corrections))
+        named, others = correcting.split_by_corrections(touched, corrections)
+        self.table.append(correcting.merged_states(named, corrections).unionByName(others))
         return self.read()
 
     def read(self) -> DataFrame:
@@ -59,7 +61,7 @@ class ReceiptHistory:
     """Every version of each receipt with the period in which it held, in buckets as for :class:`ReceiptStore`."""
 
     def __init__(self, spark: SparkSession, folder: str, buckets: int = BUCKETS):
-        self.table = PartitionedTable(spark, folder, correcting.RECEIPT_VERSIONS, _bucket(buckets), replacing=True)
+        self.table = _bucketed_table(spark, folder, correcting.RECEIPT_VERSIONS, buckets)
 
     def start_from(self, receipts: DataFrame) -> None:
         """Store the uncorrected receipts. Call this before the first changes; later calls change nothing."""
@@ -69,15 +71,18 @@ class ReceiptHistory:
     def record(self, corrections: DataFrame) -> None:
         """Add a version for each change that is new, in its place among the earlier ones."""
         touched = self.table.read(self.table.parts_of(corrections)).drop("batch")
-        self.table.append(correcting.extended_history(touched, corrections))
+        named, others = correcting.split_by_corrections(touched, corrections)
+        self.table.append(correcting.extended_history(named, corrections).unionByName(others))
 
     def read(self) -> DataFrame:
         """All versions. One held from ``valid_from`` until before ``valid_to``, where null is without end."""
         return self.table.read().drop("batch")
 
 
-def _bucket(buckets: int) -> Column:
-    return F.pmod(F.hash("id"), F.lit(buckets))
+def _bucketed_table(spark: SparkSession, folder: str, schema: StructType, buckets: int) -> PartitionedTable:
+    # A restaurant's rows repeat its names and place, so side by side they compress well, in files and in shuffles.
+    bucket = F.pmod(F.hash("id"), F.lit(buckets))
+    return PartitionedTable(spark, folder, schema, bucket, sorted_by=(RESTAURANT, "date_time"), replacing=True)
 
 
 class OrderStatsStore:

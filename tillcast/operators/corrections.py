@@ -1,12 +1,13 @@
 """Applying later corrections to receipts, and to the statistics made from them."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillcast.functions.dates import month_start
 from tillcast.functions.numbers import total
 from tillcast.functions.orders import net_cost
 from tillcast.joins import lookup, stacked
+from tillcast.key_filters import key_filter, repeats_filter, split_by_filter
 from tillcast.operators.order_stats import daily_order_stats
 from tillcast.operators.placing import dated_receipts
 from tillcast.operators.receipt_quality import latest_versions
@@ -49,6 +50,11 @@ def corrected_receipts(receipts: DataFrame, corrections: DataFrame) -> DataFrame
     return _untouched(receipts, corrections).unionByName(_replacements(corrections))
 
 
+def split_by_corrections(rows: DataFrame, corrections: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The ``rows`` that may share their ``id``, or its lack, with one of the ``corrections``, and the others."""
+    return split_by_filter(rows, _id_hash(), key_filter(corrections, _id_hash()))
+
+
 def merged_states(states: DataFrame, corrections: DataFrame) -> DataFrame:
     """``RECEIPT_STATES`` after further ``corrections``.
 
@@ -66,7 +72,10 @@ def merged_states(states: DataFrame, corrections: DataFrame) -> DataFrame:
 
 def original_versions(receipts: DataFrame) -> DataFrame:
     """Each distinct receipt row as a version 0 that has always held."""
-    return receipts.distinct().withColumns({"version": F.lit(0), "voided": F.lit(False)}).to(RECEIPT_VERSIONS)
+    row_hash = F.xxhash64(*RECEIPTS.names)
+    repeated, single = split_by_filter(receipts, row_hash, repeats_filter(receipts, row_hash))
+    distinct = single.union(repeated.distinct())
+    return distinct.withColumns({"version": F.lit(0), "voided": F.lit(False)}).to(RECEIPT_VERSIONS)
 
 
 def extended_history(versions: DataFrame, corrections: DataFrame) -> DataFrame:
@@ -160,3 +169,7 @@ def _replacements(corrections: DataFrame) -> DataFrame:
 
 def _changed_ids(corrections: DataFrame) -> DataFrame:
     return corrections.where(F.col("id").isNotNull()).select("id").distinct()
+
+
+def _id_hash() -> Column:
+    return F.xxhash64(F.col("id").cast(LONG))

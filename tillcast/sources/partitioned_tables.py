@@ -75,7 +75,7 @@ class PartitionedTable:
         filed = rows.select(*self.schema.names, self.part.alias("part")).hint("rebalance", "part")
         ordered = filed.withColumn("batch", F.lit(batch)).sortWithinPartitions("part", "batch", *self.sorted_by)
         writer = ordered.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-        writer.partitionBy("part", "batch").parquet(self.path)
+        writer.partitionBy("part", "batch").parquet(self.path, compression="zstd")
         filesystem.create_file(self.spark, f"{self.path}/{marker}")
 
     def read(self, parts: Iterable[int] | None = None, before: int | None = None) -> DataFrame:
