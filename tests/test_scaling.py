@@ -175,3 +175,16 @@ def test_the_history_works_out_only_the_corrected_receipts_again(spark, tmp_path
     history.record(changes)
     assert reworked == [1]
     assert_rows(history.read().select("id", "version"), [*((number, 0) for number in range(1000)), (500, 1)])
+
+
+def test_the_restatement_stores_only_corrected_and_repeated_receipts(nearly_clean, monkeypatch):
+    materialize, stored = corrections.materialize, []
+
+    def keeping(rows: DataFrame, purpose: str) -> DataFrame:
+        stored.append(materialize(rows, purpose))
+        return stored[-1]
+
+    monkeypatch.setattr(corrections, "materialize", keeping)
+    restated = corrections.revenue_restatement(*nearly_clean)
+    assert_rows(restated.drop("country", "month_start"), [(1010, 999, 18180.0, -18.0, -180.0, 17982.0)])
+    assert max(table.count() for table in stored) == 21

@@ -7,10 +7,10 @@ from tillcast.functions.dates import month_start
 from tillcast.functions.numbers import total
 from tillcast.functions.orders import net_cost
 from tillcast.joins import lookup, stacked
-from tillcast.key_filters import key_filter, repeats_filter, split_by_filter
+from tillcast.key_filters import key_filter, mark_by_filter, repeats_filter, split_by_filter
 from tillcast.operators.order_stats import daily_order_stats
 from tillcast.operators.placing import dated_receipts
-from tillcast.operators.receipt_quality import latest_versions
+from tillcast.operators.receipt_quality import latest_versions, sale_hash
 from tillcast.rules import DEFAULT_RULES, Rules
 from tillcast.schemas import (
     BOOLEAN,
@@ -55,6 +55,20 @@ def split_by_corrections(rows: DataFrame, corrections: DataFrame) -> tuple[DataF
     return split_by_filter(rows, _id_hash(), key_filter(corrections, _id_hash()))
 
 
+def split_contested(receipts: DataFrame, corrections: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The few receipts that a correction or another version of their sale may displace, stored, and the others.
+
+    The others are sure to stand as they are, and are neither stored nor shuffled.
+    """
+    receipts = receipts.select(*RECEIPTS.names)
+    changed = key_filter(corrections.where(F.col("id").isNotNull()), _id_hash())
+    repeated = materialize(repeats_filter(stacked([receipts, corrections]), sale_hash()), "repeated-sales")
+    marked = mark_by_filter(mark_by_filter(receipts, _id_hash(), changed, "changed"), sale_hash(), repeated, "repeated")
+    in_doubt = F.col("changed") | F.col("repeated")
+    contested, undisputed = (marked.where(side).select(*RECEIPTS.names) for side in (in_doubt, ~in_doubt))
+    return materialize(contested, "contested-receipts"), undisputed
+
+
 def merged_states(states: DataFrame, corrections: DataFrame) -> DataFrame:
     """``RECEIPT_STATES`` after further ``corrections``.
 
@@ -126,14 +140,13 @@ def revenue_restatement(receipts: DataFrame, corrections: DataFrame) -> DataFram
     and the ``repeat_effect`` add up to the whole difference. Receipts are rounded to cents, so that these
     small differences of large sums are exact. A null country or month is a group of its own.
     """
-    tagged = materialize(_tagged(receipts, corrections), "restated-receipts")
-    standing = tagged.where("corrected = 1")
-    # Nearly all sales have one row. Only the others are taken out, and their latest versions put back.
-    repeated = lookup(standing, standing.groupBy("sale").count().where("count > 1"), ["sale"], "semi")
+    contested, undisputed = split_contested(receipts, corrections)
+    standing, once = materialize(corrected_receipts(contested, corrections), "corrected-receipts"), F.lit(1)
     entries = [
-        tagged.withColumn("final", F.col("corrected")),
-        repeated.select(*RECEIPTS.names, F.lit(-1).alias("final")),
-        latest_versions(repeated).withColumn("final", F.lit(1)),
+        undisputed.withColumns({"exported": once, "corrected": once, "final": once}),
+        contested.withColumn("exported", once),
+        standing.withColumn("corrected", once),
+        latest_versions(standing).withColumn("final", once),
     ]
     cents = F.floor(F.zeroifnull(net_cost()) * 100 + 0.5).cast("double")
     exported, corrected, final = (total(cents * F.col(stage)) for stage in ("exported", "corrected", "final"))
@@ -151,14 +164,6 @@ def revenue_restatement(receipts: DataFrame, corrections: DataFrame) -> DataFram
     )
 
 
-def _tagged(receipts: DataFrame, corrections: DataFrame) -> DataFrame:
-    """Receipts and replacements with a hash of their ``sale``, and 1 where they are ``exported`` or ``corrected``."""
-    changed = _changed_ids(corrections).withColumn("corrected", F.lit(0))
-    exported = lookup(receipts, changed, ["id"], "left").withColumn("exported", F.lit(1))
-    sale = F.xxhash64("receipt_id", F.when(F.col("receipt_id").isNull(), F.struct(*RECEIPTS.names)))
-    return stacked([exported, _replacements(corrections)]).fillna({"corrected": 1}).withColumn("sale", sale)
-
-
 def _untouched(receipts: DataFrame, corrections: DataFrame) -> DataFrame:
     return lookup(receipts.select(*RECEIPTS.names), _changed_ids(corrections), ["id"], "anti")
 

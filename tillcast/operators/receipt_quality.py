@@ -41,6 +41,11 @@ def quality_report(receipts: DataFrame) -> DataFrame:
     )
 
 
+def sale_hash() -> Column:
+    """A hash that all versions of a sale share: that of its ``receipt_id``, or without one that of the whole row."""
+    return F.when(F.col("receipt_id").isNull(), F.xxhash64(*RECEIPTS.names)).otherwise(F.xxhash64("receipt_id"))
+
+
 def latest_versions(receipts: DataFrame) -> DataFrame:
     """One whole row per ``receipt_id``, that with the highest ``id``, and the ``copies`` it stands for.
 
