@@ -269,3 +269,9 @@ def test_tasks_share_a_drained_file_unless_a_field_holds_a_line_end(spark, tmp_p
     assert_rows(batches.drop("file_deleted"), [(0, "part-6.csv", len(receipts), len(receipts))])
     assert_rows(read_promotions(spark, plan_folders.promotions).select("franchise_name"), zip(texts * 3))
     assert (len(files_in(plan_folders.promotions)) == 1) == bool(line_end)
+
+
+def test_compaction_is_fed_through_compressed_files(spark, summer_tables, plan_folders):
+    months = compact_promo_output(spark, summer_tables)
+    assert_rows(months, [(date(2022, month, 1), 20, 20, 1, 360.0, 1) for month in (5, 6, 7)])
+    assert is_compressed(plan_folders.handover) and is_compressed(plan_folders.promotions)

@@ -123,10 +123,10 @@ def _streamed(spark: SparkSession, tables: str, settings: Settings | None) -> Ap
 
 def _hand_over(receipts: DataFrame, weather: DataFrame, application: Application) -> None:
     """Add the enriched receipts to the stream's input, in enough files for several micro-batches."""
-    settings = application.settings
+    settings, inbox = application.settings, application.folders.handover
     rows_per_file = min(receipts.count() // (2 * settings.files_per_batch) + 1, ROWS_PER_CSV_FILE)
     enriched = enrich_receipts(receipts, weather, settings.rules)
-    write_csv(enriched, application.folders.handover, rows_per_file=rows_per_file, mode="append")
+    write_csv(enriched, inbox, rows_per_file=rows_per_file, mode="append", compress=settings.compress_csv)
 
 
 @contextmanager
