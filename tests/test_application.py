@@ -12,10 +12,12 @@ from tests.support import assert_as_stated, assert_rows, at, frame, reading, rec
 from tillcast.functions.dates import pack_date
 from tillcast.jobs.application import Application, BatchReport, Folders, Settings
 from tillcast.jobs.maintenance import compact_promotions
+from tillcast.operators.enrichment import enrich_receipts
 from tillcast.plans.application import (
     compact_promo_output,
     drain_promo_inbox,
     promo_app_second_run,
+    promo_stream_restart,
     receipts_to_promo_app,
 )
 from tillcast.schemas import RECEIPTS, WEATHER
@@ -275,3 +277,15 @@ def test_compaction_is_fed_through_compressed_files(spark, summer_tables, plan_f
     months = compact_promo_output(spark, summer_tables)
     assert_rows(months, [(date(2022, month, 1), 20, 20, 1, 360.0, 1) for month in (5, 6, 7)])
     assert is_compressed(plan_folders.handover) and is_compressed(plan_folders.promotions)
+
+
+def test_each_delivery_is_joined_only_to_the_weather_of_its_days(spark, summer_tables, monkeypatch):
+    joined = []
+
+    def noting(receipts, weather, rules):
+        joined.append(sorted(row.wthr_date for row in weather.collect()))
+        return enrich_receipts(receipts, weather, rules)
+
+    monkeypatch.setattr("tillcast.plans.application.enrich_receipts", noting)
+    assert_rows(promo_stream_restart(spark, summer_tables).select("id"), [(str(number),) for number in range(60)])
+    assert joined == [[20220531, 20220630], [20220701]]

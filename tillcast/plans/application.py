@@ -11,6 +11,7 @@ from tillcast.functions.dates import midnight
 from tillcast.jobs.application import Application, Folders, Settings
 from tillcast.jobs.maintenance import compact_promotions
 from tillcast.operators.enrichment import enrich_receipts, flag_promotions
+from tillcast.operators.placing import weather_during
 from tillcast.rules import DEFAULT_RULES
 from tillcast.sources.csv_files import ROWS_PER_CSV_FILE, write_csv
 from tillcast.sources.deliveries import deliver_csv
@@ -125,7 +126,7 @@ def _hand_over(receipts: DataFrame, weather: DataFrame, application: Application
     """Add the enriched receipts to the stream's input, in enough files for several micro-batches."""
     settings, inbox = application.settings, application.folders.handover
     rows_per_file = min(receipts.count() // (2 * settings.files_per_batch) + 1, ROWS_PER_CSV_FILE)
-    enriched = enrich_receipts(receipts, weather, settings.rules)
+    enriched = enrich_receipts(receipts, weather_during(weather, receipts, settings.rules), settings.rules)
     write_csv(enriched, inbox, rows_per_file=rows_per_file, mode="append", compress=settings.compress_csv)
 
 
