@@ -1,5 +1,6 @@
 """Properties of the physical plans that decide whether a job survives large and skewed data."""
 
+import re
 from random import Random
 
 import pytest
@@ -12,7 +13,7 @@ from tillcast.jobs.maintenance import ReceiptHistory
 from tillcast.joins import broadcast_if_small, lookup, salted_lookup
 from tillcast.operators import corrections
 from tillcast.operators.enrichment import enrich_receipts, match_weather
-from tillcast.operators.match_audit import dropped_receipts
+from tillcast.operators.match_audit import dropped_receipts, match_rates
 from tillcast.operators.order_stats import daily_order_stats
 from tillcast.operators.receipt_repair import repair_positions
 from tillcast.operators.weather_series import last_known_weather
@@ -188,3 +189,12 @@ def test_the_restatement_stores_only_corrected_and_repeated_receipts(nearly_clea
     restated = corrections.revenue_restatement(*nearly_clean)
     assert_rows(restated.drop("country", "month_start"), [(1010, 999, 18180.0, -18.0, -180.0, 17982.0)])
     assert max(table.count() for table in stored) == 21
+
+
+def test_match_rates_are_added_up_in_more_tasks_the_more_cells_there_are(spark, skewed, monkeypatch, capsys):
+    folder, weather = skewed
+    monkeypatch.setattr("tillcast.joins.GROUPS_PER_TASK", 2000)
+    rates = match_rates(spark.read.parquet(folder), weather)
+    tasks = re.search(r"hashpartitioning\(decimals#\d+, date.*, (\d+)\), REPARTITION_BY_NUM", plan_of(rates, capsys))
+    assert int(tasks[1]) >= 4 * (ROWS + weather.count()) / 2000
+    assert_rows(rates.where("decimals > 1"), [(decimals, ROWS, ROWS, 0, ROWS, 1.0) for decimals in (2, 3, 4)])

@@ -5,12 +5,13 @@ from collections.abc import Iterable, Sequence
 from functools import reduce
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 BROADCAST_LIMIT_BYTES = 32 * 1024 * 1024
+GROUPS_PER_TASK = 500_000
 
 
 def lookup(rows: DataFrame, table: DataFrame, key: Sequence[str], how: str = "inner") -> DataFrame:
@@ -55,6 +56,16 @@ def salted_lookup(rows: DataFrame, table: DataFrame, key: Sequence[str], how: st
     return lookup(spread, repeated, [*key, "salt"], how).drop("salt")
 
 
+def spread_groups(rows: DataFrame, key: Sequence[str], most_groups: int) -> GroupedData:
+    """``rows`` grouped by ``key`` in so many tasks that none holds much more than ``GROUPS_PER_TASK`` groups.
+
+    This suits narrow rows that are mostly groups of their own. Adding those up before the shuffle only fills a
+    task's memory, and adaptive execution sizes tasks by shuffled bytes, which are few beside a hash table's.
+    """
+    tasks = max(most_groups // GROUPS_PER_TASK + 1, rows.sparkSession.sparkContext.defaultParallelism)
+    return rows.repartition(tasks, *key).groupBy(*key)
+
+
 def small_table(spark: SparkSession, rows: Iterable[Sequence], columns: str) -> DataFrame:
     """A few ``rows`` as a table that is part of the plan itself, so that reading it takes no Python tasks."""
     schema = StructType.fromDDL(columns)

@@ -12,7 +12,7 @@ from tillcast.functions.dates import in_year, packed_claims_year, unpack_date
 from tillcast.functions.geo import cell
 from tillcast.functions.numbers import total
 from tillcast.functions.orders import promo_applies
-from tillcast.joins import lookup
+from tillcast.joins import lookup, spread_groups
 from tillcast.operators import placing
 from tillcast.rules import DEFAULT_RULES, Rules
 from tillcast.schemas import PLACE, PLACE_DAY, RESTAURANT
@@ -101,18 +101,19 @@ def match_rates(
     receipt_side = placing.dated_receipts(placing.receipts_of_year(receipts, rules))
     weather_side = placing.dated_weather(placing.weather_of_year(weather, rules))
     counts = [F.sum("receipts").alias("receipts"), F.sum("readings").alias("readings")]
-    positions = (
-        receipt_side.selectExpr(*PLACE_DAY, "1 AS receipts", "0 AS readings")
-        .unionByName(weather_side.selectExpr(*PLACE_DAY, "0 AS receipts", "1 AS readings"))
-        .groupBy(*PLACE_DAY)
-        .agg(*counts)
-    )
+    most_positions = receipt_side.count() + placing.weather_of_year(weather, rules).count()
+    sold = receipt_side.selectExpr(*PLACE_DAY, "1 AS receipts", "0 AS readings")
+    measured = weather_side.selectExpr(*PLACE_DAY, "0 AS receipts", "1 AS readings")
+    # Counting each split of the input apart keeps a busy position from gathering in one task.
+    both = sold.unionByName(measured).withColumn("split", F.spark_partition_id())
+    positions = spread_groups(both, (*PLACE_DAY, "split"), most_positions).agg(*counts)
     cells = [
         F.struct(F.lit(decimals).alias("decimals"), *(axis.alias(name) for name, axis in cell(decimals).items()))
         for decimals in precisions
     ]
     at_each_precision = positions.select("date", "receipts", "readings", F.inline(F.array(*cells)))
-    place_days = at_each_precision.groupBy("decimals", *PLACE_DAY).agg(*counts)
+    most_cells = most_positions * len(precisions)
+    place_days = spread_groups(at_each_precision, ("decimals", *PLACE_DAY), most_cells).agg(*counts)
 
     # Each precision is reported even if there are no rows at all.
     wanted = receipts.sparkSession.range(1).select(F.explode(F.lit(list(precisions))).alias("decimals"))
