@@ -17,6 +17,7 @@ from tillcast.plans.application import (
     compact_promo_output,
     drain_promo_inbox,
     promo_app_second_run,
+    promo_cold_drinks_stream,
     promo_stream_restart,
     receipts_to_promo_app,
 )
@@ -289,3 +290,10 @@ def test_each_delivery_is_joined_only_to_the_weather_of_its_days(spark, summer_t
     monkeypatch.setattr("tillcast.plans.application.enrich_receipts", noting)
     assert_rows(promo_stream_restart(spark, summer_tables).select("id"), [(str(number),) for number in range(60)])
     assert joined == [[20220531, 20220630], [20220701]]
+
+
+def test_every_text_survives_the_compressed_files_of_the_stream(spark, tmp_path, plan_folders):
+    receipts = [receipt(franchise_name=text) for text in AWKWARD_TEXTS]
+    output = promo_cold_drinks_stream(spark, write_tables(tmp_path, receipts=receipts, weather=[reading()]))
+    assert_rows(output.select("franchise_name"), zip(AWKWARD_TEXTS))
+    assert is_compressed(plan_folders.handover) and is_compressed(plan_folders.promotions)
