@@ -15,6 +15,7 @@ from tillcast.operators import corrections
 from tillcast.operators.enrichment import enrich_receipts, match_weather
 from tillcast.operators.match_audit import dropped_receipts, match_rates
 from tillcast.operators.order_stats import daily_order_stats
+from tillcast.operators.receipt_quality import latest_versions
 from tillcast.operators.receipt_repair import repair_positions
 from tillcast.operators.weather_series import last_known_weather
 from tillcast.ordering import with_highest_before
@@ -198,3 +199,11 @@ def test_match_rates_are_added_up_in_more_tasks_the_more_cells_there_are(spark,
     tasks = re.search(r"hashpartitioning\(decimals#\d+, date.*, (\d+)\), REPARTITION_BY_NUM", plan_of(rates, capsys))
     assert int(tasks[1]) >= 4 * (ROWS + weather.count()) / 2000
     assert_rows(rates.where("decimals > 1"), [(decimals, ROWS, ROWS, 0, ROWS, 1.0) for decimals in (2, 3, 4)])
+
+
+def test_only_repeated_sales_are_shuffled_to_find_their_latest_versions(nearly_clean, capsys):
+    latest = latest_versions(nearly_clean[0])
+    assert sorted(row.copies for row in latest.collect()) == [1] * 990 + [2] * 10
+    plan = plan_of(latest, capsys)
+    (stage,) = re.findall(r"\((\d+)\) ShuffleQueryStage\nOutput.*receipt_id", plan)
+    assert float(re.search(rf"ShuffleQueryStage \({stage}\).*rowCount=([^)]+)", plan)[1]) <= 20

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tillcast.functions.orders import net_cost, order_size, promo_applies
 from tillcast.joins import salted_lookup
 from tillcast.operators import placing
-from tillcast.operators.corrections import corrected_receipts
+from tillcast.operators.corrections import corrected_receipts, split_contested
 from tillcast.operators.receipt_quality import latest_versions
 from tillcast.operators.receipt_repair import repair_positions
 from tillcast.operators.revisions import revised_weather
@@ -31,11 +31,13 @@ def settle_sales(
     Receipts of all years are corrected, reduced to one per number and moved to their restaurant's cell. Each one
     of the year then gets the highest revised reading of its date and cell, so weather neither doubles nor drops it.
     """
-    cleaned = latest_versions(corrected_receipts(receipts, corrections))
     priced = net_cost().alias("real_total_cost"), order_size().alias("order_size")
     final_weather = revised_weather(placing.weather_of_year(weather, rules), placing.weather_of_year(revisions, rules))
     highs = placing.daily_highs(final_weather, rules).select(*PLACE_DAY, F.col("max_tmpr_c").alias("avg_tmpr_c"))
     with temporary_results():
+        contested, undisputed = split_contested(receipts, corrections)
+        standing = materialize(corrected_receipts(contested, corrections), "corrected-receipts")
+        cleaned = undisputed.unionByName(latest_versions(standing).drop("copies"))
         cleaned = materialize(cleaned.select(*_IDENTITY, "date_time", *PLACE, *priced), "cleaned-receipts")
         sales = placing.sales(repair_positions(cleaned, rules), rules)
         sales = sales.select(*_IDENTITY, "date", *PLACE, "real_total_cost", "order_size")

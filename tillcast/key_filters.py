@@ -8,6 +8,8 @@ filtered rows are read more than once, so they should be a plain scan.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillcast.joins import spread_groups
+
 WORDS = 1 << 20
 
 _HASH, _WORD, _BITS, _PASSES = "filter_hash", "filter_word", "filter_bits", "filter_passes"
@@ -20,7 +22,8 @@ def key_filter(rows: DataFrame, hashed: Column) -> DataFrame:
 
 def repeats_filter(rows: DataFrame, hashed: Column) -> DataFrame:
     """A filter that holds the hashes which several ``rows`` share. Only hashes are shuffled to find them."""
-    return key_filter(rows.groupBy(hashed.alias(_HASH)).count().where("count > 1"), F.col(_HASH))
+    counts = spread_groups(rows.select(hashed.alias(_HASH)), [_HASH], rows.count()).count()
+    return key_filter(counts.where("count > 1"), F.col(_HASH))
 
 
 def mark_by_filter(rows: DataFrame, hashed: Column, keys: DataFrame, name: str) -> DataFrame:

@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 
 from tillcast.functions.geo import cell, on_globe
 from tillcast.functions.numbers import most_voted, total
+from tillcast.key_filters import repeats_filter, split_by_filter
 from tillcast.rules import DEFAULT_RULES, Rules
-from tillcast.schemas import PLACE, RECEIPTS, RESTAURANT
+from tillcast.schemas import LONG, PLACE, RECEIPTS, RESTAURANT
 
 _NAMES = ("franchise_id", "franchise_name", "country", "city")
 
@@ -51,10 +52,15 @@ def latest_versions(receipts: DataFrame) -> DataFrame:
 
     Ties go to the greatest remaining values in column order, null being lowest. Rows without a
     ``receipt_id`` are merged only with their exact copies, so they also spread evenly over the cluster.
+
+    Nearly all sales have one row. Those are told by their hashes and pass without being sorted or shuffled, at the
+    price of reading ``receipts`` several times, so store them first if they are costly to compute.
     """
+    repeated, single = split_by_filter(receipts, sale_hash(), repeats_filter(receipts, sale_hash()))
     row = F.struct(*RECEIPTS.names)
-    versions = receipts.groupBy("receipt_id", F.when(F.col("receipt_id").isNull(), row).alias("unnumbered"))
-    return versions.agg(F.max(row).alias("latest"), F.count("*").alias("copies")).select("latest.*", "copies")
+    versions = repeated.groupBy("receipt_id", F.when(F.col("receipt_id").isNull(), row).alias("unnumbered"))
+    latest = versions.agg(F.max(row).alias("latest"), F.count("*").alias("copies")).select("latest.*", "copies")
+    return latest.unionByName(single.select(*RECEIPTS.names, F.lit(1).cast(LONG).alias("copies")))
 
 
 def restaurant_directory(receipts: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
