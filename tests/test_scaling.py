@@ -125,6 +125,14 @@ def test_the_enrichment_shuffles_whole_rows_once_and_stays_in_the_jvm(spark, awk
     assert "Python" not in plan and "Broadcast" not in plan
 
 
+def test_the_enrichment_reads_and_joins_the_weather_once(spark, awkward_tables, as_if_large, capsys):
+    steps = plan_of(enrich_receipts(*read_tables(spark, awkward_tables, "receipts", "weather")), capsys).split("\n\n")
+    assert sum(") Scan parquet" in step and "wthr_date" in step for step in steps) == 1
+    shuffles = [step for step in steps if ") Exchange\n" in step]
+    assert len(shuffles) == 6
+    assert not any("most_popular_order_type" in step for step in shuffles)
+
+
 def test_filters_and_column_choices_reach_the_scans(spark, awkward_tables, capsys):
     plan = plan_of(daily_order_stats(*read_tables(spark, awkward_tables, "receipts", "weather")), capsys)
     assert "LessThan(date_time,2023-01-01" in plan

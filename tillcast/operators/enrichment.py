@@ -30,13 +30,13 @@ def enrich_receipts(receipts: DataFrame, weather: DataFrame, rules: Rules = DEFA
     restaurant stay, with null statistics.
 
     All that a receipt gains depends only on its restaurant, date and cell. Weather and statistics are put
-    together at that grain, so the full rows go through one join and at most one shuffle.
+    together at that grain, so the full rows and the weather each go through one join and at most one shuffle.
     """
-    receipts = _empty_text_as_null(receipts)
-    stats = _with_daily_totals(matched_orders(receipts, weather, rules))
-    additions = lookup(stats, enriching_weather(weather, rules), PLACE_DAY)
+    # A receipt without a position matches no weather, so it need not be shuffled to find that out.
+    receipts = _empty_text_as_null(receipts.dropna(subset=PLACE))
+    additions = _with_daily_totals(matched_orders(receipts, weather, rules, by_reading=True))
     enriched = lookup(sales(receipts, rules), additions, (RESTAURANT, *PLACE_DAY))
-    return _priced_and_sized(enriched).select(*ENRICHED.names)
+    return _priced_and_sized(_labelled(enriched)).select(*ENRICHED.names)
 
 
 def mean_weather(weather: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
@@ -57,16 +57,17 @@ def _priced_and_sized(receipts: DataFrame) -> DataFrame:
 
 
 def _with_daily_totals(cells: DataFrame) -> DataFrame:
-    """Add up the few cells in which a restaurant sold on a date. Cells without a restaurant stay apart."""
+    """Add up a restaurant's date over its few cells and their readings. Cells without a restaurant stay apart."""
     known = F.col(RESTAURANT).isNotNull()
     same_day = Window.partitionBy(RESTAURANT, "date", "apart")
     totals = {name: F.when(known, F.sum(name).over(same_day)) for name in SIZE_COLUMNS.values()}
-    return (
-        cells.withColumn("apart", F.when(~known, F.xxhash64(*PLACE)))
-        .withColumns(totals)
-        .withColumn("most_popular_order_type", F.when(known, largest_size_sold()))
-        .withColumnsRenamed({name: size for size, name in SIZE_COLUMNS.items()})
-    )
+    return cells.withColumn("apart", F.when(~known, F.xxhash64(*PLACE))).withColumns(totals)
+
+
+def _labelled(totals: DataFrame) -> DataFrame:
+    """Add the label that follows from a restaurant's daily totals, and name each total after its size."""
+    labelled = totals.withColumn("most_popular_order_type", F.when(F.col(RESTAURANT).isNotNull(), largest_size_sold()))
+    return labelled.withColumnsRenamed({name: size for size, name in SIZE_COLUMNS.items()})
 
 
 def _empty_text_as_null(receipts: DataFrame) -> DataFrame:

@@ -10,13 +10,21 @@ from tillcast.rules import DEFAULT_RULES, Rules
 from tillcast.schemas import PLACE_DAY, RESTAURANT, RESTAURANT_DAY, SIZE_COLUMNS
 
 
-def matched_orders(receipts: DataFrame, weather: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+def matched_orders(
+    receipts: DataFrame, weather: DataFrame, rules: Rules = DEFAULT_RULES, by_reading: bool = False
+) -> DataFrame:
     """The orders of each size per restaurant, date and cell with weather.
 
     An order counts once for each weather row that it matches. Both sides are counted first and the counts
     multiplied, so the pairs themselves are never formed.
+
+    Args:
+        by_reading: Repeat the counts for each weather row, with its columns, instead of multiplying them. They
+            add up to the same, and a caller that needs the readings too is spared a second join to the weather.
     """
     orders = sales(receipts, rules).groupBy(RESTAURANT, *PLACE_DAY).agg(*size_counts())
+    if by_reading:
+        return lookup(orders, enriching_weather(weather, rules), PLACE_DAY)
     matches = enriching_weather(weather, rules).groupBy(*PLACE_DAY).agg(F.count("*").alias("matches"))
     multiplied = [(F.col(name) * F.col("matches")).alias(name) for name in SIZE_COLUMNS.values()]
     return lookup(orders, matches, PLACE_DAY).select(RESTAURANT, *PLACE_DAY, *multiplied)
